@@ -1,6 +1,5 @@
 """Building small tables and comparing results."""
 
-import inspect
 import math
 from collections.abc import Callable, Iterable
 from datetime import UTC, datetime, timedelta
@@ -18,7 +17,6 @@ INPUT_TABLES = (
     *("imports", "listings", "catalog_entries", "tombstones", "outbox", "stream_messages", "file_contents"),
     *("images", "galleries", "gallery_access", "gallery_items", "thumbnails"),
 )
-PLAN_MODULES = ("imports", "events", "galleries", "upkeep", "viewer", "history", "storage", "models")
 EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 
 _ARROW_TYPES = {
@@ -110,12 +108,6 @@ def assert_matches_sql(result: DataFrame, tables: str, sql: str) -> None:
     assert_rows(table_rows(actual), table_rows(expected))
 
 
-def all_queries() -> dict[str, tuple[Callable[..., DataFrame], str | None]]:
-    """Every ready-made query by name, with its SQL if it has any."""
-    found = {}
-    for area in PLAN_MODULES:
-        plans, statements = (import_module(f"treeledger.plans.{area}{suffix}") for suffix in ("", "_sql"))
-        for name, query in inspect.getmembers(plans, inspect.isfunction):
-            if query.__module__ == plans.__name__ and not name.startswith("_"):
-                found[name] = query, getattr(statements, name.upper(), None)
-    return found
+def sql_of(query: Callable[..., DataFrame]) -> str | None:
+    """The statement that checks a ready-made query, if SQL can state its result."""
+    return getattr(import_module(f"{query.__module__}_sql"), query.__name__.upper(), None)

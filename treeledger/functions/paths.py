@@ -20,14 +20,25 @@ def basename(path: Column | str) -> Column:
     return F.substring_index(path, "/", -1)
 
 
+def _without_name(path: Column | str, more_bytes: int) -> Column:
+    # Cutting by bytes is several times faster than by characters, and safe next to a '/'.
+    kept = F.octet_length(path) - F.octet_length(basename(path)) - more_bytes
+    return F.substr(F.call_function("binary", path), F.lit(1), kept).cast("string")
+
+
 def folder_prefix(path: Column | str) -> Column:
     """The text up to and including the last '/', empty if there is none."""
-    return F.left(path, F.length(path) - F.length(basename(path)))
+    return _without_name(path, 0)
 
 
 def parent(path: Column | str) -> Column:
     """The text before the last '/': empty for '/a', and null for a bare name."""
-    return F.when(F.contains(path, F.lit("/")), F.left(path, F.length(path) - F.length(basename(path)) - 1))
+    return F.when(F.contains(path, F.lit("/")), _without_name(path, 1))
+
+
+def relative_to(path: Column | str, folder: Column | str) -> Column:
+    """What is left of a path after a folder that it starts with, including the '/' between them."""
+    return F.substr(F.call_function("binary", path), F.octet_length(folder) + 1).cast("string")
 
 
 def dirname(path: Column | str) -> Column:
@@ -81,10 +92,6 @@ def _compose(names: pa.Array) -> pa.Array:
     return pa.array([name and unicodedata.normalize("NFC", name) for name in names.to_pylist()], pa.string())
 
 
-def folded(name: Column) -> Column:
-    """A name as seen by a file system that ignores case and Unicode form: NFC, then lower case.
-
-    Spark has no NFC function. ASCII is already in that form, so only other names are sent to Python.
-    """
-    not_ascii = F.when(F.octet_length(name) != F.length(name), name)
-    return F.lower(F.coalesce(F.arrow_udf(_compose, "string")(not_ascii), name))
+def composed(name: Column) -> Column:
+    """A name in Unicode form NFC. Spark has no function for this, so it is done in Python; ASCII does not need it."""
+    return F.arrow_udf(_compose, "string")(name)

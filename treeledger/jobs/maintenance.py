@@ -5,8 +5,10 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 
+from treeledger.functions.events import EVENT_NAME
 from treeledger.operators.galleries import orphaned_galleries
 from treeledger.operators.items import galleries_hiding, mark_hidden, number_items, stale_galleries, visible_items
+from treeledger.operators.ledger import undelivered_events
 from treeledger.operators.removals import superseded_tombstones
 from treeledger.operators.thumbnails import orphaned_thumbnails
 from treeledger.session import concurrently
@@ -62,6 +64,14 @@ def expire_tombstones(catalog: Store, before: datetime) -> DataFrame:
     return dropped
 
 
+def requeue_lost_events(catalog: Store, messages: DataFrame) -> DataFrame:
+    """Queue again the events that are neither in the outbox nor among the stream's messages. Returns them."""
+    version = catalog.latest()
+    lost = undelivered_events(version.read("imports"), version.read("outbox"), messages).where("status = 'lost'")
+    events = lost.selectExpr("event_id AS id", f"'{EVENT_NAME}' AS name", "payload", "current_timestamp() AS queued_at")
+    return version.commit(Append("outbox", events)).appended_since(version, "outbox")
+
+
 def compact(store: Store, *tables: str) -> Version:
     """Rewrite tables that have grown by many small appends into few files. Their streams see nothing of this."""
     version = store.latest()

@@ -3,6 +3,7 @@
 from pyspark.sql import SparkSession
 
 from treeledger.sources.store import DEFAULT_SHARDS, Store
+from treeledger.sources.tables import table_path
 
 CATALOG_TABLES = ("imports", "catalog_entries", "tombstones", "outbox")
 EVENT_TABLES = ("stream_messages",)
@@ -23,3 +24,10 @@ class Workspace:
         self.events.adopt(tables_folder, *EVENT_TABLES)
         self.gallery.adopt(tables_folder, *GALLERY_TABLES)
         return self
+
+    def export(self, tables_folder: str) -> None:
+        """Write the current tables into a new folder as `<name>.parquet`, the form that ready-made queries read."""
+        for store, tables in ((self.catalog, CATALOG_TABLES), (self.events, EVENT_TABLES), (self.gallery, GALLERY_TABLES)):
+            version = store.latest()
+            for table in tables:
+                version.read(table).write.parquet(table_path(tables_folder, table))

@@ -14,6 +14,7 @@ from treeledger.models.training import linear_score, with_prior
 from treeledger.operators.images import FILE_KEY
 from treeledger.operators.listings import IMPORT_KEY, listed_entries
 from treeledger.operators.skew import join_back
+from treeledger.sources.scratch import materialize
 
 # A group's edit rate starts from this many edited and unedited files, so that a small group gets no extreme rate.
 _PRIOR_EDITED, _PRIOR_UNEDITED = 1, 9
@@ -40,11 +41,16 @@ def file_features(entries: DataFrame, now: datetime) -> DataFrame:
         F.expr("last_change_at != first_discovery_at AS edited"),
         (seconds_between("mtime", F.lit(now)) * SECOND / DAY).alias("age_days"),
     )
-    odds = F.expr(f"ln((count_if(edited) + {_PRIOR_EDITED}) / (count_if(NOT edited) + {_PRIOR_UNEDITED}))")
-    described = files
-    for group, keys in {"folder": ["tree_id", "folder"], "extension": ["extension"], "tree": ["tree_id"]}.items():
-        figures = files.groupBy(keys).agg(odds.alias(f"{group}_odds"), F.max("last_change_at").alias(f"{group}_last_change"))
-        described = join_back(described, figures, keys)
+    counts = materialize(
+        files.groupBy("tree_id", "folder", "extension").agg(
+            F.count("*").alias("files"), F.count_if("edited").alias("edits"), F.max("last_change_at").alias("last_change")
+        )
+    )
+    odds = F.expr(f"ln((sum(edits) + {_PRIOR_EDITED}) / (sum(files - edits) + {_PRIOR_UNEDITED}))")
+    trees = counts.groupBy("tree_id").agg(odds.alias("tree_odds"), F.max("last_change").alias("tree_last_change"))
+    folders = join_back(counts.groupBy("tree_id", "folder").agg(odds.alias("folder_odds")), trees, "tree_id")
+    extensions = counts.groupBy("extension").agg(odds.alias("extension_odds"))
+    described = join_back(join_back(files, extensions, "extension"), folders, ["tree_id", "folder"])
     features = F.array(*(F.expr(feature).cast("double") for feature in FEATURES.values()))
     return described.select(*FILE_KEY, "mtime", features.alias("features"))
 

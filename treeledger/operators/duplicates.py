@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from treeledger.functions.entries import is_file
-from treeledger.functions.paths import basename
+from treeledger.functions.paths import basename, relative_to
 from treeledger.operators.hierarchy import with_ancestors
 from treeledger.operators.images import FILE_KEY
 from treeledger.operators.skew import SIGNATURE, blocked_join, distinct_sets, join_back, set_signature
@@ -46,10 +46,9 @@ def identical_contents(file_contents: DataFrame) -> DataFrame:
 def identical_directories(entries: DataFrame, min_files: int = 3) -> DataFrame:
     """Directories that hold the same relative paths with the same sizes as another, at any depth."""
     files = with_ancestors(entries.where(is_file())).where("directory != ''")
-    relative_path = F.expr("substring(path, length(directory) + 1)")
     inventories = (
         files.groupBy("tree_id", "directory")
-        .agg(*set_signature(relative_path, "bytes"), F.sum("bytes").alias("total_bytes"))
+        .agg(*set_signature(relative_to("path", "directory"), "bytes"), F.sum("bytes").alias("total_bytes"))
         .where(F.col("set_size") >= min_files)
     )
     return _members_of_copy_groups(inventories, [*SIGNATURE, "total_bytes"], ["tree_id", "directory"]).selectExpr(

@@ -9,7 +9,7 @@ from operator import itemgetter
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from treeledger.functions.paths import depth, first_segments, parent
+from treeledger.functions.paths import depth, first_segments, parent, relative_to
 from treeledger.operators.hierarchy import climb
 from treeledger.operators.ordering import group_limit, largest_group
 from treeledger.operators.skew import join_back
@@ -79,10 +79,12 @@ def _cut_below(nodes: DataFrame, crowded: DataFrame) -> DataFrame:
 
 
 def _hash_subtrees(nodes: DataFrame) -> DataFrame:
-    relative = nodes.selectExpr("tree_id", "top", "substring(path, length(top) + 1) AS rest", "digest", "height")
+    relative = nodes.select("tree_id", "top", relative_to("path", "top").alias("rest"), "digest", "height")
     subtrees = relative.repartition(task_count(nodes.sparkSession), "tree_id", "top")
-    # Sorting by segments lists a folder's children in byte order of name, each followed by all that is below it.
-    return map_rows(subtrees.sortWithinPartitions("tree_id", "top", F.split("rest", "/")), _hash_partition, _SCHEMA)
+    # With '/' sorting before all else, a folder's children come in byte order of name, each with all that is below it.
+    order = F.replace(F.replace("rest", F.lit("\0"), F.lit("\0\1")), F.lit("/"), F.lit("\0\0"))
+    ordered = subtrees.withColumn("order", order).sortWithinPartitions("tree_id", "top", "order").drop("order")
+    return map_rows(ordered, _hash_partition, _SCHEMA)
 
 
 class _Node:

@@ -13,7 +13,7 @@ from treeledger.functions.paths import depth, first_segments, parent
 from treeledger.operators.skew import join_back
 
 
-def climb(rows: DataFrame, start: Column | str, name: str = "directory") -> DataFrame:
+def climb(rows: DataFrame, start: Column | str, name: str) -> DataFrame:
     """Repeat each row for `start` and for every prefix of it that ends just before a '/', held in the column `name`.
 
     An absolute path has an empty prefix too. A null start gives no rows.
@@ -28,11 +28,6 @@ def with_ancestors(rows: DataFrame, name: str = "directory") -> DataFrame:
     return climb(rows, parent("path"), name)
 
 
-def up_the_tree(per_folder: DataFrame) -> DataFrame:
-    """Repeat figures that were summed per `directory` for that directory and every named one above it."""
-    return climb(per_folder, "directory").where("directory != ''")
-
-
 def with_topmost(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add `top`: the shortest path among the rows with the same keys that is the row's own path or lies above it."""
     placed = rows.withColumn("_parent", F.coalesce(parent("path"), "path"))

@@ -1,6 +1,5 @@
 """Reports and audits over the import ledger."""
 
-from collections.abc import Mapping
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -13,32 +12,12 @@ from treeledger.operators.messages import announced_imports, decode_messages
 from treeledger.operators.ordering import following, largest_group, position, previous, sum_before, with_running
 from treeledger.operators.skew import join_back
 
-# Each foreign key as child table, child column, parent table and parent column.
-FOREIGN_KEYS = (
-    ("catalog_entries", "first_discovery_at", "imports", "import_id"),
-    ("catalog_entries", "last_change_at", "imports", "import_id"),
-    ("tombstones", "removed_at", "imports", "import_id"),
-    ("gallery_access", "gallery_id", "galleries", "gallery_id"),
-    ("gallery_items", "gallery_id", "galleries", "gallery_id"),
-    ("gallery_items", "image_id", "images", "image_id"),
-)
-
 
 def completed(imports: DataFrame) -> DataFrame:
     """The imports that have a finish time and all four counts."""
     return imports.where(" AND ".join(f"{column} IS NOT NULL" for column in ("finished_at", *COUNTS)))
 
 
-def dangling_keys(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Each value of a foreign key that its parent table lacks, with the number of rows that hold it."""
-    findings = []
-    for child, column, parent, parent_column in FOREIGN_KEYS:
-        used = tables[child].groupBy(F.col(column).alias("missing_id")).agg(F.count("*").alias("row_count"))
-        missing = used.join(tables[parent].selectExpr(f"{parent_column} AS missing_id"), "missing_id", "left_anti")
-        findings.append(missing.select(F.lit(child).alias("child_table"), F.lit(column).alias("child_column"), "*"))
-    return reduce(DataFrame.union, findings)
-
-
 def undelivered_events(imports: DataFrame, outbox: DataFrame, messages: DataFrame) -> DataFrame:
     """Imports whose event is not in the stream: 'queued', 'expired', or 'lost' with the payload to send again."""
     stream_start = messages.agg(F.min("sent_at")).scalar()

@@ -123,7 +123,7 @@ def scan_error_impact(listings: DataFrame, entries: DataFrame) -> DataFrame:
     sized = join_back(entries, errors.select("tree_id").distinct(), "tree_id", "left_semi").selectExpr(
         "tree_id", "path", "if(type = 'file', bytes, 0) AS bytes"
     )
-    at_risk = join_back(climb(sized, "path", "place"), places, ["tree_id", "place"], "left_semi")
+    at_risk = materialize(join_back(climb(sized, "path", "place"), places, ["tree_id", "place"], "left_semi"))
     listed = join_back(listed_entries(listings), errors.select(IMPORT_KEY).distinct(), IMPORT_KEY, "left_semi")
     seen = listed.select(*IMPORT_KEY, "path").join(at_risk, ["tree_id", "path"]).distinct()
 

@@ -38,6 +38,12 @@ def announced_imports(decoded: DataFrame) -> DataFrame:
     return valid(decoded).select(IMPORT_KEY).distinct()
 
 
+def without_repeats(decoded: DataFrame) -> DataFrame:
+    """One row for each announced import, and one for each invalid message."""
+    raw = (f"if(status = 'ok', NULL, {name}) AS {name}" for name in ("message_id", "payload", "sent_at"))
+    return decoded.selectExpr("status", *IMPORT_KEY, *raw).distinct()
+
+
 def first_copies(decoded: DataFrame) -> DataFrame:
     """For each announced import, the valid message with the lowest id and the number of `copies`."""
     first = F.min(F.struct("message_id", "sent_at", *COUNTS)).alias("first")

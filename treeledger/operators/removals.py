@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from treeledger.functions.entries import has_picture_extension
 from treeledger.functions.paths import parent
-from treeledger.operators.hierarchy import up_the_tree, with_topmost
+from treeledger.operators.hierarchy import climb, with_topmost
 from treeledger.operators.images import FILE_KEY
 from treeledger.operators.ordering import sum_before, with_running
 from treeledger.operators.skew import join_back
@@ -69,9 +69,10 @@ def directory_churn(entries: DataFrame, tombstones: DataFrame) -> DataFrame:
         tombstones.selectExpr(*FILE_KEY, "removed_at", "0", "1")
     )
     sums = F.sum("edits").alias("edits"), F.sum("removals").alias("removals")
-    per_folder = events.groupBy("tree_id", parent("path").alias("directory"), "import_id").agg(*sums)
+    per_folder = events.groupBy("tree_id", parent("path").alias("folder"), "import_id").agg(*sums)
     return (
-        up_the_tree(per_folder)
+        climb(per_folder, "folder", "directory")
+        .where("directory != ''")
         .groupBy("tree_id", "directory")
         .agg(*sums, F.count_distinct("import_id").alias("active_imports"), F.max("import_id").alias("last_import"))
     )

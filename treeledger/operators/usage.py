@@ -7,10 +7,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from treeledger.functions.entries import is_file
-from treeledger.functions.paths import basename, folded, folder_prefix, matches_wildcards, parent
-from treeledger.operators.hierarchy import climb, up_the_tree, with_topmost
+from treeledger.functions.paths import basename, composed, folder_prefix, matches_wildcards, parent
+from treeledger.operators.hierarchy import climb, with_topmost
 from treeledger.operators.images import FILE_KEY
-from treeledger.operators.skew import join_back
+from treeledger.sources.scratch import materialize
 
 # Each band with its exclusive upper end, in days of age and in bytes. What is left over is 'older' or 'huge'.
 AGE_BANDS = {"future": 0, "month": 30, "year": 365, "five_years": 1825}
@@ -26,13 +26,13 @@ def directory_usage(entries: DataFrame) -> DataFrame:
 
     Rows are summed per parent first, so it is directories and not files that are repeated for every level.
     """
-    in_parent = F.struct(parent("path").alias("directory"), F.lit(1).alias("entries"))
+    in_parent = F.struct(F.nullif(parent("path"), F.lit("")).alias("folder"), F.lit(1).alias("entries"))
     # A directory also counts as nothing within itself, which gives an empty one its row.
-    in_itself = F.struct(F.expr("if(type = 'directory', path, NULL) AS directory"), F.lit(0).alias("entries"))
+    in_itself = F.struct(F.expr("if(type = 'directory', path, NULL) AS folder"), F.lit(0).alias("entries"))
     per_folder = (
         entries.select("*", F.inline(F.array(in_parent, in_itself)))
-        .where("directory IS NOT NULL")
-        .groupBy("tree_id", "directory")
+        .where("folder IS NOT NULL")
+        .groupBy("tree_id", "folder")
         .agg(
             F.expr("sum(entries) AS entry_count"),
             F.expr("count_if(type = 'file') AS file_count"),
@@ -41,12 +41,18 @@ def directory_usage(entries: DataFrame) -> DataFrame:
         )
     )
     sums = (F.sum(name).alias(name) for name in ("entry_count", "file_count", "total_bytes"))
-    return up_the_tree(per_folder).groupBy("tree_id", "directory").agg(*sums, F.max("newest_mtime").alias("newest_mtime"))
+    return (
+        climb(per_folder, "folder", "directory")
+        .where("directory != '' OR folder = ''")
+        .groupBy("tree_id", "directory")
+        .agg(*sums, F.max("newest_mtime").alias("newest_mtime"))
+    )
 
 
 def cold_directories(entries: DataFrame, untouched_since: datetime) -> DataFrame:
     """The topmost directories all of whose files were last changed before a time."""
-    cold = directory_usage(entries.where(is_file())).where(F.col("newest_mtime") < untouched_since).drop("entry_count")
+    with_files = directory_usage(entries.where(is_file())).drop("entry_count")
+    cold = materialize(with_files.where(F.col("newest_mtime") < untouched_since))
     # Everything between two cold directories is cold too, so it is enough to look at the parent.
     parents = cold.selectExpr("tree_id", "directory AS parent")
     return cold.withColumn("parent", parent("directory")).join(parents, parents.columns, "left_anti").drop("parent")
@@ -57,7 +63,7 @@ def empty_directories(entries: DataFrame) -> DataFrame:
     contents = entries.where("type != 'directory'").select("tree_id", parent("path").alias("path")).distinct()
     occupied = climb(contents, "path", "path").distinct()
     hollow = entries.where("type = 'directory'").select(FILE_KEY).join(occupied, FILE_KEY, "left_anti")
-    by_top = with_topmost(hollow, ["tree_id"]).groupBy("tree_id", F.col("top").alias("path"))
+    by_top = with_topmost(materialize(hollow), ["tree_id"]).groupBy("tree_id", F.col("top").alias("path"))
     return by_top.agg(F.count("*").alias("directory_count"))
 
 
@@ -115,7 +121,10 @@ def search_paths(entries: DataFrame, patterns: Sequence[str]) -> DataFrame:
 
 def name_collisions(entries: DataFrame) -> DataFrame:
     """Entries of one folder whose names are equal once case and Unicode form are ignored."""
-    keys = ["tree_id", "folder", "folded_name"]
-    names = entries.select(*FILE_KEY, folder_prefix("path").alias("folder"), folded(basename("path")).alias("folded_name"))
-    clashes = names.groupBy(keys).agg(F.count("*").alias("group_size")).where("group_size > 1")
-    return join_back(names, clashes, keys).select(*FILE_KEY, "folded_name", "group_size")
+    name, keys = basename("path"), ["tree_id", "folder", "folded_name"]
+    is_ascii = F.octet_length(name) == F.length(name)
+    plain = entries.where(is_ascii).select(*FILE_KEY, name.alias("name"))
+    others = materialize(entries.where(~is_ascii).select(*FILE_KEY, composed(name).alias("name")))
+    names = plain.union(others).select(*FILE_KEY, folder_prefix("path").alias("folder"), F.lower("name").alias("folded_name"))
+    clashes = materialize(names.groupBy(keys).agg(F.count("*").alias("group_size")).where("group_size > 1"))
+    return names.join(clashes, keys).select(*FILE_KEY, "folded_name", "group_size")

@@ -3,3 +3,21 @@
 The folder is only read. A query that stores something writes below its `out` argument, by default a new folder in
 `spark.checkpoint.dir`. Beside each module, `<module>_sql` states the same results in DuckDB SQL, for the tests.
 """
+
+import inspect
+from collections.abc import Callable
+from importlib import import_module
+
+from pyspark.sql import DataFrame
+
+AREAS = ("imports", "events", "galleries", "upkeep", "viewer", "history", "storage", "models")
+
+
+def ready_made_queries() -> dict[str, Callable[..., DataFrame]]:
+    """Every query by its name."""
+    return {
+        name: query
+        for module in (import_module(f"{__name__}.{area}") for area in AREAS)
+        for name, query in vars(module).items()
+        if inspect.isfunction(query) and query.__module__ == module.__name__ and not name.startswith("_")
+    }

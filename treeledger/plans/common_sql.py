@@ -19,8 +19,13 @@ def directories_of(path: str) -> str:
     return f"[{path}[:i - 1] FOR i IN range(2, length({path}) + 1) IF {path}[i] = '/']"
 
 
+def millis_of(instant: str) -> str:
+    """Epoch milliseconds, rounded down in integers, as a double cannot hold the microseconds of far-off years."""
+    return f"(epoch_us({instant}) - (epoch_us({instant}) % 1000 + 1000) % 1000) // 1000"
+
+
 # `accepted` imports with their predecessors, the rows `listed` for them, and the state `previous` to each.
-IMPORT_STATES = """
+IMPORT_STATES = f"""
 accepted AS (
     SELECT import_id, tree_id, lag(import_id) OVER (PARTITION BY tree_id ORDER BY import_id) AS previous_id,
            import_id = max(import_id) OVER (PARTITION BY tree_id) AS is_last
@@ -38,7 +43,7 @@ previous AS (
     SELECT a.import_id, a.tree_id, path, type, bytes, mtime_ms
     FROM accepted a JOIN listed l ON l.import_id = a.previous_id
     UNION ALL
-    SELECT import_id, tree_id, path, type, bytes, floor(epoch_us(mtime) / 1000)::BIGINT
+    SELECT import_id, tree_id, path, type, bytes, {millis_of("mtime")}
     FROM accepted JOIN catalog_entries USING (tree_id) WHERE previous_id IS NULL
 ),
 fresh AS (FROM listed ANTI JOIN previous USING (import_id, path)),

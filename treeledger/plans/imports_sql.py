@@ -1,6 +1,6 @@
 """The results of `imports` in DuckDB SQL."""
 
-from treeledger.plans.common_sql import IMPORT_STATES, PAYLOAD, directories_of, name_of, parent_of
+from treeledger.plans.common_sql import IMPORT_STATES, PAYLOAD, directories_of, millis_of, name_of, parent_of
 
 _EXTENSION = r"lower(regexp_extract(path, '\.?[^./]*$'))"
 
@@ -142,7 +142,7 @@ SNAPSHOT_DIFF = f"""
 WITH {IMPORT_STATES}
 SELECT tree_id, path, import_id,
        CASE WHEN c.type IS NULL THEN 'new' WHEN l.type IS NULL THEN 'deleted'
-            WHEN floor(epoch_us(c.mtime) / 1000) <> l.mtime_ms THEN 'changed' ELSE 'unchanged' END AS status,
+            WHEN {millis_of("c.mtime")} <> l.mtime_ms THEN 'changed' ELSE 'unchanged' END AS status,
        c.bytes AS old_bytes, l.bytes AS new_bytes,
        c.mtime AS old_mtime, epoch_ms(l.mtime_ms) AT TIME ZONE 'UTC' AS new_mtime
 FROM (FROM catalog_entries JOIN accepted USING (tree_id) WHERE is_last) c

@@ -2,20 +2,25 @@
 
 from collections.abc import Sequence
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from treeledger.functions.previews import hex_text
 from treeledger.jobs import maintenance
-from treeledger.operators import images, ledger
+from treeledger.operators import images, integrity, ledger
 from treeledger.plans.defaults import HIDDEN_NAMES, MONTH_BEFORE, catalog_store, gallery_store, stored_contents
 from treeledger.sources.tables import read_table, read_tables
 
 
 def dangling_references(spark: SparkSession, tables: str) -> DataFrame:
     """Ids that one table names and another should hold, but does not."""
-    names = {name for child, _, parent, _ in ledger.FOREIGN_KEYS for name in (child, parent)}
-    return ledger.dangling_keys({name: read_table(spark, tables, name) for name in names})
+    return integrity.dangling_keys(partial(read_table, spark, tables))
+
+
+def constraint_audit(spark: SparkSession, tables: str) -> DataFrame:
+    """Every unique key, required column and value set of the stored tables, with the number of rows that break it."""
+    return integrity.audit_constraints(partial(read_table, spark, tables))
 
 
 def ledger_reconciliation(spark: SparkSession, tables: str) -> DataFrame:
@@ -63,3 +68,9 @@ def tombstone_retention(
 ) -> DataFrame:
     """Drop and return old tombstones that later history has superseded."""
     return maintenance.expire_tombstones(catalog_store(spark, tables, out), before)
+
+
+def lost_event_requeue(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
+    """Rebuild the events that never reached the stream from the ledger, put them in the outbox, and return them."""
+    messages = read_table(spark, tables, "stream_messages")
+    return maintenance.requeue_lost_events(catalog_store(spark, tables, out), messages).drop("queued_at")

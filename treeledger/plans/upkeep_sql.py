@@ -1,6 +1,7 @@
 """The results of `upkeep` in DuckDB SQL."""
 
 from treeledger.plans.common_sql import COMPLETED, name_of, parent_of
+from treeledger.plans.events_sql import EVENT_DELIVERY_AUDIT
 
 DANGLING_REFERENCES = """
 WITH used(child_table, child_column, missing_id, kind) AS (
@@ -109,3 +110,7 @@ SELECT * FROM judged
 WHERE reason IS NOT NULL
   AND removed_at IN (SELECT import_id FROM imports WHERE finished_at < TIMESTAMPTZ '2024-06-01 00:00:00+00')
 """
+
+LOST_EVENT_REQUEUE = f"""
+SELECT event_id AS id, 'ImportFinished' AS name, payload FROM ({EVENT_DELIVERY_AUDIT}) WHERE status = 'lost'
+"""

@@ -3,23 +3,33 @@
 import contextvars
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from weakref import WeakSet
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-RECOMMENDED_SETTINGS = {
-    "spark.ui.enabled": "false",
-    "spark.sql.session.timeZone": "UTC",
+# What the jobs rely on to spread a hot join key over many tasks. The last one allows that even when the operator
+# above the join then needs a shuffle of its own.
+SKEW_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # Split a hot join key even when the operator above the join then needs its own shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+}
+
+RECOMMENDED_SETTINGS = {
+    **SKEW_SETTINGS,
+    "spark.ui.enabled": "false",
+    "spark.sql.session.timeZone": "UTC",
     # Unlike the default INT96, this encoding has Parquet statistics, so filters on times skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # One micro-batch needs more generated classes than the default cache holds, and would compile them all anew.
+    "spark.sql.codegen.cache.maxEntries": "4000",
     # Recording the Python call site of every expression makes plans several times slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_prepared: WeakSet[SparkSession] = WeakSet()
+
 
 def get_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the recommended settings. Results do not depend on them, only speed does."""
@@ -27,6 +37,16 @@ def get_session(master: str | None = None, settings: Mapping[str, str] | None =
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def prepared(spark: SparkSession) -> SparkSession:
+    """A session that was made elsewhere, with each of `SKEW_SETTINGS` applied unless its owner has set it."""
+    if spark not in _prepared:
+        for key, value in SKEW_SETTINGS.items():
+            if spark.conf.get(key, None) is None:
+                spark.conf.set(key, value)
+        _prepared.add(spark)
+    return spark
+
+
 def task_count(spark: SparkSession) -> int:
     """How many tasks to spread work over when its cost does not show in its size, as with file I/O."""
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)

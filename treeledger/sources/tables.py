@@ -5,6 +5,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from treeledger.session import prepared
+
 _COUNTS = "entry_count long, new_count long, changed_count long, deleted_count long"
 
 SCHEMAS = {
@@ -56,7 +58,7 @@ def columns(table: str) -> list[str]:
 def read_parts(spark: SparkSession, table: str, paths: list[str]) -> DataFrame:
     """The rows in some Parquet files or folders, possibly none."""
     if paths:
-        return spark.read.schema(SCHEMAS[table]).option("recursiveFileLookup", "true").parquet(*paths)
+        return prepared(spark).read.schema(SCHEMAS[table]).parquet(*paths)
     fields = (field.split() for field in SCHEMAS[table].split(","))
     return spark.range(1).selectExpr(*(f"CAST(NULL AS {kind}) AS {name}" for name, kind in fields)).limit(0)
 
@@ -68,7 +70,7 @@ def table_path(folder: str, table: str) -> str:
 
 def read_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
     """One table of a folder."""
-    return spark.read.schema(SCHEMAS[table]).parquet(table_path(folder, table))
+    return read_parts(spark, table, [table_path(folder, table)])
 
 
 def read_tables(spark: SparkSession, folder: str, *tables: str) -> list[DataFrame]:
@@ -78,7 +80,7 @@ def read_tables(spark: SparkSession, folder: str, *tables: str) -> list[DataFram
 
 def stream_parts(spark: SparkSession, table: str, path: str, files_per_batch: int | None = None) -> DataFrame:
     """The rows at a path as a stream, which goes on as files are added. Its folders may be wildcards."""
-    reader = spark.readStream.schema(SCHEMAS[table])
+    reader = prepared(spark).readStream.schema(SCHEMAS[table]).option("recursiveFileLookup", "true")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # The file source takes a plain path for a folder. As a pattern it may be a single file too, or not exist yet.

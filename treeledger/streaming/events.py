@@ -56,8 +56,7 @@ def consume_strictly(messages: DataFrame, store: Store, every: str | None = None
     That one is recorded as 'blocked' and fails the query with `MalformedMessage`, again on every restart.
     """
 
-    def handle(_: Version, batch: DataFrame) -> list[Change]:
-        decoded = decode_messages(batch)
+    def handle(_: Version, decoded: DataFrame) -> list[Change]:
         first_invalid = invalid(decoded).agg(F.min("message_id")).scalar()
         reached = decoded.where(F.col("message_id") <= F.coalesce(first_invalid, "message_id"))
         return [Append("handled_messages", reached.selectExpr("*", "if(status = 'ok', 'handled', 'blocked') AS state"))]
@@ -66,4 +65,4 @@ def consume_strictly(messages: DataFrame, store: Store, every: str | None = None
         if blocked := version.read("handled_messages").where("state = 'blocked'").first():
             raise MalformedMessage(f"message {blocked.message_id} is malformed")
 
-    return subscribe(messages, store, "strict", handle, every, check=halt_if_blocked)
+    return subscribe(decode_messages(messages), store, "strict", handle, every, check=halt_if_blocked)
