@@ -65,7 +65,8 @@ def _path(dice: random.Random) -> str:
 
 
 def _time(dice: random.Random) -> datetime:
-    return dice.choice(TIMES) + timedelta(hours=dice.choice([0, 0, 6, 12, 700]), microseconds=dice.choice([0, 0, -1, 1500]))
+    day = dice.choice(TIMES)
+    return day + timedelta(hours=dice.choice([0, 0, 6, 12, 700]), microseconds=dice.choice([0, 0, -1, 1500]))
 
 
 def _finished_ids(tables: dict, tree_id: int) -> list[int]:
@@ -79,7 +80,8 @@ def _add_ledger(dice: random.Random, tables: dict) -> None:
         started = START + timedelta(hours=import_id * 7)
         finished = None if waiting or dice.random() < 0.25 else started + timedelta(microseconds=dice.randrange(10**7))
         counts = [None if waiting or dice.random() < 0.03 else dice.randrange(4) for _ in range(4)]
-        tables["imports"].append((import_id, tree_id, dice.choice(["/r", "/r//", "/", "rel"]), waiting, started, finished, *counts))
+        root = dice.choice(["/r", "/r//", "/", "rel"])
+        tables["imports"].append((import_id, tree_id, root, waiting, started, finished, *counts))
 
 
 def _add_catalog(dice: random.Random, tables: dict) -> None:
@@ -97,9 +99,10 @@ def _add_catalog(dice: random.Random, tables: dict) -> None:
                 entries[tree_id, f"/copies/{copy}/in/{name}"] = (name, "file", 7, TIMES[2], ids[0], ids[0])
         for _ in range(size):
             path = dice.choice([_path, _path, _folder])(dice)
-            tombstones[tree_id, path, dice.choice(ids[:: max(1, len(ids) // 4)])] = dice.choice([extension(path)] * 9 + [None])
+            removed_at = dice.choice(ids[:: max(1, len(ids) // 4)])
+            tombstones[tree_id, path, removed_at] = dice.choice([extension(path)] * 9 + [None])
     tables["catalog_entries"] = [(*key, *values) for key, values in entries.items()]
-    tables["tombstones"] = [(tree_id, path, ext1, removed_at) for (tree_id, path, removed_at), ext1 in tombstones.items()]
+    tables["tombstones"] = [(*file, ext1, removed_at) for (*file, removed_at), ext1 in tombstones.items()]
 
 
 def _add_listings(dice: random.Random, tables: dict) -> None:
@@ -113,7 +116,11 @@ def _add_listings(dice: random.Random, tables: dict) -> None:
         disk = disks.setdefault(tree_id, {})
         for path in dice.sample(sorted(disk), len(disk) // 3):
             kind, size, mtime_ms = disk.pop(path)
-            fates = [(path, kind, size + 1, mtime_ms), (path, "link", size, mtime_ms - 1), (_path(dice), kind, size, mtime_ms)]
+            fates = [
+                (path, kind, size + 1, mtime_ms),
+                (path, "link", size, mtime_ms - 1),
+                (_path(dice), kind, size, mtime_ms),
+            ]
             path, *values = dice.choice(fates)
             disk[path] = tuple(values)
         disk |= {_path(dice): ("file", dice.randrange(10**6), millis(_time(dice))) for _ in range(8)}
@@ -133,7 +140,8 @@ def _add_messages(dice: random.Random, tables: dict) -> None:
         if finished and import_id > 10:
             for _ in range(dice.choice([0, 1, 1, 1, 3])):
                 lag = timedelta(microseconds=dice.choice([-1, 0, 1999, 3600 * 10**6, 3600 * 10**6 + 1, 10**11]))
-                sent.append((import_id + dice.randrange(9), payload(tree_id, import_id, dice.choices(range(9), k=4)), finished + lag))
+                arrival = import_id + dice.randrange(9)
+                sent.append((arrival, payload(tree_id, import_id, dice.choices(range(9), k=4)), finished + lag))
             if dice.random() < 0.2:
                 tables["outbox"].append((f"{import_id}_done", "ImportFinished", payload(tree_id, import_id), finished))
     tables["outbox"].append(("other", "SomethingElse", "[1]", START))
@@ -164,13 +172,14 @@ def _add_galleries(dice: random.Random, tables: dict) -> None:
     # The last gallery id and image id used below belong to nothing, and must never be given to anything new.
     ids = range(len(roots) + 1)
     accounts = ["admin", "ann", "Ann", ""]
-    tables["gallery_access"] = [(n, account) for n in ids for account in accounts if n == ids[-1] or dice.random() < 0.5]
+    tables["gallery_access"] = [(n, name) for n in ids for name in accounts if n == ids[-1] or dice.random() < 0.5]
     tables["gallery_items"] = [(ids[-1], 1, 0)]
     for gallery_id, tree_id, root, *_ in tables["galleries"]:
         below = [row for row in tables["images"] if row[1] == tree_id and row[2].startswith(root + "/")]
         members = [row[0] for row in sorted(below, key=lambda row: (row[7], dice.random()))]
         stranger = dice.randrange(len(tables["images"]))
-        members = dice.choice([members, members, members[::-1], members[1:], members + [len(tables["images"]), stranger]])
+        too_many = [*members, len(tables["images"]), stranger]
+        members = dice.choice([members, members, members[::-1], members[1:], too_many])
         stride = dice.choice([1, 1, 1, 2])
         tables["gallery_items"] += [(gallery_id, stride * seq, image_id) for seq, image_id in enumerate(members, 1)]
     digests = sorted({row[4] for row in tables["images"]} | {bytes(32)})

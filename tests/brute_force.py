@@ -3,7 +3,7 @@
 import hashlib
 import json
 import re
-from collections import defaultdict
+from collections import defaultdict, namedtuple
 from datetime import UTC, datetime
 from fractions import Fraction
 from pathlib import Path
@@ -17,6 +17,8 @@ TYPES = ("file", "directory", "link", "other")
 PICTURE = (".jpg", ".jpeg")
 BOXES = {0: (160, 100), 1: (1280, 800)}
 
+Item = namedtuple("Item", "root_path seq name tree_id path ver sha256 w h taken_at action")
+
 
 def load(folder: str) -> SimpleNamespace:
     """Every input table as a list of rows with named fields."""
@@ -73,8 +75,9 @@ def parse_config(path: str, content: bytes | None) -> tuple:
     except ValueError:
         return "not_json", None, None, None
     if isinstance(value, dict) and isinstance(value.get("accounts"), list):
-        if all(isinstance(text, str) for text in [*value["accounts"], value.get("name", ""), value.get("description", "")]):
-            return "ok", value.get("name", dirname(path).split("/")[-1]), value.get("description"), set(value["accounts"])
+        name = value.get("name", dirname(path).split("/")[-1])
+        if all(isinstance(text, str) for text in [*value["accounts"], name, value.get("description", "")]):
+            return "ok", name, value.get("description"), set(value["accounts"])
     return "bad_fields", None, None, None
 
 
@@ -147,6 +150,7 @@ class System:
         return self
 
     def apply(self, tree_id: int, import_id: int, listing: list[tuple]) -> None:
+        paths = {row[0] for row in listing}
         for key in [key for key in self.entries if key[0] == tree_id and key[1] not in paths]:
             self.tombstones.append(SimpleNamespace(**vars(self.entries.pop(key)), removed_at=import_id))
             self.events.add((tree_id, import_id))
@@ -175,7 +179,8 @@ class System:
             elif entry.ext1 == ".galleryrc":
                 status, name, description, accounts = parse_config(entry.path, self.contents.get(key))
                 if status == "ok":
-                    self.galleries[root] = (entry.tree_id, name, description, "updated" if root in known_roots else "inserted")
+                    action = "updated" if root in known_roots else "inserted"
+                    self.galleries[root] = (entry.tree_id, name, description, action)
                     self.access[root] = accounts
         for stone in self.tombstones:
             key = (stone.tree_id, stone.path)
@@ -189,12 +194,10 @@ class System:
                 self.items[root] = dict(enumerate(members, 1))
         return self
 
-    def shown(self) -> list[SimpleNamespace]:
+    def shown(self) -> list[Item]:
         """The items whose gallery and image exist."""
         return [
-            SimpleNamespace(
-                root_path=root, seq=seq, name=gallery[1], tree_id=key[0], path=key[1], ver=image[0], sha256=image[1], taken_at=image[4]
-            )
+            Item(root, seq, gallery[1], *key, *image)
             for root, gallery in self.galleries.items()
             for seq, key in sorted(self.items[root].items())
             if (image := self.images.get(key))
@@ -235,7 +238,8 @@ def fingerprints(entries: list[SimpleNamespace]) -> list[tuple]:
     def describe(key: tuple) -> tuple[str, int]:
         if key in folders:
             below = [(child[1].rpartition("/")[2], *describe(child)) for child in children[key]]
-            text, height = "".join(f"{name}/{digest}" for name, digest, _ in below), max([0, *(h + 1 for *_, h in below)])
+            text = "".join(f"{name}/{digest}" for name, digest, _ in below)
+            height = max([0, *(child_height + 1 for *_, child_height in below)])
         else:
             text, height = f"{rows[key].type}:{rows[key].bytes}:{millis(rows[key].mtime)}", 0
         return hashlib.sha256(text.encode()).hexdigest(), height

@@ -41,7 +41,8 @@ def test_from_folders_to_galleries_and_through_later_changes(spark, tmp_path, ca
         return rows_of(workspace.gallery.read("skipped_files"), "kind", "reason")
 
     main(["run", *state, *thumbnails, f"1={root}"])
-    assert_rows(pictures(), [("trip", 1, "2.JPG"), ("trip", 2, "3.jpg"), ("trip", 3, "_1.jpg"), ("Day two", 1, "3.jpg")])
+    expected = [("trip", 1, "2.JPG"), ("trip", 2, "3.jpg"), ("trip", 3, "_1.jpg"), ("Day two", 1, "3.jpg")]
+    assert_rows(pictures(), expected)
     assert_rows(skipped(), [("picture", "corrupt"), ("config", "not_json")])
     assert len(list(previews.iterdir())) == 6
     ids = set(rows_of(workspace.gallery.read("images").where("path LIKE '%2.JPG'"), "image_id"))

@@ -12,7 +12,7 @@ from pyspark.ml.regression import LinearRegressionModel
 
 from tests import brute_force
 from tests.awkward import awkward_tables
-from tests.support import assert_rows, at, frame, rows_of, write_tables
+from tests.support import assert_rows, at, frame, millis, rows_of, write_tables
 from treeledger.functions.events import COUNTS
 from treeledger.models import file_change, import_duration
 from treeledger.models.anomalies import anomaly_scores
@@ -69,7 +69,8 @@ def test_file_change_model_beats_recency_and_scores_the_same_once_stored(spark,
     assert json.loads((tmp_path / "file_change/quality.json").read_text())["roc_area"] == pytest.approx(area, abs=0.01)
 
     stored = LogisticRegressionModel.load(str(tmp_path / "file_change/model"))
-    again = file_change.score(stored, file_change.file_features(read_table(spark, large_sample, "catalog_entries"), REPORT_TIME))
+    entries = read_table(spark, large_sample, "catalog_entries")
+    again = file_change.score(stored, file_change.file_features(entries, REPORT_TIME))
     assert_rows(again.select("tree_id", "path", "probability"), rows_of(result, "tree_id", "path", "probability"))
 
 
@@ -79,11 +80,9 @@ def test_file_change_labels_and_that_held_out_ones_teach_nothing(spark, awkward,
     for tree_id, _, listing in system.accepted_listings()[::-1]:
         labels[tree_id] = {path: mtime_ms for path, _, _, mtime_ms in listing}
     listed = {key: labels.get(key[0], {}).get(key[1]) for key in before}
+    changed = {key: None if time is None else time != millis(before[key]) for key, time in listed.items()}
     result = models.file_change_model(spark, awkward)
-    assert_rows(
-        result.drop("probability"),
-        [(*key, key[0] % 5 == 0, None if time is None else time != brute_force.millis(before[key])) for key, time in listed.items()],
-    )
+    assert_rows(result.drop("probability"), [(*key, key[0] % 5 == 0, label) for key, label in changed.items()])
 
     tables = awkward_tables(seed=1)
     tables["listings"] = [(*row[:5], 5, *row[6:]) if row[0] % 5 == 0 else row for row in tables["listings"]]
@@ -108,7 +107,8 @@ def test_tree_clusters_are_settled_and_tighter_than_the_leading_extension_split(
     files = files_of(tables)
     top = [name for name, _ in sorted(Counter(files.ext1.dropna()).items(), key=lambda item: (-item[1], item[0]))[:20]]
     profiles = pd.crosstab(files.tree_id, files.ext1.where(files.ext1.isin(top), "/"), normalize="index")
-    result = models.tree_profile_clusters(spark, tables, str(tmp_path)).toArrow().to_pandas().set_index("tree_id").sort_index()
+    clustered = models.tree_profile_clusters(spark, tables, str(tmp_path))
+    result = clustered.toArrow().to_pandas().set_index("tree_id").sort_index()
     assert result.file_count.to_dict() == files.groupby("tree_id").size().to_dict()
 
     means = profiles.groupby(result.cluster).mean()
@@ -119,7 +119,7 @@ def test_tree_clusters_are_settled_and_tighter_than_the_leading_extension_split(
     simple = profiles - profiles.groupby(profiles[top[:5]].idxmax(axis=1)).transform("mean")
     assert (result.distance**2).sum() <= (simple**2).to_numpy().sum() + 1e-9
 
-    stored = pd.read_parquet(tmp_path / "cluster_means").dropna().pivot(index="cluster", columns="extension", values="share")
+    stored = pd.read_parquet(tmp_path / "cluster_means").pivot_table("share", "cluster", "extension")
     assert stored[top].to_numpy() == pytest.approx(means[top].to_numpy())
 
 
@@ -128,7 +128,8 @@ def test_planted_incidents_stand_out_from_each_trees_own_habits(spark):
     dice, counts = random.Random(3), {}
     for import_id in range(200):
         tree_id = import_id % 10
-        size, changed = (4, 0) if tree_id == 9 else (1000, dice.randrange(880, 920) if tree_id == 0 else dice.randrange(10, 30))
+        usual = range(880, 920) if tree_id == 0 else range(10, 30)
+        size, changed = (4, 0) if tree_id == 9 else (1000, dice.choice(usual))
         counts[import_id] = (size, *((0, 0, 0) if tree_id == 9 else (dice.randrange(8), changed, dice.randrange(8))))
     counts |= {101: (1000, 0, 900, 0), 111: (1000, 0, 900, 0), 102: (0, 0, 0, 1000), 103: (9000, 8000, 20, 0)}
     counts |= {104: (1000, 300, 20, 300), 109: (4, 0, 1, 0)}

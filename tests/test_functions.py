@@ -52,7 +52,10 @@ def test_path_join(spark):
 @pytest.mark.parametrize(
     ("pattern", "cases"),
     [
-        ("/a/*.t?t", {"/a/.txt": True, "/a/x\n.t😀t": True, "/a/b/c.txt": False, "/a/x.t/t": False, "/a/x.txt\n": False}),
+        (
+            "/a/*.t?t",
+            {"/a/.txt": True, "/a/x\n.t😀t": True, "/a/b/c.txt": False, "/a/x.t/t": False, "/a/x.txt\n": False},
+        ),
         ("**/[a]_%(", {"/x/y/[a]_%(": True, "/[a]_%(": True, "[a]_%(": False, "/a_%(": False, "/[a]x%(": False}),
         ("", {"": True, "a": False}),
     ],
@@ -77,7 +80,8 @@ def test_event_format(spark):
 def test_messages_are_decoded_like_by_a_strict_parser(spark):
     # Payloads that are broken on purpose, made up for this test.
     good = payload(1, 2)
-    numbers = ["1.0", "1e3", "12E-1", "-0", "1.5", "1e-30", "1e400", "01", "+1", "1.", "NaN", '"1"', "true", "null", "[1]"]
+    numbers = ["1.0", "1e3", "12E-1", "-0", "1.5", "1e-30", "1e400", "01", "+1", "1.", "NaN"]
+    numbers += ['"1"', "true", "null", "[1]"]
     numbers += [str(2**63 - 1), str(2**63), str(-(2**63)), f"{2**63 - 1}.0", "1.000000000000000000000000001", "1e18"]
     ids = ['"007"', '""', '"-1"', '"1 "', '"1\\n"', '"١"', '"\\u0031"', f'"{2**63}"', f'"{"0" * 30}1"', "1"]
     texts = [f'{good[:-1]}, "tree_id": {number}}}' for number in numbers]
@@ -145,7 +149,7 @@ def test_planned_and_rendered_sizes_agree(spark):
     cases = [(w, h, v.box_w, v.box_h, jpeg(w, h)) for (w, h), v in product(sizes, VARIANTS)]
     rows = frame(spark, "w int, h int, box_w int, box_h int, content binary", cases)
     w, h, box_w, box_h, content = map(F.col, rows.columns)
-    results = rows.select(*fit_inside(w, h, box_w, box_h), resize_jpeg(content, box_w, box_h, F.lit(75))).collect()
+    results = rows.select(*fit_inside(w, h, box_w, box_h), resize_jpeg(spark, content, box_w, box_h, F.lit(75))).collect()
     for case, (*planned, small) in zip(cases, results):
         expected = brute_force.fit(*case[:4])
         assert tuple(planned) == (small.w, small.h) == brute_force.inspect_picture(small.jpeg, None)[2:4] == expected
@@ -163,7 +167,7 @@ def test_a_thumbnail_shows_the_whole_picture_in_its_colours(spark, size):
     encoded = java.java.io.ByteArrayOutputStream()
     java.javax.imageio.ImageIO.write(picture, "jpeg", encoded)
 
-    (small,) = spark.range(1).select(resize_jpeg(*map(F.lit, (encoded.toByteArray(), 160, 100, 92)))).first()
+    (small,) = spark.range(1).select(resize_jpeg(spark, *map(F.lit, (encoded.toByteArray(), 160, 100, 92)))).first()
     shown = java.javax.imageio.ImageIO.read(java.java.io.ByteArrayInputStream(small.jpeg))
     for (x, y), colour in quarters.items():
         corner = (shown.getRGB(x * (small.w - 1), y * (small.h - 1)) & 0xFFFFFF).to_bytes(3)
@@ -171,5 +175,7 @@ def test_a_thumbnail_shows_the_whole_picture_in_its_colours(spark, size):
 
 
 def test_what_does_not_decode_gives_no_thumbnail(spark):
-    resized = resize_jpeg(F.col("value"), F.lit(160), F.lit(100), F.lit(75))
-    assert_maps(spark, "binary", resized["w"], {b"": None, b"\xff\xd8text\xff\xd9": None, None: None})
+    resized = resize_jpeg(spark, F.col("value"), F.lit(160), F.lit(100), F.lit(75))
+    # Files that are broken or absurdly large on purpose, made up for this test.
+    contents = [b"", b"\xff\xd8text\xff\xd9", None, jpeg(17000, 17000)]
+    assert_maps(spark, "binary", resized["w"], dict.fromkeys(contents))

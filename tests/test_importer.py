@@ -7,10 +7,21 @@ from treeledger.jobs.importer import import_waiting
 from treeledger.sources import folders
 from treeledger.sources.store import Append, Store
 
-FIRST = {"a.jpg": ("file", 10, 1000), "b.jpg": ("file", 20, 1000), "c.txt": ("file", 30, 1000), "d": ("file", 40, 1000)}
-FIRST["e.jpg"] = ("file", 50, 1000)
-SECOND = {"a.jpg": ("file", 10, 1000), "b.jpg": ("file", 21, 1001), "c.txt": ("file", 31, 1000), "f.jpg": ("file", 60, 1000)}
-SECOND["d"] = ("directory", 4096, 999)
+# Type, size and time of each listed name.
+FIRST = {
+    "a.jpg": ("file", 10, 1000),
+    "b.jpg": ("file", 20, 1000),
+    "c.txt": ("file", 30, 1000),
+    "d": ("file", 40, 1000),
+    "e.jpg": ("file", 50, 1000),
+}
+SECOND = {
+    "a.jpg": ("file", 10, 1000),
+    "b.jpg": ("file", 21, 1001),
+    "c.txt": ("file", 31, 1000),
+    "d": ("directory", 4096, 999),
+    "f.jpg": ("file", 60, 1000),
+}
 SCANS = {1: FIRST, 2: SECOND, 3: SECOND, 4: {**SECOND, "e.jpg": FIRST["e.jpg"]}, 5: {}}
 OTHER_TREE = (9, "/r/a.jpg", ".jpg", "file", 1, at(1), 0, 0)
 
@@ -59,11 +70,16 @@ def test_five_imports_however_they_are_batched(catalog, batches):
 
 
 def test_rejected_imports_change_nothing_and_say_why(catalog):
-    spoilers = [(1, 2, "/r/a.jpg", "file", 10, 1000), (1, 3, "/r/z", "FILE", 1, 1), (1, 5, "/r", None, None, None, "EIO")]
+    spoilers = [
+        (1, 2, "/r/a.jpg", "file", 10, 1000),
+        (1, 3, "/r/z", "FILE", 1, 1),
+        (1, 5, "/r", None, None, None, "EIO"),
+    ]
     version = run(catalog, [1, 2, 3, 5], spoilers, reject_scan_errors=True)
     rejections = dict(rows_of(version.read("import_outcomes"), "import_id", "rejection"))
     assert rejections == {1: None, 2: "repeated_path", 3: "malformed_row", 5: "scan_error"}
-    assert_rows(version.read("imports").where("import_id > 1"), [(n, 1, "/r", False, at(n), *[None] * 5) for n in (2, 3, 5)])
+    unfinished = [(n, 1, "/r", False, at(n), *[None] * 5) for n in (2, 3, 5)]
+    assert_rows(version.read("imports").where("import_id > 1"), unfinished)
     assert version.read_tree("catalog_entries", 1).where("last_change_at = 1").count() == len(FIRST)
     assert_rows(version.read("outbox").select("id"), [("1_done",)])
 

@@ -10,13 +10,14 @@ from pyspark.sql import functions as F
 
 from tests import brute_force
 from tests.support import assert_rows, at, frame, rows_of, run_sql, table_rows, write_tables
+from treeledger.frames import prefiltered
 from treeledger.operators import ordering
 from treeledger.operators.components import connected_components
 from treeledger.operators.listings import judge_imports
 from treeledger.operators.similarity import similar_directories
 from treeledger.operators.skew import join_back
 from treeledger.operators.snapshots import path_trail
-from treeledger.plans import storage, storage_sql
+from treeledger.plans import galleries, storage, storage_sql
 from treeledger.sources.tables import read_table, read_tables
 
 
@@ -26,7 +27,9 @@ def final_plan(result) -> str:
 
 
 def test_running_results_equal_a_plain_window_and_a_hot_group_is_spread(spark, settings):
-    rows = spark.range(30_000).selectExpr("id", "if(id % 2 = 0, 0, id % 101) AS key", "hash(id) % 5 AS tied", "hash(id) AS value")
+    rows = spark.range(30_000).selectExpr(
+        "id", "if(id % 2 = 0, 0, id % 101) AS key", "hash(id) % 5 AS tied", "hash(id) AS value"
+    )
     order = [F.desc("tied"), "id"]
     with settings({ordering.GROUP_LIMIT_SETTING: 1000, "spark.sql.adaptive.coalescePartitions.enabled": False}):
         split = ordering.with_running(
@@ -105,6 +108,28 @@ def test_fingerprints_wherever_the_trees_are_cut(spark, settings, request, table
         assert_rows(result, brute_force.fingerprints(brute_force.load(folder).catalog_entries))
 
 
+def test_fingerprints_of_a_folder_wider_than_a_task_may_sort(spark, settings, tmp_path):
+    entries = [(1, f"/r/wide/é{n}", None, "directory" if n % 500 == 0 else "file", n, at(n), 1, 1) for n in range(2600)]
+    entries += [(1, f"/r/wide/{name}", None, "file", 1, at(0), 1, 1) for name in ("é7/x", "é7\0", "é7.", "")]
+    folder = write_tables(tmp_path, catalog_entries=entries)
+    with settings({ordering.GROUP_LIMIT_SETTING: 100}):
+        result = storage.directory_fingerprints(spark, folder)
+        assert_rows(result, brute_force.fingerprints(brute_force.load(folder).catalog_entries))
+
+
+def test_a_prefilter_keeps_every_wanted_row_and_few_others(spark):
+    kept = prefiltered(spark.range(300_000), spark.range(0, 300_000, 3), ["id"])
+    wanted, others = kept.selectExpr("count_if(id % 3 = 0)", "count_if(id % 3 != 0)").first()
+    assert wanted == 100_000 and others < 200
+
+
+def test_contents_are_not_shuffled_even_if_the_file_list_is_too_large_to_broadcast(spark, settings, sample, capsys):
+    with settings({"spark.sql.autoBroadcastJoinThreshold": -1}):
+        galleries.image_metadata(spark, sample).explain("formatted")
+    shuffled = re.findall(r"Exchange\nInput \[\d+\]: (.*)", capsys.readouterr().out)
+    assert shuffled and not any("content" in columns for columns in shuffled)
+
+
 @pytest.fixture(scope="module")
 def crowded(tmp_path_factory):
     """300 trees with the same few paths, so that groups are larger than one block of a join."""

@@ -42,7 +42,8 @@ def described(path: Path) -> tuple:
 
 @pytest.mark.parametrize("budget", [1, 1000])
 def test_scan_lists_every_descendant_once_however_the_work_is_split(spark, tree, budget):
-    expected = [(7, *described(Path(top, name)), None) for top, folders, files in os.walk(tree) for name in folders + files]
+    paths = [Path(top, name) for top, folders, files in os.walk(tree) for name in folders + files]
+    expected = [(7, *described(path), None) for path in paths]
     assert_rows(scan_trees(frame(spark, ROOTS, [(7, f"{tree}//")]), budget), expected)
 
 
@@ -77,7 +78,7 @@ def test_disk_contents_reads_regular_files_only(spark, tree):
     names = [".galleryrc", "empty", "alias", "é/%", "pipe", "loop", "broken", "absent", "nul\0"]
     files = frame(spark, "tree_id long, path string, name string", [(1, f"{tree}/{name}", name) for name in names])
     expected = [(".galleryrc", b".galleryrc"), ("empty", b""), ("alias", b"_DSC1.jpg"), ("é/%", "é/%".encode())]
-    assert_rows(DiskContents().read(files).select("name", "content"), expected)
+    assert_rows(DiskContents().fetch(files).select("name", "content"), expected)
 
 
 def test_writing_files_twice_leaves_just_the_files(spark, tmp_path):
@@ -97,7 +98,11 @@ def test_tsv_keeps_every_value(spark, tmp_path_factory, texts):
 
 
 def test_tsv_export_format_and_count_of_rows_left_out(spark, tmp_path):
-    rows = [(1, 2, "/a\tb.TXT", "file", 3, 1719302400250), (1, 2, "/x", "socket", 1, 1), (1, 2, "/y", None, None, None, "EIO")]
+    rows = [
+        (1, 2, "/a\tb.TXT", "file", 3, 1719302400250),
+        (1, 2, "/x", "socket", 1, 1),
+        (1, 2, "/y", None, None, None, "EIO"),
+    ]
     assert export_listings(frame(spark, "listings", rows), str(tmp_path / "tsv")) == 2
     text = "".join(file.read_text() for file in (tmp_path / "tsv").glob("part-*"))
     assert text == "1\t/a\\tb.TXT\t.txt\tfile\t3\t2024-06-25T08:00:00.250Z\t2\t2\n"

@@ -19,9 +19,10 @@ def store(spark, tmp_path):
 
 
 def test_a_failed_commit_changes_no_table(spark, store):
-    failing = spark.range(1).select(F.col("id").alias("gallery_id"), F.raise_error(F.lit("stop")).cast("string").alias("account"))
+    failing = spark.range(1).selectExpr("id AS gallery_id", "string(raise_error('stop')) AS account")
+    fine = frame(spark, "tombstones", STONES[:1])
     with pytest.raises(Exception, match="stop"):
-        store.latest().commit(Replace("tombstones", frame(spark, "tombstones", STONES[:1])), Append("gallery_access", failing))
+        store.latest().commit(Replace("tombstones", fine), Append("gallery_access", failing))
     assert_rows(store.read("tombstones"), STONES)
     assert_rows(store.read("gallery_access"), [])
 
@@ -63,7 +64,8 @@ def test_a_stream_sees_appended_rows_once_and_nothing_of_a_compaction(spark, sto
     copy = Store(spark, str(tmp_path / "copy"))
 
     def follow():
-        subscribe(store.read_stream("tombstones"), copy, "copy", lambda _, rows: [Append("tombstones", rows)]).awaitTermination()
+        stream = store.read_stream("tombstones")
+        subscribe(stream, copy, "copy", lambda _, rows: [Append("tombstones", rows)]).awaitTermination()
 
     follow()
     compact(store, "tombstones").commit(Append("tombstones", frame(spark, "tombstones", [(1, "/q", None, 2)])))

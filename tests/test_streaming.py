@@ -82,7 +82,8 @@ def test_batching_and_stops_do_not_matter(spark, awkward, tmp_path, monkeypatch,
 
 
 def test_galleries_end_up_the_same_when_the_oldest_events_come_last(spark, awkward, tmp_path, monkeypatch):
-    run_in_pieces(spark, galleries.gallery_consumer_stream, awkward, tmp_path, monkeypatch, {"stream_messages": [2, 1, 0]})
+    backwards = {"stream_messages": [2, 1, 0]}
+    run_in_pieces(spark, galleries.gallery_consumer_stream, awkward, tmp_path, monkeypatch, backwards)
     read, system = Workspace(spark, str(tmp_path / "state")).gallery.latest().read, System(awkward).refresh()
     assert_rows(
         read("galleries").select("root_path", "tree_id", "name", "description"),
@@ -92,7 +93,8 @@ def test_galleries_end_up_the_same_when_the_oldest_events_come_last(spark, awkwa
         read("gallery_access").join(read("galleries"), "gallery_id").select("root_path", "account"),
         [(root, account) for root in system.galleries for account in system.access[root]],
     )
-    assert_rows(read("images").select("tree_id", "path", "ver"), [(*key, image[0]) for key, image in system.images.items()])
+    versions = [(*key, image[0]) for key, image in system.images.items()]
+    assert_rows(read("images").select("tree_id", "path", "ver"), versions)
     assert_rows(
         described_items(read("galleries"), read("gallery_items"), read("images")).select("root_path", "seq", "path"),
         [(item.root_path, item.seq, item.path) for item in system.shown()],
@@ -104,13 +106,15 @@ def test_a_lower_message_id_that_comes_later_takes_the_event_out_of_its_hour(spa
     hours = [at(n * 3_600_000) for n in range(3)]
     messages = [(n, payload(1, 1, (9, n + 1, 0, 0)), hour) for n, hour in enumerate(hours)]
     source = write_tables(tmp_path / "source", stream_messages=messages)
-    result = run_in_pieces(spark, events.change_volume_stream, source, tmp_path, monkeypatch, {"stream_messages": [1, 0, 2]})
+    order = {"stream_messages": [1, 0, 2]}
+    result = run_in_pieces(spark, events.change_volume_stream, source, tmp_path, monkeypatch, order)
     assert_rows(result, [(hours[0], 1, 0, 1, 1, 0, 0), (hours[1], 1, 0, 0, 0, 0, 0), (hours[2], 1, 0, 0, 0, 0, 0)])
 
 
 def test_a_strict_consumer_names_the_malformed_message_on_every_start(spark, tmp_path):
     # The cut-off payload is made up for this test.
-    tables = write_tables(tmp_path / "tables", stream_messages=[(9, payload(1, 2), at(0)), (7, "{", at(0)), (3, payload(1, 1), at(0))])
+    messages = [(9, payload(1, 2), at(0)), (7, "{", at(0)), (3, payload(1, 1), at(0))]
+    tables = write_tables(tmp_path / "tables", stream_messages=messages)
     store = Store(spark, str(tmp_path / "store"))
     for _ in range(2):
         with pytest.raises(StreamingQueryException, match="message 7 is malformed"):
@@ -118,7 +122,7 @@ def test_a_strict_consumer_names_the_malformed_message_on_every_start(spark, tmp
     assert_rows(store.read("handled_messages"), [(3, "handled", 1, 1), (7, "blocked", None, None)])
 
 
-def test_the_outbox_is_emptied_only_after_sending_and_a_live_consumer_sees_each_event_once(spark, tmp_path, monkeypatch):
+def test_the_outbox_is_emptied_only_after_sending_and_a_live_consumer_keeps_up(spark, tmp_path, monkeypatch):
     workspace, unique = Workspace(spark, str(tmp_path)), Store(spark, str(tmp_path / "unique"))
 
     def queue(*import_ids):

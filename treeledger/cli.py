@@ -40,7 +40,8 @@ def _import(spark: SparkSession, options: argparse.Namespace) -> None:
 def _galleries(spark: SparkSession, options: argparse.Namespace) -> None:
     """Consume the published events to update images, galleries and thumbnails."""
     workspace = _workspace(spark, options)
-    consume_gallery_events(workspace, DiskContents(), options.thumbnails, options.name, options.every).awaitTermination()
+    consumer = consume_gallery_events(workspace, DiskContents(), options.thumbnails, options.name, options.every)
+    consumer.awaitTermination()
 
 
 def _run(spark: SparkSession, options: argparse.Namespace) -> None:

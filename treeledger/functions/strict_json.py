@@ -3,13 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-
-def with_evaluated(rows: DataFrame, **columns: Column) -> DataFrame:
-    """Add costly columns that are evaluated once per row.
-
-    Catalyst copies a projected expression into every filter on it; it cannot do so with a generator's output.
-    """
-    return rows.select("*", F.inline(F.array(F.struct(*(value.alias(name) for name, value in columns.items())))))
+from treeledger.frames import with_evaluated
 
 
 def with_json(rows: DataFrame, text: Column) -> DataFrame:

@@ -52,14 +52,16 @@ def drop_orphaned_thumbnails(gallery: Store, entries: DataFrame) -> DataFrame:
     """Drop the thumbnails whose original is gone, and add their paths to the table `files_to_delete`. Returns them."""
     state = gallery.latest()
     orphans = materialize(orphaned_thumbnails(state.read("thumbnails"), state.read("images"), entries))
-    state.commit(Replace("thumbnails", scope=orphans.select("orig_sha256", "variant")), Append("files_to_delete", orphans))
+    dropped = Replace("thumbnails", scope=orphans.select("orig_sha256", "variant"))
+    state.commit(dropped, Append("files_to_delete", orphans))
     return orphans
 
 
 def expire_tombstones(catalog: Store, before: datetime) -> DataFrame:
     """Drop tombstones from before a time that later history has superseded. Returns them."""
     version = catalog.latest()
-    dropped = materialize(superseded_tombstones(*map(version.read, ("tombstones", "imports", "catalog_entries")), before))
+    tombstones, imports, entries = map(version.read, ("tombstones", "imports", "catalog_entries"))
+    dropped = materialize(superseded_tombstones(tombstones, imports, entries, before))
     version.commit(Replace("tombstones", scope=dropped.drop("reason")))
     return dropped
 

@@ -27,7 +27,8 @@ class Workspace:
 
     def export(self, tables_folder: str) -> None:
         """Write the current tables into a new folder as `<name>.parquet`, the form that ready-made queries read."""
-        for store, tables in ((self.catalog, CATALOG_TABLES), (self.events, EVENT_TABLES), (self.gallery, GALLERY_TABLES)):
+        contents = {self.catalog: CATALOG_TABLES, self.events: EVENT_TABLES, self.gallery: GALLERY_TABLES}
+        for store, tables in contents.items():
             version = store.latest()
             for table in tables:
                 version.read(table).write.parquet(table_path(tables_folder, table))

@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from treeledger.functions.entries import is_file
 from treeledger.operators.ledger import completed
-from treeledger.operators.listings import IMPORT_KEY
 from treeledger.operators.skew import join_back
 from treeledger.sources.scratch import materialize
+from treeledger.sources.tables import IMPORT_KEY
 
 # Each signal is a share of entries, given as the part and the whole.
 SIGNALS = {
@@ -66,7 +66,7 @@ def _resuffixed(entries: DataFrame, tombstones: DataFrame) -> DataFrame:
         F.regexp_replace("path", r"\.[^./]*\z", "").alias("path"),
     )
     replaced = originals.join(tombstones, originals.columns, "left_semi")
-    return replaced.groupBy("tree_id", F.col("removed_at").alias("import_id")).agg(F.count("*").alias("resuffixed_count"))
+    return replaced.groupBy("tree_id", "removed_at").count().toDF(*IMPORT_KEY, "resuffixed_count")
 
 
 def _with_usual(signals: DataFrame, value: str, name: str) -> DataFrame:

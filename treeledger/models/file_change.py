@@ -11,10 +11,10 @@ from treeledger.functions.entries import is_file
 from treeledger.functions.paths import folder_prefix
 from treeledger.functions.times import DAY, SECOND, seconds_between
 from treeledger.models.training import linear_score, with_prior
-from treeledger.operators.images import FILE_KEY
-from treeledger.operators.listings import IMPORT_KEY, listed_entries
+from treeledger.operators.listings import listed_entries
 from treeledger.operators.skew import join_back
 from treeledger.sources.scratch import materialize
+from treeledger.sources.tables import FILE_KEY, IMPORT_KEY
 
 # A group's edit rate starts from this many edited and unedited files, so that a small group gets no extreme rate.
 _PRIOR_EDITED, _PRIOR_UNEDITED = 1, 9
@@ -43,7 +43,9 @@ def file_features(entries: DataFrame, now: datetime) -> DataFrame:
     )
     counts = materialize(
         files.groupBy("tree_id", "folder", "extension").agg(
-            F.count("*").alias("files"), F.count_if("edited").alias("edits"), F.max("last_change_at").alias("last_change")
+            F.count("*").alias("files"),
+            F.count_if("edited").alias("edits"),
+            F.max("last_change_at").alias("last_change"),
         )
     )
     odds = F.expr(f"ln((sum(edits) + {_PRIOR_EDITED}) / (sum(files - edits) + {_PRIOR_UNEDITED}))")
@@ -80,4 +82,5 @@ def quality(scored: DataFrame) -> dict[str, float | None]:
     labelled = scored.where("changed IS NOT NULL").selectExpr("probability", "CAST(changed AS double) AS label")
     files, changed = labelled.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
     evaluator = BinaryClassificationEvaluator(rawPredictionCol="probability")
-    return {"files": files, "changed": changed, "roc_area": evaluator.evaluate(labelled) if 0 < changed < files else None}
+    roc_area = evaluator.evaluate(labelled) if 0 < changed < files else None
+    return {"files": files, "changed": changed, "roc_area": roc_area}

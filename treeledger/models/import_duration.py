@@ -12,7 +12,8 @@ from treeledger.operators.ledger import completed
 
 def timed_imports(imports: DataFrame) -> DataFrame:
     """The completed imports with their four counts and the `seconds` that they took."""
-    return completed(imports).select("import_id", *COUNTS, seconds_between("started_at", "finished_at").alias("seconds"))
+    seconds = seconds_between("started_at", "finished_at").alias("seconds")
+    return completed(imports).select("import_id", *COUNTS, seconds)
 
 
 def _features() -> Column:

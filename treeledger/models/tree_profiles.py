@@ -29,7 +29,9 @@ class Clustering:
         return shares.select("cluster", extension.alias("extension"), "share")
 
 
-def cluster_trees(entries: DataFrame, clusters: int = 5, top_extensions: int = 20, unsettled: float = 0.01) -> Clustering:
+def cluster_trees(
+    entries: DataFrame, clusters: int = 5, top_extensions: int = 20, unsettled: float = 0.01
+) -> Clustering:
     """K-means over each tree's shares of the most frequent extensions, until at most a share of trees would move.
 
     It starts from the split by which of the leading extensions a tree has most of, so the result is repeatable and
@@ -52,7 +54,7 @@ def cluster_trees(entries: DataFrame, clusters: int = 5, top_extensions: int = 2
         if moving <= unsettled:
             break
         assignment, means = nearest, next_means
-    trees = profiles.select("tree_id", "file_count", assignment.alias("cluster"), distances[assignment].alias("distance"))
+    trees = profiles.withColumns({"cluster": assignment, "distance": distances[assignment]}).drop("profile")
     return Clustering(trees, extensions, means)
 
 
@@ -79,7 +81,9 @@ def _means(profiles: DataFrame, assignment: Column, before: Column, width: int)
     """The clusters in use, their means, and the share of trees that were in another before. One row per cluster."""
     mean = F.expr(f"array({', '.join(f'avg(profile[{at}])' for at in range(width))}) AS mean")
     assigned = profiles.select("profile", assignment.alias("label"), before.alias("before"))
-    totals = assigned.groupBy("label").agg(mean, F.expr("count(*) AS trees"), F.expr("count_if(label != before) AS moved"))
+    totals = assigned.groupBy("label").agg(
+        mean, F.expr("count(*) AS trees"), F.expr("count_if(label != before) AS moved")
+    )
     rows = sorted(totals.collect())
     moved = sum(row.moved for row in rows) / max(1, sum(row.trees for row in rows))
     return [row.label for row in rows], [row.mean for row in rows], moved

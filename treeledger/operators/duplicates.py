@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from treeledger.functions.entries import is_file
 from treeledger.functions.paths import basename, relative_to
 from treeledger.operators.hierarchy import with_ancestors
-from treeledger.operators.images import FILE_KEY
 from treeledger.operators.skew import SIGNATURE, blocked_join, distinct_sets, join_back, set_signature
 from treeledger.sources.scratch import materialize
+from treeledger.sources.tables import FILE_KEY
 
 
 def _members_of_copy_groups(rows: DataFrame, same: Sequence[str], identity: Sequence[str]) -> DataFrame:

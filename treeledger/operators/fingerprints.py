@@ -9,17 +9,19 @@ from operator import itemgetter
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from treeledger.functions.paths import depth, first_segments, parent, relative_to
+from treeledger.functions.paths import basename, depth, first_segments, parent, relative_to
 from treeledger.operators.hierarchy import climb
-from treeledger.operators.ordering import group_limit, largest_group
+from treeledger.operators.ordering import group_limit, largest_group, position, with_running
 from treeledger.operators.skew import join_back
 from treeledger.session import task_count
 from treeledger.sources.scratch import materialize
+from treeledger.sources.tables import FILE_KEY
 from treeledger.tasks import map_rows, ship_with_tasks
 
 ship_with_tasks(__name__)
 
 _SCHEMA = "tree_id long, path string, digest string, height int, is_folder boolean, is_top boolean"
+_RUN_LENGTH = 1000
 
 
 def directory_fingerprints(entries: DataFrame) -> DataFrame:
@@ -35,8 +37,9 @@ def directory_fingerprints(entries: DataFrame) -> DataFrame:
     leaf_digest = "if(type = 'directory', NULL, sha2(concat_ws(':', type, bytes, unix_millis(mtime)), 256))"
     nodes = entries.selectExpr("tree_id", "path", f"{leaf_digest} AS digest", "0 AS height")
     passes = []
-    while (crowded := _crowded_folders(nodes)) is not None:
-        passes.append(materialize(_hash_subtrees(_cut_below(nodes, crowded))))
+    while (large := _large_folders(nodes)) is not None:
+        wide, crowded = large.where("is_flat").select(FILE_KEY), large.where("NOT is_flat").select(FILE_KEY)
+        passes.append(materialize(_hash_subtrees(_cut_below(_with_runs_joined(nodes, wide), crowded))))
         nodes = passes[-1].where("is_top").select(nodes.columns)
     passes.append(_hash_subtrees(nodes.withColumn("top", first_segments("path", F.lit(1)))))
 
@@ -50,27 +53,46 @@ def directory_fingerprints(entries: DataFrame) -> DataFrame:
     )
 
 
-def _crowded_folders(nodes: DataFrame) -> DataFrame | None:
-    """The folders too large for one task, or None if there is none.
-
-    A folder that holds only leaves is never among them: SHA-256 takes its input in sequence and cannot be split.
-    """
+def _large_folders(nodes: DataFrame) -> DataFrame | None:
+    """The folders too large for one task, or None if there is none. One `is_flat` if it holds nothing but leaves."""
     limit = group_limit(nodes.sparkSession)
     if largest_group(nodes, "tree_id") <= limit:
         return None
-    per_parent = nodes.groupBy("tree_id", parent("path").alias("parent")).count()
-    crowded = materialize(
+    per_parent = nodes.groupBy("tree_id", parent("path").alias("parent")).agg(
+        F.count("*").alias("children"), F.count("digest").alias("leaves")
+    )
+    large = materialize(
         climb(per_parent, "parent", "path")
-        .groupBy("tree_id", "path")
-        .agg(F.expr(f"sum(count) > {limit} AND bool_or(parent != path) AS crowded"))
-        .where("crowded")
-        .drop("crowded")
+        .groupBy(FILE_KEY)
+        .agg(F.sum("children").alias("size"), F.expr("bool_and(parent = path AND leaves = children) AS is_flat"))
+        .where(F.col("size") > limit)
+    )
+    return None if large.isEmpty() else large
+
+
+def _with_runs_joined(nodes: DataFrame, wide: DataFrame) -> DataFrame:
+    """Replace each run of leaves in the `wide` folders by one leaf that adds the very same text to its folder.
+
+    SHA-256 must take a folder's text in sequence. This shares out the sorting and joining, and leaves one task only
+    the hashing.
+    """
+    if wide.isEmpty():
+        return nodes
+    keys = ["tree_id", "parent"]
+    placed, parents = nodes.withColumn("parent", parent("path")), wide.toDF(*keys)
+    leaves = with_running(placed.join(parents, keys, "left_semi"), keys, ["path"], place=position())
+    texts = F.collect_list(F.struct("place", F.concat_ws("/", basename("path"), "digest").alias("text")))
+    runs = leaves.groupBy(*keys, F.expr(f"place DIV {_RUN_LENGTH}")).agg(
+        F.min("path").alias("path"),
+        F.array_join(F.sort_array(texts)["text"], "").alias("text"),
+        F.max("height").alias("height"),
     )
-    return None if crowded.isEmpty() else crowded
+    joined = runs.withColumn("digest", relative_to("text", F.concat(basename("path"), F.lit("/"))))
+    return placed.join(parents, keys, "left_anti").select(nodes.columns).union(joined.select(nodes.columns))
 
 
 def _cut_below(nodes: DataFrame, crowded: DataFrame) -> DataFrame:
-    """The nodes that are not crowded, each with the `top` of its subtree: one level below its deepest crowded folder."""
+    """The other nodes than the `crowded` folders, each with the `top` of its subtree, just below the deepest one."""
     placed = nodes.join(crowded, crowded.columns, "left_anti").withColumn("parent", parent("path"))
     above = climb(placed.select("tree_id", "parent").distinct(), "parent", "path").join(crowded, crowded.columns)
     cuts = above.groupBy("tree_id", "parent").agg(F.max(depth("path")).alias("cut"))

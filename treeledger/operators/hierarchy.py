@@ -35,4 +35,5 @@ def with_topmost(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     above = candidates.join(rows.select(*keys, "path"), [*keys, "path"], "left_semi")
     # Among prefixes of one text, the shortest sorts first.
     tops = above.groupBy(*keys, "_parent").agg(F.min("path").alias("top"))
-    return join_back(placed, tops, [*keys, "_parent"], "left").withColumn("top", F.coalesce("top", "path")).drop("_parent")
+    topped = join_back(placed, tops, [*keys, "_parent"], "left").drop("_parent")
+    return topped.withColumn("top", F.coalesce("top", "path"))

@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from treeledger.functions.events import CHANGE_COUNTS, COUNTS, changed_something, event_id, event_payload
 from treeledger.functions.times import seconds_between, utc_date
-from treeledger.operators.listings import IMPORT_KEY
 from treeledger.operators.messages import announced_imports, decode_messages
 from treeledger.operators.ordering import following, largest_group, position, previous, sum_before, with_running
 from treeledger.operators.skew import join_back
+from treeledger.sources.tables import IMPORT_KEY
 
 
 def completed(imports: DataFrame) -> DataFrame:
@@ -61,7 +61,8 @@ def count_mismatches(imports: DataFrame, entries: DataFrame, tombstones: DataFra
 def weekly_history(imports: DataFrame) -> DataFrame:
     """Each tree's imports, changes and size per week, from its first week through the last week of any tree."""
     sums = ("import_count", *CHANGE_COUNTS)
-    ledger = completed(imports).withColumns({"week": F.trunc(utc_date("finished_at"), "week"), "import_count": F.lit(1)})
+    week = F.trunc(utc_date("finished_at"), "week")
+    ledger = completed(imports).withColumns({"week": week, "import_count": F.lit(1)})
     busy_weeks = ledger.groupBy("tree_id", "week").agg(
         *(F.sum(name).alias(name) for name in sums),
         F.max_by("entry_count", F.struct("finished_at", "import_id")).alias("entry_count"),

@@ -9,8 +9,7 @@ from treeledger.operators.hierarchy import climb
 from treeledger.operators.ordering import following, largest_group, position, with_running
 from treeledger.operators.skew import join_back
 from treeledger.sources.scratch import materialize
-
-IMPORT_KEY = ["tree_id", "import_id"]
+from treeledger.sources.tables import IMPORT_KEY
 
 
 def listed_entries(listings: DataFrame) -> DataFrame:

@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from treeledger.frames import with_evaluated
 from treeledger.functions.events import COUNT_KEYS, COUNTS
-from treeledger.functions.strict_json import digit_string, member, whole_number, with_evaluated, with_json
-from treeledger.operators.listings import IMPORT_KEY
+from treeledger.functions.strict_json import digit_string, member, whole_number, with_json
+from treeledger.sources.tables import IMPORT_KEY
 
 EVENT_FIELDS = ("import_id", "tree_id", *COUNTS)
 

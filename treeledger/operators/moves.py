@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 from treeledger.functions.paths import basename, folder_prefix, parent
 from treeledger.operators.components import connected_components
 from treeledger.operators.hierarchy import climb
-from treeledger.operators.listings import IMPORT_KEY, listed_entries
+from treeledger.operators.listings import listed_entries
 from treeledger.operators.skew import join_back
 from treeledger.sources.scratch import materialize
+from treeledger.sources.tables import IMPORT_KEY
 
 
 def file_moves(trail: DataFrame) -> DataFrame:
@@ -56,9 +57,8 @@ def directory_moves(moves: DataFrame, listings: DataFrame, min_files: int = 2) -
 
 def file_lineage(trail: DataFrame) -> DataFrame:
     """One row per chain of moves, where a move continues the one that created the path which it vacates."""
-    comings_and_goings = materialize(
-        trail.where("status = 'new' OR fate = 'deleted'").drop("step", "ext1", "entry_type", "entry_bytes", "entry_mtime")
-    )
+    unused = ("step", "ext1", "entry_type", "entry_bytes", "entry_mtime", "last_change_at")
+    comings_and_goings = materialize(trail.where("status = 'new' OR fate = 'deleted'").drop(*unused))
     vacated = comings_and_goings.where("fate = 'deleted'").selectExpr(
         "next_import_id AS import_id", "path AS old_path", "first_discovery_at AS created_by"
     )

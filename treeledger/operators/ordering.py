@@ -103,7 +103,8 @@ def with_running(
 
     # Range bounds come from a sample, so they are written down before two branches of a plan rely on them.
     ranged = rows.repartitionByRange(task_count(spark), *keys, *order).sortWithinPartitions(*keys, *order)
-    ranged = materialize(ranged.withColumns({"_range": F.spark_partition_id(), "_row": F.monotonically_increasing_id()}))
+    places = {"_range": F.spark_partition_id(), "_row": F.monotonically_increasing_id()}
+    ranged = materialize(ranged.withColumns(places))
 
     ranges_of_group = Window.partitionBy(*keys).orderBy("_range")
     carried = {f"_{name}": result for name, result in results.items()}

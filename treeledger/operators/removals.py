@@ -5,13 +5,14 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from treeledger.frames import prefiltered
 from treeledger.functions.entries import has_picture_extension
 from treeledger.functions.paths import parent
 from treeledger.operators.hierarchy import climb, with_topmost
-from treeledger.operators.images import FILE_KEY
 from treeledger.operators.ordering import sum_before, with_running
 from treeledger.operators.skew import join_back
 from treeledger.sources.scratch import materialize
+from treeledger.sources.tables import FILE_KEY
 
 
 def _removed_paths(tombstones: DataFrame, entries: DataFrame) -> DataFrame:
@@ -19,7 +20,8 @@ def _removed_paths(tombstones: DataFrame, entries: DataFrame) -> DataFrame:
     removed = tombstones.groupBy(FILE_KEY).agg(
         F.count("*").alias("removals"), F.max("removed_at").alias("last_removed_at")
     )
-    return removed.join(entries.selectExpr(*FILE_KEY, "first_discovery_at AS returned_at"), FILE_KEY, "left")
+    present = prefiltered(entries, tombstones, FILE_KEY).selectExpr(*FILE_KEY, "first_discovery_at AS returned_at")
+    return removed.join(present, FILE_KEY, "left")
 
 
 def returning_paths(tombstones: DataFrame, entries: DataFrame, imports: DataFrame) -> DataFrame:
@@ -34,7 +36,8 @@ def returning_paths(tombstones: DataFrame, entries: DataFrame, imports: DataFram
     )
     finished = imports.where("finished_at IS NOT NULL").selectExpr("tree_id", "import_id", "1 AS finished")
     timeline = ends.unionByName(finished, allowMissingColumns=True)
-    counted = with_running(timeline, ["tree_id"], ["import_id", "finished", "path", "sign"], before=sum_before("finished"))
+    order = ["import_id", "finished", "path", "sign"]
+    counted = with_running(timeline, ["tree_id"], order, before=sum_before("finished"))
     missed = (
         counted.where("finished = 0").groupBy(FILE_KEY).agg(F.expr("greatest(sum(sign * before), 0) AS imports_missed"))
     )

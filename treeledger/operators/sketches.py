@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from treeledger.functions.entries import is_file
 from treeledger.functions.paths import basename
-from treeledger.operators.images import FILE_KEY
 from treeledger.operators.listings import listed_entries
+from treeledger.sources.tables import FILE_KEY
 
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
@@ -14,8 +14,12 @@ QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 def size_quantiles(entries: DataFrame, rank_error: float = 0.001) -> DataFrame:
     """Quantiles of file size per tree, and over all trees in a row whose `tree_id` is null."""
     estimates = F.percentile_approx("bytes", list(QUANTILES.values()), round(1 / rank_error))
-    sketched = entries.where(is_file()).rollup("tree_id").agg(F.count("*").alias("file_count"), estimates.alias("sizes"))
-    return sketched.selectExpr("tree_id", "file_count", *(f"sizes[{at}] AS {name}" for at, name in enumerate(QUANTILES)))
+    return (
+        entries.where(is_file())
+        .rollup("tree_id")
+        .agg(F.count("*").alias("file_count"), estimates.alias("sizes"))
+        .selectExpr("tree_id", "file_count", *(f"sizes[{at}] AS {name}" for at, name in enumerate(QUANTILES)))
+    )
 
 
 def distinct_paths(entries: DataFrame, tombstones: DataFrame, listings: DataFrame, precision: int = 14) -> DataFrame:

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from treeledger.functions.events import CHANGE_COUNTS, COUNTS, EVENT_NAME, changed_something, event_id, event_payload
 from treeledger.functions.paths import extension
-from treeledger.operators.listings import IMPORT_KEY, listed_entries
+from treeledger.operators.listings import listed_entries
+from treeledger.sources.tables import FILE_KEY, IMPORT_KEY
 
 _ENTRY_FIELDS = ["ext1", "entry_type", "entry_bytes", "entry_mtime", "first_discovery_at", "last_change_at"]
 
@@ -66,7 +67,7 @@ def path_trail(entries: DataFrame, listings: DataFrame, verdicts: DataFrame) ->
 def import_effects(trail: DataFrame) -> DataFrame:
     """The rows and columns of a trail that `final_entries`, `new_tombstones` and `import_outcomes` look at."""
     matters = "status IN ('new', 'changed') OR fate IS NULL OR fate = 'deleted'"
-    return trail.where(matters).select("tree_id", "path", "import_id", "next_import_id", "status", "fate", *_ENTRY_FIELDS)
+    return trail.where(matters).select(*FILE_KEY, "import_id", "next_import_id", "status", "fate", *_ENTRY_FIELDS)
 
 
 def final_entries(trail: DataFrame) -> DataFrame:
@@ -81,7 +82,7 @@ def new_tombstones(trail: DataFrame) -> DataFrame:
 
 
 def import_outcomes(verdicts: DataFrame, trail: DataFrame) -> DataFrame:
-    """Each judged import with its four counts and an `outcome`: 'recorded', 'unchanged', or 'rejected' without counts."""
+    """Each judged import with its `outcome`: 'recorded' or 'unchanged' with four counts, or 'rejected' without."""
     effects = trail.selectExpr("stack(2, import_id, status, next_import_id, fate || '_next') AS (import_id, effect)")
     counted = dict(zip(CHANGE_COUNTS, ("new", "changed", "deleted_next")))
     counts = (
@@ -90,10 +91,11 @@ def import_outcomes(verdicts: DataFrame, trail: DataFrame) -> DataFrame:
         .agg(*(F.count_if(F.col("effect") == effect).alias(name) for name, effect in counted.items()))
     )
     accepted = F.col("accepted")
+    outcome = F.when(~accepted, "rejected").when(changed_something(), "recorded").otherwise("unchanged")
     return (
         verdicts.join(counts, "import_id", "left")
         .withColumns({name: F.when(accepted, F.coalesce(name, F.lit(0))) for name in COUNTS})
-        .withColumn("outcome", F.when(~accepted, "rejected").when(changed_something(), "recorded").otherwise("unchanged"))
+        .withColumn("outcome", outcome)
         .select("import_id", "tree_id", "root_path", "started_at", "outcome", *COUNTS, "rejection")
     )
 

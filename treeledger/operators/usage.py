@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from treeledger.functions.entries import is_file
 from treeledger.functions.paths import basename, composed, folder_prefix, matches_wildcards, parent
 from treeledger.operators.hierarchy import climb, with_topmost
-from treeledger.operators.images import FILE_KEY
 from treeledger.sources.scratch import materialize
+from treeledger.sources.tables import FILE_KEY
 
 # Each band with its exclusive upper end, in days of age and in bytes. What is left over is 'older' or 'huge'.
 AGE_BANDS = {"future": 0, "month": 30, "year": 365, "five_years": 1825}
@@ -125,6 +125,6 @@ def name_collisions(entries: DataFrame) -> DataFrame:
     is_ascii = F.octet_length(name) == F.length(name)
     plain = entries.where(is_ascii).select(*FILE_KEY, name.alias("name"))
     others = materialize(entries.where(~is_ascii).select(*FILE_KEY, composed(name).alias("name")))
-    names = plain.union(others).select(*FILE_KEY, folder_prefix("path").alias("folder"), F.lower("name").alias("folded_name"))
+    names = plain.union(others).withColumns({"folder": folder_prefix("path"), "folded_name": F.lower("name")})
     clashes = materialize(names.groupBy(keys).agg(F.count("*").alias("group_size")).where("group_size > 1"))
     return names.join(clashes, keys).select(*FILE_KEY, "folded_name", "group_size")

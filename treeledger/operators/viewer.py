@@ -7,10 +7,11 @@ from treeledger.functions.paths import parent
 from treeledger.functions.times import utc_date
 from treeledger.operators.components import connected_components
 from treeledger.operators.hierarchy import climb
-from treeledger.operators.items import ROOT_KEY, gallery_members
+from treeledger.operators.items import gallery_members
 from treeledger.operators.ordering import following, largest_group, position, previous, with_running
 from treeledger.operators.skew import distinct_sets, join_back
 from treeledger.sources.scratch import materialize
+from treeledger.sources.tables import ROOT_KEY
 
 SMALL_VARIANT, LARGE_VARIANT = 0, 1
 
@@ -103,7 +104,8 @@ def account_timeline(access: DataFrame, galleries: DataFrame, items: DataFrame,
 
 def nested_exposure(galleries: DataFrame, access: DataFrame, images: DataFrame) -> DataFrame:
     """Accounts that an inner gallery does not list, but that see its pictures through the nearest enclosing one."""
-    sizes = gallery_members(galleries, images).groupBy("gallery_id", *ROOT_KEY).agg(F.count("*").alias("exposed_images"))
+    members = gallery_members(galleries, images)
+    sizes = members.groupBy("gallery_id", *ROOT_KEY).agg(F.count("*").alias("exposed_images"))
     outer = galleries.selectExpr(*ROOT_KEY, "gallery_id AS via_gallery_id", "length(root_path) AS nearness")
     return (
         climb(sizes, parent("root_path"), "root_path")

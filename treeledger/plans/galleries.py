@@ -43,7 +43,9 @@ def gallery_refresh(spark: SparkSession, tables: str, out: str | None = None) ->
     return _stored_items(state).select("root_path", "seq", "tree_id", "path", "taken_at")
 
 
-def gallery_consumer_stream(spark: SparkSession, tables: str, out: str | None = None, name: str = "gallery") -> DataFrame:
+def gallery_consumer_stream(
+    spark: SparkSession, tables: str, out: str | None = None, name: str = "gallery"
+) -> DataFrame:
     """Work off the event backlog as a named, restartable consumer, and return a summary of each gallery."""
     out = run_folder(spark, out)
     workspace = Workspace(spark, out).adopt(tables)
@@ -64,15 +66,16 @@ def import_to_gallery(spark: SparkSession, tables: str, out: str | None = None)
 def gallery_full_rebuild(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
     """Build the gallery tables from the catalog and the files alone, and return all galleries' pictures in order."""
     store = Workspace(spark, run_folder(spark, out)).gallery
-    state = gallery.rebuild_galleries(store, read_table(spark, tables, "catalog_entries"), stored_contents(spark, tables))
+    entries = read_table(spark, tables, "catalog_entries")
+    state = gallery.rebuild_galleries(store, entries, stored_contents(spark, tables))
     return _stored_items(state).select("root_path", "seq", "name", "tree_id", "path", "taken_at")
 
 
 def image_metadata(spark: SparkSession, tables: str) -> DataFrame:
     """Hash, size and capture time of every picture that is not yet indexed at its current version."""
     pictures = images.unindexed_pictures(*read_tables(spark, tables, "catalog_entries", "images"))
-    inspected = images.inspect_pictures(pictures, stored_contents(spark, tables))
-    return inspected.drop("ver").withColumn("sha256", hex_text("sha256"))
+    inspected = images.inspect_pictures(pictures.select("tree_id", "path", "mtime"), stored_contents(spark, tables))
+    return inspected.drop("mtime").withColumn("sha256", hex_text("sha256"))
 
 
 def image_sync(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
@@ -88,7 +91,8 @@ def gallery_config_validation(spark: SparkSession, tables: str) -> DataFrame:
     """The status and settings of every gallery config in the catalog."""
     config_entries = read_table(spark, tables, "catalog_entries").where(is_config())
     configs = galleries.read_configs(config_entries, stored_contents(spark, tables))
-    return configs.withColumn("account_count", F.array_size("accounts").cast("long")).drop("ver", "accounts")
+    account_count = F.array_size("accounts").cast("long").alias("account_count")
+    return configs.select("tree_id", "path", "root_path", "status", "name", "description", account_count)
 
 
 def gallery_config_sync(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:

@@ -3,7 +3,9 @@
 from treeledger.plans.common_sql import COMPLETED, directories_of
 
 RETURNING_PATHS = """
-WITH removed AS (SELECT tree_id, path, count(*) AS removals, max(removed_at) AS last_removed_at FROM tombstones GROUP BY ALL)
+WITH removed AS (
+    SELECT tree_id, path, count(*) AS removals, max(removed_at) AS last_removed_at FROM tombstones GROUP BY ALL
+)
 SELECT r.*, type IS NOT NULL AS present, first_discovery_at AS returned_at,
        if(type IS NULL, NULL, (
            SELECT count(finished_at) FROM imports i

@@ -22,10 +22,13 @@ def _with_held_out(rows: DataFrame, id_column: str) -> DataFrame:
     return rows.withColumn("held_out", F.col(id_column) % HOLD_OUT_EVERY == 0)
 
 
-def file_change_model(spark: SparkSession, tables: str, out: str | None = None, now: datetime = REPORT_TIME) -> DataFrame:
+def file_change_model(
+    spark: SparkSession, tables: str, out: str | None = None, now: datetime = REPORT_TIME
+) -> DataFrame:
     """Learn and store which files change by the next scan, and return every file's chance of it."""
     imports, listings, entries = read_tables(spark, tables, "imports", "listings", "catalog_entries")
-    labelled = file_change.with_labels(file_change.file_features(entries, now), listings, judge_imports(imports, listings))
+    features = file_change.file_features(entries, now)
+    labelled = file_change.with_labels(features, listings, judge_imports(imports, listings))
     files = materialize(_with_held_out(labelled, "tree_id"))
     model = file_change.fit(files.where("NOT held_out"))
     scored = file_change.score(model, files)

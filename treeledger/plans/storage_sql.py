@@ -67,7 +67,8 @@ WITH hollow AS (
     FROM catalog_entries d JOIN catalog_entries e ON e.tree_id = d.tree_id AND starts_with(e.path || '/', d.path || '/')
     WHERE d.type = 'directory' GROUP BY ALL HAVING bool_and(e.type = 'directory')
 )
-SELECT * FROM hollow h WHERE NOT EXISTS (FROM hollow o WHERE o.tree_id = h.tree_id AND starts_with(h.path, o.path || '/'))
+SELECT * FROM hollow h
+WHERE NOT EXISTS (FROM hollow o WHERE o.tree_id = h.tree_id AND starts_with(h.path, o.path || '/'))
 """
 
 PATH_SEARCH = r"""

@@ -35,7 +35,8 @@ def image_index_drift(spark: SparkSession, tables: str) -> DataFrame:
 
 def image_fixity_audit(spark: SparkSession, tables: str) -> DataFrame:
     """Indexed pictures whose files were altered or lost without the catalog knowing."""
-    return images.fixity_failures(*read_tables(spark, tables, "images", "catalog_entries"), stored_contents(spark, tables))
+    indexed, entries = read_tables(spark, tables, "images", "catalog_entries")
+    return images.fixity_failures(indexed, entries, stored_contents(spark, tables))
 
 
 def gallery_resequence(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:

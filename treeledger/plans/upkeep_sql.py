@@ -74,7 +74,8 @@ SELECT gallery_id, seq, image_id FROM members SEMI JOIN (FROM wanted EXCEPT FROM
 
 GALLERY_HIDE_FILES = f"""
 WITH marked AS (
-    SELECT gallery_id, seq AS old_seq, image_id, {name_of("path")} = 'cover.jpg' OR {name_of("path")} LIKE '.%' AS hidden
+    SELECT gallery_id, seq AS old_seq, image_id,
+           {name_of("path")} = 'cover.jpg' OR {name_of("path")} LIKE '.%' AS hidden
     FROM gallery_items JOIN images USING (image_id)
 )
 SELECT gallery_id, row_number() OVER (PARTITION BY gallery_id ORDER BY old_seq)::INTEGER AS seq, image_id, old_seq

@@ -24,7 +24,8 @@ def gallery_manifest_export(spark: SparkSession, tables: str, out: str | None =
 
 def account_photo_timeline(spark: SparkSession, tables: str) -> DataFrame:
     """The distinct pictures that each account may see through all its galleries, by month."""
-    return viewer.account_timeline(*read_tables(spark, tables, "gallery_access", "galleries", "gallery_items", "images"))
+    names = ("gallery_access", "galleries", "gallery_items", "images")
+    return viewer.account_timeline(*read_tables(spark, tables, *names))
 
 
 def nested_gallery_exposure(spark: SparkSession, tables: str) -> DataFrame:

@@ -2,10 +2,10 @@
 
 import os
 import stat
-from collections.abc import Iterable, Iterator
+from abc import ABC, abstractmethod
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
-from typing import Protocol
 from uuid import uuid4
 
 import pyarrow as pa
@@ -13,7 +13,10 @@ from pyarrow.fs import FileSystem, LocalFileSystem
 from pyspark.sql import DataFrame
 from pyspark.sql.types import BinaryType, StructField, StructType
 
+from treeledger.frames import prefiltered
 from treeledger.session import task_count
+from treeledger.sources.scratch import materialize
+from treeledger.sources.tables import FILE_KEY
 from treeledger.tasks import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -23,35 +26,50 @@ LARGEST_FILE = 2**31 - 2**20
 _BATCH_BYTES = 16 * 2**20
 
 
-class Contents(Protocol):
-    """A place to fetch file contents from."""
+class Contents(ABC):
+    """A place to get file contents from. `files` always holds distinct `(tree_id, path)` and any other columns."""
 
-    def read(self, files: DataFrame, spread: bool = False) -> DataFrame:
-        """The rows of `files` whose `(tree_id, path)` can be read, with a binary column `content` added.
+    def inspect(self, files: DataFrame, summarize: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Add to `files` what `summarize` makes of their `(tree_id, path, content)`; nulls if one cannot be read.
 
-        `spread` asks for even partitions, for callers that do heavy work on each file.
+        Each file is summarized where it is read, so no content is shuffled.
         """
+        files = materialize(files)
+        return files.join(summarize(self._scan(files.select(FILE_KEY))), FILE_KEY, "left")
+
+    @abstractmethod
+    def fetch(self, files: DataFrame) -> DataFrame:
+        """The `files` that can be read, with their `content`, spread evenly for heavy work on each."""
+
+    @abstractmethod
+    def _scan(self, keys: DataFrame) -> DataFrame:
+        """At least the readable ones of some files, with their `content`, wherever that is cheapest."""
 
 
 @dataclass(frozen=True)
-class TableContents:
+class TableContents(Contents):
     """Contents held in a table of `(tree_id, path, content)`."""
 
     table: DataFrame
 
-    def read(self, files: DataFrame, spread: bool = False) -> DataFrame:
-        """See `Contents`. While `files` is small enough to broadcast, the join moves no content."""
-        found = self.table.where("content IS NOT NULL").join(files, ["tree_id", "path"])
-        return found.repartition(task_count(files.sparkSession), "tree_id", "path") if spread else found
+    def fetch(self, files: DataFrame) -> DataFrame:
+        """Moves the chosen contents once: the join reuses the partitioning that spreads them."""
+        return self._scan(files).repartition(task_count(files.sparkSession), *FILE_KEY).join(files, FILE_KEY)
 
+    def _scan(self, keys: DataFrame) -> DataFrame:
+        return prefiltered(self.table.where("content IS NOT NULL"), keys, FILE_KEY)
 
-class DiskContents:
+
+class DiskContents(Contents):
     """Contents read from each file's own path, which every executor must mount."""
 
-    def read(self, files: DataFrame, spread: bool = False) -> DataFrame:
-        """See `Contents`. The paths are always spread first, so content is never shuffled."""
+    def fetch(self, files: DataFrame) -> DataFrame:
+        """Spreads the paths, and moves no content."""
         schema = StructType([*files.schema, StructField("content", BinaryType())])
-        return files.repartition(task_count(files.sparkSession), "tree_id", "path").mapInArrow(_read_files, schema)
+        return files.repartition(task_count(files.sparkSession), *FILE_KEY).mapInArrow(_read_files, schema)
+
+    def _scan(self, keys: DataFrame) -> DataFrame:
+        return self.fetch(keys)
 
 
 def _read_file(path: str) -> bytes | None:

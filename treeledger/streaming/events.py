@@ -10,9 +10,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from treeledger.functions.events import COUNTS
 from treeledger.operators.feeds import file_changes
-from treeledger.operators.listings import IMPORT_KEY
 from treeledger.operators.messages import decode_messages, invalid, valid
 from treeledger.sources.store import Append, Change, Store, Version
+from treeledger.sources.tables import IMPORT_KEY
 from treeledger.streaming.consumer import subscribe
 
 

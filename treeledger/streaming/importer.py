@@ -3,6 +3,7 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from treeledger.jobs.importer import import_changes
@@ -19,6 +20,9 @@ def import_continuously(
     """
 
     def handle(version: Version, imports: DataFrame) -> list[Change]:
-        return import_changes(version, imports.dropDuplicates(["import_id"]), read_listings())
+        # A literal range reaches the scan, so a batch skips the files of all earlier listings.
+        first, last = imports.agg(F.min("import_id"), F.max("import_id")).first()
+        listings = read_listings().where(F.col("import_id").between(first, last))
+        return import_changes(version, imports.dropDuplicates(["import_id"]), listings)
 
     return subscribe(announcements.where("waiting"), catalog, "importer", handle, every)

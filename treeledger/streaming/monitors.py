@@ -12,12 +12,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from treeledger.functions.events import CHANGE_COUNTS
 from treeledger.functions.times import HOUR, MILLISECOND, utc_hour
-from treeledger.operators.listings import IMPORT_KEY
 from treeledger.operators.messages import decode_messages, first_copies, valid
 from treeledger.operators.ordering import max_before, with_running
 from treeledger.sources.scratch import materialize
 from treeledger.sources.store import Append, Change, Replace, Store, Version
-from treeledger.sources.tables import columns
+from treeledger.sources.tables import IMPORT_KEY, columns
 from treeledger.streaming.consumer import subscribe
 
 
@@ -82,7 +81,8 @@ def _tree_status_changes(state: Version, decoded: DataFrame) -> list[Change]:
 
 def monitor_trees(messages: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
     """Keep the table `tree_status`: each tree's newest announced import and size, and its repeated and late events."""
-    return subscribe(valid(decode_messages(messages)).drop("payload"), store, "tree-status", _tree_status_changes, every)
+    announcements = valid(decode_messages(messages)).drop("payload")
+    return subscribe(announcements, store, "tree-status", _tree_status_changes, every)
 
 
 def monitor_delivery(
@@ -99,7 +99,8 @@ def monitor_delivery(
     def handle(state: Version, batch: DataFrame) -> list[Change]:
         deliveries = batch.where("sent_at IS NOT NULL").select(sent.columns)
         revised = state.read("delivery_lags").join(deliveries.select(IMPORT_KEY).distinct(), IMPORT_KEY, "left_semi")
-        watched = batch.where("finished_at IS NOT NULL").select(finished.columns).union(revised.select(finished.columns))
+        arrived = batch.where("finished_at IS NOT NULL")
+        watched = arrived.select(finished.columns).union(revised.select(finished.columns))
         lag = "unix_micros(sent_at) - unix_micros(finished_at)"
         # An inner join, unlike an outer one, can be split if one import has a flood of messages.
         matches = watched.join(state.read("deliveries").unionByName(deliveries), IMPORT_KEY)
