@@ -101,9 +101,9 @@ def run_sql(tables: str, sql: str) -> pa.Table:
         return database.sql(sql).arrow().read_all()
 
 
-def assert_matches_sql(result: DataFrame, tables: str, sql: str) -> None:
+def assert_matches_sql(result: DataFrame | pa.Table, tables: str, sql: str) -> None:
     """The same column names, types and rows as DuckDB gives."""
-    actual, expected = result.toArrow(), run_sql(tables, sql)
+    actual, expected = result.toArrow() if isinstance(result, DataFrame) else result, run_sql(tables, sql)
     assert [(f.name, f.type) for f in actual.schema] == [(f.name, f.type) for f in expected.schema]
     assert_rows(table_rows(actual), table_rows(expected))
 

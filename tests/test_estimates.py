@@ -134,10 +134,11 @@ def test_planted_incidents_stand_out_from_each_trees_own_habits(spark):
     counts |= {101: (1000, 0, 900, 0), 111: (1000, 0, 900, 0), 102: (0, 0, 0, 1000), 103: (9000, 8000, 20, 0)}
     counts |= {104: (1000, 300, 20, 300), 109: (4, 0, 1, 0)}
     imports = [(import_id, import_id % 10, "/r", False, at(0), at(1), *values) for import_id, values in counts.items()]
+    encrypted = [(4, f"/r/{n}.pdf.enc", ".enc", "file", 1, at(0), 104, 104) for n in range(300)]
     scores = anomaly_scores(
         frame(spark, "imports", imports),
         frame(spark, "tombstones", [(4, f"/r/{n}.pdf", ".pdf", 104) for n in range(300)]),
-        frame(spark, "catalog_entries", [(4, f"/r/{n}.pdf.enc", ".enc", "file", 1, at(0), 104, 104) for n in range(300)]),
+        frame(spark, "catalog_entries", encrypted),
     )
     assert scores.count() == 200
     assert_rows(

@@ -149,7 +149,8 @@ def test_planned_and_rendered_sizes_agree(spark):
     cases = [(w, h, v.box_w, v.box_h, jpeg(w, h)) for (w, h), v in product(sizes, VARIANTS)]
     rows = frame(spark, "w int, h int, box_w int, box_h int, content binary", cases)
     w, h, box_w, box_h, content = map(F.col, rows.columns)
-    results = rows.select(*fit_inside(w, h, box_w, box_h), resize_jpeg(spark, content, box_w, box_h, F.lit(75))).collect()
+    resized = resize_jpeg(spark, content, box_w, box_h, F.lit(75))
+    results = rows.select(*fit_inside(w, h, box_w, box_h), resized).collect()
     for case, (*planned, small) in zip(cases, results):
         expected = brute_force.fit(*case[:4])
         assert tuple(planned) == (small.w, small.h) == brute_force.inspect_picture(small.jpeg, None)[2:4] == expected

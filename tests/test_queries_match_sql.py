@@ -1,5 +1,7 @@
 """Every query that SQL can state gives what DuckDB gives."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tests.support import assert_matches_sql, sql_of
@@ -10,19 +12,41 @@ QUERIES = ready_made_queries()
 WITH_SQL = [name for name, query in QUERIES.items() if sql_of(query)]
 
 
+def run_selected(request, spark, tables):
+    """A future result for each query of the tests that use a fixture. Small queries mostly wait, so they overlap."""
+    names = [test.callspec.params["name"] for test in request.session.items if request.fixturename in test.fixturenames]
+    with ThreadPoolExecutor(6) as pool:
+        return {name: pool.submit(lambda query: query(spark, tables).toArrow(), QUERIES[name]) for name in names}
+
+
+@pytest.fixture(scope="module")
+def on_sample(request, spark, sample):
+    return run_selected(request, spark, sample)
+
+
+@pytest.fixture(scope="module")
+def on_awkward(request, spark, settings, awkward):
+    with settings({GROUP_LIMIT_SETTING: 3}):
+        return run_selected(request, spark, awkward)
+
+
+@pytest.fixture(scope="module")
+def on_empty(request, spark, empty):
+    return run_selected(request, spark, empty)
+
+
 @pytest.mark.parametrize("name", WITH_SQL)
-def test_on_sample_tables(spark, sample, name):
-    assert_matches_sql(QUERIES[name](spark, sample), sample, sql_of(QUERIES[name]))
+def test_on_sample_tables(on_sample, sample, name):
+    assert_matches_sql(on_sample[name].result(), sample, sql_of(QUERIES[name]))
 
 
 @pytest.mark.parametrize("name", WITH_SQL)
-def test_on_awkward_tables_with_groups_split(spark, settings, awkward, name):
-    with settings({GROUP_LIMIT_SETTING: 3}):
-        assert_matches_sql(QUERIES[name](spark, awkward), awkward, sql_of(QUERIES[name]))
+def test_on_awkward_tables_with_groups_split(on_awkward, awkward, name):
+    assert on_awkward[name].result().num_rows > 0
+    assert_matches_sql(on_awkward[name].result(), awkward, sql_of(QUERIES[name]))
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_on_empty_tables(spark, empty, name):
-    result = QUERIES[name](spark, empty)
-    # The audit has a row per constraint even when there is nothing to check.
-    assert (result.where("checked_rows > 0") if name == "constraint_audit" else result).collect() == []
+def test_on_empty_tables(on_empty, name):
+    # The constraint audit alone has rows when there is nothing to check.
+    assert [row for row in on_empty[name].result().to_pylist() if row.get("checked_rows") != 0] == []

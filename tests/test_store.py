@@ -1,7 +1,6 @@
 """Tables that change together or not at all."""
 
 import pytest
-from pyspark.sql import functions as F
 
 from tests.support import assert_rows, frame, write_tables
 from treeledger.jobs.maintenance import compact

@@ -13,7 +13,6 @@ from treeledger.functions.paths import basename, depth, first_segments, parent,
 from treeledger.operators.hierarchy import climb
 from treeledger.operators.ordering import group_limit, largest_group, position, with_running
 from treeledger.operators.skew import join_back
-from treeledger.session import task_count
 from treeledger.sources.scratch import materialize
 from treeledger.sources.tables import FILE_KEY
 from treeledger.tasks import map_rows, ship_with_tasks
@@ -38,7 +37,7 @@ def directory_fingerprints(entries: DataFrame) -> DataFrame:
     nodes = entries.selectExpr("tree_id", "path", f"{leaf_digest} AS digest", "0 AS height")
     passes = []
     while (large := _large_folders(nodes)) is not None:
-        wide, crowded = large.where("is_flat").select(FILE_KEY), large.where("NOT is_flat").select(FILE_KEY)
+        wide, crowded = large.where("is_flat"), large.where("NOT is_flat").select(FILE_KEY)
         passes.append(materialize(_hash_subtrees(_cut_below(_with_runs_joined(nodes, wide), crowded))))
         nodes = passes[-1].where("is_top").select(nodes.columns)
     passes.append(_hash_subtrees(nodes.withColumn("top", first_segments("path", F.lit(1)))))
@@ -76,11 +75,12 @@ def _with_runs_joined(nodes: DataFrame, wide: DataFrame) -> DataFrame:
     SHA-256 must take a folder's text in sequence. This shares out the sorting and joining, and leaves one task only
     the hashing.
     """
-    if wide.isEmpty():
+    (largest,) = wide.agg(F.max("size")).first()
+    if largest is None:
         return nodes
     keys = ["tree_id", "parent"]
-    placed, parents = nodes.withColumn("parent", parent("path")), wide.toDF(*keys)
-    leaves = with_running(placed.join(parents, keys, "left_semi"), keys, ["path"], place=position())
+    placed, parents = nodes.withColumn("parent", parent("path")), wide.select(FILE_KEY).toDF(*keys)
+    leaves = with_running(placed.join(parents, keys, "left_semi"), keys, ["path"], largest, place=position())
     texts = F.collect_list(F.struct("place", F.concat_ws("/", basename("path"), "digest").alias("text")))
     runs = leaves.groupBy(*keys, F.expr(f"place DIV {_RUN_LENGTH}")).agg(
         F.min("path").alias("path"),
@@ -102,7 +102,7 @@ def _cut_below(nodes: DataFrame, crowded: DataFrame) -> DataFrame:
 
 def _hash_subtrees(nodes: DataFrame) -> DataFrame:
     relative = nodes.select("tree_id", "top", relative_to("path", "top").alias("rest"), "digest", "height")
-    subtrees = relative.repartition(task_count(nodes.sparkSession), "tree_id", "top")
+    subtrees = relative.repartition("tree_id", "top")
     # With '/' sorting before all else, a folder's children come in byte order of name, each with all that is below it.
     order = F.replace(F.replace("rest", F.lit("\0"), F.lit("\0\1")), F.lit("/"), F.lit("\0\0"))
     ordered = subtrees.withColumn("order", order).sortWithinPartitions("tree_id", "top", "order").drop("order")

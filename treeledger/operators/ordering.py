@@ -12,7 +12,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from treeledger.session import task_count
+from treeledger.session import full_width
 from treeledger.sources.scratch import materialize
 
 GROUP_LIMIT_SETTING = "spark.treeledger.maxGroupRows"
@@ -92,7 +92,7 @@ def largest_group(rows: DataFrame, *keys: str) -> int:
 def with_running(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], largest: int | None = None, **results: Running
 ) -> DataFrame:
-    """Add one column per result, computed over each group in an order that must have no ties.
+    """Add one column per result, computed over each group in order. The keys must have no nulls, the order no ties.
 
     A caller that knows an upper bound on the size of the groups passes it as `largest` and saves their measuring.
     """
@@ -102,7 +102,7 @@ def with_running(
         return rows.withColumns({name: result.within(whole_group) for name, result in results.items()})
 
     # Range bounds come from a sample, so they are written down before two branches of a plan rely on them.
-    ranged = rows.repartitionByRange(task_count(spark), *keys, *order).sortWithinPartitions(*keys, *order)
+    ranged = rows.repartitionByRange(full_width(spark), *keys, *order).sortWithinPartitions(*keys, *order)
     places = {"_range": F.spark_partition_id(), "_row": F.monotonically_increasing_id()}
     ranged = materialize(ranged.withColumns(places))
 
@@ -116,7 +116,8 @@ def with_running(
         .where("_ranges > 1")
     )
     one_range = Window.partitionBy(*keys, "_range").orderBy("_row")
-    local = ranged.withColumns({name: result.within(one_range) for name, result in results.items()})
+    by_range = ranged.repartitionById(full_width(spark), "_range")
+    local = by_range.withColumns({name: result.within(one_range) for name, result in results.items()})
     # Only the first and last group of a range can reach into another, so there are at most two corrections per range.
     return local.join(F.broadcast(corrections), [*keys, "_range"], "left").select(
         *rows.columns, *(result.merge(F.col(name), F.col(f"_{name}")).alias(name) for name, result in results.items())
@@ -129,10 +130,10 @@ def with_new_ids(rows: DataFrame, id_column: str, keys: Sequence[str], used_in:
     Rows are dealt by key into lanes that count in interleaved steps, so no task sees them all, a retry gives the
     same ids, and few ids go unused.
     """
-    lanes = task_count(rows.sparkSession)
+    lanes = full_width(rows.sparkSession)
     used = reduce(DataFrame.union, (table.select(id_column) for table in used_in))
     highest = used.agg(F.coalesce(F.max(id_column), F.lit(0))).scalar()
     turn = F.row_number().over(Window.partitionBy("_lane").orderBy(F.asc_nulls_first(id_column), *keys)) - 1
     fresh = highest + turn.cast("long") * lanes + F.col("_lane") + 1
-    in_lanes = rows.withColumn("_lane", F.pmod(F.xxhash64(*keys), F.lit(lanes)))
+    in_lanes = rows.withColumn("_lane", F.pmod(F.hash(*keys), F.lit(lanes))).repartitionById(lanes, "_lane")
     return in_lanes.withColumn(id_column, F.coalesce(id_column, fresh)).drop("_lane")

@@ -6,7 +6,7 @@ from concurrent.futures import ThreadPoolExecutor
 from weakref import WeakSet
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # What the jobs rely on to spread a hot join key over many tasks. The last one allows that even when the operator
 # above the join then needs a shuffle of its own.
@@ -47,11 +47,20 @@ def prepared(spark: SparkSession) -> SparkSession:
     return spark
 
 
-def task_count(spark: SparkSession) -> int:
-    """How many tasks to spread work over when its cost does not show in its size, as with file I/O."""
+def full_width(spark: SparkSession) -> int:
+    """How many tasks the session splits large work into."""
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
 
 
+def task_count(work: DataFrame, rows_per_task: int) -> int:
+    """How many tasks to deal out rows to whose cost does not show in their size, such as paths of files to read.
+
+    That is one per core, and up to the full width if there are rows enough. They may be counted to find out.
+    """
+    cores, width = work.sparkSession.sparkContext.defaultParallelism, full_width(work.sparkSession)
+    return cores if width == cores else min(width, max(cores, work.count() // rows_per_task))
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], object]) -> list:
     """Run independent Spark actions at the same time, so that a small one does not leave the cluster idle."""
     if len(actions) < 2:

@@ -23,6 +23,7 @@ ship_with_tasks(__name__)
 
 # A Spark row holds less than 2 GiB, so a larger file counts as unreadable.
 LARGEST_FILE = 2**31 - 2**20
+_FILES_PER_TASK = 500
 _BATCH_BYTES = 16 * 2**20
 
 
@@ -54,7 +55,7 @@ class TableContents(Contents):
 
     def fetch(self, files: DataFrame) -> DataFrame:
         """Moves the chosen contents once: the join reuses the partitioning that spreads them."""
-        return self._scan(files).repartition(task_count(files.sparkSession), *FILE_KEY).join(files, FILE_KEY)
+        return self._scan(files).repartition(task_count(files, _FILES_PER_TASK), *FILE_KEY).join(files, FILE_KEY)
 
     def _scan(self, keys: DataFrame) -> DataFrame:
         return prefiltered(self.table.where("content IS NOT NULL"), keys, FILE_KEY)
@@ -66,7 +67,7 @@ class DiskContents(Contents):
     def fetch(self, files: DataFrame) -> DataFrame:
         """Spreads the paths, and moves no content."""
         schema = StructType([*files.schema, StructField("content", BinaryType())])
-        return files.repartition(task_count(files.sparkSession), *FILE_KEY).mapInArrow(_read_files, schema)
+        return files.repartition(task_count(files, _FILES_PER_TASK), *FILE_KEY).mapInArrow(_read_files, schema)
 
     def _scan(self, keys: DataFrame) -> DataFrame:
         return self.fetch(keys)

@@ -1,5 +1,7 @@
 """The few file operations that Spark has no API for, on any file system that Spark can reach."""
 
+from uuid import uuid4
+
 from pyspark.sql import SparkSession
 
 
@@ -64,15 +66,13 @@ def publish(spark: SparkSession, source: str, target: str) -> None:
 
 
 class TemporaryFolder:
-    """A new folder that lasts until `remove` is called, or else until the application ends."""
+    """A new, uniquely named folder below `parent` that lasts until `remove` is called or the application ends."""
 
-    def __init__(self, spark: SparkSession, path: str):
-        self._system, self._located = _locate(spark, path)
-        if self._system.exists(self._located):
-            raise FileExistsError(path)
+    def __init__(self, spark: SparkSession, parent: str):
+        self.path = f"{parent.rstrip('/')}/treeledger-{uuid4().hex}"
+        self._system, self._located = _locate(spark, self.path)
         self._system.mkdirs(self._located)
         self._system.deleteOnExit(self._located)
-        self.path = path
 
     def remove(self) -> None:
         """Delete the folder with all that was put in it."""

@@ -33,8 +33,7 @@ def session_folder(spark: SparkSession) -> str:
     key = (spark.sparkContext.applicationId, shared)
     with _creating:
         if key not in _session_folders:
-            parent = shared or f"file:{tempfile.gettempdir()}"
-            _session_folders[key] = TemporaryFolder(spark, f"{parent.rstrip('/')}/treeledger-{uuid4().hex}").path
+            _session_folders[key] = TemporaryFolder(spark, shared or f"file:{tempfile.gettempdir()}").path
         return _session_folders[key]
 
 
@@ -58,7 +57,7 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Remove what is materialized inside the block when it ends, so that a long-running job does not fill the disk."""
-    folder = TemporaryFolder(spark, f"{session_folder(spark)}/{uuid4().hex}")
+    folder = TemporaryFolder(spark, session_folder(spark))
     token = _scope.set(folder.path)
     try:
         yield

@@ -126,9 +126,9 @@ class Version:
         return self._read(table, parts).where(F.col("tree_id") == tree_id)
 
     def appended_since(self, earlier: "Version", table: str) -> DataFrame:
-        """The rows appended to a table after an earlier version."""
-        known = set(earlier.parts.get(table, []))
-        return self._read(table, [part for part in self.parts.get(table, []) if part not in known])
+        """The rows appended to a table after an earlier version, unless the table has been rewritten since."""
+        new = set(self.parts.get(table, [])) - set(earlier.parts.get(table, []))
+        return self._read(table, sorted(part for part in new if "/appended/" in part))
 
     def commit(self, *changes: Change, progress: Mapping[str, str] | None = None) -> "Version":
         """Apply at most one change per table, all at once. Raises FileExistsError if this version is outdated."""

@@ -97,7 +97,7 @@ def monitor_delivery(
     sent = valid(decode_messages(messages)).select(*IMPORT_KEY, "sent_at")
 
     def handle(state: Version, batch: DataFrame) -> list[Change]:
-        deliveries = batch.where("sent_at IS NOT NULL").select(sent.columns)
+        deliveries = batch.where("sent_at IS NOT NULL").select(sent.columns).distinct()
         revised = state.read("delivery_lags").join(deliveries.select(IMPORT_KEY).distinct(), IMPORT_KEY, "left_semi")
         arrived = batch.where("finished_at IS NOT NULL")
         watched = arrived.select(finished.columns).union(revised.select(finished.columns))
