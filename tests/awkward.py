@@ -173,6 +173,7 @@ def _add_galleries(dice: random.Random, tables: dict) -> None:
     ids = range(len(roots) + 1)
     accounts = ["admin", "ann", "Ann", ""]
     tables["gallery_access"] = [(n, name) for n in ids for name in accounts if n == ids[-1] or dice.random() < 0.5]
+    tables["gallery_access"] += tables["gallery_access"][::7]
     tables["gallery_items"] = [(ids[-1], 1, 0)]
     for gallery_id, tree_id, root, *_ in tables["galleries"]:
         below = [row for row in tables["images"] if row[1] == tree_id and row[2].startswith(root + "/")]

@@ -74,10 +74,13 @@ def test_from_folders_to_galleries_and_through_later_changes(spark, tmp_path, ca
     assert audit_constraints(lambda name: read_table(spark, tables, name)).where("violating_rows > 0").isEmpty()
 
 
-def test_a_tree_needs_an_id(capsys):
+@pytest.mark.parametrize(
+    ("trees", "complaint"), [(["/mnt/photos"], "expected TREE_ID=FOLDER"), (["1=/a", "1=/b"], "a tree id of its own")]
+)
+def test_each_folder_needs_its_own_tree_id(capsys, trees, complaint):
     with pytest.raises(SystemExit):
-        main(["import", "--state", "unused", "/mnt/photos"])
-    assert "expected TREE_ID=FOLDER" in capsys.readouterr().err
+        main(["import", "--state", "unused", *trees])
+    assert complaint in capsys.readouterr().err
 
 
 def test_help_lists_the_queries(capsys):

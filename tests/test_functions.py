@@ -1,7 +1,6 @@
 """Column expressions, on the values at their edges."""
 
 from datetime import UTC, datetime
-from itertools import product
 
 import pytest
 from hypothesis import given
@@ -14,9 +13,9 @@ from tests.pictures import exif, jpeg, segment
 from tests.support import assert_rows, at, frame, rows_of
 from treeledger.functions import paths, times
 from treeledger.functions.events import event_id, event_payload
-from treeledger.functions.jpeg_header import jpeg_header, read_header
+from treeledger.functions.jpeg_header import jpeg_headers, read_header
 from treeledger.functions.jpeg_resize import resize_jpeg
-from treeledger.functions.previews import VARIANTS, fit_inside
+from treeledger.functions.previews import VARIANTS, Variant, fit_inside, variant_array
 from treeledger.operators.galleries import parse_configs
 from treeledger.operators.messages import decode_messages
 
@@ -132,9 +131,8 @@ def test_jpeg_header(spark):
         jpeg(30, 20)[1:]: (None, None, None),
         b"": (None, None, None),
     }
-    files = frame(spark, "content binary", [(content,) for content in cases])
-    headers = files.select("content", jpeg_header("content").alias("header")).select("content", "header.*")
-    assert_rows(headers, [(content, *header) for content, header in cases.items()])
+    files = frame(spark, "raw binary, content binary", [(content, content) for content in cases])
+    assert_rows(jpeg_headers(files), [(content, *header) for content, header in cases.items()])
 
 
 @given(st.integers(0, 200), st.binary(max_size=8), st.integers(0, 250))
@@ -146,14 +144,13 @@ def test_no_damage_makes_the_header_reader_raise(place, noise, length):
 
 def test_planned_and_rendered_sizes_agree(spark):
     sizes = [(4000, 3000), (3000, 4000), (1920, 1080), (80, 50), (10000, 10), (1, 1), (3, 200), (1, 3000)]
-    cases = [(w, h, v.box_w, v.box_h, jpeg(w, h)) for (w, h), v in product(sizes, VARIANTS)]
-    rows = frame(spark, "w int, h int, box_w int, box_h int, content binary", cases)
-    w, h, box_w, box_h, content = map(F.col, rows.columns)
-    resized = resize_jpeg(spark, content, box_w, box_h, F.lit(75))
-    results = rows.select(*fit_inside(w, h, box_w, box_h), resized).collect()
-    for case, (*planned, small) in zip(cases, results):
-        expected = brute_force.fit(*case[:4])
-        assert tuple(planned) == (small.w, small.h) == brute_force.inspect_picture(small.jpeg, None)[2:4] == expected
+    pictures = frame(spark, "w int, h int, content binary", [(w, h, jpeg(w, h)) for w, h in sizes])
+    resized = pictures.select("w", "h", F.inline(resize_jpeg(spark, F.col("content"), variant_array(VARIANTS))))
+    rows = resized.withColumn("planned", F.struct(*fit_inside(*map(F.col, ("w", "h", "box_w", "box_h"))))).collect()
+    assert len(rows) == len(sizes) * len(VARIANTS)
+    for row in rows:
+        in_file = brute_force.inspect_picture(row.content, None)[2:4]
+        assert row.planned == (row.thumb_w, row.thumb_h) == in_file == brute_force.fit(*row[:2], row.box_w, row.box_h)
 
 
 @pytest.mark.parametrize("size", [(40, 24), (2000, 1200)])
@@ -168,15 +165,16 @@ def test_a_thumbnail_shows_the_whole_picture_in_its_colours(spark, size):
     encoded = java.java.io.ByteArrayOutputStream()
     java.javax.imageio.ImageIO.write(picture, "jpeg", encoded)
 
-    (small,) = spark.range(1).select(resize_jpeg(spark, *map(F.lit, (encoded.toByteArray(), 160, 100, 92)))).first()
-    shown = java.javax.imageio.ImageIO.read(java.java.io.ByteArrayInputStream(small.jpeg))
+    resized = resize_jpeg(spark, F.lit(encoded.toByteArray()), variant_array([Variant(0, 160, 100, 92)]))
+    small = spark.range(1).select(F.inline(resized)).first()
+    shown = java.javax.imageio.ImageIO.read(java.java.io.ByteArrayInputStream(small.content))
     for (x, y), colour in quarters.items():
-        corner = (shown.getRGB(x * (small.w - 1), y * (small.h - 1)) & 0xFFFFFF).to_bytes(3)
+        corner = (shown.getRGB(x * (small.thumb_w - 1), y * (small.thumb_h - 1)) & 0xFFFFFF).to_bytes(3)
         assert tuple(corner) == pytest.approx(colour, abs=8)
 
 
 def test_what_does_not_decode_gives_no_thumbnail(spark):
-    resized = resize_jpeg(spark, F.col("value"), F.lit(160), F.lit(100), F.lit(75))
+    resized = resize_jpeg(spark, F.col("value"), variant_array(VARIANTS))
     # Files that are broken or absurdly large on purpose, made up for this test.
     contents = [b"", b"\xff\xd8text\xff\xd9", None, jpeg(17000, 17000)]
-    assert_maps(spark, "binary", resized["w"], dict.fromkeys(contents))
+    assert_maps(spark, "binary", resized, dict.fromkeys(contents))

@@ -63,10 +63,15 @@ def test_a_stream_sees_appended_rows_once_and_nothing_of_a_compaction(spark, sto
     copy = Store(spark, str(tmp_path / "copy"))
 
     def follow():
-        stream = store.read_stream("tombstones")
+        stream = store.read_stream("tombstones", files_per_batch=2)
         subscribe(stream, copy, "copy", lambda _, rows: [Append("tombstones", rows)]).awaitTermination()
 
     follow()
     compact(store, "tombstones").commit(Append("tombstones", frame(spark, "tombstones", [(1, "/q", None, 2)])))
     follow()
     assert_rows(copy.read("tombstones"), [*STONES, (1, "/q", None, 2)])
+
+
+def test_a_folder_that_spark_would_take_for_a_pattern_is_refused(spark, tmp_path):
+    with pytest.raises(ValueError, match="pattern"):
+        Store(spark, str(tmp_path / "state [old]"))

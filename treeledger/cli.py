@@ -117,7 +117,10 @@ def _parser() -> argparse.ArgumentParser:
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command, in the active Spark session or a new one."""
-    options = _parser().parse_args(arguments)
+    parser = _parser()
+    options = parser.parse_args(arguments)
+    if "trees" in options and len(dict(options.trees)) < len(options.trees):
+        parser.error("each folder needs a tree id of its own")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("treeledger").setLevel(logging.INFO)
     options.action(SparkSession.getActiveSession() or get_session(), options)

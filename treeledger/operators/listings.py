@@ -150,11 +150,11 @@ def unreachable_entries(imports: DataFrame, listings: DataFrame) -> DataFrame:
 
     on_the_way = climb(placed.drop("path").distinct(), "folder", "gap").where(is_below("gap", "root"))
     # Among prefixes of one text, the shortest sorts first.
-    gaps = (
+    gaps = materialize(
         join_back(on_the_way, directories, ["import_id", "gap"], "left_anti")
         .groupBy("import_id", "folder")
         .agg(F.min("gap").alias("gap"))
     )
     reason = F.when(~is_below("path", "root"), "outside").when(F.isnotnull("gap"), "gap")
-    judged = join_back(placed, gaps, ["import_id", "folder"], "left")
+    judged = placed.join(gaps, ["import_id", "folder"], "left")
     return judged.select("import_id", "path", reason.alias("reason"), "gap").where("reason IS NOT NULL").distinct()

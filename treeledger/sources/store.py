@@ -29,6 +29,7 @@ CLUSTERING = {
 DEFAULT_SHARDS = 8
 
 _INDEX_FILE = "tables.json"
+_WILDCARDS = "*?[]{}\\"
 
 
 @dataclass(frozen=True)
@@ -68,6 +69,8 @@ class Store:
         self.spark = spark
         self.folder = folders.qualified(spark, folder)
         self._shards = shards
+        if set(self.folder) & set(_WILDCARDS):
+            raise ValueError(f"Spark would read {self.folder} as a pattern; choose a path without any of {_WILDCARDS}")
 
     def latest(self) -> "Version":
         """The newest version. A store that was never written to has empty tables."""
@@ -154,8 +157,10 @@ class Version:
         if change.scope is None:
             return [] if change.rows is None else self._write(table, change.rows, staging, "rewritten")
         touched = self._touched(table, change.scope)
+        if not touched and change.rows is None:
+            return parts
         rows = apply_change(self._read(table, touched), change)
-        return [part for part in parts if part not in touched] + self._write(table, rows, staging, "rewritten")
+        return sorted(set(parts) - set(touched)) + self._write(table, rows, staging, "rewritten")
 
     def _shard(self, table: str) -> Column:
         return F.pmod(CLUSTERING[table][0], F.lit(self.shards)).alias("shard")
