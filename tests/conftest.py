@@ -18,6 +18,8 @@ def spark(tmp_path_factory):
         "spark.driver.extraJavaOptions": "-XX:+UseTransparentHugePages -XX:ReservedCodeCacheSize=512m",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
+        # Makes any plan fail that would pair all rows with all others.
+        "spark.sql.crossJoin.enabled": "false",
         # A zone with daylight saving and an odd offset shows up any result that depends on the session's zone.
         "spark.sql.session.timeZone": "America/St_Johns",
     }

@@ -58,6 +58,8 @@ def test_from_folders_to_galleries_and_through_later_changes(spark, tmp_path, ca
     assert_rows(skipped(), [("config", "not_json")])
     assert ids == set(rows_of(workspace.gallery.read("images").where("path LIKE '%2.JPG'"), "image_id"))
 
+    main(["show", *state, "skipped_files", "--where", "kind = 'config'"])
+    assert "trip2/.galleryrc|not_json" in capsys.readouterr().out
     main(["clean", *state])
     assert "galleries dropped: 1\nthumbnails dropped: 2\n" in capsys.readouterr().out
     assert all(os.path.exists(path) for (path,) in rows_of(workspace.gallery.read("files_to_delete")))

@@ -3,7 +3,7 @@
 import pytest
 
 from tests.support import assert_rows, at, frame, rows_of
-from treeledger.jobs.importer import import_waiting
+from treeledger.jobs.importer import Safeguards, import_waiting
 from treeledger.sources import folders
 from treeledger.sources.store import Append, Store
 
@@ -33,11 +33,11 @@ def catalog(spark, tmp_path):
     return store
 
 
-def run(catalog, import_ids, extra_rows=(), **options):
+def run(catalog, import_ids, extra_rows=(), **safeguards):
     spark = catalog.spark
     catalog.latest().commit(Append("imports", frame(spark, "imports", [(n, 1, "/r", True, at(n)) for n in import_ids])))
     rows = [(1, n, f"/r/{name}", *values) for n, scan in SCANS.items() for name, values in scan.items()]
-    return import_waiting(catalog, frame(spark, "listings", [*rows, *extra_rows]), **options)
+    return import_waiting(catalog, frame(spark, "listings", [*rows, *extra_rows]), Safeguards(**safeguards))
 
 
 @pytest.mark.parametrize("batches", [[[1, 2, 3, 4]], [[1], [2], [3], [4]]])
@@ -84,6 +84,14 @@ def test_rejected_imports_change_nothing_and_say_why(catalog):
     assert_rows(version.read("outbox").select("id"), [("1_done",)])
 
 
+def test_a_lost_mount_is_held_back_while_earlier_imports_take_effect(catalog):
+    version = run(catalog, [1, 2, 5], max_change_share=0.6)
+    rejections = dict(rows_of(version.read("import_outcomes"), "import_id", "rejection"))
+    assert rejections == {1: None, 2: None, 5: "mass_change"}
+    assert_rows(version.read_tree("catalog_entries", 1).select("path"), [(f"/r/{name}",) for name in SECOND])
+    assert_rows(version.read("tombstones"), [(1, "/r/e.jpg", ".jpg", 2)])
+
+
 def test_a_stop_before_the_commit_loses_nothing_and_a_rerun_does_nothing(spark, catalog, monkeypatch):
     catalog.latest().commit(Append("imports", frame(spark, "imports", [(1, 9, "/r", True, at(0))])))
     listings = frame(spark, "listings")

@@ -9,7 +9,8 @@ from datetime import UTC, datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from treeledger.jobs import gallery, maintenance, system
-from treeledger.jobs.workspace import Workspace
+from treeledger.jobs.importer import Safeguards
+from treeledger.jobs.workspace import STORED_TABLES, Workspace
 from treeledger.plans import ready_made_queries
 from treeledger.session import get_session
 from treeledger.sources.contents import DiskContents
@@ -32,9 +33,13 @@ def _workspace(spark: SparkSession, options: argparse.Namespace) -> Workspace:
     return Workspace(spark, options.state, options.shards)
 
 
+def _safeguards(options: argparse.Namespace) -> Safeguards:
+    return Safeguards(options.reject_scan_errors, options.max_change_share)
+
+
 def _import(spark: SparkSession, options: argparse.Namespace) -> None:
     """Scan folders, merge them into the catalog and publish an event for each that changed."""
-    system.import_directories(_roots(spark, options), _workspace(spark, options), options.reject_scan_errors)
+    system.import_directories(_roots(spark, options), _workspace(spark, options), _safeguards(options))
 
 
 def _galleries(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -47,7 +52,7 @@ def _galleries(spark: SparkSession, options: argparse.Namespace) -> None:
 def _run(spark: SparkSession, options: argparse.Namespace) -> None:
     """Import folders, then update the galleries."""
     roots, workspace = _roots(spark, options), _workspace(spark, options)
-    system.folders_to_galleries(roots, workspace, options.thumbnails, options.reject_scan_errors)
+    system.folders_to_galleries(roots, workspace, options.thumbnails, _safeguards(options))
 
 
 def _rebuild(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -67,6 +72,11 @@ def _clean(spark: SparkSession, options: argparse.Namespace) -> None:
     print("tombstones dropped:", maintenance.expire_tombstones(workspace.catalog, cutoff).count())
 
 
+def _show(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Print the first rows of a stored table, such as import_outcomes, scan_errors or skipped_files."""
+    _workspace(spark, options).read(options.table).where(options.where).show(truncate=False)
+
+
 def _export(spark: SparkSession, options: argparse.Namespace) -> None:
     """Write the current tables into a new folder, one <name>.parquet each."""
     _workspace(spark, options).export(options.tables)
@@ -87,6 +97,7 @@ def _parser() -> argparse.ArgumentParser:
     state.add_argument("--shards", type=int, default=DEFAULT_SHARDS, help="folders per large table of a new state")
     trees.add_argument("trees", nargs="+", type=_tree, metavar="TREE_ID=FOLDER")
     trees.add_argument("--reject-scan-errors", action="store_true", help="skip a tree that could not be read in full")
+    trees.add_argument("--max-change-share", type=float, help="skip a tree that loses or rewrites more, such as 0.5")
     thumbnails.add_argument("--thumbnails", required=True, help="folder to write thumbnails to")
 
     parser = argparse.ArgumentParser(prog="treeledger", description=__doc__)
@@ -104,6 +115,9 @@ def _parser() -> argparse.ArgumentParser:
     command("run", _run, state, trees, thumbnails)
     command("rebuild", _rebuild, state, thumbnails)
     command("clean", _clean, state).add_argument("--keep-days", type=int, default=30, help="keep all newer tombstones")
+    show = command("show", _show, state)
+    show.add_argument("table", choices=STORED_TABLES, metavar="TABLE", help=", ".join(STORED_TABLES))
+    show.add_argument("--where", default="true", help="SQL condition on the rows")
     command("export", _export, state).add_argument("--tables", required=True, help="folder to create")
 
     queries = ready_made_queries()

@@ -1,6 +1,6 @@
 """The stores that make up one installation."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from treeledger.sources.store import DEFAULT_SHARDS, Store
 from treeledger.sources.tables import table_path
@@ -9,6 +9,12 @@ CATALOG_TABLES = ("imports", "catalog_entries", "tombstones", "outbox")
 EVENT_TABLES = ("stream_messages",)
 GALLERY_TABLES = ("images", "galleries", "gallery_access", "gallery_items", "thumbnails")
 
+# What the jobs report beside those.
+CATALOG_REPORTS = ("import_outcomes", "scan_errors")
+GALLERY_REPORTS = ("skipped_files", "invalid_messages", "files_to_delete")
+
+STORED_TABLES = (*CATALOG_TABLES, *CATALOG_REPORTS, *EVENT_TABLES, *GALLERY_TABLES, *GALLERY_REPORTS)
+
 
 class Workspace:
     """A state folder with one store per writer: the importer's, the relay's and the gallery consumer's."""
@@ -25,10 +31,18 @@ class Workspace:
         self.gallery.adopt(tables_folder, *GALLERY_TABLES)
         return self
 
+    def read(self, table: str) -> DataFrame:
+        """One of `STORED_TABLES` as it is now."""
+        return self._store_of(table).read(table)
+
     def export(self, tables_folder: str) -> None:
         """Write the current tables into a new folder as `<name>.parquet`, the form that ready-made queries read."""
-        contents = {self.catalog: CATALOG_TABLES, self.events: EVENT_TABLES, self.gallery: GALLERY_TABLES}
-        for store, tables in contents.items():
-            version = store.latest()
-            for table in tables:
-                version.read(table).write.parquet(table_path(tables_folder, table))
+        # Later stages are pinned first, so that none is ahead of the stage that feeds it.
+        versions = {store: store.latest() for store in (self.gallery, self.events, self.catalog)}
+        for table in STORED_TABLES:
+            versions[self._store_of(table)].read(table).write.parquet(table_path(tables_folder, table))
+
+    def _store_of(self, table: str) -> Store:
+        if table in (*CATALOG_TABLES, *CATALOG_REPORTS):
+            return self.catalog
+        return self.events if table in EVENT_TABLES else self.gallery

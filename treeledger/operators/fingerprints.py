@@ -3,7 +3,7 @@
 import hashlib
 from collections.abc import Iterable, Iterator
 from functools import reduce
-from itertools import groupby
+from itertools import chain, groupby
 from operator import itemgetter
 
 from pyspark.sql import DataFrame
@@ -110,14 +110,16 @@ def _hash_subtrees(nodes: DataFrame) -> DataFrame:
 
 
 class _Node:
-    """A node whose children are still streaming by."""
+    """A node whose children may still be streaming by. The paths below it start with `prefix`."""
 
-    def __init__(self, name: str, digest: str | None = None, height: int = 0):
-        self.name, self.digest, self.height = name, digest, height
-        self.children = hashlib.sha256()
+    __slots__ = ("name", "prefix", "digest", "height", "children")
+
+    def __init__(self, name: str, prefix: str):
+        self.name, self.prefix, self.digest, self.height, self.children = name, prefix, None, 0, None
 
     def adopt(self, child: "_Node") -> None:
         """Add the next child. This makes the node a folder, whatever its own row said."""
+        self.children = self.children or hashlib.sha256()
         self.children.update(f"{child.name}/{child.digest}".encode())
         self.digest, self.height = None, max(self.height, child.height + 1)
 
@@ -125,26 +127,21 @@ class _Node:
 def _hash_subtree(tree_id: int, top: str, rows: Iterable[tuple]) -> Iterator[tuple]:
     """Rows for the subtree's folders and its top. Only the nodes above the current row are held in memory."""
     above: list[_Node] = []
-
-    def close_down_to(size: int) -> Iterator[tuple]:
-        while len(above) > size:
-            node, is_folder = above[-1], above[-1].digest is None
-            node.digest = node.digest or node.children.hexdigest()
-            if is_folder or len(above) == 1:
-                path = top + "/".join(each.name for each in above)
-                yield tree_id, path, node.digest, node.height, is_folder, len(above) == 1
-            above.pop()
+    for _, _, rest, digest, height in chain(rows, [(None,) * 5]):
+        while above and (rest is None or not rest.startswith(above[-1].prefix)):
+            node = above.pop()
+            if is_folder := node.digest is None:
+                node.digest = (node.children or hashlib.sha256()).hexdigest()
+            if is_folder or not above:
+                yield tree_id, top + node.prefix[:-1], node.digest, node.height, is_folder, not above
             if above:
                 above[-1].adopt(node)
-
-    for _, _, rest, digest, height in rows:
-        *folders, name = rest.split("/")
-        shared = 0
-        while shared < min(len(above), len(folders)) and above[shared].name == folders[shared]:
-            shared += 1
-        yield from close_down_to(shared)
-        above += [*map(_Node, folders[shared:]), _Node(name, digest, height)]
-    yield from close_down_to(0)
+        if rest is not None:
+            prefix = above[-1].prefix if above else ""
+            for name in rest.removeprefix(prefix).split("/"):
+                prefix += name + "/"
+                above.append(_Node(name, prefix))
+            above[-1].digest, above[-1].height = digest, height
 
 
 def _hash_partition(rows: Iterable[tuple]) -> Iterator[tuple]:

@@ -8,8 +8,9 @@ from treeledger.operators.components import connected_components
 from treeledger.operators.hierarchy import climb
 from treeledger.operators.listings import listed_entries
 from treeledger.operators.skew import join_back
+from treeledger.operators.snapshots import with_catalog_rows
 from treeledger.sources.scratch import materialize
-from treeledger.sources.tables import IMPORT_KEY
+from treeledger.sources.tables import FILE_KEY, IMPORT_KEY
 
 
 def file_moves(trail: DataFrame) -> DataFrame:
@@ -57,8 +58,9 @@ def directory_moves(moves: DataFrame, listings: DataFrame, min_files: int = 2) -
 
 def file_lineage(trail: DataFrame) -> DataFrame:
     """One row per chain of moves, where a move continues the one that created the path which it vacates."""
-    unused = ("step", "ext1", "entry_type", "entry_bytes", "entry_mtime", "last_change_at")
-    comings_and_goings = materialize(trail.where("status = 'new' OR fate = 'deleted'").drop(*unused))
+    needed = (*FILE_KEY, "import_id", "next_import_id", "type", "bytes", "mtime_ms", "status", "fate")
+    ends = with_catalog_rows(trail).where("status = 'new' OR fate = 'deleted'")
+    comings_and_goings = materialize(ends.select(*needed, "first_discovery_at"))
     vacated = comings_and_goings.where("fate = 'deleted'").selectExpr(
         "next_import_id AS import_id", "path AS old_path", "first_discovery_at AS created_by"
     )

@@ -5,14 +5,17 @@ compared with its neighbours. The catalog, tombstones, counts and history are th
 The shuffle key is the path, never the tree alone, so a giant tree spreads evenly.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from treeledger.functions.events import CHANGE_COUNTS, COUNTS, EVENT_NAME, changed_something, event_id, event_payload
 from treeledger.functions.paths import extension
 from treeledger.operators.listings import listed_entries
+from treeledger.operators.skew import join_back
 from treeledger.sources.tables import FILE_KEY, IMPORT_KEY
 
+# An accepted listing holds a path once, so a partition has at most one row per waiting import of its tree.
+_HISTORY = "PARTITION BY tree_id, path ORDER BY step"
 _ENTRY_FIELDS = ["ext1", "entry_type", "entry_bytes", "entry_mtime", "first_discovery_at", "last_change_at"]
 
 
@@ -27,66 +30,70 @@ def path_trail(entries: DataFrame, listings: DataFrame, verdicts: DataFrame) ->
     - `import_id` (null for the catalog), `step`, `type`, `bytes`, `mtime_ms`: the sighting itself.
     - `status`: 'stored' for the catalog, else 'new', 'changed' or 'unchanged'. Only the time signals a change.
     - `fate`: 'deleted', 'changed' or 'unchanged' by the import `next_import_id`; null after the tree's last import.
-    - `ext1`, `entry_type`, `entry_bytes`, `entry_mtime`, `first_discovery_at`, `last_change_at`: the catalog row
-      as it stands after this sighting.
     """
     accepted = verdicts.where("accepted").select(*IMPORT_KEY, "step", "next_import_id")
     first_imports = accepted.where("step = 1").selectExpr("tree_id", "import_id AS next_import_id")
     stored = entries.join(first_imports, "tree_id").selectExpr("*", "0L AS step", "unix_millis(mtime) AS mtime_ms")
     sightings = stored.unionByName(listed_entries(listings).join(accepted, IMPORT_KEY), allowMissingColumns=True)
 
-    # An accepted listing holds a path once, so a partition has at most one row per waiting import of its tree.
-    history = Window.partitionBy("tree_id", "path").orderBy("step")
-
-    def compared(offset: int, if_absent: str) -> Column:
-        present = F.lead("step", offset).over(history).eqNullSafe(F.col("step") + offset)
-        same_time = F.lead("mtime_ms", offset).over(history) == F.col("mtime_ms")
-        return F.when(~present, if_absent).when(same_time, "unchanged").otherwise("changed")
-
-    def carried(stored_column: str, listed: Column, *taken_when: str) -> Column:
-        status = F.col("status")
-        value = F.when(status == "stored", F.col(stored_column)).when(status.isin(*taken_when), listed)
-        return F.last(value, ignorenulls=True).over(history.rowsBetween(Window.unboundedPreceding, 0))
-
-    return sightings.withColumns(
-        {
-            "status": F.when(F.col("step") == 0, "stored").otherwise(compared(-1, "new")),
-            "fate": F.when(F.isnotnull("next_import_id"), compared(1, "deleted")),
-        }
-    ).select(
-        *("tree_id", "path", "import_id", "next_import_id", "step", "type", "bytes", "mtime_ms", "status", "fate"),
-        carried("ext1", extension("path"), "new").alias("ext1"),
-        carried("type", F.col("type"), "new").alias("entry_type"),
-        carried("bytes", F.col("bytes"), "new", "changed").alias("entry_bytes"),
-        carried("mtime", F.timestamp_millis("mtime_ms"), "new", "changed").alias("entry_mtime"),
-        carried("first_discovery_at", F.col("import_id"), "new").alias("first_discovery_at"),
-        carried("last_change_at", F.col("import_id"), "new", "changed").alias("last_change_at"),
+    def compared(neighbour: str, distance: int, if_absent: str) -> str:
+        return f"""CASE WHEN {neighbour}(step) OVER ({_HISTORY}) IS DISTINCT FROM step + {distance} THEN '{if_absent}'
+                        WHEN {neighbour}(mtime_ms) OVER ({_HISTORY}) = mtime_ms THEN 'unchanged'
+                        ELSE 'changed' END"""
+
+    return sightings.selectExpr(
+        "*",
+        f"if(step = 0, 'stored', {compared('lag', -1, 'new')}) AS status",
+        f"if(next_import_id IS NULL, NULL, {compared('lead', 1, 'deleted')}) AS fate",
+    )
+
+
+def with_catalog_rows(trail: DataFrame) -> DataFrame:
+    """The sightings at which something begins or ends, each with the path's catalog row as it stands afterwards.
+
+    That row is in `ext1`, `entry_type`, `entry_bytes`, `entry_mtime`, `first_discovery_at` and `last_change_at`.
+    """
+
+    def carried(stored_column: str, listed: str, taken: str) -> str:
+        value = f"CASE WHEN status = 'stored' THEN {stored_column} WHEN {taken} THEN {listed} END"
+        return f"last({value}) IGNORE NULLS OVER ({_HISTORY} ROWS UNBOUNDED PRECEDING)"
+
+    inserted, written = "status = 'new'", "status IN ('new', 'changed')"
+    eventful = trail.where("status != 'unchanged' OR fate IS DISTINCT FROM 'unchanged'")
+    return eventful.withColumn("new_ext1", F.when(F.expr(inserted), extension("path"))).selectExpr(
+        *(*FILE_KEY, "import_id", "next_import_id", "step", "type", "bytes", "mtime_ms", "status", "fate"),
+        f"{carried('ext1', 'new_ext1', inserted)} AS ext1",
+        f"{carried('type', 'type', inserted)} AS entry_type",
+        f"{carried('bytes', 'bytes', written)} AS entry_bytes",
+        f"{carried('mtime', 'timestamp_millis(mtime_ms)', written)} AS entry_mtime",
+        f"{carried('first_discovery_at', 'import_id', inserted)} AS first_discovery_at",
+        f"{carried('last_change_at', 'import_id', written)} AS last_change_at",
     )
 
 
 def import_effects(trail: DataFrame) -> DataFrame:
-    """The rows and columns of a trail that `final_entries`, `new_tombstones` and `import_outcomes` look at."""
-    matters = "status IN ('new', 'changed') OR fate IS NULL OR fate = 'deleted'"
-    return trail.where(matters).select(*FILE_KEY, "import_id", "next_import_id", "status", "fate", *_ENTRY_FIELDS)
+    """Just the rows and columns that `final_entries`, `new_tombstones` and `import_outcomes` need."""
+    effects = with_catalog_rows(trail).where("status IN ('new', 'changed') OR fate IS NULL OR fate = 'deleted'")
+    return effects.select(*FILE_KEY, "import_id", "next_import_id", "status", "fate", *_ENTRY_FIELDS)
 
 
-def final_entries(trail: DataFrame) -> DataFrame:
+def final_entries(effects: DataFrame) -> DataFrame:
     """The catalog rows of the imported trees after their last import."""
     names = {"entry_type": "type", "entry_bytes": "bytes", "entry_mtime": "mtime"}
-    return trail.where("fate IS NULL").select("tree_id", "path", *_ENTRY_FIELDS).withColumnsRenamed(names)
+    return effects.where("fate IS NULL").select(*FILE_KEY, *_ENTRY_FIELDS).withColumnsRenamed(names)
 
 
-def new_tombstones(trail: DataFrame) -> DataFrame:
+def new_tombstones(effects: DataFrame) -> DataFrame:
     """A tombstone for each time that an import found a path gone."""
-    return trail.where("fate = 'deleted'").selectExpr("tree_id", "path", "ext1", "next_import_id AS removed_at")
+    return effects.where("fate = 'deleted'").selectExpr(*FILE_KEY, "ext1", "next_import_id AS removed_at")
 
 
-def import_outcomes(verdicts: DataFrame, trail: DataFrame) -> DataFrame:
+def import_outcomes(verdicts: DataFrame, effects: DataFrame) -> DataFrame:
     """Each judged import with its `outcome`: 'recorded' or 'unchanged' with four counts, or 'rejected' without."""
-    effects = trail.selectExpr("stack(2, import_id, status, next_import_id, fate || '_next') AS (import_id, effect)")
+    credited = effects.selectExpr("stack(2, import_id, status, next_import_id, fate || '_next') AS (import_id, effect)")
     counted = dict(zip(CHANGE_COUNTS, ("new", "changed", "deleted_next")))
     counts = (
-        effects.where(F.col("effect").isin(*counted.values()))
+        credited.where(F.col("effect").isin(*counted.values()))
         .groupBy("import_id")
         .agg(*(F.count_if(F.col("effect") == effect).alias(name) for name, effect in counted.items()))
     )
@@ -119,11 +126,11 @@ def change_events(ledger_rows: DataFrame) -> DataFrame:
 def entry_versions(entries: DataFrame, listings: DataFrame, verdicts: DataFrame) -> DataFrame:
     """Every version of every path, with the imports that opened and closed it."""
     # A version is described by its last sighting, which still carries the values that it was opened with.
-    last_sightings = path_trail(entries, listings, verdicts).where("fate IS DISTINCT FROM 'unchanged'")
-    imported = last_sightings.selectExpr(
+    sightings = with_catalog_rows(path_trail(entries, listings, verdicts))
+    imported = sightings.where("fate IS DISTINCT FROM 'unchanged'").selectExpr(
         "tree_id",
         "path",
-        "row_number() OVER (PARTITION BY tree_id, path ORDER BY step) AS version_no",
+        f"row_number() OVER ({_HISTORY}) AS version_no",
         "entry_bytes AS bytes",
         "entry_mtime AS mtime",
         "last_change_at AS valid_from",
@@ -152,7 +159,8 @@ def diff_with_newest(entries: DataFrame, listings: DataFrame, verdicts: DataFram
 
 def silent_changes(trail: DataFrame) -> DataFrame:
     """Paths whose catalog row ends up with another size or type than their last listing shows."""
-    return trail.where("fate IS NULL AND (entry_type != type OR entry_bytes != bytes)").selectExpr(
+    last_sightings = with_catalog_rows(trail).where("fate IS NULL")
+    return last_sightings.where("entry_type != type OR entry_bytes != bytes").selectExpr(
         "tree_id",
         "path",
         "entry_type AS catalog_type",
@@ -195,3 +203,15 @@ def tree_summaries(outcomes: DataFrame, entries: DataFrame) -> DataFrame:
     )
     summaries = judged.join(held, "tree_id", "left").fillna(0, ["entry_count", "total_bytes", "removed_count"])
     return summaries.select("tree_id", "accepted_count", "rejected_count", *held.columns[1:], "removed_count")
+
+
+def hold_back(verdicts: DataFrame, alerts: DataFrame) -> DataFrame:
+    """Reject each tree's first alerted import as a 'mass_change', and so its later ones, which would complete it."""
+    first_alerts = alerts.groupBy("tree_id").agg(F.min("import_id").alias("held_from"))
+    held = "accepted AND import_id >= held_from"
+    revised = {
+        "accepted": F.expr(f"if({held}, false, accepted)"),
+        "rejection": F.expr(f"if({held}, 'mass_change', rejection)"),
+        "next_import_id": F.nullif("next_import_id", "held_from"),
+    }
+    return join_back(verdicts, first_alerts, "tree_id", "left").withColumns(revised).drop("held_from")

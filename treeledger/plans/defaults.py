@@ -6,6 +6,7 @@ from pyspark.sql import SparkSession
 
 from treeledger.jobs.workspace import CATALOG_TABLES, GALLERY_TABLES
 from treeledger.sources.contents import TableContents
+from treeledger.sources.folders import qualified
 from treeledger.sources.scratch import output_folder
 from treeledger.sources.store import Store
 from treeledger.sources.tables import read_table
@@ -21,7 +22,7 @@ HIDDEN_NAMES = ("cover.jpg", ".*")
 
 def run_folder(spark: SparkSession, out: str | None) -> str:
     """Where a query stores what it makes."""
-    return out or output_folder(spark, "treeledger-run")
+    return qualified(spark, out) if out else output_folder(spark, "treeledger-run")
 
 
 def catalog_store(spark: SparkSession, tables: str, out: str | None) -> Store:

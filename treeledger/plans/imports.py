@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from treeledger.jobs.importer import export_listings, import_waiting
+from treeledger.jobs.importer import Safeguards, export_listings, import_waiting
 from treeledger.operators import listings, moves, snapshots
 from treeledger.plans.defaults import catalog_store, run_folder
 from treeledger.sources.store import Replace, Version
@@ -51,6 +51,16 @@ def import_events(spark: SparkSession, tables: str, out: str | None = None) -> D
     return after.appended_since(before, "outbox").drop("queued_at")
 
 
+def guarded_import(
+    spark: SparkSession, tables: str, out: str | None = None, max_change_share: float = 0.5
+) -> DataFrame:
+    """Apply the waiting imports, but hold back a tree from its first mass change on. Returns each import's outcome."""
+    catalog, safeguards = catalog_store(spark, tables, out), Safeguards(max_change_share=max_change_share)
+    before, after = catalog.latest(), import_waiting(catalog, read_table(spark, tables, "listings"), safeguards)
+    outcomes = after.appended_since(before, "import_outcomes")
+    return outcomes.withColumn("held_back", outcomes.rejection.eqNullSafe("mass_change")).drop("rejection")
+
+
 def snapshot_import_stream(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
     """Import listings as the ledger announces them, and return a summary of each tree that had any."""
     catalog, announcements = catalog_store(spark, tables, out), stream_table(spark, tables, "imports")

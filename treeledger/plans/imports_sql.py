@@ -177,6 +177,16 @@ SELECT import_id, tree_id,
 FROM damage WHERE 2 * (files_deleted + files_changed) > files_before
 """
 
+GUARDED_IMPORT = f"""
+WITH judged AS (
+    SELECT *, outcome <> 'rejected' AND EXISTS (
+        FROM ({MASS_CHANGE_ALERTS}) a WHERE a.tree_id = o.tree_id AND a.import_id <= o.import_id) AS held_back
+    FROM ({IMPORT_LEDGER}) o
+)
+SELECT * FROM judged WHERE NOT held_back
+UNION ALL BY NAME SELECT import_id, tree_id, 'rejected' AS outcome, held_back FROM judged WHERE held_back
+"""
+
 MOVE_DETECTION = f"""
 WITH {_MOVES}
 SELECT *, if({parent_of("old_path")} IS NOT DISTINCT FROM {parent_of("new_path")}, 'renamed', 'moved') AS kind

@@ -9,7 +9,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from treeledger.sources.folders import TemporaryFolder
+from treeledger.sources.folders import TemporaryFolder, qualified
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -39,7 +39,7 @@ def session_folder(spark: SparkSession) -> str:
 
 def output_folder(spark: SparkSession, label: str) -> str:
     """An unused path for what a job stores when its caller names no place for it."""
-    return f"{(_shared_folder(spark) or session_folder(spark)).rstrip('/')}/{label}-{uuid4().hex}"
+    return qualified(spark, f"{_shared_folder(spark) or session_folder(spark)}/{label}-{uuid4().hex}")
 
 
 def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:

@@ -6,13 +6,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from treeledger.jobs.importer import import_changes
+from treeledger.jobs.importer import Safeguards, import_changes
 from treeledger.sources.store import Change, Store, Version
 from treeledger.streaming.consumer import subscribe
 
 
 def import_continuously(
-    announcements: DataFrame, read_listings: Callable[[], DataFrame], catalog: Store, every: str | None = None
+    announcements: DataFrame,
+    read_listings: Callable[[], DataFrame],
+    catalog: Store,
+    safeguards: Safeguards = Safeguards(),
+    every: str | None = None,
 ) -> StreamingQuery:
     """Apply the imports that a stream of ledger rows announces, in rising order of import id per tree.
 
@@ -23,6 +27,6 @@ def import_continuously(
         # A literal range reaches the scan, so a batch skips the files of all earlier listings.
         first, last = imports.agg(F.min("import_id"), F.max("import_id")).first()
         listings = read_listings().where(F.col("import_id").between(first, last))
-        return import_changes(version, imports.dropDuplicates(["import_id"]), listings)
+        return import_changes(version, imports.dropDuplicates(["import_id"]), listings, safeguards)
 
     return subscribe(announcements.where("waiting"), catalog, "importer", handle, every)
