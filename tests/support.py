@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Callable, Iterable
+from concurrent.futures import Future, ThreadPoolExecutor
 from datetime import UTC, datetime, timedelta
 from importlib import import_module
 from pathlib import Path
@@ -9,6 +10,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from treeledger.sources.tables import SCHEMAS
@@ -111,3 +113,13 @@ def assert_matches_sql(result: DataFrame | pa.Table, tables: str, sql: str) -> N
 def sql_of(query: Callable[..., DataFrame]) -> str | None:
     """The statement that checks a ready-made query, if SQL can state its result."""
     return getattr(import_module(f"{query.__module__}_sql"), query.__name__.upper(), None)
+
+
+def run_ahead(request: pytest.FixtureRequest, parameter: str, work: Callable) -> dict[object, Future]:
+    """Do `work` for a parameter's value in each selected test that uses the requesting fixture.
+
+    Spark jobs on small tables mostly wait, so several run at a time. A test gets its own outcome from `result()`.
+    """
+    tests = [test for test in request.session.items if request.fixturename in test.fixturenames]
+    with ThreadPoolExecutor(6) as pool:
+        return {value: pool.submit(work, value) for value in (test.callspec.params[parameter] for test in tests)}

@@ -7,7 +7,7 @@ import pytest
 from tests.pictures import exif, jpeg
 from tests.support import assert_rows, rows_of
 from treeledger.cli import main
-from treeledger.jobs.workspace import Workspace
+from treeledger.jobs.workspace import STORED_TABLES, Workspace
 from treeledger.operators.integrity import audit_constraints, dangling_keys
 from treeledger.operators.items import described_items
 from treeledger.sources.tables import read_table
@@ -67,6 +67,11 @@ def test_from_folders_to_galleries_and_through_later_changes(spark, tmp_path, ca
     assert_rows(pictures(), expected)
     assert len(list(previews.iterdir())) == 6
 
+    main(["obsolete", *state, "--keep-versions", "1"])
+    obsolete = tuple(capsys.readouterr().out.split())
+    in_use = [file.replace("file://", "file:") for name in STORED_TABLES for file in workspace.read(name).inputFiles()]
+    assert obsolete and not any(file.startswith(obsolete) for file in in_use)
+
     tables = str(tmp_path / "tables")
     main(["export", *state, "--tables", tables])
     main(["query", "account_gallery_index", "--tables", tables, "--save", str(tmp_path / "index")])

@@ -2,7 +2,7 @@
 
 import json
 import random
-from collections import Counter, defaultdict
+from collections import Counter
 
 import numpy as np
 import pandas as pd
@@ -44,11 +44,10 @@ def test_size_quantiles(spark, tables):
 
 
 def test_distinct_paths(spark, tables):
-    given, seen = brute_force.load(tables), defaultdict(list)
-    listed = [row for row in given.listings if row.error is None and row.path is not None]
-    for row in [*given.catalog_entries, *given.tombstones, *listed]:
-        seen[row.tree_id].append(row.path)
-        seen[None].append(row.path)
+    names = ("catalog_entries", "tombstones", "listings")
+    entries, tombstones, listings = (pd.read_parquet(f"{tables}/{name}.parquet") for name in names)
+    sightings = pd.concat([entries, tombstones, listings[listings.error.isna() & listings.path.notna()]], join="inner")
+    seen = {None: sightings.path, **dict(iter(sightings.groupby("tree_id").path))}
     result = rows_of(storage.distinct_path_estimates(spark, tables))
     assert Counter(row[:2] for row in result) == Counter((tree_id, len(paths)) for tree_id, paths in seen.items())
     assert all(estimate == pytest.approx(len(set(seen[tree_id])), rel=0.03) for tree_id, _, estimate in result)

@@ -7,18 +7,12 @@ from pathlib import Path
 import pytest
 
 from tests.brute_force import PICTURE, System, dirname, inspect_picture, parse_config
-from tests.support import assert_rows, rows_of
+from tests.support import assert_rows, rows_of, run_ahead
 from treeledger.jobs.workspace import Workspace
-from treeledger.operators.ordering import DEFAULT_GROUP_LIMIT, GROUP_LIMIT_SETTING
+from treeledger.operators.ordering import GROUP_LIMIT_SETTING
 from treeledger.plans import galleries
 
 
-@pytest.fixture(params=["sample", "awkward"])
-def tables(request, settings):
-    with settings({GROUP_LIMIT_SETTING: 3 if request.param == "awkward" else DEFAULT_GROUP_LIMIT}):
-        yield request.getfixturevalue(request.param)
-
-
 def assert_items(result, system):
     assert_rows(result, map(attrgetter(*result.columns), system.shown()))
 
@@ -28,7 +22,7 @@ def assert_thumbnail_files(folder, expected):
     assert sizes == {name: (w, h) for _, _, _, name, w, h in expected if name}
 
 
-def test_image_metadata(spark, tables):
+def check_image_metadata(spark, tables, _):
     system = System(tables)
     expected = [
         (*key, *inspect_picture(system.contents.get(key), entry.mtime))
@@ -38,12 +32,12 @@ def test_image_metadata(spark, tables):
     assert_rows(galleries.image_metadata(spark, tables), expected)
 
 
-def test_image_sync(spark, tables):
+def check_image_sync(spark, tables, _):
     expected = [(*key, *image) for key, image in System(tables).refresh().images.items()]
     assert_rows(galleries.image_sync(spark, tables), expected)
 
 
-def test_config_validation(spark, tables):
+def check_config_validation(spark, tables, _):
     system, expected = System(tables), []
     for key, entry in system.entries.items():
         if entry.ext1 == ".galleryrc":
@@ -52,7 +46,7 @@ def test_config_validation(spark, tables):
     assert_rows(galleries.gallery_config_validation(spark, tables), expected)
 
 
-def test_config_sync(spark, tables):
+def check_config_sync(spark, tables, _):
     system, start = System(tables).refresh(), datetime.now(UTC)
     rows = rows_of(galleries.gallery_config_sync(spark, tables))
     assert_rows([row[:-1] for row in rows], [(root, *gallery) for root, gallery in system.galleries.items()])
@@ -60,7 +54,7 @@ def test_config_sync(spark, tables):
     assert all(time == created[root] if root in created else time >= start for root, *_, time in rows)
 
 
-def test_access_sync(spark, tables):
+def check_access_sync(spark, tables, _):
     before, after = System(tables).access, System(tables).refresh()
     expected = [
         (root, account, status)
@@ -75,22 +69,22 @@ def test_access_sync(spark, tables):
     assert_rows(galleries.gallery_access_sync(spark, tables), expected)
 
 
-def test_thumbnail_generation_and_its_rerun(spark, tables, tmp_path):
+def check_thumbnail_generation_and_its_rerun(spark, tables, out):
     expected = System(tables).thumbnails()
-    assert_rows(galleries.thumbnail_generation(spark, tables, str(tmp_path)), expected)
-    assert_thumbnail_files(tmp_path / "thumbnails", expected)
-    recorded = {path for (path,) in rows_of(Workspace(spark, str(tmp_path)).gallery.read("thumbnails"), "thumb_path")}
-    assert recorded >= {str(file) for file in (tmp_path / "thumbnails").iterdir()}
-    assert_rows(galleries.thumbnail_generation(spark, tables, str(tmp_path)), [r for r in expected if r[2] == "failed"])
+    assert_rows(galleries.thumbnail_generation(spark, tables, str(out)), expected)
+    assert_thumbnail_files(out / "thumbnails", expected)
+    recorded = {path for (path,) in rows_of(Workspace(spark, str(out)).gallery.read("thumbnails"), "thumb_path")}
+    assert recorded >= {str(file) for file in (out / "thumbnails").iterdir()}
+    assert_rows(galleries.thumbnail_generation(spark, tables, str(out)), [r for r in expected if r[2] == "failed"])
 
 
-def test_refresh(spark, tables, tmp_path):
+def check_refresh(spark, tables, out):
     system = System(tables).refresh()
-    assert_items(galleries.gallery_refresh(spark, tables, str(tmp_path)), system)
-    assert_thumbnail_files(tmp_path / "thumbnails", system.thumbnails())
+    assert_items(galleries.gallery_refresh(spark, tables, str(out)), system)
+    assert_thumbnail_files(out / "thumbnails", system.thumbnails())
 
 
-def test_consumer(spark, tables):
+def check_consumer(spark, tables, _):
     system, expected = System(tables).refresh(), []
     shown = system.shown()
     for root, (tree_id, name, _, _) in system.galleries.items():
@@ -100,15 +94,55 @@ def test_consumer(spark, tables):
     assert_rows(galleries.gallery_consumer_stream(spark, tables), expected)
 
 
-def test_full_rebuild(spark, tables):
+def check_full_rebuild(spark, tables, _):
     assert_items(galleries.gallery_full_rebuild(spark, tables), System(tables).rebuild())
 
 
-def test_whole_system_and_its_rerun(spark, tables, tmp_path):
+def check_whole_system_and_its_rerun(spark, tables, out):
     system = System(tables).import_waiting().refresh()
-    assert_items(galleries.import_to_gallery(spark, tables, str(tmp_path)), system)
-    assert_thumbnail_files(tmp_path / "thumbnails", system.thumbnails())
+    assert_items(galleries.import_to_gallery(spark, tables, str(out)), system)
+    assert_thumbnail_files(out / "thumbnails", system.thumbnails())
+
+    versions = sorted(out.glob("*/versions/*"))
+    assert_items(galleries.import_to_gallery(spark, tables, str(out)), system)
+    assert sorted(out.glob("*/versions/*")) == versions
+
+
+CHECKS = [
+    check_whole_system_and_its_rerun,
+    check_full_rebuild,
+    check_consumer,
+    check_refresh,
+    check_thumbnail_generation_and_its_rerun,
+    check_access_sync,
+    check_config_sync,
+    check_config_validation,
+    check_image_sync,
+    check_image_metadata,
+]
+
+
+def run_checks(request, spark, tables, tmp_path_factory):
+    folders = {check: tmp_path_factory.mktemp(check.__name__) for check in CHECKS}
+    return run_ahead(request, "check", lambda check: check(spark, tables, folders[check]))
+
+
+@pytest.fixture(scope="module")
+def checked_on_sample(request, spark, sample, tmp_path_factory):
+    return run_checks(request, spark, sample, tmp_path_factory)
+
+
+@pytest.fixture(scope="module")
+def checked_on_awkward(request, spark, settings, awkward, tmp_path_factory):
+    with settings({GROUP_LIMIT_SETTING: 3}):
+        return run_checks(request, spark, awkward, tmp_path_factory)
+
+
+@pytest.mark.parametrize("check", CHECKS)
+def test_on_sample_tables(checked_on_sample, check):
+    checked_on_sample[check].result()
+
 
-    versions = sorted(tmp_path.glob("*/versions/*"))
-    assert_items(galleries.import_to_gallery(spark, tables, str(tmp_path)), system)
-    assert sorted(tmp_path.glob("*/versions/*")) == versions
+@pytest.mark.parametrize("check", CHECKS)
+def test_on_awkward_tables_with_groups_split(checked_on_awkward, check):
+    checked_on_awkward[check].result()

@@ -1,10 +1,8 @@
 """Every query that SQL can state gives what DuckDB gives."""
 
-from concurrent.futures import ThreadPoolExecutor
-
 import pytest
 
-from tests.support import assert_matches_sql, sql_of
+from tests.support import assert_matches_sql, run_ahead, sql_of
 from treeledger.operators.ordering import GROUP_LIMIT_SETTING
 from treeledger.plans import ready_made_queries
 
@@ -13,10 +11,7 @@ WITH_SQL = [name for name, query in QUERIES.items() if sql_of(query)]
 
 
 def run_selected(request, spark, tables):
-    """A future result for each query of the tests that use a fixture. Small queries mostly wait, so they overlap."""
-    names = [test.callspec.params["name"] for test in request.session.items if request.fixturename in test.fixturenames]
-    with ThreadPoolExecutor(6) as pool:
-        return {name: pool.submit(lambda query: query(spark, tables).toArrow(), QUERIES[name]) for name in names}
+    return run_ahead(request, "name", lambda name: QUERIES[name](spark, tables).toArrow())
 
 
 @pytest.fixture(scope="module")

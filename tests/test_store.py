@@ -75,3 +75,11 @@ def test_a_stream_sees_appended_rows_once_and_nothing_of_a_compaction(spark, sto
 def test_a_folder_that_spark_would_take_for_a_pattern_is_refused(spark, tmp_path):
     with pytest.raises(ValueError, match="pattern"):
         Store(spark, str(tmp_path / "state [old]"))
+
+
+def test_obsolete_folders_are_the_rewritten_ones_that_no_kept_version_uses(spark, store):
+    for tree_id in (1, 2, 1, 1):
+        rows = frame(spark, "tombstones", [(tree_id, "/new", None, 2)])
+        store.latest().commit(Replace("tombstones", rows, rows.select("tree_id")))
+    rewritten = [f"{store.folder}/versions/{number:012d}/rewritten/tombstones/shard=1" for number in (2, 4)]
+    assert [store.obsolete_folders(keep) for keep in (0, 1, 2, 3)] == [rewritten, rewritten, rewritten[:1], []]

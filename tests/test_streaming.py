@@ -1,16 +1,18 @@
 """Streams give the same result when their input comes in pieces and the job is stopped at bad moments."""
 
 import shutil
-from contextlib import suppress
+from functools import partial
 from pathlib import Path
 
+import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.awkward import payload
 from tests.brute_force import System
-from tests.support import assert_matches_sql, assert_rows, at, frame, rows_of, sql_of, write_tables
+from tests.support import assert_matches_sql, assert_rows, at, frame, rows_of, run_ahead, sql_of, write_tables
 from treeledger.jobs.workspace import Workspace
 from treeledger.operators.items import described_items
 from treeledger.plans import events, galleries, imports
@@ -31,68 +33,89 @@ class Feed:
     def deliver(self, step: int) -> None:
         for name, order in self.streamed.items():
             table = pq.read_table(f"{self.source}/{name}.parquet")
-            size = -(-len(table) // 3)
+            # Waiting imports are the last rows of the ledger, and would otherwise all come in one piece.
+            waiting = pc.field("waiting")
+            groups = [table.filter(~waiting), table.filter(waiting)] if name == "imports" else [table]
+            thirds = [rows[len(rows) * order[step] // 3 : len(rows) * (order[step] + 1) // 3] for rows in groups]
             (self.folder / f"{name}.parquet").mkdir(exist_ok=True)
-            pq.write_table(table.slice(order[step] * size, size), self.folder / f"{name}.parquet" / f"{step}.parquet")
+            pq.write_table(pa.concat_tables(thirds), self.folder / f"{name}.parquet" / f"{step}.parquet")
 
 
-def stopped_once(monkeypatch, run, committed: bool) -> None:
-    """Run with a failure just before or just after the next commit, before Spark has noted the batch as done."""
-    publish, stops = folders.publish, []
+@pytest.fixture(scope="module")
+def stopped_once():
+    """Runs a job that fails just before or just after its next commit, before Spark has noted the batch as done."""
+    publish, planned = folders.publish, {}
 
-    def stop(*arguments):
-        stops.append(publish(*arguments) if committed else None)
-        raise RuntimeError("stopped for the test")
+    def publish_or_stop(spark, source, target):
+        state = next((folder for folder in list(planned) if f"{folder}/" in target), None)
+        if state is None or planned.pop(state):
+            publish(spark, source, target)
+        if state:
+            raise RuntimeError("stopped for the test")
 
-    with monkeypatch.context() as patch, suppress(StreamingQueryException):
-        patch.setattr(folders, "publish", stop)
-        run()
-        assert not stops
+    def run_stopped(state: Path, job, committed: bool) -> None:
+        planned[state] = committed
+        with pytest.raises(StreamingQueryException):
+            job()
+        planned.pop(state, None)
 
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(folders, "publish", publish_or_stop)
+        yield run_stopped
 
-def run_in_pieces(spark, query, source, tmp_path, monkeypatch, streamed):
-    feed = Feed(source, tmp_path / "tables", streamed)
 
-    def run():
-        return query(spark, str(feed.folder), str(tmp_path / "state"))
+@pytest.fixture(scope="module")
+def run_in_pieces(spark, stopped_once):
+    def run(query, source: str, folder: Path, streamed: dict[str, list[int]]):
+        feed, state = Feed(source, folder / "tables", streamed), folder / "state"
+        job = partial(query, spark, str(feed.folder), str(state))
+        feed.deliver(0)
+        job()
+        feed.deliver(1)
+        stopped_once(state, job, committed=False)
+        stopped_once(state, job, committed=True)
+        feed.deliver(2)
+        return job()
 
-    feed.deliver(0)
-    run()
-    feed.deliver(1)
-    stopped_once(monkeypatch, run, committed=False)
-    stopped_once(monkeypatch, run, committed=True)
-    feed.deliver(2)
-    return run()
+    return run
 
 
-@pytest.mark.parametrize(
-    ("query", "streamed"),
-    [
-        (imports.snapshot_import_stream, {"imports": [1, 0, 2]}),
-        (events.event_dedup_stream, {"stream_messages": [0, 1, 2]}),
-        (events.strict_consumer_stream, {"stream_messages": [0, 1, 2]}),
-        (events.tree_status_stream, {"stream_messages": [0, 1, 2]}),
-        (events.change_feed_stream, {"stream_messages": [2, 0, 1]}),
-        (events.change_volume_stream, {"stream_messages": [2, 1, 0]}),
-        (events.delivery_lag_stream, {"stream_messages": [2, 1, 0], "imports": [0, 1, 2]}),
-    ],
-)
-def test_batching_and_stops_do_not_matter(spark, awkward, tmp_path, monkeypatch, query, streamed):
-    assert_matches_sql(run_in_pieces(spark, query, awkward, tmp_path, monkeypatch, streamed), awkward, sql_of(query))
+# The order in which the thirds of each streamed table arrive.
+ARRIVALS = {
+    imports.snapshot_import_stream: {"imports": [0, 1, 2]},
+    events.event_dedup_stream: {"stream_messages": [0, 1, 2]},
+    events.strict_consumer_stream: {"stream_messages": [0, 1, 2]},
+    events.tree_status_stream: {"stream_messages": [0, 1, 2]},
+    events.change_feed_stream: {"stream_messages": [2, 0, 1]},
+    events.change_volume_stream: {"stream_messages": [2, 1, 0]},
+    events.delivery_lag_stream: {"stream_messages": [2, 1, 0], "imports": [0, 1, 2]},
+}
 
 
-def test_galleries_end_up_the_same_when_the_oldest_events_come_last(spark, awkward, tmp_path, monkeypatch):
+@pytest.fixture(scope="module")
+def from_pieces(request, run_in_pieces, awkward, tmp_path_factory):
+    places = {query: tmp_path_factory.mktemp(query.__name__) for query in ARRIVALS}
+    return run_ahead(request, "query", lambda query: run_in_pieces(query, awkward, places[query], ARRIVALS[query]))
+
+
+@pytest.mark.parametrize("query", ARRIVALS)
+def test_batching_and_stops_do_not_matter(from_pieces, awkward, query):
+    assert_matches_sql(from_pieces[query].result(), awkward, sql_of(query))
+
+
+def test_galleries_end_up_the_same_when_the_oldest_events_come_last(spark, awkward, tmp_path, run_in_pieces):
     backwards = {"stream_messages": [2, 1, 0]}
-    run_in_pieces(spark, galleries.gallery_consumer_stream, awkward, tmp_path, monkeypatch, backwards)
+    run_in_pieces(galleries.gallery_consumer_stream, awkward, tmp_path, backwards)
     read, system = Workspace(spark, str(tmp_path / "state")).gallery.latest().read, System(awkward).refresh()
     assert_rows(
         read("galleries").select("root_path", "tree_id", "name", "description"),
         [(root, *gallery[:3]) for root, gallery in system.galleries.items()],
     )
-    assert_rows(
-        read("gallery_access").join(read("galleries"), "gallery_id").select("root_path", "account"),
-        [(root, account) for root in system.galleries for account in system.access[root]],
-    )
+    # A gallery without a new config keeps its stored grants as they are, repeated rows included.
+    kept = {g.gallery_id: g.root_path for g in system.given.galleries if system.galleries[g.root_path][3] == "kept"}
+    grants = [(kept[row.gallery_id], row.account) for row in system.given.gallery_access if row.gallery_id in kept]
+    grants += [(root, account) for root in system.galleries.keys() - kept.values() for account in system.access[root]]
+    assert_rows(read("gallery_access").join(read("galleries"), "gallery_id").select("root_path", "account"), grants)
     versions = [(*key, image[0]) for key, image in system.images.items()]
     assert_rows(read("images").select("tree_id", "path", "ver"), versions)
     assert_rows(
@@ -102,12 +125,12 @@ def test_galleries_end_up_the_same_when_the_oldest_events_come_last(spark, awkwa
     assert read("invalid_messages").count() == 5
 
 
-def test_a_lower_message_id_that_comes_later_takes_the_event_out_of_its_hour(spark, tmp_path, monkeypatch):
+def test_a_lower_message_id_that_comes_later_takes_the_event_out_of_its_hour(tmp_path, run_in_pieces):
     hours = [at(n * 3_600_000) for n in range(3)]
     messages = [(n, payload(1, 1, (9, n + 1, 0, 0)), hour) for n, hour in enumerate(hours)]
     source = write_tables(tmp_path / "source", stream_messages=messages)
     order = {"stream_messages": [1, 0, 2]}
-    result = run_in_pieces(spark, events.change_volume_stream, source, tmp_path, monkeypatch, order)
+    result = run_in_pieces(events.change_volume_stream, source, tmp_path, order)
     assert_rows(result, [(hours[0], 1, 0, 1, 1, 0, 0), (hours[1], 1, 0, 0, 0, 0, 0), (hours[2], 1, 0, 0, 0, 0, 0)])
 
 
@@ -122,7 +145,7 @@ def test_a_strict_consumer_names_the_malformed_message_on_every_start(spark, tmp
     assert_rows(store.read("handled_messages"), [(3, "handled", 1, 1), (7, "blocked", None, None)])
 
 
-def test_the_outbox_is_emptied_only_after_sending_and_a_live_consumer_keeps_up(spark, tmp_path, monkeypatch):
+def test_the_outbox_is_emptied_only_after_sending_and_a_live_consumer_keeps_up(spark, tmp_path, stopped_once):
     workspace, unique = Workspace(spark, str(tmp_path)), Store(spark, str(tmp_path / "unique"))
 
     def queue(*import_ids):
@@ -135,7 +158,7 @@ def test_the_outbox_is_emptied_only_after_sending_and_a_live_consumer_keeps_up(s
     consumer = deduplicate_events(workspace.events.read_stream("stream_messages"), unique, every="200 milliseconds")
     try:
         queue(1, 2)
-        stopped_once(monkeypatch, drain, committed=False)
+        stopped_once(tmp_path, drain, committed=False)
         assert workspace.catalog.read("outbox").count() == 2
         drain()
         consumer.processAllAvailable()

@@ -72,6 +72,14 @@ def _clean(spark: SparkSession, options: argparse.Namespace) -> None:
     print("tombstones dropped:", maintenance.expire_tombstones(workspace.catalog, cutoff).count())
 
 
+def _obsolete(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Print the folders of old versions that may be deleted."""
+    workspace = _workspace(spark, options)
+    for store in (workspace.catalog, workspace.events, workspace.gallery):
+        for folder in store.obsolete_folders(options.keep_versions):
+            print(folder)
+
+
 def _show(spark: SparkSession, options: argparse.Namespace) -> None:
     """Print the first rows of a stored table, such as import_outcomes, scan_errors or skipped_files."""
     _workspace(spark, options).read(options.table).where(options.where).show(truncate=False)
@@ -115,6 +123,8 @@ def _parser() -> argparse.ArgumentParser:
     command("run", _run, state, trees, thumbnails)
     command("rebuild", _rebuild, state, thumbnails)
     command("clean", _clean, state).add_argument("--keep-days", type=int, default=30, help="keep all newer tombstones")
+    obsolete = command("obsolete", _obsolete, state)
+    obsolete.add_argument("--keep-versions", type=int, default=10, help="versions that running jobs may still read")
     show = command("show", _show, state)
     show.add_argument("table", choices=STORED_TABLES, metavar="TABLE", help=", ".join(STORED_TABLES))
     show.add_argument("--where", default="true", help="SQL condition on the rows")

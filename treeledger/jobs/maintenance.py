@@ -28,7 +28,10 @@ def resequence_galleries(gallery: Store) -> DataFrame:
 
 
 def hide_files(gallery: Store, names: Sequence[str]) -> DataFrame:
-    """Take pictures whose file name matches a wildcard pattern out of all galleries. Returns the renumbered items."""
+    """Take pictures whose file name matches a wildcard pattern out of all galleries. Returns the renumbered items.
+
+    A gallery shows them again once it is renumbered, so run this after each refresh.
+    """
     state = gallery.latest()
     marked = mark_hidden(state.read("gallery_items"), state.read("images"), names)
     items, affected = concurrently(

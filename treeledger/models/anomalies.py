@@ -17,10 +17,10 @@ SIGNALS = {
     "resuffixed": ("resuffixed_count", "size_before"),
 }
 
-# A tree's own history counts for half once it has this many imports; the rest is what is usual for all trees.
-_PRIOR_IMPORTS = 3
-# Makes the median absolute deviation of a normal distribution equal its standard deviation.
-_MAD_SCALE = 1.4826
+# What is usual for all trees weighs as much as this many other imports of the tree itself.
+_PRIOR_IMPORTS = 2
+# The median and the 90th percentile of a normal distribution's absolute deviation, in standard deviations.
+_MEDIAN_DEVIATION, _TAIL_DEVIATION = 0.6745, 1.6449
 
 
 def anomaly_scores(imports: DataFrame, tombstones: DataFrame, entries: DataFrame, threshold: float = 4.0) -> DataFrame:
@@ -43,10 +43,15 @@ def anomaly_scores(imports: DataFrame, tombstones: DataFrame, entries: DataFrame
         .selectExpr("*", "least(1, greatest(0, try_divide(part, whole))) AS share")
         .withColumn("angle", F.asin(F.sqrt("share")))
     )
-    centred = materialize(_with_usual(signals, "angle", "level").selectExpr("*", "abs(angle - level) AS deviation"))
-    scored = _with_usual(centred, "deviation", "spread").selectExpr(
-        "*", f"(angle - level) / sqrt(pow({_MAD_SCALE} * spread, 2) + 0.25 / greatest(whole, 1)) AS excess"
-    )
+    median = "percentile_approx(angle, 0.5)"
+    centred = materialize(_with_usual(signals, "level", own=median, overall=median))
+    # Files come and go by the folder, which only the tail shows. A single tree has too few imports to have one.
+    scored = _with_usual(
+        centred,
+        "spread",
+        own=f"percentile_approx(abs(angle - level), 0.5) / {_MEDIAN_DEVIATION}",
+        overall=f"percentile_approx(abs(angle - level), 0.9) / {_TAIL_DEVIATION}",
+    ).selectExpr("*", "(angle - level) / sqrt(spread * spread + 0.25 / greatest(whole, 1)) AS excess")
     return (
         scored.groupBy("import_id", "tree_id", "size_before")
         .agg(
@@ -69,12 +74,11 @@ def _resuffixed(entries: DataFrame, tombstones: DataFrame) -> DataFrame:
     return replaced.groupBy("tree_id", "removed_at").count().toDF(*IMPORT_KEY, "resuffixed_count")
 
 
-def _with_usual(signals: DataFrame, value: str, name: str) -> DataFrame:
-    """Add the tree's median of a value, drawn towards the median of all trees while the tree has few imports."""
-    median = F.percentile_approx(value, 0.5)
-    overall = signals.groupBy("signal").agg(median.alias("overall"))
-    per_tree = signals.groupBy("tree_id", "signal").agg(median.alias("own"), F.count("*").alias("imports"))
-    usual = f"((imports - 1) * own + {_PRIOR_IMPORTS - 1} * overall) / (imports + {_PRIOR_IMPORTS - 2}) AS {name}"
-    # `overall` has one row per signal.
-    blended = per_tree.join(F.broadcast(overall), "signal").selectExpr("tree_id", "signal", usual)
+def _with_usual(signals: DataFrame, name: str, own: str, overall: str) -> DataFrame:
+    """Add an aggregate over the tree's own imports, drawn towards one over all trees while the tree has few."""
+    per_signal = signals.groupBy("signal").agg(F.expr(overall).alias("overall"))
+    per_tree = signals.groupBy("tree_id", "signal").agg(F.expr(own).alias("own"), (F.count("*") - 1).alias("others"))
+    usual = f"(others * own + {_PRIOR_IMPORTS} * overall) / (others + {_PRIOR_IMPORTS}) AS {name}"
+    # There is one row per entry of `SIGNALS` to broadcast.
+    blended = per_tree.join(F.broadcast(per_signal), "signal").selectExpr("tree_id", "signal", usual)
     return join_back(signals, blended, ["tree_id", "signal"])

@@ -8,6 +8,7 @@ the tables, and nothing is ever overwritten. This needs a file system that renam
 import json
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from fnmatch import fnmatch
 from functools import partial, reduce
 from uuid import uuid4
 
@@ -75,10 +76,25 @@ class Store:
     def latest(self) -> "Version":
         """The newest version. A store that was never written to has empty tables."""
         newest = folders.last_child(self.spark, f"{self.folder}/versions")
-        if newest is None:
-            return Version(self, 0, self._shards)
-        index = folders.read_bytes(self.spark, f"{self.folder}/versions/{newest}/{_INDEX_FILE}")
-        return Version(self, int(newest), **json.loads(index))
+        return Version(self, 0, self._shards) if newest is None else self.version(int(newest))
+
+    def version(self, number: int) -> "Version":
+        """The tables as an earlier commit left them. Versions count from 1."""
+        index = folders.read_bytes(self.spark, f"{self.folder}/{_version_folder(number)}/{_INDEX_FILE}")
+        return Version(self, number, **json.loads(index))
+
+    def obsolete_folders(self, keep_versions: int = 2) -> list[str]:
+        """Folders that may be deleted because none of the newest versions uses them.
+
+        Appended rows are never among them, as a stream may not have got to those yet.
+        """
+        last_use = {}
+        newest = self.latest().number
+        for number in range(1, newest + 1):
+            last_use |= {part: number for parts in self.version(number).parts.values() for part in parts}
+        unused = (part for part, number in last_use.items() if number <= newest - max(1, keep_versions))
+        paths = (f"{self.folder}/{part}" for part in unused if fnmatch(part, "versions/*/rewritten/*"))
+        return [path for path in paths if folders.exists(self.spark, path)]
 
     def adopt(self, tables_folder: str, *tables: str) -> "Store":
         """Start a new store from existing Parquet tables, which are neither copied nor changed.
@@ -175,7 +191,8 @@ class Version:
         target, part = f"{staging}/{kind}/{table}", f"{_version_folder(self.number + 1)}/{kind}/{table}"
         rows = rows.select(columns(table))
         if table not in CLUSTERING:
-            rows.hint("rebalance").write.parquet(target)
+            # Appended files pile up, so each append should add as few as its size allows.
+            (rows.hint("rebalance") if kind == "appended" else rows).write.parquet(target)
             return [part]
         # Ranges of the whole sort key spread even a giant tree over many tasks.
         order = ("shard", *CLUSTERING[table])
