@@ -15,7 +15,7 @@ from treeledger.operators import ordering
 from treeledger.operators.components import connected_components
 from treeledger.operators.listings import judge_imports
 from treeledger.operators.similarity import similar_directories
-from treeledger.operators.skew import join_back
+from treeledger.operators.skew import join_back, many_to_many_join
 from treeledger.operators.snapshots import path_trail
 from treeledger.plans import galleries, storage, storage_sql
 from treeledger.sources.tables import read_table, read_tables
@@ -79,6 +79,17 @@ def test_joining_an_aggregate_back_lets_spark_split_the_hot_key(spark, settings)
         assert "skew=true" in final_plan(joined.groupBy("key").agg(F.sum(F.col("id") * F.col("count"))))
 
 
+@pytest.mark.parametrize("broadcast_limit", [-1, "10m"])
+def test_the_output_of_a_key_that_is_hot_on_both_sides_is_shared_out(spark, settings, broadcast_limit):
+    left = spark.range(0, 6000, 1, 1).selectExpr("id AS a", "if(id % 3 = 0, 0, id) AS key")
+    right = spark.range(0, 600, 1, 1).selectExpr("id AS b", "if(id % 3 = 0, 0, id) AS key")
+    with settings({"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
+        joined = many_to_many_join(left, right, "key", spread_by="a")
+        per_task = [rows for _, rows in rows_of(joined.groupBy(F.spark_partition_id()).count())]
+        assert sum(per_task) == joined.distinct().count() == left.join(right, "key").count()
+    assert max(per_task) < sum(per_task) / 3
+
+
 def test_change_detection_shuffles_once_however_many_imports_wait(spark, sample):
     imports, listings, entries = read_tables(spark, sample, "imports", "listings", "catalog_entries")
     plan = final_plan(path_trail(entries, listings, judge_imports(imports, listings)))

@@ -51,7 +51,8 @@ def directory_moves(moves: DataFrame, listings: DataFrame, min_files: int = 2) -
     )
     keys = [*IMPORT_KEY, "old_directory"]
     listed = join_back(listed_entries(listings), candidates.select(IMPORT_KEY).distinct(), IMPORT_KEY, "left_semi")
-    places = climb(listed, "path", "old_directory").select(keys)
+    parents = listed.select(*IMPORT_KEY, parent("path").alias("path")).distinct()
+    places = climb(parents, "path", "path").distinct().union(listed.select(*IMPORT_KEY, "path")).toDF(*keys)
     still_there = join_back(places, candidates.select(keys).distinct(), keys, "left_semi").distinct()
     return join_back(candidates, still_there, keys, "left_anti").select(candidates.columns)
 

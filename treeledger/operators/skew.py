@@ -5,6 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from treeledger.session import full_width
+from treeledger.sources.scratch import materialize
+
 SIGNATURE = ("set_size", "hash_a", "hash_b")
 BLOCK_ROWS = 128
 
@@ -23,12 +26,27 @@ def blocked_join(left: DataFrame, right: DataFrame, keys: Sequence[str], size: s
 
     Both sides carry the same estimate of the key's rows in the column `size`. The left rows are salted into blocks
     by `spread_by` and the right rows are sent to every block, which shares out the output. A key with at most
-    `BLOCK_ROWS` rows has one block and costs nothing extra.
+    `BLOCK_ROWS` rows has one block and is not copied.
     """
-    blocks = F.ceil(F.col(size) / BLOCK_ROWS)
-    salted = left.withColumn("_block", F.pmod(F.xxhash64(spread_by), blocks))
-    copied = right.withColumn("_block", F.explode(F.sequence(F.lit(0), blocks - 1))).drop(size)
-    return salted.join(copied, [*keys, "_block"]).drop("_block")
+    tasks = full_width(left.sparkSession)
+    blocks = F.least(F.ceil(F.col(size) / BLOCK_ROWS), F.lit(tasks))
+
+    def placed(rows: DataFrame, block: Column) -> DataFrame:
+        # Spark sizes tasks by their input and would merge the blocks again, so each is given a task of its own.
+        task = F.pmod(F.hash(*keys) + F.col("_block"), F.lit(tasks)).cast("int")
+        return rows.withColumn("_block", block).withColumn("_task", task).drop("_block").repartitionById(tasks, "_task")
+
+    salted = placed(left, F.pmod(F.xxhash64(spread_by), blocks))
+    copied = placed(right, F.explode(F.sequence(F.lit(0), blocks - 1))).drop(size)
+    return salted.join(copied, [*keys, "_task"]).drop("_task")
+
+
+def many_to_many_join(left: DataFrame, right: DataFrame, key: str, spread_by: str) -> DataFrame:
+    """A `blocked_join` that first counts the left rows of each key."""
+    left = materialize(left)
+    hot = left.groupBy(key).agg(F.count("*").alias("_rows")).where(F.col("_rows") > BLOCK_ROWS)
+    left, right = (join_back(side, hot, key, "left").fillna({"_rows": 1}) for side in (left, right))
+    return blocked_join(left, right, [key], "_rows", spread_by).drop("_rows")
 
 
 def set_signature(*element: Column | str) -> list[Column]:

@@ -9,7 +9,7 @@ from treeledger.operators.components import connected_components
 from treeledger.operators.hierarchy import climb
 from treeledger.operators.items import gallery_members
 from treeledger.operators.ordering import following, largest_group, position, previous, with_running
-from treeledger.operators.skew import distinct_sets, join_back
+from treeledger.operators.skew import distinct_sets, join_back, many_to_many_join
 from treeledger.sources.scratch import materialize
 from treeledger.sources.tables import ROOT_KEY
 
@@ -89,9 +89,10 @@ def account_timeline(access: DataFrame, galleries: DataFrame, items: DataFrame,
         F.expr("stack(2, true, CAST(CAST(image_id AS string) AS binary), false, sha256) AS (is_image, thing)"),
     ).distinct()
     stand_ins = distinct_sets(things, "thing", "gallery_id", within=["month_start", "is_image"])
-    seen = stand_ins.join(access, "gallery_id").select("account", "month_start", "is_image", "thing", "weight")
     monthly = (
-        seen.distinct()
+        many_to_many_join(stand_ins, access, "gallery_id", spread_by="thing")
+        .select("account", "month_start", "is_image", "thing", "weight")
+        .distinct()
         .groupBy("account", "month_start")
         .agg(
             F.expr("sum(weight) FILTER (WHERE is_image) AS image_count"),
@@ -107,10 +108,10 @@ def nested_exposure(galleries: DataFrame, access: DataFrame, images: DataFrame)
     members = gallery_members(galleries, images)
     sizes = members.groupBy("gallery_id", *ROOT_KEY).agg(F.count("*").alias("exposed_images"))
     outer = galleries.selectExpr(*ROOT_KEY, "gallery_id AS via_gallery_id", "length(root_path) AS nearness")
+    enclosed = climb(sizes, parent("root_path"), "root_path").join(outer, ROOT_KEY).drop(*ROOT_KEY)
+    outer_grants = access.withColumnRenamed("gallery_id", "via_gallery_id")
     return (
-        climb(sizes, parent("root_path"), "root_path")
-        .join(outer, ROOT_KEY)
-        .join(access.withColumnRenamed("gallery_id", "via_gallery_id"), "via_gallery_id")
+        many_to_many_join(enclosed, outer_grants, "via_gallery_id", spread_by="gallery_id")
         .groupBy("gallery_id", "account")
         .agg(
             F.max_by("via_gallery_id", "nearness").alias("via_gallery_id"),
