@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from treeledger.session import full_width
+from treeledger.session import full_width, prepared
 from treeledger.sources.scratch import materialize
 
 SIGNATURE = ("set_size", "hash_a", "hash_b")
@@ -18,6 +18,7 @@ def join_back(rows: DataFrame, per_key: DataFrame, keys: str | Sequence[str], ho
     Adaptive execution splits a skewed partition only if both inputs of the join come straight from a shuffle.
     An aggregate that is already partitioned by the key does not, so the small side gets a shuffle of its own.
     """
+    prepared(rows.sparkSession)
     return rows.join(per_key.hint("rebalance"), keys if isinstance(keys, str) else list(keys), how)
 
 

@@ -2,7 +2,7 @@
 
 import tempfile
 import threading
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 from uuid import uuid4
@@ -42,15 +42,16 @@ def output_folder(spark: SparkSession, label: str) -> str:
     return qualified(spark, f"{_shared_folder(spark) or session_folder(spark)}/{label}-{uuid4().hex}")
 
 
-def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+def materialize(rows: DataFrame, spark: SparkSession | None = None, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute rows once, and continue from a written copy of them, read through `spark` or their own session.
 
     The copy cuts the lineage and outlives any executor. It also has a measured size, so Spark broadcasts it in a
     join exactly when it is below `spark.sql.autoBroadcastJoinThreshold`, and shuffles it otherwise.
+    A filter on the columns `partition_by` reads only the matching part of it.
     """
     spark = spark or rows.sparkSession
     path = f"{_scope.get() or session_folder(spark)}/{uuid4().hex}"
-    rows.write.parquet(path)
+    rows.write.parquet(path, partitionBy=list(partition_by) or None)
     return spark.read.schema(rows.schema).parquet(path)
 
 
