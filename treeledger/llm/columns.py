@@ -2,12 +2,30 @@
 
 from string import ascii_lowercase, ascii_uppercase
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _HOST_AND_PATH = "://([^/?#]*)([^?#]*)"
 
 
+class Carried:
+    """A table as `rows` with private column names, so that no column of a caller clashes with one of an operator."""
+
+    def __init__(self, table: DataFrame):
+        self._given = table.columns
+        self.names = [f"_carried_{place}" for place in range(len(self._given))]
+        self.rows = table.toDF(*self.names)
+
+    def __getitem__(self, name: str) -> Column:
+        return F.col(self.names[[given.lower() for given in self._given].index(name)])
+
+    def restore(self, rows: DataFrame, **results: Column) -> DataFrame:
+        """Just the carried columns under their own names, and some results, which replace those of the same name."""
+        pairs = zip(self.names, self._given)
+        carried = [results.pop(given.lower(), F.col(name)).alias(given) for name, given in pairs]
+        return rows.select(*carried, *(result.alias(name) for name, result in results.items()))
+
+
 def whole_text(text: Column | str) -> Column:
     """A text as every operator reads it: null is empty, and bytes that are not UTF-8 become U+FFFD."""
     return F.coalesce(F.make_valid_utf8(text), F.lit(""))

@@ -53,6 +53,8 @@ class KdTree:
         The queries walk the tree together, so that a node costs one matrix product. The node with the best bound comes
         first, and a query leaves a branch as soon as the branch's box cannot reach its kth score.
         """
+        dimensions = self.points.shape[1]
+        queries = np.pad(queries, [(0, 0), (0, max(dimensions - queries.shape[1], 0))])[:, :dimensions]
         queries = queries.astype(self._exact_type(queries))
         rising, falling = np.maximum(queries, 0), np.minimum(queries, 0)
         found = Neighbours(floors, k)

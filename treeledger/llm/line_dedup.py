@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from treeledger.frames import with_evaluated
-from treeledger.llm.columns import ascii_lower, document_key, whole_text
+from treeledger.llm.columns import Carried, ascii_lower, document_key, whole_text
 from treeledger.operators.skew import join_back
 from treeledger.sources.folders import TemporaryFolder, children, publish
 from treeledger.sources.scratch import materialize, session_folder
@@ -95,44 +95,59 @@ def hashed_lines(docs: DataFrame, min_chars: int = 1) -> DataFrame:
     return docs.select(document_key("doc_id", "text").alias("key"), F.transform(_lines("text"), digest).alias("hashes"))
 
 
-def drop_lines(docs: DataFrame, hashed: DataFrame, frequent: DataFrame) -> DataFrame:
-    """Rewrite `text` without the frequent lines, and add or replace `n_lines` and `n_dropped`.
+def dedup_lines(docs: DataFrame, min_documents: int = 10, min_chars: int = 1, batches: int = 4) -> DataFrame:
+    """Remove, everywhere, each line that is found in at least `min_documents` of the documents `(doc_id, text, ...)`.
 
-    Lines travel only as hashes and positions. A text is shuffled at most once, to meet the positions that it loses.
+    Every row comes back with its `text` rewritten, and with `n_lines` and `n_dropped` added or replaced. The corpus is
+    counted in `batches` parts, which bounds each shuffle and does not change the result.
+
+    Each row counts as a document, even if it or its id is repeated or null, and a line repeated within it counts once.
+    A null or empty text is one empty line and comes back empty.
     """
+    carried = Carried(docs)
+    counts = {"n_lines": F.size("lines").cast("long"), "n_dropped": F.size("lost").cast("long")}
+    rows = _with_lost(carried, _count_and_locate(docs, min_documents, min_chars, batches))
+    return carried.restore(rows, text=_kept_text(), **counts)
+
+
+def without_shared_lines(docs: DataFrame, min_documents: int = 10, min_chars: int = 1, batches: int = 4) -> DataFrame:
+    """Like `dedup_lines`, but changes no column except `text` and adds none."""
+    return drop_lines(docs, _count_and_locate(docs, min_documents, min_chars, batches))
+
+
+def locate_lines(hashed: DataFrame, frequent: DataFrame) -> DataFrame:
+    """For each `key` among some `hashed_lines` that has frequent lines, their positions as `lost`."""
     lines = hashed.select("key", F.posexplode("hashes").alias("position", "digest"))
     lines = lines.select("key", "position", F.unhex("digest").alias("line_hash"))
     lost = join_back(lines, frequent, "line_hash", "left_semi")
-    lost = lost.groupBy("key").agg(F.collect_set("position").alias("lost"))
+    return lost.groupBy("key").agg(F.collect_set("position").alias("lost"))
 
-    rows = docs.select(F.struct("*").alias("row"), document_key("doc_id", "text").alias("key"))
-    rows = with_evaluated(join_back(rows, lost, "key", "left"), lines=_lines("row.text"))
-    dropped = F.coalesce("lost", F.array())
-    kept = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), dropped)
-    row = (
-        F.col("row")
-        .withField("text", F.array_join(F.transform(kept, lambda position: F.get("lines", position)), "\n"))
-        .withField("n_lines", F.size("lines").cast("long"))
-        .withField("n_dropped", F.size(dropped).cast("long"))
-    )
-    return rows.select(row.alias("row")).select("row.*")
 
+def drop_lines(docs: DataFrame, located: DataFrame) -> DataFrame:
+    """Rewrite `text` without the lines that `locate_lines` found. A text is shuffled at most once, to meet those."""
+    carried = Carried(docs)
+    return carried.restore(_with_lost(carried, located), text=_kept_text())
 
-def dedup_lines(docs: DataFrame, min_documents: int = 10, min_chars: int = 1, batches: int = 4) -> DataFrame:
-    """Remove, everywhere, each line that is found in at least `min_documents` of the documents `(doc_id, text, ...)`.
 
-    The corpus is counted in `batches` parts, which bounds each shuffle and does not change the result. Every row is
-    returned, as by `drop_lines`, and counts as a document even if it or its id is repeated or null. A line repeated
-    within a document counts once. A null or empty text is one empty line and comes back empty.
-    """
+def _count_and_locate(docs: DataFrame, min_documents: int, min_chars: int, batches: int) -> DataFrame:
     spark = docs.sparkSession
     hashed = hashed_lines(docs, min_chars).withColumn("batch", F.pmod(F.xxhash64("key"), F.lit(batches)))
     hashed = materialize(hashed, partition_by=["batch"])
     runs = LineRuns(spark, TemporaryFolder(spark, session_folder(spark)).path, min_documents)
     for batch in range(batches):
         runs.add(hashed.where(F.col("batch") == batch), batch)
-    return drop_lines(docs, hashed, runs.frequent())
+    return locate_lines(hashed, runs.frequent())
+
+
+def _with_lost(docs: Carried, located: DataFrame) -> DataFrame:
+    rows = join_back(docs.rows.withColumn("key", document_key(docs["doc_id"], docs["text"])), located, "key", "left")
+    return with_evaluated(rows.withColumn("lost", F.coalesce("lost", F.array())), lines=_lines(docs["text"]))
+
+
+def _kept_text() -> Column:
+    kept = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "lost")
+    return F.array_join(F.transform(kept, lambda position: F.get("lines", position)), "\n")
 
 
-def _lines(text: str) -> Column:
+def _lines(text: Column | str) -> Column:
     return F.split(whole_text(text), "\n")

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from treeledger.llm.batches import PerWorker, bounded_slices, from_buffers, offsets_of
-from treeledger.llm.columns import whole_text
+from treeledger.llm.columns import Carried, whole_text
 from treeledger.llm.wordwise import ID_TYPE, WordwiseEncoder
 from treeledger.session import full_width
 from treeledger.sources.scratch import materialize
@@ -55,9 +55,10 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     Every row is placed once, repeated ones too, and the result does not depend on the order of the rows. A row whose
     length is null or not between 1 and `capacity` gets nulls. All columns are shuffled once, so pass only those needed.
     """
-    spark = pieces.sparkSession
-    length = F.when(F.col("length").between(1, capacity), F.col("length")).otherwise(0).cast("long")
-    rows = materialize(pieces.select(F.struct("*").alias("row"), length.alias("length")))
+    spark, carried = pieces.sparkSession, Carried(pieces)
+    length = F.when(carried["length"].between(1, capacity), carried["length"]).otherwise(0).cast("long")
+    order = F.xxhash64(F.to_json(F.struct(*carried.names)))
+    rows = materialize(carried.rows.withColumns({"length": length, "order": order}))
     histogram = dict(rows.where("length > 0").groupBy("length").count().collect())
     planned = np.array(list(_places(histogram, capacity)), np.int64).reshape(-1, len(_PLACES))
     places = spark.createDataFrame(pa.table(dict(zip(_PLACES, planned.T))))
@@ -66,8 +67,7 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     fits = (ranked.length == places.length) & (ranked.rank >= places.first_rank) & (ranked.rank < places.end_rank)
     sequence_id = F.expr("first_sequence + (rank - first_rank) DIV copies")
     offset = F.col("first_offset") + F.expr("(rank - first_rank) % copies") * places.length
-    placed = F.col("row").withField("sequence_id", sequence_id).withField("offset", offset)
-    return ranked.join(F.broadcast(places), fits, "left").select(placed.alias("row")).select("row.*")
+    return carried.restore(ranked.join(F.broadcast(places), fits, "left"), sequence_id=sequence_id, offset=offset)
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
@@ -153,12 +153,11 @@ def _places(histogram: Mapping[int, int], capacity: int) -> Iterator[tuple[int,
 
 def _rank_within_length(rows: DataFrame) -> DataFrame:
     """Number the rows of each length from 0. They are salted, so that a common length is spread over all tasks."""
-    salted = rows.withColumn("order", F.xxhash64(F.to_json("row")))
-    salted = salted.withColumn("salt", F.pmod("order", F.lit(full_width(rows.sparkSession))))
+    salted = rows.withColumn("salt", F.pmod("order", F.lit(full_width(rows.sparkSession))))
     earlier = F.sum("count").over(Window.partitionBy("length").orderBy("salt")) - F.col("count")
     starts = salted.groupBy("length", "salt").count().select("length", "salt", earlier.alias("earlier"))
     place = F.row_number().over(Window.partitionBy("length", "salt").orderBy("order")) - 1
-    return salted.join(starts, ["length", "salt"]).select("row", "length", (F.col("earlier") + place).alias("rank"))
+    return salted.join(starts, ["length", "salt"]).withColumn("rank", F.col("earlier") + place)
 
 
 def _require_plain_byte_level(tokenizer: Tokenizer) -> None:

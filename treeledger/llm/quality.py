@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from treeledger.frames import with_evaluated
-from treeledger.llm.columns import whole_text
+from treeledger.llm.columns import Carried, whole_text
 from treeledger.sources.scratch import materialize
 
 GOOD, ABSTAIN, BAD = 1, 0, -1
@@ -23,6 +23,8 @@ BASE_FAILED = "n_words < 10 OR 100 * n_repeat_words > 20 * n_words"
 
 _WINDOW_WORDS = 5
 _WINDOW_TYPE = "struct<hash: long, start: int>"
+# The end of a word that closes with a symbol, or with more than one exclamation or question mark.
+_ODD_WORD_END = r"[#*$%&|<>!?](?<![^!?][!?])(?!\S)"
 # What is assumed before any document is seen, and how many documents that assumption weighs.
 _ASSUMED_GOOD_SHARE, _ASSUMED_ON_GOOD, _ASSUMED_ON_BAD = 0.85, 0.99, 0.5
 _ASSUMED_DOCUMENTS = 20
@@ -87,29 +89,28 @@ class LabelModel:
         return 1 / (1 + F.exp(-reduce(add, terms, F.lit(self.prior_odds()))))
 
 
-def judge_quality(
-    docs: DataFrame, carry: Sequence[str] = ("doc_id",), rules: Sequence[Rule] = RULES, threshold: float = 0.5
-) -> DataFrame:
-    """For each row with a `text`: the columns `carry`, `BASE_COUNTS`, `base_failed`, `votes`, `quality` and `kept`.
+def judge_quality(docs: DataFrame, rules: Sequence[Rule] = RULES, threshold: float = 0.5) -> DataFrame:
+    """For each row `(doc_id, text)`: `doc_id`, the `BASE_COUNTS`, `base_failed`, `votes`, `quality` and `kept`.
 
     A row is kept if it passes `BASE_FAILED` and `quality`, the probability that it is good, reaches `threshold`.
     The model is fitted on all rows, repeated ones included. Texts are read whole; a null or empty one has no words and
-    fails. Ids may be null or repeated, and a carried column gives way to a result of the same name.
+    fails. Ids may be null or repeated, and other columns are ignored.
     """
-    judged = _judge(docs, F.struct(*carry), rules, threshold)
-    row = reduce(lambda row, name: row.withField(name, F.col(name)), judged.drop("row").columns, F.col("row"))
-    return judged.select(row.alias("row")).select("row.*")
+    return _judge(docs.select("doc_id", whole_text("text").alias("text")), rules, threshold)
 
 
 def keep_good(docs: DataFrame, rules: Sequence[Rule] = RULES, threshold: float = 0.5) -> DataFrame:
     """The rows that `judge_quality` keeps, with all their columns unchanged. No text is shuffled."""
-    return _judge(docs, F.struct("*"), rules, threshold).where("kept").select("row.*")
+    carried = Carried(docs)
+    judged = _judge(carried.rows.withColumn("text", whole_text(carried["text"])), rules, threshold)
+    return carried.restore(judged.where("kept"))
 
 
-def _judge(docs: DataFrame, row: Column, rules: Sequence[Rule], threshold: float) -> DataFrame:
-    signals = text_signals(docs.select(row.alias("row"), whole_text("text").alias("text")))
+def _judge(texts: DataFrame, rules: Sequence[Rule], threshold: float) -> DataFrame:
+    """Replace `text` by the verdict and all that leads to it."""
+    base = *texts.drop("text").columns, *BASE_COUNTS, F.expr(BASE_FAILED).alias("base_failed")
     votes = F.array(*(rule.vote() for rule in rules)).alias("votes")
-    voted = materialize(signals.select("row", *BASE_COUNTS, F.expr(BASE_FAILED).alias("base_failed"), votes))
+    voted = materialize(text_signals(texts).select(*base, votes))
     # The corpus enters the fit only through how often each of at most 3 ** len(rules) patterns of votes occurs.
     patterns = {tuple(votes): count for votes, count in sorted(voted.groupBy("votes").count().collect())}
     judged = voted.withColumn("quality", fit_label_model(patterns, len(rules)).probability(F.col("votes")))
@@ -170,7 +171,7 @@ def text_signals(texts: DataFrame) -> DataFrame:
         "n_symbols": F.regexp_count("others", F.lit("[#*$%&|<>]")),
         "n_non_letters": F.regexp_count("others", F.lit(r"[^\p{L}\p{M}]")),
         "n_capitals": F.regexp_count("others", F.lit(r"\p{Lu}")),
-        "n_odd_words": F.regexp_count("text", F.lit(r"[#*$%&|<>!?](?<![^!?][!?])(?!\S)")),
+        "n_odd_words": F.regexp_count("text", F.lit(_ODD_WORD_END)),
         "n_short_words": words_where(lambda word: F.length(word).isin(2, 3)),
         "n_distinct_words": F.size(F.array_distinct("words")),
         "n_stutters": words_where(lambda word, place: word == F.get("words", place - 1)),

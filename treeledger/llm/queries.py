@@ -4,8 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from treeledger.frames import with_evaluated
-from treeledger.llm import line_dedup, packing, quality, simhash, url_filter, vector_search
+from treeledger.llm import line_dedup, packing, quality, simhash, toxicity, url_filter, vector_search
 from treeledger.llm.byte_bpe import ByteBpe, read_ranks
+from treeledger.llm.html_extraction import extract_main_text
+from treeledger.llm.licenses import scan_licenses
+from treeledger.llm.subwords import SubwordModel
 from treeledger.llm.wordwise import tokenizer_file
 from treeledger.session import prepared
 from treeledger.sources.tables import table_path
@@ -37,6 +40,19 @@ def sequence_packing(spark: SparkSession, folder: str) -> DataFrame:
     return packing_layout(read_corpus_table(spark, folder, "documents"))
 
 
+def toxicity_model(spark: SparkSession, folder: str) -> SubwordModel:
+    """The classifier fitted on a folder's labelled documents, other than the held-out ones."""
+    labels = read_corpus_table(spark, folder, "labels").where(~toxicity.held_out("doc_id"))
+    return toxicity.train(read_corpus_table(spark, folder, "documents"), labels)
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's probability of being toxic, and whether its label was held out from training."""
+    docs = read_corpus_table(spark, folder, "documents").select("doc_id", "text")
+    scored = toxicity.score_documents(docs, toxicity_model(spark, folder))
+    return scored.select("doc_id", toxicity.held_out("doc_id").alias("held_out"), "score", "predicted")
+
+
 def shared_line_removal(spark: SparkSession, folder: str) -> DataFrame:
     """How many lines each document loses for sharing them with nine others or more, and a digest of what remains."""
     deduped = line_dedup.dedup_lines(read_corpus_table(spark, folder, "documents").select("doc_id", "text"))
@@ -61,12 +77,23 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     return vector_search.ShardedTrees(vectors).top_k(vectors.where("vec_id % 50 = 0"), k=5)
 
 
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The article of each page, without its host's template and other furniture."""
+    texts = extract_main_text(read_corpus_table(spark, folder, "pages"))
+    return texts.withColumn("n_chars", F.length("text").cast("long"))
+
+
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's fingerprint in hexadecimal, and the least id in its group of near duplicates."""
     groups = simhash.near_duplicate_groups(read_corpus_table(spark, folder, "documents"))
     return groups.withColumn("fingerprint", F.format_string("%016x", "fingerprint"))
 
 
+def license_findings(spark: SparkSession, folder: str) -> DataFrame:
+    """The licences that each document states, the sentences that show them, and how restrictive they are."""
+    return scan_licenses(read_corpus_table(spark, folder, "documents").select("doc_id", "text")).drop("text")
+
+
 def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's number of tokens, and digests of its ids and of the bytes that they decode to."""
     codec = ByteBpe(spark, read_ranks(tokenizer_file(MULTILINGUAL_RANKS)))

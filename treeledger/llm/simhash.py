@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from treeledger.llm.batches import map_slices
-from treeledger.llm.columns import document_key, whole_text
+from treeledger.llm.columns import Carried, document_key, whole_text
 from treeledger.operators.components import connected_components
 from treeledger.operators.skew import join_back
 from treeledger.sources.scratch import materialize
@@ -59,10 +59,11 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, max_distance:
 def keep_one_per_group(docs: DataFrame, shingle_words: int = 3, max_distance: int = 3) -> DataFrame:
     """Exactly one row of each of the `near_duplicate_groups`, one with the least id, with all its columns unchanged."""
     leaders = _grouped(docs, shingle_words, max_distance).where("key = leader.key").select("key").distinct()
-    rows = docs.select(F.struct("*").alias("row"), document_key("doc_id", "text").alias("key"))
-    other_columns = F.to_json(F.col("row").dropFields("text"))
-    rows = rows.withColumn("copy", F.row_number().over(Window.partitionBy("key").orderBy(other_columns)))
-    return rows.where("copy = 1").join(leaders, "key", "left_semi").select("row.*")
+    carried = Carried(docs)
+    others = F.to_json(F.struct(*(name for name, given in zip(carried.names, docs.columns) if given != "text")))
+    rows = carried.rows.withColumn("key", document_key(carried["doc_id"], carried["text"]))
+    rows = rows.withColumn("copy", F.row_number().over(Window.partitionBy("key").orderBy(others)))
+    return carried.restore(rows.where("copy = 1").join(leaders, "key", "left_semi"))
 
 
 def _grouped(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:

@@ -5,6 +5,7 @@ that mean. A misspelt word shares most of its n-grams with the word it stands fo
 """
 
 from dataclasses import dataclass
+from io import BytesIO
 from string import punctuation
 
 import numpy as np
@@ -15,20 +16,114 @@ NGRAM_SIZES = (3, 4, 5)
 
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _WORDS_PER_STEP = 20_000
+# Common n-grams rise and fall together with language and topic, so they vary more than their counts suggest.
+_BURSTINESS = 10
+_FIRST_RATE, _OUTPUT_INERTIA, _BIAS_INERTIA = 0.025, 1.0, 0.05
 
 
 @dataclass(frozen=True)
 class Training:
-    """The size of the model and how it is fitted. `sparsity` is the evidence, in standard errors, an n-gram needs."""
+    """The size of the model and how it is fitted.
+
+    `sparsity` is the evidence, in standard errors, that an n-gram needs to get a vector at all. An n-gram seen fewer
+    than about `rare_count` times needs more, which keeps the model from memorising single texts.
+    """
 
     bucket_bits: int = 20
     dimensions: int = 8
-    steps: int = 60
-    learning_rate: float = 0.1
-    sparsity: float = 3.0
+    steps: int = 50
+    sparsity: float = 0.05
+    rare_count: int = 100
     seed: int = 0
 
 
+@dataclass(frozen=True)
+class SubwordModel:
+    """The embeddings of the sorted `buckets` that have one, and the softmax layer. Other buckets are zero."""
+
+    bucket_bits: int
+    buckets: np.ndarray
+    embeddings: np.ndarray
+    output: np.ndarray
+    bias: np.ndarray
+
+    def probabilities(self, texts: pa.Array) -> np.ndarray:
+        """One row of class probabilities for each text."""
+        bags = SubwordBags(texts, int(self.bucket_bits))
+        embeddings = np.zeros((len(bags.buckets), len(self.output)), np.float32)
+        _, used, known = np.intersect1d(bags.buckets, self.buckets, assume_unique=True, return_indices=True)
+        embeddings[used] = self.embeddings[known]
+        return np.exp(_log_softmax(_logits(bags, embeddings @ self.output) + self.bias))
+
+    def to_bytes(self) -> bytes:
+        np.savez(stored := BytesIO(), **vars(self))
+        return stored.getvalue()
+
+    @classmethod
+    def from_bytes(cls, stored: bytes) -> "SubwordModel":
+        return cls(**np.load(BytesIO(stored)))
+
+
+def fit(texts: pa.Array, labels: np.ndarray, weights: np.ndarray, classes: int, training: Training) -> SubwordModel:
+    """Train embeddings and softmax layer together on weighted cross-entropy, by accelerated proximal gradient steps."""
+    bags = SubwordBags(texts, training.bucket_bits)
+    weights, targets = weights / weights.sum(), np.eye(classes)[labels]
+    prior = weights @ targets
+    # Bags are centred, and each bucket moves in inverse proportion to how much its share varies between texts.
+    mean = bags.spread(weights)
+    rare = training.rare_count * (weights @ weights) / np.median(bags.sizes) ** 2
+    variance = (bags.spread(weights / bags.sizes) + _BURSTINESS * mean**2 + rare)[:, None].astype(np.float32)
+    penalty = training.sparsity * float(np.linalg.norm(weights[:, None] * (targets - prior))) / np.sqrt(variance)
+    inertia = (variance, _OUTPUT_INERTIA, _BIAS_INERTIA)
+
+    def loss_and_errors(embeddings: np.ndarray, output: np.ndarray, bias: np.ndarray) -> tuple[float, np.ndarray]:
+        per_bucket = embeddings @ output
+        log_p = _log_softmax(_logits(bags, per_bucket) - mean @ per_bucket + bias)
+        return -weights @ (targets * log_p).sum(axis=1), weights[:, None] * (np.exp(log_p) - targets)
+
+    def gradients(embeddings: np.ndarray, output: np.ndarray, errors: np.ndarray) -> list[np.ndarray]:
+        others = [bags.spread(error) - mean * error.sum() for error in errors.T[1:]]
+        per_bucket = np.column_stack([-sum(others), *others]).astype(np.float32)
+        return [per_bucket @ output.T, embeddings.T @ per_bucket, errors.sum(axis=0)]
+
+    def constrained(embeddings: np.ndarray, output: np.ndarray, bias: np.ndarray, rate: float) -> list[np.ndarray]:
+        lengths = np.sqrt(np.einsum("bd,bd->b", embeddings, embeddings))[:, None]
+        shrunk = embeddings * (np.maximum(lengths - rate * penalty, 0) / np.maximum(lengths, 1e-20))
+        return [shrunk, output / max(np.linalg.norm(output), 1), bias]
+
+    output = np.random.default_rng(training.seed).standard_normal((training.dimensions, classes), np.float32)
+    output -= output.mean(axis=1, keepdims=True)
+    embeddings = np.zeros((len(bags.buckets), training.dimensions), np.float32)
+    current = previous = [embeddings, output / np.linalg.norm(output), np.log(prior + 1e-9)]
+    rate = _FIRST_RATE
+    for step in range(training.steps):
+        ahead = [now + step / (step + 3) * (now - before) for now, before in zip(current, previous)]
+        loss, errors = loss_and_errors(*ahead)
+        slopes, previous, rate = gradients(*ahead[:2], errors), current, 1.2 * rate
+        # The rate is halved until the step gains what a quadratic model of the loss promises.
+        while True:
+            current = constrained(*(at - rate / m * g for at, m, g in zip(ahead, inertia, slopes)), rate)
+            moves = [to - at for to, at in zip(current, ahead)]
+            promised = sum(np.vdot(move, g + m / (2 * rate) * move) for move, m, g in zip(moves, inertia, slopes))
+            if loss_and_errors(*current)[0] <= loss + promised + 1e-7:
+                break
+            rate /= 2
+    embeddings, output, bias = current
+    used = embeddings.any(axis=1)
+    bias = bias - mean @ embeddings @ output
+    return SubwordModel(training.bucket_bits, bags.buckets[used], embeddings[used], output, bias)
+
+
+def _logits(bags: "SubwordBags", per_bucket: np.ndarray) -> np.ndarray:
+    """The layer is linear, so rows pass through it before they are averaged. Class 0 serves as the zero point."""
+    others = [bags.average((column - per_bucket[:, 0]).astype(float)) for column in per_bucket.T[1:]]
+    return np.column_stack([np.zeros(len(bags.sizes)), *others])
+
+
+def _log_softmax(logits: np.ndarray) -> np.ndarray:
+    return logits - np.logaddexp.reduce(logits, axis=1, keepdims=True)
+
+
 class SubwordBags:
     """The sparse matrix of each bucket's share among each text's n-grams, held as texts by words by buckets."""
 

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from treeledger.frames import with_evaluated
-from treeledger.llm.columns import ascii_lower, url_host, url_path, whole_text
+from treeledger.llm.columns import Carried, ascii_lower, url_host, url_path, whole_text
 from treeledger.operators.skew import join_back
 from treeledger.sources.scratch import materialize
 
@@ -43,12 +43,13 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW, prefix_
     rows = with_evaluated(pages.select("page_id", "url"), host=url_host("url"), path=url_path("url"))
     reachable = F.filter(shapes, lambda shape: (shape[0] <= _labels("host")) & (shape[1] <= F.length("path")))
     digests = F.transform(reachable, lambda shape: _digest(_suffix("host", shape[0]), F.left("path", shape[1])))
-    expanded = rows.select("page_id", "url", F.posexplode_outer(digests).alias("place", "digest"))
+    # Each row also gets one null digest, which matches no rule and so counts how often the row is repeated.
+    expanded = rows.select("page_id", "url", F.explode(F.array_append(digests, _no_digest())).alias("digest"))
     expanded = expanded.withColumn("prefix", _prefix(F.col("digest"), prefix_bytes))
 
     hits = join_back(expanded, listed.select("prefix", "rule_digest", "ranked"), "prefix", "left")
     winner = F.max(F.when(F.col("digest") == F.col("rule_digest"), F.col("ranked"))).alias("winner")
-    copies = F.count_if(F.coalesce("place", F.lit(0)) == 0).alias("copies")
+    copies = F.count_if(F.isnull("digest")).alias("copies")
     decided = hits.groupBy("page_id", "url").agg(winner, copies)
     return decided.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select(
         "page_id",
@@ -64,8 +65,9 @@ def keep_allowed(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> Da
     """The rows whose `url` is allowed, with all their columns unchanged. Each distinct URL is judged once."""
     urls = pages.select(F.lit(0).alias("page_id"), whole_text("url").alias("url")).distinct()
     blocked = materialize(judge_urls(urls, rules, default).where(F.col("verdict") == BLOCK).select("url"))
-    rows = pages.select(F.struct("*").alias("row"), whole_text("url").alias("url"))
-    return join_back(rows, blocked, "url", "left_anti").select("row.*")
+    carried = Carried(pages)
+    rows = carried.rows.withColumn("url", whole_text(carried["url"]))
+    return carried.restore(join_back(rows, blocked, "url", "left_anti"))
 
 
 def _listed_rules(rules: DataFrame, prefix_bytes: int) -> DataFrame:
@@ -97,5 +99,9 @@ def _digest(host: Column, path: Column) -> Column:
     return F.unhex(F.sha2(F.concat(host, F.lit("?"), path), 256))
 
 
+def _no_digest() -> Column:
+    return F.lit(None).cast("binary")
+
+
 def _prefix(digest: Column, size: int) -> Column:
     return F.conv(F.hex(F.substring(digest, 1, size)), 16, 10).cast("long")
