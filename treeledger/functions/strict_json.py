@@ -1,24 +1,35 @@
 """JSON parsing that coerces nothing. `from_json` would accept single quotes and read 7 as "7"."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from treeledger.frames import with_evaluated
+from treeledger.functions.exact_json import restated
 
+_SURROGATE_ESCAPE = r"\\u[dD][89a-fA-F]"
 
-def with_json(rows: DataFrame, text: Column) -> DataFrame:
-    """Add a variant column `json`, null unless `text` is exactly one strict JSON value.
 
-    Of a repeated key the last one counts, for which this turns on `spark.sql.variant.allowDuplicateKeys`.
+def with_json(rows: DataFrame, text: Column, keys: Sequence[str]) -> DataFrame:
+    """Add a variant column `json`, null unless `text` is exactly one strict JSON value, to read some `keys` from.
 
     Spark's parser ignores whatever follows the first value. So the text is parsed as an array that ends with the
     text's own hash: anything trailing either breaks the array or takes the place of the hash.
+
+    It also refuses repeated keys and very deep or long values, rounds some numbers to doubles and loses lone
+    surrogates. Only the texts that this may concern are sent to Python, to be `restated` in a form that it gets right.
     """
-    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     seal = F.xxhash64(text).cast("string")
     sealed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]")))
-    value = "if(try_variant_get(_sealed, '$[1]', 'string') = _seal, variant_get(_sealed, '$[0]'), NULL)"
-    return with_evaluated(rows, _sealed=sealed, _seal=seal).withColumn("json", F.expr(value)).drop("_sealed", "_seal")
+    value = F.expr("if(try_variant_get(_sealed, '$[1]', 'string') = _seal, variant_get(_sealed, '$[0]'), NULL)")
+    parsed = with_evaluated(rows, _sealed=sealed, _seal=seal).withColumn("json", value).drop("_sealed", "_seal")
+
+    rounded = F.lit("DOUBLE").isin([F.schema_of_variant(member("json", key)) for key in keys])
+    doubtful = F.when(F.isnull("json") | rounded | text.rlike(_SURROGATE_ESCAPE), text)
+    checked = parsed.withColumn("_restated", restated(doubtful, keys)).withColumnRenamed("json", "_parsed")
+    exact = F.coalesce(F.try_parse_json("_restated"), "_parsed")
+    return with_evaluated(checked, json=exact).select(*rows.columns, "json")
 
 
 def member(json: Column | str, key: str) -> Column:
@@ -44,8 +55,5 @@ def digit_string(value: Column) -> Column:
 
 
 def whole_number(value: Column) -> Column:
-    """A JSON number with a whole value that fits in 64 bits, such as 12, 12.0 or 1.2e1, else null."""
-    text = F.to_json(value)
-    # A number written with an exponent is held as a double, which prints like 12.0 or 1.2E10.
-    scientific = F.when(text.rlike(r"(\.0|E[0-9]+)\z"), text).try_cast("decimal(38, 18)")
-    return F.coalesce(text.try_cast("long"), F.when(scientific % 1 == 0, scientific.try_cast("long")))
+    """One of the keys given to `with_json`, if it is a whole number within 64 bits such as 12, 12.0 or 1.2e1."""
+    return F.to_json(value).try_cast("long")

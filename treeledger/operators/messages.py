@@ -13,8 +13,9 @@ EVENT_FIELDS = ("import_id", "tree_id", *COUNTS)
 
 def decode_messages(messages: DataFrame) -> DataFrame:
     """Add a `status` of 'ok', 'not_json' or 'bad_fields', and the event's fields, which are null unless it is 'ok'."""
-    numbers = {name: whole_number(member("json", key)) for name, key in {"tree_id": "tree_id", **COUNT_KEYS}.items()}
-    parsed = with_json(messages, F.col("payload"))
+    keys = {"tree_id": "tree_id", **COUNT_KEYS}
+    numbers = {name: whole_number(member("json", key)) for name, key in keys.items()}
+    parsed = with_json(messages, F.col("payload"), ["import_id", *keys.values()])
     fields = with_evaluated(parsed, import_id=digit_string(member("json", "import_id")), **numbers)
     complete = " AND ".join(f"{name} IS NOT NULL" for name in EVENT_FIELDS)
     return fields.selectExpr(
