@@ -5,7 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-FILTER_WORDS = 2**20
+from treeledger.session import fits_broadcast
+
+MOST_FILTER_WORDS = 2**23
+_KEYS_PER_WORD, _BITS_PER_KEY = 4, 4
 
 
 def with_evaluated(rows: DataFrame, **columns: Column) -> DataFrame:
@@ -17,14 +20,17 @@ def with_evaluated(rows: DataFrame, **columns: Column) -> DataFrame:
 
 
 def prefiltered(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """All rows whose key is among the `wanted` ones, and a few others, picked out without shuffling them.
+    """All rows whose key is among the `wanted` ones, and under 1% of the others. This goes before an exact join.
 
-    This goes before an exact join. It is a Bloom filter held as a table of at most `FILTER_WORDS` pairs of longs, so
-    it can be broadcast however many keys are wanted. Beyond some ten million it merely lets more rows through.
+    The rows are not shuffled if the keys, or a Bloom filter with one long for every four of them, can be broadcast.
+    Beyond `MOST_FILTER_WORDS` longs this is an ordinary semi-join.
     """
+    wanted = wanted.select(*keys)
+    if fits_broadcast(wanted) or (size := wanted.count() // _KEYS_PER_WORD + 1) > MOST_FILTER_WORDS:
+        return rows.join(wanted, list(keys), "left_semi").select(rows.columns)
     digest = f"xxhash64({', '.join(keys)})"
-    word = F.expr(f"pmod(shiftright({digest}, 12), {FILTER_WORDS})")
-    bits = F.expr(f"shiftleft(1L, int({digest} & 63)) | shiftleft(1L, int(shiftright({digest}, 6) & 63))")
+    word = F.expr(f"pmod(shiftright({digest}, {6 * _BITS_PER_KEY}), {max(size, 2**16)})")
+    bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright({digest}, {6 * n}) & 63))" for n in range(_BITS_PER_KEY)))
     words = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
     matches = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
     return rows.join(F.broadcast(words), matches, "left_semi")

@@ -13,7 +13,7 @@ from treeledger.functions.paths import basename, depth, first_segments, parent,
 from treeledger.operators.hierarchy import climb
 from treeledger.operators.ordering import group_limit, largest_group, position, with_running
 from treeledger.operators.skew import join_back
-from treeledger.sources.scratch import materialize
+from treeledger.sources.scratch import counted, materialize
 from treeledger.sources.tables import FILE_KEY
 from treeledger.tasks import map_rows, ship_with_tasks
 
@@ -29,13 +29,15 @@ def directory_fingerprints(entries: DataFrame) -> DataFrame:
     A leaf's digest is the SHA-256 of 'type:bytes:epoch milliseconds'. A folder's is that of name, '/' and digest of
     each child in byte order of name, so its own name and time do not count.
 
-    A pass cuts the trees into the largest subtrees that one task should take, and hashes each bottom-up as its
+    Folders that hold only leaves are hashed first, by built-in functions, and go on as one row each.
+    A pass then cuts the trees into the largest subtrees that one task should take, and hashes each bottom-up as its
     sorted rows stream by. The folders above the cut then see those subtrees as leaves, and go into the next pass.
     This takes a few passes where going level by level would take one per level.
     """
     leaf_digest = "if(type = 'directory', NULL, sha2(concat_ws(':', type, bytes, unix_millis(mtime)), 256))"
     nodes = entries.selectExpr("tree_id", "path", f"{leaf_digest} AS digest", "0 AS height")
-    passes = []
+    nodes, flat = _with_flat_folders_hashed(nodes)
+    passes = [flat.selectExpr("*", "true AS is_folder", "false AS is_top")]
     while (large := _large_folders(nodes)) is not None:
         wide, crowded = large.where("is_flat"), large.where("NOT is_flat").select(FILE_KEY)
         passes.append(materialize(_hash_subtrees(_cut_below(_with_runs_joined(nodes, wide), crowded))))
@@ -52,21 +54,35 @@ def directory_fingerprints(entries: DataFrame) -> DataFrame:
     )
 
 
+def _folder_sizes(nodes: DataFrame) -> DataFrame:
+    """Each folder with the `size` of all below it. One `is_flat` if it holds nothing but leaves."""
+    per_parent = nodes.groupBy("tree_id", parent("path").alias("parent")).agg(
+        F.count("*").alias("children"), F.count("digest").alias("leaves")
+    )
+    is_flat = F.expr("bool_and(parent = path AND leaves = children) AS is_flat")
+    return climb(per_parent, "parent", "path").groupBy(FILE_KEY).agg(F.sum("children").alias("size"), is_flat)
+
+
+def _with_flat_folders_hashed(nodes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The nodes with each flat folder that fits in a task replaced by one hashed node, and those new nodes."""
+    fitting = F.col("is_flat") & (F.col("size") <= group_limit(nodes.sparkSession))
+    flat, keys = materialize(_folder_sizes(nodes).where(fitting).select(FILE_KEY)), ["tree_id", "parent"]
+    placed = nodes.withColumn("parent", parent("path"))
+    texts = F.collect_list(F.struct(basename("path"), F.concat_ws("/", basename("path"), "digest").alias("text")))
+    digest = F.sha2(F.array_join(F.sort_array(texts)["text"], ""), 256)
+    hashed = placed.join(flat.toDF(*keys), keys, "left_semi").groupBy(keys).agg(digest, F.lit(1))
+    hashed = materialize(hashed.toDF(*nodes.columns))
+    others = join_back(placed, flat.toDF(*keys), keys, "left_anti").join(flat, FILE_KEY, "left_anti")
+    return others.select(nodes.columns).union(hashed), hashed
+
+
 def _large_folders(nodes: DataFrame) -> DataFrame | None:
-    """The folders too large for one task, or None if there is none. One `is_flat` if it holds nothing but leaves."""
+    """The folders too large for one task, or None if there is none."""
     limit = group_limit(nodes.sparkSession)
     if largest_group(nodes, "tree_id") <= limit:
         return None
-    per_parent = nodes.groupBy("tree_id", parent("path").alias("parent")).agg(
-        F.count("*").alias("children"), F.count("digest").alias("leaves")
-    )
-    large = materialize(
-        climb(per_parent, "parent", "path")
-        .groupBy(FILE_KEY)
-        .agg(F.sum("children").alias("size"), F.expr("bool_and(parent = path AND leaves = children) AS is_flat"))
-        .where(F.col("size") > limit)
-    )
-    return None if large.isEmpty() else large
+    large, count = counted(_folder_sizes(nodes).where(F.col("size") > limit))
+    return large if count else None
 
 
 def _with_runs_joined(nodes: DataFrame, wide: DataFrame) -> DataFrame:

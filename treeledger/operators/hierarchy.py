@@ -28,6 +28,17 @@ def with_ancestors(rows: DataFrame, name: str = "directory") -> DataFrame:
     return climb(rows, parent("path"), name)
 
 
+def join_above(rows: DataFrame, places: DataFrame, name: str) -> DataFrame:
+    """Join `(tree_id, path)` rows with every place of their tree that they lie below. Its path is the column `name`.
+
+    Only the distinct folders are expanded into their ancestors. The rows are joined once, on their own folder.
+    """
+    placed = rows.withColumn("_folder", parent("path"))
+    climbed = climb(placed.select("tree_id", "_folder").distinct(), "_folder", name)
+    above = join_back(climbed, places, ["tree_id", name])
+    return join_back(placed, above, ["tree_id", "_folder"]).drop("_folder")
+
+
 def with_topmost(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add `top`: the shortest path among the rows with the same keys that is the row's own path or lies above it."""
     placed = rows.withColumn("_parent", F.coalesce(parent("path"), "path"))

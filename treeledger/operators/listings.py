@@ -3,9 +3,10 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from treeledger.frames import prefiltered
 from treeledger.functions.entries import ENTRY_TYPES
 from treeledger.functions.paths import extension, is_below, parent, without_trailing_slashes
-from treeledger.operators.hierarchy import climb
+from treeledger.operators.hierarchy import climb, join_above
 from treeledger.operators.ordering import following, largest_group, position, with_running
 from treeledger.operators.skew import join_back
 from treeledger.sources.scratch import materialize
@@ -58,7 +59,7 @@ def judge_imports(imports: DataFrame, listings: DataFrame, reject_scan_errors: b
     rows = listings if reject_scan_errors else listings.where("error IS NULL")
     is_entry = F.isnull("error")
     findings = (
-        rows.join(waiting, IMPORT_KEY, "left_semi")
+        prefiltered(rows, waiting, IMPORT_KEY)
         .groupBy(*IMPORT_KEY, "path")
         .agg(
             F.count_if(is_entry).alias("entries"),
@@ -122,7 +123,8 @@ def scan_error_impact(listings: DataFrame, entries: DataFrame) -> DataFrame:
     sized = join_back(entries, errors.select("tree_id").distinct(), "tree_id", "left_semi").selectExpr(
         "tree_id", "path", "if(type = 'file', bytes, 0) AS bytes"
     )
-    at_risk = materialize(join_back(climb(sized, "path", "place"), places, ["tree_id", "place"], "left_semi"))
+    at_places = sized.withColumn("place", F.col("path")).join(places, places.columns, "left_semi")
+    at_risk = materialize(at_places.unionByName(join_above(sized, places, "place")))
     listed = join_back(listed_entries(listings), errors.select(IMPORT_KEY).distinct(), IMPORT_KEY, "left_semi")
     seen = listed.select(*IMPORT_KEY, "path").join(at_risk, ["tree_id", "path"]).distinct()
 

@@ -6,6 +6,7 @@ similar sets must share one of their first few files. Files that are everywhere
 """
 
 from fractions import Fraction
+from math import isqrt
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,9 +15,11 @@ from treeledger.functions.entries import is_file
 from treeledger.functions.paths import basename, parent
 from treeledger.operators.ordering import position, with_running
 from treeledger.operators.skew import SIGNATURE, blocked_join, join_back, set_signature
+from treeledger.session import full_width
 from treeledger.sources.scratch import materialize
 
 _FILE = ["name", "bytes"]
+BUCKET_FILES = 4096
 
 
 def similar_directories(entries: DataFrame, threshold: float = 0.7, min_files: int = 5) -> DataFrame:
@@ -79,22 +82,44 @@ def _candidates(shared: DataFrame, least: Fraction) -> DataFrame:
 
 
 def _verified(candidates: DataFrame, shared: DataFrame, least: Fraction) -> DataFrame:
-    """Intersections are counted by joins, so that no folder's files have to fit in one row."""
+    """Count each pair's shared files by intersecting arrays, one for every hash bucket of the larger set.
+
+    A set has a power of two of buckets, so each bucket of the larger set falls within one of the smaller. Pairs are
+    dealt into a square of tiles, and an array goes once to each tile that needs it, however many pairs it is in.
+    """
+    side = isqrt(full_width(shared.sparkSession) - 1) + 1
     size_a, size_b, overlap = F.col("set_a.set_size"), F.col("set_b.set_size"), F.col("shared_files")
+    tile = F.pmod(F.hash("set_a"), F.lit(side)) * side + F.pmod(F.hash("set_b"), F.lit(side))
+    pairs = candidates.withColumn("bucket_b", F.explode(F.sequence(F.lit(0), _buckets(size_b) - 1)))
+    pairs = materialize(pairs.withColumns({"bucket_a": F.col("bucket_b") % _buckets(size_a), "tile": tile}))
+
+    bucket = F.pmod(F.xxhash64(*_FILE), _buckets(F.col("set_size"))).alias("bucket")
+    arrays = shared.groupBy("set_id", bucket).agg(F.collect_list(F.concat_ws("/", *_FILE)).alias("files"))
+    needed = pairs.selectExpr("stack(2, set_a, bucket_a, set_b, bucket_b) AS (set_id, bucket)", "tile").distinct()
+    arrays = needed.join(arrays, ["set_id", "bucket"]).repartitionById(side * side, "tile")
+    pairs = pairs.repartitionById(side * side, "tile")
+    for end in "ab":
+        keys = [f"set_{end}", f"bucket_{end}", "tile"]
+        pairs = pairs.join(arrays.toDF(*keys, f"files_{end}"), keys)
     return (
-        candidates.join(shared.selectExpr("set_id AS set_a", *_FILE), "set_a")
-        .join(shared.selectExpr("set_id AS set_b", *_FILE), ["set_b", *_FILE])
-        .groupBy("set_a", "set_b")
-        .agg(F.count("*").alias("shared_files"))
+        pairs.groupBy("set_a", "set_b", "tile")
+        .agg(F.sum(F.size(F.array_intersect("files_a", "files_b"))).alias("shared_files"))
         .where(_similar_enough(overlap, size_a, size_b, least))
-        .withColumn("jaccard", overlap / (size_a + size_b - overlap))
+        .select("set_a", "set_b", overlap, (overlap / (size_a + size_b - overlap)).alias("jaccard"))
     )
 
 
+def _buckets(set_size: Column) -> Column:
+    return F.pow(2, F.ceil(F.log2(F.ceil(set_size / BUCKET_FILES)))).cast("long")
+
+
 def _expanded(set_pairs: DataFrame, folders: DataFrame) -> DataFrame:
     """Turn pairs of sets into the pairs of folders that have them. Every row made here is part of the result."""
-    sizes_b = folders.where("stands_in").selectExpr("set_id AS set_b", "copies AS copies_b")
-    with_first = set_pairs.join(sizes_b, "set_b").join(folders.selectExpr("set_id AS set_a", "folder AS one"), "set_a")
+    sizes = folders.where("stands_in").select("set_id", "copies")
+    for end in "ab":
+        set_pairs = join_back(set_pairs, sizes.toDF(f"set_{end}", f"copies_{end}"), f"set_{end}")
+    firsts = folders.selectExpr("set_id AS set_a", "folder AS one", "copies AS copies_a")
+    with_first = blocked_join(firsts, set_pairs, ["set_a"], size="copies_a", spread_by="one")
     partners = folders.selectExpr("set_id AS set_b", "folder AS other", "copies AS copies_b")
     return (
         blocked_join(partners, with_first, ["set_b"], size="copies_b", spread_by="other")

@@ -5,11 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from treeledger.session import full_width, prepared
+from treeledger.operators.ordering import group_limit
+from treeledger.session import fits_broadcast, full_width, prepared
 from treeledger.sources.scratch import materialize
 
 SIGNATURE = ("set_size", "hash_a", "hash_b")
 BLOCK_ROWS = 128
+LANE = "_lane"
 
 
 def join_back(rows: DataFrame, per_key: DataFrame, keys: str | Sequence[str], how: str = "inner") -> DataFrame:
@@ -19,7 +21,33 @@ def join_back(rows: DataFrame, per_key: DataFrame, keys: str | Sequence[str], ho
     An aggregate that is already partitioned by the key does not, so the small side gets a shuffle of its own.
     """
     prepared(rows.sparkSession)
-    return rows.join(per_key.hint("rebalance"), keys if isinstance(keys, str) else list(keys), how)
+    per_key = per_key if fits_broadcast(per_key) else per_key.hint("rebalance")
+    return rows.join(per_key, keys if isinstance(keys, str) else list(keys), how)
+
+
+def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: str) -> DataFrame:
+    """An inner join with a table that has one row per key, in which the first key, such as a tree, may be hot.
+
+    A lookup that is too large to broadcast meets the rows in lanes. A hot value of the first key is spread over several
+    lanes by `spread_by`, and its lookup rows are copied to each. The lane is left in the column `LANE`, so that a
+    window or aggregate over it, the first key and `spread_by` needs no further shuffle.
+    """
+    if fits_broadcast(lookup):
+        return rows.join(F.broadcast(lookup), list(keys)).withColumn(LANE, F.lit(0))
+    spark, owner = rows.sparkSession, keys[0]
+    lanes = full_width(spark)
+    needed = F.least(F.ceil(F.count("*") / group_limit(spark)), F.lit(lanes)).alias("_salts")
+    # No more than `lanes` values can each have more than one lane's share of the rows.
+    hot = rows.groupBy(owner).agg(needed).where("_salts > 1").orderBy(F.desc("_salts"), owner).limit(lanes)
+    hot, salts = F.broadcast(materialize(hot)), F.coalesce("_salts", F.lit(1))
+
+    def placed(side: DataFrame, salt: Column) -> DataFrame:
+        salted = side.join(hot, owner, "left").withColumn("_salt", salt)
+        lane = F.pmod(F.hash(owner) + F.col("_salt"), F.lit(lanes)).cast("int")
+        return salted.withColumn(LANE, lane).drop("_salts", "_salt").repartitionById(lanes, LANE)
+
+    copied = placed(lookup, F.explode(F.sequence(F.lit(0), salts - 1)))
+    return placed(rows, F.pmod(F.xxhash64(spread_by), salts)).join(copied.hint("shuffle_hash"), [*keys, LANE])
 
 
 def blocked_join(left: DataFrame, right: DataFrame, keys: Sequence[str], size: str, spread_by: str) -> DataFrame:

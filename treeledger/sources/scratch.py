@@ -7,7 +7,8 @@ from contextlib import contextmanager
 from contextvars import ContextVar
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from treeledger.sources.folders import TemporaryFolder, qualified
 
@@ -55,6 +56,19 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None, partition_by
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def measured(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict]:
+    """Materialize rows, and take some aggregates of them as they are written, which saves a job."""
+    observation = Observation()
+    written = materialize(rows.observe(observation, *(value.alias(name) for name, value in aggregates.items())))
+    return written, observation.get
+
+
+def counted(rows: DataFrame) -> tuple[DataFrame, int]:
+    """Materialized rows and their number."""
+    written, figures = measured(rows, count=F.count("*"))
+    return written, figures["count"]
+
+
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Remove what is materialized inside the block when it ends, so that a long-running job does not fill the disk."""
