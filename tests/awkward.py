@@ -53,6 +53,8 @@ def awkward_tables(seed: int) -> dict[str, list[tuple]]:
     _add_listings(dice, tables)
     _add_messages(dice, tables)
     _add_galleries(dice, tables)
+    _add_retired_tree(tables)
+    _add_backups(dice, tables)
     return tables
 
 
@@ -190,3 +192,23 @@ def _add_galleries(dice: random.Random, tables: dict) -> None:
         for variant in (0, 1)
         if dice.random() < 0.6
     ]
+
+
+def _add_retired_tree(tables: dict) -> None:
+    """One picture is its own and also shown in another tree's gallery; the other has a copy elsewhere."""
+    own, shared = hashlib.sha256(b"retired").digest(), tables["thumbnails"][-1][0]
+    tables["imports"].append((-1, 8, "/old", False, START))
+    tables["images"] += [(-1, 8, "/old/1.jpg", -1, own, 1, 1, START), (-2, 8, "/old/2.jpg", -1, shared, 1, 1, START)]
+    tables["galleries"].append((-1, 8, "/old", "old", None, START))
+    tables["gallery_access"].append((-1, "ann"))
+    tables["gallery_items"] += [(-1, 1, -1), (-1, 2, -2), (0, 9999, -1)]
+    tables["thumbnails"].append((own, 0, "/thumbs/retired", 1, 1))
+
+
+def _add_backups(dice: random.Random, tables: dict) -> None:
+    tables["restored_entries"] = []
+    damage = {1: [None], 2: [None, "é", "😀"], 3: [None, "File", "link"], 4: [None, 0], 5: [None, START], 7: [None, 1]}
+    for entry in dice.choices(tables["catalog_entries"], k=1500):
+        place = dice.choice(list(damage))
+        damaged = (*entry[:place], dice.choice(damage[place]), *entry[place + 1 :])
+        tables["restored_entries"].append(dice.choice([entry, damaged]))

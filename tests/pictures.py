@@ -16,6 +16,27 @@ def exif(taken: str, order: str = "<", tag: int = 0x9003, preview: bytes = b"")
     return segment(0xE1, b"Exif\0\0" + header + first + second + text + preview)
 
 
+def camera_exif(order: str, make: bytes, model: bytes, orientation: int, isos: list[int], taken: bytes) -> bytes:
+    """An Exif segment with camera data. Values of up to four bytes lie in their entries, and the others behind."""
+    values = bytearray()
+
+    def entry(tag: int, field_type: int, count: int, value: bytes) -> bytes:
+        inline = value.ljust(4, b"\0") if len(value) <= 4 else struct.pack(order + "I", 92 + len(values))
+        values.extend(value if len(value) > 4 else b"")
+        return struct.pack(order + "HHI", tag, field_type, count) + inline
+
+    def directory(*entries: bytes) -> bytes:
+        return struct.pack(order + "H", len(entries)) + b"".join(entries) + bytes(4)
+
+    texts = (entry(tag, 2, len(text), text) for tag, text in ((0x010F, make), (0x0110, model)))
+    pointer = entry(0x8769, 4, 1, struct.pack(order + "I", 62))
+    first = directory(*texts, entry(0x0112, 3, 1, struct.pack(order + "H", orientation)), pointer)
+    speeds = entry(0x8827, 3, len(isos), struct.pack(f"{order}{len(isos)}H", *isos))
+    second = directory(speeds, entry(0x9003, 2, len(taken), taken))
+    header = (b"II" if order == "<" else b"MM") + struct.pack(order + "HI", 42, 8)
+    return segment(0xE1, b"Exif\0\0" + header + first + second + values)
+
+
 def jpeg(w: int, h: int, *extra_segments: bytes) -> bytes:
     """A flat grey baseline picture: both Huffman tables have one code, so each block is two zero bits."""
     blocks = -(-w // 8) * -(-h // 8)

@@ -17,7 +17,7 @@ from treeledger.sources.tables import SCHEMAS
 
 INPUT_TABLES = (
     *("imports", "listings", "catalog_entries", "tombstones", "outbox", "stream_messages", "file_contents"),
-    *("images", "galleries", "gallery_access", "gallery_items", "thumbnails"),
+    *("images", "galleries", "gallery_access", "gallery_items", "thumbnails", "restored_entries"),
 )
 EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 

@@ -1,11 +1,12 @@
 """The whole system on real files, through its commands."""
 
 import os
+from datetime import UTC, datetime, timedelta
 
 import pytest
 
 from tests.pictures import exif, jpeg
-from tests.support import assert_rows, rows_of
+from tests.support import assert_rows, rows_of, write_tables
 from treeledger.cli import main
 from treeledger.jobs.workspace import STORED_TABLES, Workspace
 from treeledger.operators.integrity import audit_constraints, dangling_keys
@@ -67,6 +68,15 @@ def test_from_folders_to_galleries_and_through_later_changes(spark, tmp_path, ca
     assert_rows(pictures(), expected)
     assert len(list(previews.iterdir())) == 6
 
+    main(["hide", *state, "_*"])
+    (root / "trip/2.JPG").touch()
+    main(["run", *state, *thumbnails, f"1={root}"])
+    assert_rows(pictures(), [("trip", 1, "2.JPG"), ("trip", 2, "bad.jpg")])
+    for command in ("hide", "resequence", "requeue", "exif"):
+        main([command, *state])
+    assert_rows(pictures(), expected)
+    assert "items renumbered: 3\nevents sent again: 0\n" in capsys.readouterr().out
+
     main(["obsolete", *state, "--keep-versions", "1"])
     obsolete = tuple(capsys.readouterr().out.split())
     in_use = [file.replace("file://", "file:") for name in STORED_TABLES for file in workspace.read(name).inputFiles()]
@@ -90,6 +100,21 @@ def test_each_folder_needs_its_own_tree_id(capsys, trees, complaint):
     assert complaint in capsys.readouterr().err
 
 
+def test_query_parameters_are_options_and_times_default_to_now(spark, tmp_path, capsys):
+    yesterday = datetime.now(UTC) - timedelta(days=1)
+    tables = ["--tables", write_tables(tmp_path, catalog_entries=[(1, "/a/b.xyz", ".xyz", "file", 1, yesterday, 1, 1)])]
+
+    def shown(*arguments: str) -> str:
+        main(["query", *arguments, *tables])
+        return capsys.readouterr().out
+
+    assert "future" not in shown("file_age_size_profile")
+    assert "future" in shown("file_age_size_profile", "--now", "2020-01-01")
+    assert "/a/b.xyz" in shown("path_search", "--patterns", "**.xyz", "none")
+    with pytest.raises(SystemExit, match="path_search has no parameter now"):
+        shown("path_search", "--now", "2020-01-01")
+
+
 def test_help_lists_the_queries(capsys):
     with pytest.raises(SystemExit):
         main(["query", "--help"])

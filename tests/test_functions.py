@@ -1,6 +1,7 @@
 """Column expressions, on the values at their edges."""
 
 from datetime import UTC, datetime
+from io import BytesIO
 
 import pytest
 from hypothesis import given
@@ -11,9 +12,9 @@ from tests import brute_force
 from tests.awkward import payload
 from tests.pictures import exif, jpeg, segment
 from tests.support import assert_rows, at, frame, rows_of
-from treeledger.functions import paths, times
+from treeledger.functions import paths, strict_json, times
 from treeledger.functions.events import event_id, event_payload
-from treeledger.functions.jpeg_header import jpeg_headers, read_header
+from treeledger.functions.jpeg_header import jpeg_headers, read_camera, read_header
 from treeledger.functions.jpeg_resize import resize_jpeg
 from treeledger.functions.previews import VARIANTS, Variant, fit_inside, variant_array
 from treeledger.operators.galleries import parse_configs
@@ -82,15 +83,31 @@ def test_messages_are_decoded_like_by_a_strict_parser(spark):
     numbers = ["1.0", "1e3", "12E-1", "-0", "1.5", "1e-30", "1e400", "01", "+1", "1.", "NaN"]
     numbers += ['"1"', "true", "null", "[1]"]
     numbers += [str(2**63 - 1), str(2**63), str(-(2**63)), f"{2**63 - 1}.0", "1.000000000000000000000000001", "1e18"]
+    numbers += ["9007199254740993e0", f"{2**63 - 1}e0", "1.00000000000000000001e0", "1e-400", "0e400", f"1.{'0' * 60}"]
     ids = ['"007"', '""', '"-1"', '"1 "', '"1\\n"', '"١"', '"\\u0031"', f'"{2**63}"', f'"{"0" * 30}1"', "1"]
     texts = [f'{good[:-1]}, "tree_id": {number}}}' for number in numbers]
     texts += [f'{good[:-1]}, "import_id": {value}}}' for value in ids]
+    texts += [good.replace('"tree_id": 1', f'"tree_id": {number}') for number in numbers]
+    extras = ["[" * 1200 + "]" * 1200, "[" * 1200 + "1,]" + "]" * 1199, "[[[}]]"]
+    extras += ["9" * 1200, f'{{"{"k" * 60_000}": "]"}}']
+    texts += [f'{good[:-1]}, "extra": {extra}}}' for extra in extras]
     texts += [good + tail for tail in (" \n", " x", "]", ",0]", ",1", good, "\0", "/**/")]
     texts += ["", " ", "null", "1,2", f"[{good}]", "﻿" + good, good.replace('"', "'"), good.upper(), good[:-1] + ",}"]
     decoded = decode_messages(frame(spark, "payload string", [(text,) for text in texts]))
     assert_rows(decoded, [(text, *brute_force.decode_message(text)) for text in texts])
 
 
+def test_no_depth_or_exponent_is_too_large_and_only_doubtful_texts_reach_python(spark, monkeypatch):
+    # Payloads that are extreme on purpose, made up for this test.
+    good = payload(1, 2)
+    texts = [good, f'{good[:-1]}, "extra": {"[" * 10**5}{"]" * 10**5}}}', good.replace(": 0", f": 0e{'9' * 30}")]
+    messages = frame(spark, "payload string", zip(texts))
+    assert_rows(decode_messages(messages).drop("payload"), [brute_force.decode_message(good)] * 3)
+    assert spark.conf.get("spark.sql.variant.allowDuplicateKeys", None) is None
+    monkeypatch.setattr(strict_json, "restated", lambda text, keys: F.when(text.isNotNull(), "{}"))
+    assert_rows(decode_messages(messages).where("status = 'ok'").select("payload"), [(good,)])
+
+
 def test_configs_are_parsed_without_coercion(spark):
     # Configs that are broken on purpose, made up for this test.
     bad, not_json = ("bad_fields", None, None, None), ("not_json", None, None, None)
@@ -98,6 +115,9 @@ def test_configs_are_parsed_without_coercion(spark):
         b'{"accounts": ["a", "a", "A", ""], "x": 1}': ("ok", None, None, ["a", "A", ""]),
         b'{"name": "", "description": "\xff\\u00e9", "accounts": []}': ("ok", "", "�é", []),
         b'{"accounts": 5, "name": 1, "name": "n", "accounts": ["b"]}': ("ok", "n", None, ["b"]),
+        b'{"x": ' + b"9" * 1200 + b', "accounts": ["b"]}': ("ok", None, None, ["b"]),
+        rb'{"accounts": ["\ud800", "\ud801", "?", "\ud800"]}': ("ok", None, None, ["\0d800", "\0d801", "?"]),
+        rb'{"name": "\udc00\ud83d\ude00", "accounts": []}': ("ok", "�😀", None, []),
         b'{"name": 7, "accounts": []}': bad,
         b'{"description": null, "accounts": []}': bad,
         b'{"accounts": [1]}': bad,
@@ -138,12 +158,14 @@ def test_jpeg_header(spark):
 @given(st.integers(0, 200), st.binary(max_size=8), st.integers(0, 250))
 def test_no_damage_makes_the_header_reader_raise(place, noise, length):
     whole = jpeg(30, 20, exif("2021:02:03 04:05:06"))
-    w, h, _ = read_header((whole[:place] + noise + whole[place + len(noise) :])[:length])
-    assert (w is None) == (h is None)
+    damaged = (whole[:place] + noise + whole[place + len(noise) :])[:length]
+    w, h, _ = read_header(BytesIO(damaged))
+    assert (w is None) == (h is None) and read_camera(BytesIO(damaged))[0] in (True, False)
 
 
 def test_planned_and_rendered_sizes_agree(spark):
     sizes = [(4000, 3000), (3000, 4000), (1920, 1080), (80, 50), (10000, 10), (1, 1), (3, 200), (1, 3000)]
+    sizes += [(160, 100), (17000, 17000)]
     pictures = frame(spark, "w int, h int, content binary", [(w, h, jpeg(w, h)) for w, h in sizes])
     resized = pictures.select("w", "h", F.inline(resize_jpeg(spark, F.col("content"), variant_array(VARIANTS))))
     rows = resized.withColumn("planned", F.struct(*fit_inside(*map(F.col, ("w", "h", "box_w", "box_h"))))).collect()
@@ -175,6 +197,6 @@ def test_a_thumbnail_shows_the_whole_picture_in_its_colours(spark, size):
 
 def test_what_does_not_decode_gives_no_thumbnail(spark):
     resized = resize_jpeg(spark, F.col("value"), variant_array(VARIANTS))
-    # Files that are broken or absurdly large on purpose, made up for this test.
-    contents = [b"", b"\xff\xd8text\xff\xd9", None, jpeg(17000, 17000)]
+    # Files that are broken on purpose, made up for this test.
+    contents = [b"", b"\xff\xd8text\xff\xd9", None, jpeg(17000, 17000)[:200] + b"\xff\xd9"]
     assert_maps(spark, "binary", resized, dict.fromkeys(contents))

@@ -3,8 +3,12 @@
 import pytest
 
 from tests.support import assert_rows, at, frame, rows_of
-from treeledger.jobs.importer import Safeguards, import_waiting
+from treeledger.jobs import system
+from treeledger.jobs.importer import Safeguards, import_changes, import_waiting, reject_held, release_held
+from treeledger.jobs.workspace import Workspace
+from treeledger.operators.ledger import import_health
 from treeledger.sources import folders
+from treeledger.sources.buckets import BUCKET_ROWS_SETTING
 from treeledger.sources.store import Append, Store
 
 # Type, size and time of each listed name.
@@ -23,6 +27,8 @@ SECOND = {
     "f.jpg": ("file", 60, 1000),
 }
 SCANS = {1: FIRST, 2: SECOND, 3: SECOND, 4: {**SECOND, "e.jpg": FIRST["e.jpg"]}, 5: {}}
+SCANS[6] = {**SECOND, "g": ("link", 1, 1)}
+OUTCOME_COLUMNS = ("import_id", "outcome", "rejection")
 OTHER_TREE = (9, "/r/a.jpg", ".jpg", "file", 1, at(1), 0, 0)
 
 
@@ -84,13 +90,71 @@ def test_rejected_imports_change_nothing_and_say_why(catalog):
     assert_rows(version.read("outbox").select("id"), [("1_done",)])
 
 
-def test_a_lost_mount_is_held_back_while_earlier_imports_take_effect(catalog):
-    version = run(catalog, [1, 2, 5], max_change_share=0.6)
-    rejections = dict(rows_of(version.read("import_outcomes"), "import_id", "rejection"))
-    assert rejections == {1: None, 2: None, 5: "mass_change"}
+def announce(catalog, import_ids):
+    """Like a stream's batch, this sees no earlier ledger row and no earlier listing."""
+    spark, version = catalog.spark, catalog.latest()
+    imports = frame(spark, "imports", [(n, 1, "/r", True, at(n)) for n in import_ids])
+    listed = [(1, n, f"/r/{name}", *values) for n in import_ids for name, values in SCANS[n].items()]
+    listings = frame(spark, "listings", listed)
+    return version.commit(*import_changes(version, imports, listings, Safeguards(max_change_share=0.6)))
+
+
+def outcomes(version) -> dict:
+    return {n: why or outcome for n, outcome, why in rows_of(version.read("import_outcomes"), *OUTCOME_COLUMNS)}
+
+
+@pytest.mark.parametrize("batches", [[[1, 2, 5, 6]], [[1, 2, 5], [6]]])
+def test_a_lost_mount_is_held_however_it_is_batched_and_can_be_released(catalog, batches):
+    for import_ids in batches:
+        version = announce(catalog, import_ids)
+    assert outcomes(version) == {1: "recorded", 2: "recorded"}
+    for waiting in (version.read("imports").where("waiting"), version.read("held_imports")):
+        assert_rows(waiting.select("import_id"), [(5,), (6,)])
     assert_rows(version.read_tree("catalog_entries", 1).select("path"), [(f"/r/{name}",) for name in SECOND])
     assert_rows(version.read("tombstones"), [(1, "/r/e.jpg", ".jpg", 2)])
 
+    version = release_held(catalog, [1])
+    assert outcomes(version) == dict.fromkeys([1, 2, 5, 6], "recorded")
+    assert_rows(version.read_tree("catalog_entries", 1).select("first_discovery_at"), [(6,)] * len(SCANS[6]))
+    assert not version.has("held_imports") and not version.has("held_listings")
+
+
+def test_once_a_lost_mount_is_rejected_the_healthy_listing_behind_it_applies(catalog):
+    run(catalog, [2, 5, 6], max_change_share=0.6)
+    reject_held(catalog, [5])
+    version = run(catalog, [], max_change_share=0.6)
+    assert outcomes(version) == {2: "recorded", 5: "mass_change", 6: "recorded"}
+    assert version.read("imports").where("waiting").isEmpty() and version.read("tombstones").isEmpty()
+
+
+@pytest.mark.parametrize("trees", [100, 1000])
+def test_a_one_file_import_writes_few_rows_however_large_the_catalog(spark, settings, tmp_path, trees):
+    entries = [(tree_id, "/a", "a", "file", 1, at(1), 0, 0) for tree_id in range(trees)]
+    ledger = [(n, n, "/", n == 7, at(0)) for n in range(trees)]
+    store = Store(spark, str(tmp_path))
+    with settings({BUCKET_ROWS_SETTING: 50}):
+        tables = {"catalog_entries": entries, "imports": ledger}
+        before = store.latest().commit(*(Append(table, frame(spark, table, rows)) for table, rows in tables.items()))
+        after = import_waiting(store, frame(spark, "listings", [(7, 7, "/a", "file", 1, 2)]))
+    for table in tables:
+        written = set(after.read(table).inputFiles()) - set(before.read(table).inputFiles())
+        assert 0 < spark.read.parquet(*written).count() <= 50 and after.read(table).count() == trees
+
+
+def test_unreadable_roots_and_killed_scans_count_as_failed(spark, tmp_path, monkeypatch):
+    (tmp_path / "here").mkdir()
+    (tmp_path / "here" / "file").touch()
+    workspace = Workspace(spark, str(tmp_path / "state"))
+    roots = frame(spark, "tree_id long, root_path string", [(1, f"{tmp_path}/here"), (2, f"{tmp_path}/there")])
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(system, "scan_trees", lambda *_, **__: 1 / 0)
+        system.import_directories(roots, workspace)
+    version = system.import_directories(roots, workspace)
+    health = import_health(version.read("imports")).select("tree_id", "finished_count", "failed_count", "waiting_count")
+    assert_rows(health, [(1, 1, 1, 0), (2, 0, 2, 0)])
+    assert_rows(version.read("scan_errors").select("tree_id", "path", "error"), [(2, None, "ENOENT")])
+    assert workspace.events.read("stream_messages").count() == 1
+
 
 def test_a_stop_before_the_commit_loses_nothing_and_a_rerun_does_nothing(spark, catalog, monkeypatch):
     catalog.latest().commit(Append("imports", frame(spark, "imports", [(1, 9, "/r", True, at(0))])))

@@ -1,5 +1,6 @@
 """Real folders, file contents, TSV files and scratch space."""
 
+import hashlib
 import os
 from pathlib import Path
 from types import SimpleNamespace
@@ -10,8 +11,12 @@ from hypothesis import settings as hypothesis_settings
 from hypothesis import strategies as st
 from pyspark.errors import AnalysisException, PythonException, SparkRuntimeException
 
+from tests.pictures import jpeg
 from tests.support import assert_rows, at, frame, rows_of
 from treeledger.jobs.importer import export_listings
+from treeledger.operators.images import inspect_pictures
+from treeledger.operators.thumbnails import render_thumbnails
+from treeledger.sources import contents
 from treeledger.sources.contents import DiskContents, mounted_path, write_files
 from treeledger.sources.scan import scan_trees
 from treeledger.sources.scratch import SHARED_FOLDER_SETTING, materialize, scratch_scope, session_folder
@@ -81,6 +86,33 @@ def test_disk_contents_reads_regular_files_only(spark, tree):
     assert_rows(DiskContents().fetch(files).select("name", "content"), expected)
 
 
+def test_a_picture_larger_than_any_row_is_indexed(spark, tmp_path):
+    with open(tmp_path / "sparse.jpg", "w+b") as file:
+        file.write(jpeg(30, 20))
+        file.truncate(3 * 2**30)
+        file.seek(0)
+        digest = hashlib.file_digest(file, "sha256").digest()
+    pictures = frame(spark, "tree_id long, path string, mtime timestamp", [(1, file.name, at(5))])
+    assert_rows(inspect_pictures(pictures, DiskContents()).drop(*pictures.columns), [("ok", digest, 30, 20, at(5))])
+
+
+@pytest.mark.parametrize("largest_carried", [0, 10**6])
+def test_pictures_render_from_disk_whether_or_not_they_are_carried(spark, tmp_path, largest_carried):
+    # The cut-off picture is made up for this test.
+    files = {tmp_path / "é #1.jpg": jpeg(40, 30), tmp_path / "cut.jpg": jpeg(48, 30)[:-2]}
+    for path, content in files.items():
+        path.write_bytes(content)
+    shown = frame(spark, "images", [(1, 1, str(path), 1, hashlib.sha256(files[path]).digest()) for path in files])
+    rendered = render_thumbnails(shown, frame(spark, "thumbnails"), DiskContents(largest_carried), f"{tmp_path}/out")
+    assert_rows(rendered.select("thumb_w"), [(133,), (1067,), (None,), (None,)])
+
+
+def test_a_folder_that_executors_do_not_share_is_refused(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(contents, "resolved_folder", lambda *_: str(tmp_path / "as an executor sees it"))
+    with pytest.raises(Exception, match="is not shared with this executor"):
+        write_files(frame(spark, "file_name string, content binary", [("a", b"1")]), str(tmp_path / "new"))
+
+
 def test_writing_files_twice_leaves_just_the_files(spark, tmp_path):
     rows = frame(spark, "file_name string, content binary", [("a", b"1"), ("b.gz", b"2"), ("c", None)])
     for folder in (str(tmp_path / "new"), f"file://{tmp_path}/new"):

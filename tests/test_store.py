@@ -2,9 +2,10 @@
 
 import pytest
 
-from tests.support import assert_rows, frame, write_tables
+from tests.support import assert_rows, frame, rows_of, write_tables
 from treeledger.jobs.maintenance import compact
-from treeledger.sources.store import Append, Replace, Store
+from treeledger.sources.buckets import BUCKET_ROWS_SETTING
+from treeledger.sources.store import Append, Note, Replace, Store
 from treeledger.streaming.consumer import subscribe
 
 STONES = [(tree_id, "/p", None, 1) for tree_id in (-3, 0, 1, 2, 5)]
@@ -12,11 +13,25 @@ STONES = [(tree_id, "/p", None, 1) for tree_id in (-3, 0, 1, 2, 5)]
 
 @pytest.fixture
 def store(spark, tmp_path):
-    store = Store(spark, str(tmp_path / "store"), shards=4)
+    store = Store(spark, str(tmp_path / "store"))
     store.latest().commit(Append("tombstones", frame(spark, "tombstones", STONES)))
     return store
 
 
+@pytest.fixture
+def bucketed(spark, settings, tmp_path):
+    """Tree 0 has 500 tombstones, and a hundred other trees have five each."""
+    rows = spark.range(1000).selectExpr("greatest(id DIV 5 - 99, 0)", "string(id)", "string(NULL)", "1L")
+    with settings({BUCKET_ROWS_SETTING: 100}):
+        store = Store(spark, str(tmp_path / "bucketed"))
+        store.latest().commit(Append("tombstones", rows.toDF("tree_id", "path", "ext1", "removed_at")))
+        yield store
+
+
+def buckets_of(files) -> set[str]:
+    return {file.split("/")[-2] for file in files}
+
+
 def test_a_failed_commit_changes_no_table(spark, store):
     failing = spark.range(1).selectExpr("id AS gallery_id", "string(raise_error('stop')) AS account")
     fine = frame(spark, "tombstones", STONES[:1])
@@ -35,17 +50,35 @@ def test_the_later_of_two_writers_fails_and_old_versions_stay_readable(spark, st
     assert_rows(outdated.read("tombstones"), STONES)
 
 
-def test_replacing_a_tree_rewrites_only_its_shard_even_with_nothing(spark, store):
-    before = set(store.read("tombstones").inputFiles())
-    after = store.latest().commit(Replace("tombstones", scope=frame(spark, "tree_id long", [(1,)]))).read("tombstones")
-    assert_rows(after, [row for row in STONES if row[0] != 1])
-    assert {file.split("/")[-2] for file in before ^ set(after.inputFiles())} == {"shard=1"}
+def test_replacing_a_tree_rewrites_only_its_bucket_even_with_nothing(spark, bucketed):
+    before, scope = bucketed.read("tombstones"), frame(spark, "tree_id long", [(1,)])
+    after = bucketed.latest().commit(Replace("tombstones", scope=scope)).read("tombstones")
+    assert_rows(after, rows_of(before.where("tree_id != 1")))
+    rewritten = buckets_of(set(before.inputFiles()) ^ set(after.inputFiles()))
+    assert len(rewritten) == 1 < len(buckets_of(after.inputFiles()))
+
+
+def test_one_tree_is_read_from_a_small_bucket_and_a_giant_has_its_own(spark, bucketed):
+    for tree_id, rows, most_read in [(7, 5, 100), (0, 500, 600)]:
+        tree = bucketed.latest().read_tree("tombstones", tree_id)
+        assert tree.count() == rows and spark.read.parquet(*tree.inputFiles()).count() <= most_read
+
+
+def test_buckets_split_as_the_table_grows_and_older_ones_are_still_found(spark, bucketed):
+    old_buckets = buckets_of(bucketed.read("tombstones").inputFiles())
+    more = frame(spark, "tombstones", [(tree_id, "/more", None, 2) for tree_id in range(1, 2000)])
+    grown = bucketed.latest().commit(Append("tombstones", more))
+    assert len(buckets_of(grown.read("tombstones").inputFiles()) - old_buckets) > len(old_buckets)
+    assert grown.read_tree("tombstones", 7).count() == 6
+    after = grown.commit(Replace("tombstones", scope=frame(spark, "tree_id long", [(0,), (7,)])))
+    assert_rows(after.read("tombstones"), rows_of(grown.read("tombstones").where("tree_id NOT IN (0, 7)")))
 
 
-def test_one_tree_is_read_from_its_shard_alone(spark, store):
-    tree = Store(spark, store.folder, shards=99).latest().read_tree("tombstones", -3)
-    assert_rows(tree, STONES[:1])
-    assert all("/shard=1/" in file for file in tree.inputFiles())
+def test_empty_changes_write_nothing_and_notes_last(spark, store):
+    nothing, before = frame(spark, "tombstones"), store.latest().commit(Note("kept", "yes"))
+    changes = Replace("tombstones", nothing, nothing.select("tree_id")), Append("outbox", frame(spark, "outbox"))
+    assert before.commit(*changes, Note("kept", "yes")) == before == store.latest()
+    assert store.latest().notes == {"kept": "yes"} and before.commit(Note("kept", None)).notes == {}
 
 
 def test_adopted_tables_are_left_alone(spark, tmp_path):
@@ -77,9 +110,11 @@ def test_a_folder_that_spark_would_take_for_a_pattern_is_refused(spark, tmp_path
         Store(spark, str(tmp_path / "state [old]"))
 
 
-def test_obsolete_folders_are_the_rewritten_ones_that_no_kept_version_uses(spark, store):
+def test_obsolete_folders_are_the_rewritten_ones_that_no_kept_version_uses(spark, bucketed):
+    (first,), (second,) = (buckets_of(bucketed.latest().read_tree("tombstones", n).inputFiles()) for n in (1, 2))
+    assert first != second
     for tree_id in (1, 2, 1, 1):
         rows = frame(spark, "tombstones", [(tree_id, "/new", None, 2)])
-        store.latest().commit(Replace("tombstones", rows, rows.select("tree_id")))
-    rewritten = [f"{store.folder}/versions/{number:012d}/rewritten/tombstones/shard=1" for number in (2, 4)]
-    assert [store.obsolete_folders(keep) for keep in (0, 1, 2, 3)] == [rewritten, rewritten, rewritten[:1], []]
+        bucketed.latest().commit(Replace("tombstones", rows, rows.select("tree_id")))
+    rewritten = [f"{bucketed.folder}/versions/{number:012d}/rewritten/tombstones/{first}" for number in (2, 4)]
+    assert [bucketed.obsolete_folders(keep) for keep in (0, 1, 2, 3)] == [rewritten, rewritten, rewritten[:1], []]

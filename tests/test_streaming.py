@@ -1,6 +1,8 @@
 """Streams give the same result when their input comes in pieces and the job is stopped at bad moments."""
 
+import os
 import shutil
+import time
 from functools import partial
 from pathlib import Path
 
@@ -24,7 +26,10 @@ from treeledger.streaming.relay import drain_outbox
 
 
 class Feed:
-    """A copy of some tables, of which the streamed ones start empty and arrive a third at a time."""
+    """A copy of some tables, of which the streamed ones start empty and arrive a third at a time.
+
+    Each third is dated a month before the last, as after a restore.
+    """
 
     def __init__(self, source: str, folder: Path, streamed: dict[str, list[int]]):
         shutil.copytree(source, folder, ignore=lambda *_: [f"{name}.parquet" for name in streamed])
@@ -38,7 +43,8 @@ class Feed:
             groups = [table.filter(~waiting), table.filter(waiting)] if name == "imports" else [table]
             thirds = [rows[len(rows) * order[step] // 3 : len(rows) * (order[step] + 1) // 3] for rows in groups]
             (self.folder / f"{name}.parquet").mkdir(exist_ok=True)
-            pq.write_table(pa.concat_tables(thirds), self.folder / f"{name}.parquet" / f"{step}.parquet")
+            pq.write_table(pa.concat_tables(thirds), file := self.folder / f"{name}.parquet" / f"{step}.parquet")
+            os.utime(file, (time.time() - step * 30 * 86400,) * 2)
 
 
 @pytest.fixture(scope="module")
@@ -172,3 +178,5 @@ def test_the_outbox_is_emptied_only_after_sending_and_a_live_consumer_keeps_up(s
     assert (sorted(sent[:2]), sorted(sent[2:])) == ([payload(1, 1), payload(1, 2)], [payload(1, 2), payload(1, 3)])
     assert workspace.catalog.read("outbox").isEmpty()
     assert_rows(unique.read("unique_events").select("import_id"), [(1,), (2,), (3,)])
+    assert "RocksDBStateStoreProvider" in (tmp_path / "unique/consumers/dedup/offsets/0").read_text()
+    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None

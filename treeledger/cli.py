@@ -1,6 +1,7 @@
 """Catalog file trees, track their changes and keep photo galleries in step."""
 
 import argparse
+import inspect
 import logging
 import os
 from collections.abc import Callable, Sequence
@@ -9,13 +10,14 @@ from datetime import UTC, datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from treeledger.jobs import gallery, maintenance, system
-from treeledger.jobs.importer import Safeguards
+from treeledger.jobs.importer import Safeguards, reject_held, release_held
 from treeledger.jobs.workspace import STORED_TABLES, Workspace
 from treeledger.plans import ready_made_queries
+from treeledger.plans.defaults import REPORT_TIME
 from treeledger.session import get_session
 from treeledger.sources.contents import DiskContents
-from treeledger.sources.store import DEFAULT_SHARDS
 from treeledger.streaming.gallery import consume_gallery_events
+from treeledger.streaming.relay import drain_outbox
 
 
 def _tree(text: str) -> tuple[int, str]:
@@ -25,12 +27,30 @@ def _tree(text: str) -> tuple[int, str]:
     return int(tree_id), os.path.abspath(folder)
 
 
+def _instant(text: str) -> datetime:
+    instant = datetime.fromisoformat(text)
+    return instant if instant.tzinfo else instant.replace(tzinfo=UTC)
+
+
+# How the command line takes each parameter that some ready-made query has.
+QUERY_OPTIONS = {
+    "out": {"help": "folder for what the query stores"},
+    "now": {"type": _instant, "help": "the moment to report for, in ISO form; default: now"},
+    "since": {"type": _instant, "help": "the start of the period; default: 30 days ago"},
+    "before": {"type": _instant, "help": "the end of the period; default: 30 days ago"},
+    "untouched_since": {"type": _instant, "help": "default: a year ago"},
+    "patterns": {"nargs": "+", "help": "wildcard patterns of paths to search for"},
+    "names": {"nargs": "+", "help": "wildcard patterns of file names to hide"},
+    "max_change_share": {"type": float, "help": "hold a tree that loses or rewrites more"},
+}
+
+
 def _roots(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return spark.createDataFrame(options.trees, "tree_id long, root_path string")
 
 
 def _workspace(spark: SparkSession, options: argparse.Namespace) -> Workspace:
-    return Workspace(spark, options.state, options.shards)
+    return Workspace(spark, options.state)
 
 
 def _safeguards(options: argparse.Namespace) -> Safeguards:
@@ -72,6 +92,47 @@ def _clean(spark: SparkSession, options: argparse.Namespace) -> None:
     print("tombstones dropped:", maintenance.expire_tombstones(workspace.catalog, cutoff).count())
 
 
+def _resequence(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Renumber the galleries whose picture order is stale."""
+    print("items renumbered:", maintenance.resequence_galleries(_workspace(spark, options).gallery).count())
+
+
+def _hide(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Keep pictures with some file names out of all galleries, now and later."""
+    print("items renumbered:", maintenance.hide_files(_workspace(spark, options).gallery, options.names).count())
+
+
+def _requeue(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Send the events again that never reached the event stream."""
+    workspace = _workspace(spark, options)
+    lost = maintenance.requeue_lost_events(workspace.catalog, workspace.events.read("stream_messages"))
+    drain_outbox(workspace.catalog, workspace.events)
+    print("events sent again:", lost.count())
+
+
+def _release(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Apply the held imports of some trees, and publish their events."""
+    workspace = _workspace(spark, options)
+    release_held(workspace.catalog, options.tree_ids)
+    drain_outbox(workspace.catalog, workspace.events)
+
+
+def _reject(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Give up held imports, so that their trees go on from where they were."""
+    reject_held(_workspace(spark, options).catalog, options.import_ids)
+
+
+def _purge(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Drop the trees that are no longer scanned from all tables."""
+    workspace = _workspace(spark, options)
+    maintenance.purge_retired_trees(workspace.catalog, workspace.gallery, options.since).show(truncate=False)
+
+
+def _exif(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Fill the image table with the camera data in the picture files."""
+    gallery.backfill_exif(_workspace(spark, options).gallery, DiskContents()).groupBy("status").count().show()
+
+
 def _obsolete(spark: SparkSession, options: argparse.Namespace) -> None:
     """Print the folders of old versions that may be deleted."""
     workspace = _workspace(spark, options)
@@ -92,7 +153,14 @@ def _export(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _query(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run a ready-made query over a folder of tables."""
-    result = ready_made_queries()[options.query](spark, options.tables)
+    query = ready_made_queries()[options.query]
+    defaults = {name: parameter.default for name, parameter in inspect.signature(query).parameters.items()}
+    elapsed = datetime.now(UTC) - REPORT_TIME
+    times = {name: default + elapsed for name, default in defaults.items() if isinstance(default, datetime)}
+    given = {name: value for name in QUERY_OPTIONS if (value := getattr(options, name)) is not None}
+    if unknown := sorted(given.keys() - defaults.keys()):
+        raise SystemExit(f"{options.query} has no parameter {', '.join(unknown)}")
+    result = query(spark, options.tables, **times | given)
     if options.save:
         result.write.parquet(options.save)
     else:
@@ -102,10 +170,9 @@ def _query(spark: SparkSession, options: argparse.Namespace) -> None:
 def _parser() -> argparse.ArgumentParser:
     state, trees, thumbnails = (argparse.ArgumentParser(add_help=False) for _ in range(3))
     state.add_argument("--state", required=True, help="folder that holds the catalog, events and gallery tables")
-    state.add_argument("--shards", type=int, default=DEFAULT_SHARDS, help="folders per large table of a new state")
     trees.add_argument("trees", nargs="+", type=_tree, metavar="TREE_ID=FOLDER")
     trees.add_argument("--reject-scan-errors", action="store_true", help="skip a tree that could not be read in full")
-    trees.add_argument("--max-change-share", type=float, help="skip a tree that loses or rewrites more, such as 0.5")
+    trees.add_argument("--max-change-share", type=float, help="hold a tree that loses or rewrites more, such as 0.5")
     thumbnails.add_argument("--thumbnails", required=True, help="folder to write thumbnails to")
 
     parser = argparse.ArgumentParser(prog="treeledger", description=__doc__)
@@ -123,6 +190,14 @@ def _parser() -> argparse.ArgumentParser:
     command("run", _run, state, trees, thumbnails)
     command("rebuild", _rebuild, state, thumbnails)
     command("clean", _clean, state).add_argument("--keep-days", type=int, default=30, help="keep all newer tombstones")
+    command("resequence", _resequence, state)
+    command("hide", _hide, state).add_argument("names", nargs="*", metavar="NAME", help="such as cover.jpg or '.*'")
+    command("requeue", _requeue, state)
+    command("release", _release, state).add_argument("tree_ids", nargs="+", type=int, metavar="TREE_ID")
+    command("reject", _reject, state).add_argument("import_ids", nargs="+", type=int, metavar="IMPORT_ID")
+    purge = command("purge", _purge, state)
+    purge.add_argument("--since", type=_instant, required=True, help="keep the trees scanned since then")
+    command("exif", _exif, state)
     obsolete = command("obsolete", _obsolete, state)
     obsolete.add_argument("--keep-versions", type=int, default=10, help="versions that running jobs may still read")
     show = command("show", _show, state)
@@ -136,6 +211,8 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("query", choices=queries, metavar="QUERY")
     query.add_argument("--tables", required=True, help="folder that holds one <name>.parquet per table")
     query.add_argument("--save", help="write the whole result to this new folder instead of showing its first rows")
+    for name, settings in QUERY_OPTIONS.items():
+        query.add_argument(f"--{name.replace('_', '-')}", **settings)
     return parser
 
 

@@ -1,43 +1,60 @@
 """Repairs and clean-ups. Each commits one new version and returns what it changed; no file is deleted."""
 
+import json
+import logging
 from collections.abc import Sequence
 from datetime import datetime
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from treeledger.functions.events import EVENT_NAME
+from treeledger.jobs.gallery import HIDDEN_NAMES_NOTE, RECHECK_ALL, hidden_names
+from treeledger.jobs.workspace import CATALOG_TABLES
 from treeledger.operators.galleries import orphaned_galleries
 from treeledger.operators.items import galleries_hiding, mark_hidden, number_items, stale_galleries, visible_items
 from treeledger.operators.ledger import undelivered_events
 from treeledger.operators.removals import superseded_tombstones
+from treeledger.operators.restore import defect, newest_sound_rows
+from treeledger.operators.retirement import purge_counts, purge_scopes, retired_trees, rows_in_scope
 from treeledger.operators.thumbnails import orphaned_thumbnails
 from treeledger.session import concurrently
-from treeledger.sources.scratch import materialize
-from treeledger.sources.store import Append, Replace, Store, Version
+from treeledger.sources.scratch import counted, materialize, measured
+from treeledger.sources.store import Append, Note, Replace, Store, Version
+
+log = logging.getLogger(__name__)
+
+
+class Restoration(NamedTuple):
+    """The restored rows with their `superseded`, and how many rows were broken, superseded, removed and restored."""
+
+    entries: DataFrame
+    counts: dict[str, int]
 
 
 def resequence_galleries(gallery: Store) -> DataFrame:
     """Renumber the galleries whose stored picture order is stale. Returns their new items."""
     state = gallery.latest()
     galleries = state.read("galleries")
-    numbered = materialize(number_items(galleries, state.read("images")))
+    numbered = materialize(number_items(galleries, state.read("images"), hidden_names(state)))
     stale = materialize(stale_galleries(galleries, state.read("gallery_items"), numbered))
     items = numbered.join(stale, "gallery_id", "left_semi").drop("taken_at")
-    state.commit(Replace("gallery_items", items, stale))
+    state.commit(Replace("gallery_items", items, stale), RECHECK_ALL)
     return items
 
 
 def hide_files(gallery: Store, names: Sequence[str]) -> DataFrame:
     """Take pictures whose file name matches a wildcard pattern out of all galleries. Returns the renumbered items.
 
-    A gallery shows them again once it is renumbered, so run this after each refresh.
+    The patterns replace earlier ones and hold for all later numbering. Resequencing shows what is hidden no longer.
     """
     state = gallery.latest()
     marked = mark_hidden(state.read("gallery_items"), state.read("images"), names)
     items, affected = concurrently(
         gallery.spark, lambda: materialize(visible_items(marked)), lambda: materialize(galleries_hiding(marked))
     )
-    state.commit(Replace("gallery_items", items, affected))
+    state.commit(Replace("gallery_items", items, affected), Note(HIDDEN_NAMES_NOTE, json.dumps(list(names))))
     return items
 
 
@@ -47,7 +64,7 @@ def drop_orphaned_galleries(gallery: Store, entries: DataFrame) -> DataFrame:
     tables = ("galleries", "gallery_access", "gallery_items")
     galleries, access, items = map(state.read, tables)
     orphans = materialize(orphaned_galleries(galleries, entries, access, items))
-    state.commit(*(Replace(table, scope=orphans.select("gallery_id")) for table in tables))
+    state.commit(*(Replace(table, scope=orphans.select("gallery_id")) for table in tables), RECHECK_ALL)
     return orphans
 
 
@@ -56,7 +73,7 @@ def drop_orphaned_thumbnails(gallery: Store, entries: DataFrame) -> DataFrame:
     state = gallery.latest()
     orphans = materialize(orphaned_thumbnails(state.read("thumbnails"), state.read("images"), entries))
     dropped = Replace("thumbnails", scope=orphans.select("orig_sha256", "variant"))
-    state.commit(dropped, Append("files_to_delete", orphans))
+    state.commit(dropped, Append("files_to_delete", orphans), RECHECK_ALL)
     return orphans
 
 
@@ -77,6 +94,51 @@ def requeue_lost_events(catalog: Store, messages: DataFrame) -> DataFrame:
     return version.commit(Append("outbox", events)).appended_since(version, "outbox")
 
 
+def restore_catalog(catalog: Store, backups: DataFrame) -> Restoration:
+    """Replace the catalog by the newest sound rows of some backups, less the paths that were removed since.
+
+    Broken rows go to the table `quarantined_entries` with their `reason`, in the same version.
+    """
+    version = catalog.latest()
+    totals = {
+        "superseded": F.coalesce(F.sum("superseded"), F.lit(0)),
+        "removed": F.count_if("removed"),
+        "restored": F.count_if(~F.col("removed")),
+    }
+    (broken, broken_count), (chosen, counts) = concurrently(
+        catalog.spark,
+        lambda: counted(backups.withColumn("reason", defect()).where("reason IS NOT NULL")),
+        lambda: measured(newest_sound_rows(backups, version.read("tombstones")), **totals),
+    )
+    restoration = Restoration(chosen.where("NOT removed").drop("removed"), {"broken": broken_count, **counts})
+    version.commit(Replace("catalog_entries", restoration.entries), Replace("quarantined_entries", broken))
+    log.info("Rows of the backups: %s", restoration.counts)
+    return restoration
+
+
+def purge_retired_trees(catalog: Store, gallery: Store, since: datetime) -> DataFrame:
+    """Drop the trees that were not scanned since a time from all tables. Returns the rows dropped per tree and table.
+
+    Their thumbnails' paths are added to the table `files_to_delete`. If both stores are one, all changes in one
+    version. Otherwise the ledger changes last, so that a job that is stopped in between is completed by its rerun.
+    """
+    version, state = catalog.latest(), gallery.latest()
+
+    def read(table: str) -> DataFrame:
+        return version.read(table, near=trees) if table in CATALOG_TABLES else state.read(table)
+
+    trees = materialize(retired_trees(version.read("imports"), since))
+    scopes = purge_scopes(trees, read)
+    counts = materialize(purge_counts(trees, scopes, read))
+    changes = [Replace(table, scope=scope.drop("owner")) for table, scope in scopes.items()]
+    changes.append(Append("files_to_delete", rows_in_scope(read("thumbnails"), scopes["thumbnails"])))
+    if gallery.folder != catalog.folder:
+        state.commit(*(change for change in changes if change.table not in CATALOG_TABLES))
+        changes = [change for change in changes if change.table in CATALOG_TABLES]
+    version.commit(*changes)
+    return counts
+
+
 def compact(store: Store, *tables: str) -> Version:
     """Rewrite tables that have grown by many small appends into few files. Their streams see nothing of this."""
     version = store.latest()

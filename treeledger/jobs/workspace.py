@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from treeledger.sources.store import DEFAULT_SHARDS, Store
+from treeledger.sources.store import Store
 from treeledger.sources.tables import table_path
 
 CATALOG_TABLES = ("imports", "catalog_entries", "tombstones", "outbox")
@@ -10,7 +10,7 @@ EVENT_TABLES = ("stream_messages",)
 GALLERY_TABLES = ("images", "galleries", "gallery_access", "gallery_items", "thumbnails")
 
 # What the jobs report beside those.
-CATALOG_REPORTS = ("import_outcomes", "scan_errors")
+CATALOG_REPORTS = ("import_outcomes", "scan_errors", "held_imports", "quarantined_entries")
 GALLERY_REPORTS = ("skipped_files", "invalid_messages", "files_to_delete")
 
 STORED_TABLES = (*CATALOG_TABLES, *CATALOG_REPORTS, *EVENT_TABLES, *GALLERY_TABLES, *GALLERY_REPORTS)
@@ -19,10 +19,10 @@ STORED_TABLES = (*CATALOG_TABLES, *CATALOG_REPORTS, *EVENT_TABLES, *GALLERY_TABL
 class Workspace:
     """A state folder with one store per writer: the importer's, the relay's and the gallery consumer's."""
 
-    def __init__(self, spark: SparkSession, folder: str, shards: int = DEFAULT_SHARDS):
-        self.catalog = Store(spark, f"{folder}/catalog", shards)
-        self.events = Store(spark, f"{folder}/events", shards)
-        self.gallery = Store(spark, f"{folder}/gallery", shards)
+    def __init__(self, spark: SparkSession, folder: str):
+        self.catalog = Store(spark, f"{folder}/catalog")
+        self.events = Store(spark, f"{folder}/events")
+        self.gallery = Store(spark, f"{folder}/gallery")
 
     def adopt(self, tables_folder: str) -> "Workspace":
         """Start each store that is still new from the Parquet tables in a folder."""

@@ -2,20 +2,22 @@
 
 Imports are not applied one after another. All sightings of a path are brought together and ordered, and each is
 compared with its neighbours. The catalog, tombstones, counts and history are then projections of that trail.
-The shuffle key is the path, never the tree alone, so a giant tree spreads evenly.
+A giant tree is spread by path, whether or not the verdicts on the imports are few enough to broadcast.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from treeledger.frames import prefiltered
 from treeledger.functions.events import CHANGE_COUNTS, COUNTS, EVENT_NAME, changed_something, event_id, event_payload
 from treeledger.functions.paths import extension
 from treeledger.operators.listings import listed_entries
-from treeledger.operators.skew import join_back
+from treeledger.operators.skew import LANE, join_back, salted_join
+from treeledger.session import fits_broadcast
 from treeledger.sources.tables import FILE_KEY, IMPORT_KEY
 
 # An accepted listing holds a path once, so a partition has at most one row per waiting import of its tree.
-_HISTORY = "PARTITION BY tree_id, path ORDER BY step"
+_HISTORY = f"PARTITION BY tree_id, path, {LANE} ORDER BY step"
 _ENTRY_FIELDS = ["ext1", "entry_type", "entry_bytes", "entry_mtime", "first_discovery_at", "last_change_at"]
 
 
@@ -24,6 +26,20 @@ def imported_trees(verdicts: DataFrame) -> DataFrame:
     return verdicts.where("accepted AND step = 1").select("tree_id")
 
 
+def _sightings(entries: DataFrame, listings: DataFrame, imports: DataFrame) -> DataFrame:
+    """The rows of some imports `(tree_id, import_id, step, next_import_id)`, and as step 0 their trees' catalog."""
+    catalogs = imports.where("step = 1").selectExpr("tree_id", "0L AS step", "import_id AS next_import_id")
+    steps = imports.unionByName(catalogs, allowMissingColumns=True)
+    steps = steps.selectExpr("*", "import_id IS NULL AS is_stored", "coalesce(import_id, 0) AS listing")
+    listed = listed_entries(listings)
+    if not fits_broadcast(steps):
+        entries, listed = prefiltered(entries, catalogs, ["tree_id"]), prefiltered(listed, imports, IMPORT_KEY)
+    stored = entries.selectExpr("*", "true AS is_stored", "0L AS listing", "unix_millis(mtime) AS mtime_ms")
+    listed = listed.withColumn("is_stored", F.lit(False)).withColumnRenamed("import_id", "listing")
+    rows = stored.unionByName(listed, allowMissingColumns=True)
+    return salted_join(rows, steps, ["tree_id", "is_stored", "listing"], "path").drop("is_stored", "listing")
+
+
 def path_trail(entries: DataFrame, listings: DataFrame, verdicts: DataFrame) -> DataFrame:
     """One row per sighting of a path, in the catalog or in an accepted listing, for the trees that have one.
 
@@ -32,9 +48,7 @@ def path_trail(entries: DataFrame, listings: DataFrame, verdicts: DataFrame) ->
     - `fate`: 'deleted', 'changed' or 'unchanged' by the import `next_import_id`; null after the tree's last import.
     """
     accepted = verdicts.where("accepted").select(*IMPORT_KEY, "step", "next_import_id")
-    first_imports = accepted.where("step = 1").selectExpr("tree_id", "import_id AS next_import_id")
-    stored = entries.join(first_imports, "tree_id").selectExpr("*", "0L AS step", "unix_millis(mtime) AS mtime_ms")
-    sightings = stored.unionByName(listed_entries(listings).join(accepted, IMPORT_KEY), allowMissingColumns=True)
+    sightings = _sightings(entries, listings, accepted)
 
     def compared(neighbour: str, distance: int, if_absent: str) -> str:
         return f"""CASE WHEN {neighbour}(step) OVER ({_HISTORY}) IS DISTINCT FROM step + {distance} THEN '{if_absent}'
@@ -61,7 +75,7 @@ def with_catalog_rows(trail: DataFrame) -> DataFrame:
     inserted, written = "status = 'new'", "status IN ('new', 'changed')"
     eventful = trail.where("status != 'unchanged' OR fate IS DISTINCT FROM 'unchanged'")
     return eventful.withColumn("new_ext1", F.when(F.expr(inserted), extension("path"))).selectExpr(
-        *(*FILE_KEY, "import_id", "next_import_id", "step", "type", "bytes", "mtime_ms", "status", "fate"),
+        *(*FILE_KEY, LANE, "import_id", "next_import_id", "step", "type", "bytes", "mtime_ms", "status", "fate"),
         f"{carried('ext1', 'new_ext1', inserted)} AS ext1",
         f"{carried('type', 'type', inserted)} AS entry_type",
         f"{carried('bytes', 'bytes', written)} AS entry_bytes",
@@ -145,16 +159,23 @@ def entry_versions(entries: DataFrame, listings: DataFrame, verdicts: DataFrame)
 
 def diff_with_newest(entries: DataFrame, listings: DataFrame, verdicts: DataFrame) -> DataFrame:
     """Each path's status between the catalog and its tree's newest accepted listing, skipping those in between."""
-    newest = verdicts.where("accepted AND next_import_id IS NULL").select(IMPORT_KEY)
-    keys = ["tree_id", "path", "import_id"]
-    old = entries.join(newest, "tree_id").selectExpr(*keys, "bytes AS old_bytes", "mtime AS old_mtime")
-    listed = listed_entries(listings).join(newest, IMPORT_KEY)
-    new = listed.selectExpr(*keys, "bytes AS new_bytes", "timestamp_millis(mtime_ms) AS new_mtime")
+    newest = verdicts.where("accepted AND next_import_id IS NULL")
+    sides = (
+        _sightings(entries, listings, newest.selectExpr(*IMPORT_KEY, "1L AS step", "next_import_id"))
+        .withColumn("import_id", F.coalesce("import_id", "next_import_id"))
+        .groupBy(*FILE_KEY, "import_id", LANE)
+        .agg(
+            F.expr("max(if(step = 0, bytes, NULL)) AS old_bytes"),
+            F.expr("max(if(step = 1, bytes, NULL)) AS new_bytes"),
+            F.expr("max(mtime) AS old_mtime"),
+            F.expr("timestamp_millis(max(if(step = 1, mtime_ms, NULL))) AS new_mtime"),
+        )
+    )
     status = """CASE WHEN old_mtime IS NULL THEN 'new'
                      WHEN new_mtime IS NULL THEN 'deleted'
                      WHEN unix_millis(old_mtime) != unix_millis(new_mtime) THEN 'changed'
                      ELSE 'unchanged' END AS status"""
-    return old.join(new, keys, "full").selectExpr(*keys, status, "old_bytes", "new_bytes", "old_mtime", "new_mtime")
+    return sides.selectExpr(*FILE_KEY, "import_id", status, "old_bytes", "new_bytes", "old_mtime", "new_mtime")
 
 
 def silent_changes(trail: DataFrame) -> DataFrame:
@@ -205,13 +226,16 @@ def tree_summaries(outcomes: DataFrame, entries: DataFrame) -> DataFrame:
     return summaries.select("tree_id", "accepted_count", "rejected_count", *held.columns[1:], "removed_count")
 
 
+def as_cataloged(trail: DataFrame) -> DataFrame:
+    """A trail with each path's type as the catalog has it, which is the same however the imports are batched."""
+    first_type = f"last(if(status IN ('stored', 'new'), type, NULL)) IGNORE NULLS OVER ({_HISTORY})"
+    return trail.withColumn("type", F.expr(first_type))
+
+
 def hold_back(verdicts: DataFrame, alerts: DataFrame) -> DataFrame:
-    """Reject each tree's first alerted import as a 'mass_change', and so its later ones, which would complete it."""
+    """Mark as `held` each tree's first alerted import, and its later accepted ones, which would complete the change."""
     first_alerts = alerts.groupBy("tree_id").agg(F.min("import_id").alias("held_from"))
-    held = "accepted AND import_id >= held_from"
-    revised = {
-        "accepted": F.expr(f"if({held}, false, accepted)"),
-        "rejection": F.expr(f"if({held}, 'mass_change', rejection)"),
-        "next_import_id": F.nullif("next_import_id", "held_from"),
-    }
+    held = F.expr("accepted AND coalesce(import_id >= held_from, false)")
+    revised = {"held": held, "accepted": F.col("accepted") & ~held}
+    revised["next_import_id"] = F.nullif("next_import_id", "held_from")
     return join_back(verdicts, first_alerts, "tree_id", "left").withColumns(revised).drop("held_from")

@@ -6,7 +6,7 @@ from pyspark.sql import SparkSession
 
 from treeledger.jobs.workspace import CATALOG_TABLES, GALLERY_TABLES
 from treeledger.sources.contents import TableContents
-from treeledger.sources.folders import qualified
+from treeledger.sources.folders import qualified, unused
 from treeledger.sources.scratch import output_folder
 from treeledger.sources.store import Store
 from treeledger.sources.tables import read_table
@@ -25,6 +25,11 @@ def run_folder(spark: SparkSession, out: str | None) -> str:
     return qualified(spark, out) if out else output_folder(spark, "treeledger-run")
 
 
+def new_output(spark: SparkSession, out: str | None, name: str) -> str:
+    """A folder for one run's files below `out`: `name` the first time, then `name-2` and so on."""
+    return unused(spark, f"{run_folder(spark, out)}/{name}")
+
+
 def catalog_store(spark: SparkSession, tables: str, out: str | None) -> Store:
     """The catalog store below `out`, starting from the given tables."""
     return Store(spark, f"{run_folder(spark, out)}/catalog").adopt(tables, *CATALOG_TABLES)

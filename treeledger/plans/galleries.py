@@ -128,7 +128,7 @@ def thumbnail_generation(spark: SparkSession, tables: str, out: str | None = Non
     """Render and record the missing previews, and return how each fared."""
     out = run_folder(spark, out)
     store = gallery_store(spark, tables, out)
-    return gallery.generate_thumbnails(store, stored_contents(spark, tables), f"{out}/thumbnails").select(
+    return gallery.generate_thumbnails(store, stored_contents(spark, tables), f"{out}/thumbnails").thumbnails.select(
         hex_text("orig_sha256").alias("sha256"),
         "variant",
         F.expr("if(file_name IS NULL, 'failed', 'rendered') AS status"),
@@ -136,3 +136,9 @@ def thumbnail_generation(spark: SparkSession, tables: str, out: str | None = Non
         "thumb_w",
         "thumb_h",
     )
+
+
+def exif_backfill(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
+    """Fill the image table's Exif column from the picture files, and return each image's camera data."""
+    read = gallery.backfill_exif(gallery_store(spark, tables, out), stored_contents(spark, tables))
+    return read.select("image_id", "status", "camera.*")

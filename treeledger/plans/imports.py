@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from treeledger.jobs.importer import Safeguards, export_listings, import_waiting
 from treeledger.operators import listings, moves, snapshots
-from treeledger.plans.defaults import catalog_store, run_folder
+from treeledger.plans.defaults import catalog_store, new_output
 from treeledger.sources.store import Replace, Version
 from treeledger.sources.tables import read_table, read_tables, stream_table
 from treeledger.sources.tsv import read_entries_tsv
@@ -54,11 +54,12 @@ def import_events(spark: SparkSession, tables: str, out: str | None = None) -> D
 def guarded_import(
     spark: SparkSession, tables: str, out: str | None = None, max_change_share: float = 0.5
 ) -> DataFrame:
-    """Apply the waiting imports, but hold back a tree from its first mass change on. Returns each import's outcome."""
+    """Apply the waiting imports, but leave a tree's waiting from its first mass change on. Returns how each fared."""
     catalog, safeguards = catalog_store(spark, tables, out), Safeguards(max_change_share=max_change_share)
     before, after = catalog.latest(), import_waiting(catalog, read_table(spark, tables, "listings"), safeguards)
-    outcomes = after.appended_since(before, "import_outcomes")
-    return outcomes.withColumn("held_back", outcomes.rejection.eqNullSafe("mass_change")).drop("rejection")
+    held = after.read("held_imports").selectExpr("import_id", "tree_id", "'held' AS outcome")
+    outcomes = after.appended_since(before, "import_outcomes").unionByName(held, allowMissingColumns=True)
+    return outcomes.withColumn("held_back", outcomes.outcome == "held").drop("rejection")
 
 
 def snapshot_import_stream(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
@@ -70,7 +71,7 @@ def snapshot_import_stream(spark: SparkSession, tables: str, out: str | None = N
 
 def listing_tsv_load(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
     """Export the listings as catalog rows in tab-separated files, and return what loading those gives."""
-    folder = f"{run_folder(spark, out)}/tsv"
+    folder = new_output(spark, out, "tsv")
     export_listings(read_table(spark, tables, "listings"), folder)
     return read_entries_tsv(spark, folder)
 

@@ -178,13 +178,26 @@ FROM damage WHERE 2 * (files_deleted + files_changed) > files_before
 """
 
 GUARDED_IMPORT = f"""
-WITH judged AS (
+WITH {IMPORT_STATES},
+first_types AS (
+    SELECT tree_id, path, import_id AS since, type FROM fresh
+    UNION ALL SELECT tree_id, path, -9223372036854775808, type FROM catalog_entries
+),
+cataloged AS (
+    SELECT p.* REPLACE (f.type AS type)
+    FROM previous p ASOF JOIN first_types f ON f.tree_id = p.tree_id AND f.path = p.path AND p.import_id > f.since
+),
+alerts AS (
+    SELECT import_id, p.tree_id FROM cataloged p LEFT JOIN listed l USING (import_id, path) WHERE p.type = 'file'
+    GROUP BY ALL HAVING 2 * count(*) FILTER (l.mtime_ms IS DISTINCT FROM p.mtime_ms) > count(*)
+),
+judged AS (
     SELECT *, outcome <> 'rejected' AND EXISTS (
-        FROM ({MASS_CHANGE_ALERTS}) a WHERE a.tree_id = o.tree_id AND a.import_id <= o.import_id) AS held_back
+        FROM alerts a WHERE a.tree_id = o.tree_id AND a.import_id <= o.import_id) AS held_back
     FROM ({IMPORT_LEDGER}) o
 )
 SELECT * FROM judged WHERE NOT held_back
-UNION ALL BY NAME SELECT import_id, tree_id, 'rejected' AS outcome, held_back FROM judged WHERE held_back
+UNION ALL BY NAME SELECT import_id, tree_id, 'held' AS outcome, held_back FROM judged WHERE held_back
 """
 
 MOVE_DETECTION = f"""

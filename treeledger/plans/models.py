@@ -11,7 +11,7 @@ from treeledger.models.growth import growth_forecast
 from treeledger.models.training import save_model
 from treeledger.models.tree_profiles import cluster_trees
 from treeledger.operators.listings import judge_imports
-from treeledger.plans.defaults import REPORT_TIME, run_folder
+from treeledger.plans.defaults import REPORT_TIME, new_output
 from treeledger.sources.scratch import materialize
 from treeledger.sources.tables import read_table, read_tables
 
@@ -32,7 +32,7 @@ def file_change_model(
     files = materialize(_with_held_out(labelled, "tree_id"))
     model = file_change.fit(files.where("NOT held_out"))
     scored = file_change.score(model, files)
-    save_model(spark, model, file_change.quality(scored.where("held_out")), f"{run_folder(spark, out)}/file_change")
+    save_model(spark, model, file_change.quality(scored.where("held_out")), new_output(spark, out, "file_change"))
     return scored.select("tree_id", "path", "held_out", "changed", "probability")
 
 
@@ -42,7 +42,7 @@ def import_duration_model(spark: SparkSession, tables: str, out: str | None = No
     model = import_duration.fit(timed.where("NOT held_out"))
     predicted = import_duration.predict(model, timed)
     quality = import_duration.quality(predicted.where("held_out"))
-    save_model(spark, model, quality, f"{run_folder(spark, out)}/import_duration")
+    save_model(spark, model, quality, new_output(spark, out, "import_duration"))
     return predicted.select("import_id", "held_out", "seconds", "predicted_seconds")
 
 
@@ -54,7 +54,7 @@ def tree_growth_forecast(spark: SparkSession, tables: str) -> DataFrame:
 def tree_profile_clusters(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
     """Cluster the trees by their mix of file types, store the cluster means, and return each tree's cluster."""
     clustering = cluster_trees(read_table(spark, tables, "catalog_entries"))
-    clustering.means_table(spark).write.parquet(f"{run_folder(spark, out)}/cluster_means")
+    clustering.means_table(spark).write.parquet(new_output(spark, out, "cluster_means"))
     return clustering.trees
 
 

@@ -8,9 +8,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from treeledger.functions.previews import hex_text
 from treeledger.jobs import maintenance
+from treeledger.jobs.workspace import CATALOG_TABLES, GALLERY_TABLES
 from treeledger.operators import images, integrity, ledger
-from treeledger.plans.defaults import HIDDEN_NAMES, MONTH_BEFORE, catalog_store, gallery_store, stored_contents
-from treeledger.sources.tables import read_table, read_tables
+from treeledger.plans.defaults import (
+    HIDDEN_NAMES,
+    MONTH_BEFORE,
+    catalog_store,
+    gallery_store,
+    run_folder,
+    stored_contents,
+)
+from treeledger.sources.store import Store
+from treeledger.sources.tables import FILE_KEY, read_table, read_tables
 
 
 def dangling_references(spark: SparkSession, tables: str) -> DataFrame:
@@ -75,3 +84,19 @@ def lost_event_requeue(spark: SparkSession, tables: str, out: str | None = None)
     """Rebuild the events that never reached the stream from the ledger, put them in the outbox, and return them."""
     messages = read_table(spark, tables, "stream_messages")
     return maintenance.requeue_lost_events(catalog_store(spark, tables, out), messages).drop("queued_at")
+
+
+def catalog_restore(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
+    """Rebuild the catalog from damaged backups, and return it with the number of versions that each row replaced."""
+    catalog = catalog_store(spark, tables, out)
+    restored = maintenance.restore_catalog(catalog, read_table(spark, tables, "restored_entries")).entries
+    replacing = restored.where("superseded > 0").select(*FILE_KEY, "superseded")
+    return catalog.read("catalog_entries").join(replacing, FILE_KEY, "left").fillna({"superseded": 0})
+
+
+def retired_tree_purge(
+    spark: SparkSession, tables: str, out: str | None = None, since: datetime = MONTH_BEFORE
+) -> DataFrame:
+    """Drop the trees that are no longer scanned from all tables at once, and return how many rows each lost."""
+    store = Store(spark, f"{run_folder(spark, out)}/purged").adopt(tables, *CATALOG_TABLES, *GALLERY_TABLES)
+    return maintenance.purge_retired_trees(store, store, since)

@@ -115,3 +115,47 @@ WHERE reason IS NOT NULL
 LOST_EVENT_REQUEUE = f"""
 SELECT event_id AS id, 'ImportFinished' AS name, payload FROM ({EVENT_DELIVERY_AUDIT}) WHERE status = 'lost'
 """
+
+CATALOG_RESTORE = """
+WITH chosen AS (
+    SELECT *, count(*) OVER (PARTITION BY tree_id, path) - 1 AS superseded
+    FROM restored_entries
+    WHERE COLUMNS(* EXCLUDE (ext1)) IS NOT NULL AND type IN ('file', 'directory', 'link', 'other')
+    QUALIFY row_number() OVER (
+        PARTITION BY tree_id, path
+        ORDER BY last_change_at DESC, mtime DESC, bytes DESC, first_discovery_at DESC, type DESC, ext1 DESC NULLS LAST
+    ) = 1
+)
+FROM chosen c
+WHERE NOT EXISTS (FROM tombstones t WHERE t.tree_id = c.tree_id AND t.path = c.path AND removed_at > last_change_at)
+"""
+
+RETIRED_TREE_PURGE = """
+WITH retired AS (
+    SELECT tree_id FROM imports
+    EXCEPT SELECT tree_id FROM imports WHERE waiting OR started_at >= TIMESTAMPTZ '2024-06-01 00:00:00+00'
+),
+lost_images AS (FROM images SEMI JOIN retired USING (tree_id)),
+lost_galleries AS (SELECT DISTINCT gallery_id, tree_id FROM galleries SEMI JOIN retired USING (tree_id)),
+gone AS (
+    SELECT tree_id, 'imports' AS table_name FROM imports
+    UNION ALL SELECT tree_id, 'catalog_entries' FROM catalog_entries
+    UNION ALL SELECT tree_id, 'tombstones' FROM tombstones
+    UNION ALL SELECT tree_id, 'images' FROM images
+    UNION ALL SELECT tree_id, 'galleries' FROM galleries
+    UNION ALL SELECT tree_id, 'gallery_access' FROM gallery_access JOIN lost_galleries USING (gallery_id)
+    UNION ALL
+    SELECT coalesce(tree_id, (SELECT min(tree_id) FROM lost_images l WHERE l.image_id = i.image_id)), 'gallery_items'
+    FROM gallery_items i LEFT JOIN lost_galleries USING (gallery_id)
+    UNION ALL
+    SELECT (SELECT min(tree_id) FROM lost_images WHERE sha256 = orig_sha256), 'thumbnails' FROM thumbnails
+    WHERE orig_sha256 NOT IN (SELECT sha256 FROM images ANTI JOIN retired USING (tree_id))
+),
+wanted AS (
+    SELECT tree_id, unnest(['imports', 'catalog_entries', 'tombstones', 'images', 'galleries', 'gallery_access',
+                            'gallery_items', 'thumbnails']) AS table_name
+    FROM retired
+)
+SELECT tree_id, table_name, count(gone.tree_id) AS rows_deleted
+FROM wanted LEFT JOIN gone USING (tree_id, table_name) GROUP BY ALL
+"""

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from treeledger.operators import images, viewer
-from treeledger.plans.defaults import run_folder
+from treeledger.plans.defaults import new_output
 from treeledger.sources.tables import read_tables
 
 
@@ -17,7 +17,7 @@ def account_gallery_index(spark: SparkSession, tables: str) -> DataFrame:
 def gallery_manifest_export(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
     """Write one JSON record per gallery page, and return the pictures that those records hold."""
     rows = viewer.manifest_rows(*read_tables(spark, tables, "galleries", "gallery_items", "images", "thumbnails"))
-    pages, folder = viewer.manifest_pages(rows), f"{run_folder(spark, out)}/manifests"
+    pages, folder = viewer.manifest_pages(rows), new_output(spark, out, "manifests")
     pages.write.json(folder)
     return spark.read.json(folder, pages.schema).select("*", F.inline("pictures")).select(rows.columns)
 

@@ -1,30 +1,38 @@
 """Reading and writing the bytes of chosen files, on the executors."""
 
+import hashlib
 import os
 import stat
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
+from io import BytesIO
+from typing import BinaryIO
+from urllib.parse import quote
 from uuid import uuid4
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem, LocalFileSystem
-from pyspark.sql import DataFrame
-from pyspark.sql.types import BinaryType, StructField, StructType
+from pyarrow.fs import FileSystem, FileType, LocalFileSystem
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from treeledger.frames import prefiltered
+from treeledger.functions.jpeg_header import END_OF_IMAGE, HeaderReader, jpeg_headers
+from treeledger.functions.previews import content_hash
 from treeledger.session import task_count
+from treeledger.sources.folders import TemporaryFolder, qualified
 from treeledger.sources.scratch import materialize
 from treeledger.sources.tables import FILE_KEY
 from treeledger.tasks import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-# A Spark row holds less than 2 GiB, so a larger file counts as unreadable.
-LARGEST_FILE = 2**31 - 2**20
 _FILES_PER_TASK = 500
 _BATCH_BYTES = 16 * 2**20
+_LARGEST_SPARK_VALUE = 2**31 - 2**25
 
 
 class Contents(ABC):
@@ -33,18 +41,25 @@ class Contents(ABC):
     def inspect(self, files: DataFrame, summarize: Callable[[DataFrame], DataFrame]) -> DataFrame:
         """Add to `files` what `summarize` makes of their `(tree_id, path, content)`; nulls if one cannot be read.
 
-        Each file is summarized where it is read, so no content is shuffled.
+        This is for small files, such as configs. Each is summarized where it is read, so no content is shuffled.
         """
         files = materialize(files)
-        return files.join(summarize(self._scan(files.select(FILE_KEY))), FILE_KEY, "left")
+        return files.join(summarize(self.fetch(files.select(FILE_KEY))), FILE_KEY, "left")
 
     @abstractmethod
     def fetch(self, files: DataFrame) -> DataFrame:
-        """The `files` that can be read, with their `content`, spread evenly for heavy work on each."""
+        """At least the readable ones of some files, with their whole `content`, wherever that is cheapest."""
 
     @abstractmethod
-    def _scan(self, keys: DataFrame) -> DataFrame:
-        """At least the readable ones of some files, with their `content`, wherever that is cheapest."""
+    def describe(self, files: DataFrame, header: HeaderReader | None = None) -> DataFrame:
+        """Add to `files` of any size their `actual` hash and the columns of `header`; nulls if one cannot be read."""
+
+    @abstractmethod
+    def intact_pictures(self, files: DataFrame) -> DataFrame:
+        """The `files` that still have their `sha256` and end like a JPEG, spread evenly for heavy work on each.
+
+        Each has either its `content` or, if that is too large to carry, the `uri` to read it from.
+        """
 
 
 @dataclass(frozen=True)
@@ -54,49 +69,100 @@ class TableContents(Contents):
     table: DataFrame
 
     def fetch(self, files: DataFrame) -> DataFrame:
-        """Moves the chosen contents once: the join reuses the partitioning that spreads them."""
-        return self._scan(files).repartition(task_count(files, _FILES_PER_TASK), *FILE_KEY).join(files, FILE_KEY)
+        return prefiltered(self.table.where("content IS NOT NULL"), files, FILE_KEY)
+
+    def describe(self, files: DataFrame, header: HeaderReader | None = None) -> DataFrame:
+        def summarize(found: DataFrame) -> DataFrame:
+            hashed = found.withColumn("actual", content_hash("content"))
+            return jpeg_headers(hashed, header) if header else hashed.drop("content")
 
-    def _scan(self, keys: DataFrame) -> DataFrame:
-        return prefiltered(self.table.where("content IS NOT NULL"), keys, FILE_KEY)
+        return self.inspect(files, summarize)
+
+    def intact_pictures(self, files: DataFrame) -> DataFrame:
+        """Moves the chosen contents once: the join reuses the partitioning that spreads them."""
+        spread = self.fetch(files).repartition(task_count(files, _FILES_PER_TASK), *FILE_KEY).join(files, FILE_KEY)
+        intact = (content_hash("content") == F.col("sha256")) & F.endswith("content", F.lit(END_OF_IMAGE))
+        return spread.where(F.coalesce(intact, F.lit(False))).withColumn("uri", F.lit(None).cast("string"))
 
 
+@dataclass(frozen=True)
 class DiskContents(Contents):
-    """Contents read from each file's own path, which every executor must mount."""
+    """Contents read from each file's own path, which every executor must mount. Each file is opened in one step.
+
+    Hashing takes a file in chunks. A picture of more than `largest_carried` bytes is never loaded whole.
+    """
+
+    largest_carried: int = 128 * 2**20
 
     def fetch(self, files: DataFrame) -> DataFrame:
-        """Spreads the paths, and moves no content."""
-        schema = StructType([*files.schema, StructField("content", BinaryType())])
-        return files.repartition(task_count(files, _FILES_PER_TASK), *FILE_KEY).mapInArrow(_read_files, schema)
+        """No Spark value holds 2 GiB, so such a file has a null `content`."""
+        return _with_each_file(files, _whole, "content binary", keep_unread=False)
+
+    def describe(self, files: DataFrame, header: HeaderReader | None = None) -> DataFrame:
+        added = f"actual binary, {header.columns}" if header else "actual binary"
+        return _with_each_file(materialize(files), partial(_described, header=header), added, keep_unread=True)
+
+    def intact_pictures(self, files: DataFrame) -> DataFrame:
+        read = partial(_picture, largest_carried=self.largest_carried)
+        found = _with_each_file(files, read, "actual binary, content binary, uri string", keep_unread=False)
+        return found.where("actual = sha256").drop("actual")
+
 
-    def _scan(self, keys: DataFrame) -> DataFrame:
-        return self.fetch(keys)
+def _whole(file: BinaryIO, size: int) -> tuple:
+    return (file.read() if size <= _LARGEST_SPARK_VALUE else None,)
 
 
-def _read_file(path: str) -> bytes | None:
+def _described(file: BinaryIO, size: int, header: HeaderReader | None) -> tuple:
+    values = header.read(file) if header else ()
+    file.seek(0)
+    return hashlib.file_digest(file, "sha256").digest(), *values
+
+
+def _picture(file: BinaryIO, size: int, largest_carried: int) -> tuple:
+    """The hash, if the file ends like a JPEG, and its content or its URI."""
+    content = file.read() if size <= largest_carried else None
+    source = file if content is None else BytesIO(content)
+    digest = hashlib.file_digest(source, "sha256").digest()
+    source.seek(max(size - len(END_OF_IMAGE), 0))
+    uri = f"file://{quote(os.path.abspath(file.name))}" if content is None else None
+    return (digest, content, uri) if source.read() == END_OF_IMAGE else (None, None, None)
+
+
+def _with_each_file(
+    files: DataFrame, read: Callable[[BinaryIO, int], tuple], added: str, keep_unread: bool
+) -> DataFrame:
+    """Spread the paths over tasks, and add the columns that `read` makes of each open file and its size."""
+    added_schema = StructType.fromDDL(added)
+    fields = pa.struct(to_arrow_schema(added_schema))
+
+    def read_all(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found, size = {}, 0
+            for index, path in enumerate(batch["path"].to_pylist()):
+                if (values := _read_file(path, read)) or keep_unread:
+                    found[index] = values
+                    size += sum(len(value) for value in values or () if isinstance(value, bytes))
+                if found and (size >= _BATCH_BYTES or index == len(batch) - 1):
+                    columns = [*batch.take(list(found)).columns, *pa.array(found.values(), fields).flatten()]
+                    yield pa.record_batch(columns, [*batch.schema.names, *added_schema.names])
+                    found, size = {}, 0
+
+    spread = files.repartition(task_count(files, _FILES_PER_TASK), *FILE_KEY)
+    return spread.mapInArrow(read_all, StructType([*files.schema, *added_schema]))
+
+
+def _read_file(path: str, read: Callable[[BinaryIO, int], tuple]) -> tuple | None:
     """A link is followed, but only a regular file is opened: reading a pipe would block for ever."""
     try:
         status = os.stat(path.encode())
-        if not stat.S_ISREG(status.st_mode) or status.st_size > LARGEST_FILE:
+        if not stat.S_ISREG(status.st_mode):
             return None
         with open(path.encode(), "rb") as file:
-            return file.read()
+            return read(file, status.st_size)
     except (OSError, ValueError):
         return None
 
 
-def _read_files(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        found, size = {}, 0
-        for index, path in enumerate(batch["path"].to_pylist()):
-            if (content := _read_file(path)) is not None:
-                found[index] = content
-                size += len(content)
-            if found and (size >= _BATCH_BYTES or index == len(batch) - 1):
-                yield batch.take(list(found)).append_column("content", pa.array(found.values(), pa.binary()))
-                found, size = {}, 0
-
-
 def mounted_path(folder: str) -> str | None:
     """The absolute path of a folder on a mounted file system, or None if it is given as a remote URI."""
     if folder.startswith("file:"):
@@ -104,21 +170,35 @@ def mounted_path(folder: str) -> str | None:
     return None if "://" in folder else os.path.abspath(folder)
 
 
+def resolved_folder(spark: SparkSession, folder: str) -> str:
+    """A folder as executors open it. Like a state folder, one without a scheme is on Spark's default file system."""
+    folder = qualified(spark, folder)
+    return mounted_path(folder) or folder
+
+
 def write_files(rows: DataFrame, folder: str) -> DataFrame:
-    """Write each non-null `content` to `<folder>/<file_name>`, and pass on all rows without that column.
+    """Write each non-null `content` to `<folder>/<file_name>` now, and return all rows without that column.
 
-    The folder is a shared mount, or a URI that Arrow can open. A file gets its name only once it is complete, so a
-    task that is lost or run twice does no harm. Nothing is written until an action runs.
+    The folder is a shared mount, or a URI that Arrow can open. A task fails unless it sees a marker that was put there
+    for it, so files never scatter over local disks. A file gets its name only once it is complete, so a task that is
+    lost or run twice does no harm.
     """
-    return rows.mapInArrow(partial(_write_files, folder=mounted_path(folder) or folder), rows.drop("content").schema)
+    spark = rows.sparkSession
+    marker = TemporaryFolder(spark, folder)
+    try:
+        write = partial(_write_files, folder=resolved_folder(spark, folder), marker=os.path.basename(marker.path))
+        return materialize(rows.mapInArrow(write, rows.drop("content").schema))
+    finally:
+        marker.remove()
 
 
-def _write_files(batches: Iterable[pa.RecordBatch], folder: str) -> Iterator[pa.RecordBatch]:
+def _write_files(batches: Iterable[pa.RecordBatch], folder: str, marker: str) -> Iterator[pa.RecordBatch]:
     if "://" in folder:
         system, folder = FileSystem.from_uri(folder.replace("s3a://", "s3://", 1))
     else:
         system = LocalFileSystem()
-    system.create_dir(folder)
+    if system.get_file_info(f"{folder}/{marker}").type == FileType.NotFound:
+        raise RuntimeError(f"{folder} is not shared with this executor")
     unfinished = f"{folder}/.{uuid4().hex}.part"
     for batch in batches:
         for name, content in zip(batch["file_name"], batch["content"]):

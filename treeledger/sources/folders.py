@@ -1,5 +1,6 @@
 """The few file operations that Spark has no API for, on any file system that Spark can reach."""
 
+from itertools import chain, count
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -22,6 +23,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(located)
 
 
+def unused(spark: SparkSession, path: str) -> str:
+    """The path, or if it is taken the first free one of `<path>-2`, `<path>-3` and so on."""
+    candidates = chain([path], (f"{path}-{number}" for number in count(2)))
+    return next(candidate for candidate in candidates if not exists(spark, candidate))
+
+
 def children(spark: SparkSession, folder: str, pattern: str = "*") -> list[str]:
     """The sorted names in a folder that match a wildcard pattern."""
     system, located = _locate(spark, f"{folder}/{pattern}")
@@ -55,13 +62,19 @@ def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
         stream.close()
 
 
-def publish(spark: SparkSession, source: str, target: str) -> None:
+def move(spark: SparkSession, source: str, target: str) -> None:
     """Rename a folder to a name that must be free."""
     system, located = _locate(spark, target)
     system.mkdirs(located.getParent())
-    renamed = not system.exists(located) and system.rename(_locate(spark, source)[1], located)
+    if system.exists(located) or not system.rename(_locate(spark, source)[1], located):
+        raise FileExistsError(f"{target} was written by another job in the meantime")
+
+
+def publish(spark: SparkSession, source: str, target: str) -> None:
+    """Move a folder to a name that other jobs may want at the same moment."""
+    move(spark, source, target)
     # If the name was taken between the test and the rename, Hadoop moves the source into the folder of that name.
-    if not renamed or exists(spark, f"{target}/{source.rpartition('/')[2]}"):
+    if exists(spark, f"{target}/{source.rpartition('/')[2]}"):
         raise FileExistsError(f"{target} was written by another job in the meantime")
 
 

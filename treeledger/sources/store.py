@@ -10,25 +10,16 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 from fnmatch import fnmatch
 from functools import partial, reduce
+from itertools import filterfalse
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from treeledger.session import concurrently
-from treeledger.sources import folders
+from treeledger.sources import buckets, folders
 from treeledger.sources.tables import columns, read_parts, stream_parts, table_path
 
-# The sort order of the large tables. They are split into shard folders by the first column, so that reading or
-# replacing one tree or gallery touches one shard, and within it a run of neighbouring files.
-CLUSTERING = {
-    "catalog_entries": ("tree_id", "path"),
-    "tombstones": ("tree_id", "removed_at", "path"),
-    "images": ("tree_id", "path"),
-    "gallery_items": ("gallery_id", "seq"),
-}
-DEFAULT_SHARDS = 8
-
 _INDEX_FILE = "tables.json"
 _WILDCARDS = "*?[]{}\\"
 
@@ -53,7 +44,15 @@ class Replace:
     scope: DataFrame | None = None
 
 
-Change = Append | Replace
+@dataclass(frozen=True)
+class Note:
+    """Keep a short text beside the tables, such as how far a consumer has got. None removes it."""
+
+    name: str
+    value: str | None
+
+
+Change = Append | Replace | Note
 
 
 def apply_change(stored: DataFrame, change: Replace) -> DataFrame:
@@ -65,23 +64,21 @@ def apply_change(stored: DataFrame, change: Replace) -> DataFrame:
 class Store:
     """The tables in one folder. Any number of jobs may read them; of two that write at once, the later one fails."""
 
-    def __init__(self, spark: SparkSession, folder: str, shards: int = DEFAULT_SHARDS):
-        """`shards` counts only for a new store; an existing one keeps the number that it was created with."""
+    def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folders.qualified(spark, folder)
-        self._shards = shards
         if set(self.folder) & set(_WILDCARDS):
             raise ValueError(f"Spark would read {self.folder} as a pattern; choose a path without any of {_WILDCARDS}")
 
     def latest(self) -> "Version":
         """The newest version. A store that was never written to has empty tables."""
         newest = folders.last_child(self.spark, f"{self.folder}/versions")
-        return Version(self, 0, self._shards) if newest is None else self.version(int(newest))
+        return Version(self, 0) if newest is None else self.version(int(newest))
 
     def version(self, number: int) -> "Version":
         """The tables as an earlier commit left them. Versions count from 1."""
-        index = folders.read_bytes(self.spark, f"{self.folder}/{_version_folder(number)}/{_INDEX_FILE}")
-        return Version(self, number, **json.loads(index))
+        index = json.loads(folders.read_bytes(self.spark, f"{self.folder}/{_version_folder(number)}/{_INDEX_FILE}"))
+        return Version(self, number, index["parts"], index["adopted"], index["progress"])
 
     def obsolete_folders(self, keep_versions: int = 2) -> list[str]:
         """Folders that may be deleted because none of the newest versions uses them.
@@ -105,7 +102,7 @@ class Store:
             source = folders.qualified(self.spark, tables_folder)
             adopted = {table: table_path(source, table) for table in tables}
             parts = {table: [path] for table, path in adopted.items()}
-            Version(self, 1, self._shards, parts, adopted)._publish(self._staging())
+            Version(self, 1, parts, adopted)._publish(self._staging())
         return self
 
     def read(self, table: str) -> DataFrame:
@@ -124,42 +121,50 @@ class Store:
 
 @dataclass(frozen=True)
 class Version:
-    """All tables of a store at one moment. `progress` holds the last batch applied by each stream consumer."""
+    """All tables and notes of a store at one moment."""
 
     store: Store
     number: int
-    shards: int
     parts: Mapping[str, list[str]] = field(default_factory=dict)
     adopted: Mapping[str, str] = field(default_factory=dict)
-    progress: Mapping[str, str] = field(default_factory=dict)
+    notes: Mapping[str, str] = field(default_factory=dict)
+
+    def has(self, table: str) -> bool:
+        """Whether anything is stored for a table. This takes no Spark job."""
+        return bool(self.parts.get(table))
 
     def read(self, table: str, near: DataFrame | None = None) -> DataFrame:
-        """A table. If it is only going to be joined with `near`, shards that cannot match those rows are left out."""
-        return self._read(table, self.parts.get(table, []) if near is None else self._touched(table, near))
+        """A table. If it is only going to be joined with `near`, buckets that cannot match those rows are left out."""
+        parts = self.parts.get(table, [])
+        return self._read(table, parts if near is None else buckets.parts_near(table, parts, near))
 
     def read_tree(self, table: str, tree_id: int) -> DataFrame:
-        """One tree's rows. A table that is clustered by tree is read from that tree's shard alone."""
-        parts = self.parts.get(table, [])
-        if table in CLUSTERING and CLUSTERING[table][0] == "tree_id":
-            parts = _in_shards(parts, {tree_id % self.shards})
-        return self._read(table, parts).where(F.col("tree_id") == tree_id)
+        """One tree's rows. A table that is bucketed by tree is read from that tree's bucket alone."""
+        tree = self.store.spark.range(1, numPartitions=1).select(F.lit(tree_id).alias("tree_id"))
+        return self.read(table, near=tree).where(F.col("tree_id") == tree_id)
 
     def appended_since(self, earlier: "Version", table: str) -> DataFrame:
         """The rows appended to a table after an earlier version, unless the table has been rewritten since."""
         new = set(self.parts.get(table, [])) - set(earlier.parts.get(table, []))
         return self._read(table, sorted(part for part in new if "/appended/" in part))
 
-    def commit(self, *changes: Change, progress: Mapping[str, str] | None = None) -> "Version":
-        """Apply at most one change per table, all at once. Raises FileExistsError if this version is outdated."""
+    def commit(self, *changes: Change) -> "Version":
+        """Apply at most one change per table, all at once. Raises FileExistsError if this version is outdated.
+
+        Changes that add no row and have an empty scope write nothing, and alone make no new version.
+        """
+        notes = {**self.notes, **{note.name: note.value for note in changes if isinstance(note, Note)}}
+        notes = {name: value for name, value in notes.items() if value is not None}
+        changes = [change for change in changes if not isinstance(change, Note)]
         if len({change.table for change in changes}) < len(changes):
             raise ValueError("a commit takes one change per table")
-        if not changes and not progress:
-            return self
         staging = self.store._staging()
         written = concurrently(self.store.spark, *(partial(self._stage, change, staging) for change in changes))
         parts = {**self.parts, **{change.table: paths for change, paths in zip(changes, written)}}
-        progress = {**self.progress, **(progress or {})}
-        return Version(self.store, self.number + 1, self.shards, parts, self.adopted, progress)._publish(staging)
+        parts = {table: paths for table, paths in parts.items() if paths}
+        if (parts, notes) == (self.parts, self.notes):
+            return self
+        return Version(self.store, self.number + 1, parts, self.adopted, notes)._publish(staging)
 
     def _read(self, table: str, parts: list[str]) -> DataFrame:
         paths = [part if part == self.adopted.get(table) else f"{self.store.folder}/{part}" for part in parts]
@@ -172,36 +177,26 @@ class Version:
             return parts + self._write(table, change.rows, staging, "appended")
         if change.scope is None:
             return [] if change.rows is None else self._write(table, change.rows, staging, "rewritten")
-        touched = self._touched(table, change.scope)
-        if not touched and change.rows is None:
-            return parts
-        rows = apply_change(self._read(table, touched), change)
-        return sorted(set(parts) - set(touched)) + self._write(table, rows, staging, "rewritten")
-
-    def _shard(self, table: str) -> Column:
-        return F.pmod(CLUSTERING[table][0], F.lit(self.shards)).alias("shard")
-
-    def _touched(self, table: str, scope: DataFrame) -> list[str]:
-        parts = self.parts.get(table, [])
-        if all(_shard_of(part) is None for part in parts) or CLUSTERING[table][0] not in scope.columns:
-            return parts
-        return _in_shards(parts, set(scope.agg(F.collect_set(self._shard(table))).first()[0]))
+        touched = buckets.parts_near(table, parts, change.scope)
+        if touched and len(touched) == len(parts) and change.scope.isEmpty():
+            touched = []
+        rows = apply_change(self._read(table, touched), change) if touched else change.rows
+        untouched = list(filterfalse(set(touched).__contains__, parts))
+        return untouched + ([] if rows is None else self._write(table, rows, staging, "rewritten"))
 
     def _write(self, table: str, rows: DataFrame, staging: str, kind: str) -> list[str]:
-        target, part = f"{staging}/{kind}/{table}", f"{_version_folder(self.number + 1)}/{kind}/{table}"
-        rows = rows.select(columns(table))
-        if table not in CLUSTERING:
-            # Appended files pile up, so each append should add as few as its size allows.
-            (rows.hint("rebalance") if kind == "appended" else rows).write.parquet(target)
-            return [part]
-        # Ranges of the whole sort key spread even a giant tree over many tasks.
-        order = ("shard", *CLUSTERING[table])
-        clustered = rows.select("*", self._shard(table)).repartitionByRange(*order).sortWithinPartitions(*order)
-        clustered.write.partitionBy("shard").parquet(target)
-        return [f"{part}/{name}" for name in folders.children(self.store.spark, target, "shard=*")]
+        part, stored = f"{_version_folder(self.number + 1)}/{kind}/{table}", self.parts.get(table, [])
+        attempt = folders.TemporaryFolder(self.store.spark, f"{self.store.folder}/staging")
+        try:
+            folder, names = buckets.write_parts(table, rows.select(columns(table)), stored, attempt.path)
+            if names:
+                folders.move(self.store.spark, folder, f"{staging}/{kind}/{table}")
+        finally:
+            attempt.remove()
+        return [f"{part}/{name}".rstrip("/") for name in names]
 
     def _publish(self, staging: str) -> "Version":
-        index = {"shards": self.shards, "parts": self.parts, "adopted": self.adopted, "progress": self.progress}
+        index = {"parts": self.parts, "adopted": self.adopted, "progress": self.notes}
         folders.write_bytes(self.store.spark, f"{staging}/{_INDEX_FILE}", json.dumps(index, indent=1).encode())
         folders.publish(self.store.spark, staging, f"{self.store.folder}/{_version_folder(self.number)}")
         return self
@@ -209,13 +204,3 @@ class Version:
 
 def _version_folder(number: int) -> str:
     return f"versions/{number:012d}"
-
-
-def _shard_of(part: str) -> int | None:
-    name = part.rpartition("/")[2]
-    return int(name.removeprefix("shard=")) if name.startswith("shard=") else None
-
-
-def _in_shards(parts: list[str], shards: set[int]) -> list[str]:
-    """The parts that may hold rows of some shards. An adopted table may hold rows of any."""
-    return [part for part in parts if _shard_of(part) in {None, *shards}]

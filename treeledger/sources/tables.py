@@ -12,17 +12,25 @@ IMPORT_KEY = ["tree_id", "import_id"]
 ROOT_KEY = ["tree_id", "root_path"]
 
 _COUNTS = "entry_count long, new_count long, changed_count long, deleted_count long"
+_LISTED = "tree_id long, import_id long, path string, type string, bytes long, mtime_ms long, error string"
+_ENTRY = (
+    "tree_id long, path string, ext1 string, type string, bytes long, mtime timestamp, "
+    "first_discovery_at long, last_change_at long"
+)
 
 SCHEMAS = {
     # Inputs.
-    "listings": "tree_id long, import_id long, path string, type string, bytes long, mtime_ms long, error string",
+    "listings": _LISTED,
     "file_contents": "tree_id long, path string, content binary",
+    "restored_entries": _ENTRY,
     # The catalog.
     "imports": "import_id long, tree_id long, root_path string, waiting boolean, started_at timestamp, "
     f"finished_at timestamp, {_COUNTS}",
     "import_outcomes": f"import_id long, tree_id long, outcome string, {_COUNTS}, rejection string",
-    "catalog_entries": "tree_id long, path string, ext1 string, type string, bytes long, mtime timestamp, "
-    "first_discovery_at long, last_change_at long",
+    "held_imports": "import_id long, tree_id long, root_path string, started_at timestamp",
+    "held_listings": _LISTED,
+    "catalog_entries": _ENTRY,
+    "quarantined_entries": f"{_ENTRY}, reason string",
     "tombstones": "tree_id long, path string, ext1 string, removed_at long",
     "outbox": "id string, name string, payload string, queued_at timestamp",
     "entry_history": "tree_id long, path string, version_no int, bytes long, mtime timestamp, valid_from long, "
@@ -85,6 +93,8 @@ def read_tables(spark: SparkSession, folder: str, *tables: str) -> list[DataFram
 def stream_parts(spark: SparkSession, table: str, path: str, files_per_batch: int | None = None) -> DataFrame:
     """The rows at a path as a stream, which goes on as files are added. Its folders may be wildcards."""
     reader = prepared(spark).readStream.schema(SCHEMAS[table]).option("recursiveFileLookup", "true")
+    # By default, a file that is dated a week before the newest one seen is silently ignored, as after a restore.
+    reader = reader.option("maxFileAge", "1000000d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # The file source takes a plain path for a folder. As a pattern it may be a single file too, or not exist yet.

@@ -1,15 +1,25 @@
 """Named, restartable stream consumers that write to a store."""
 
+import threading
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from treeledger.sources.scratch import materialize, scratch_scope
-from treeledger.sources.store import Change, Store, Version
+from treeledger.sources.store import Change, Note, Store, Version
 
 Handler = Callable[[Version, DataFrame], list[Change]]
 
+# State never expires, so it is kept on the executors' disks and not on their heaps.
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+_starting = threading.Lock()
+
 
 def subscribe(
     stream: DataFrame,
@@ -37,15 +47,28 @@ def subscribe(
             # Writing the batch down runs its stateful operators exactly once. Reading it through the outer session
             # gives the handler adaptive execution, and so skew handling, which the stream's own session turns off.
             rows = materialize(batch, spark)
-            if version.progress.get(name) != mark:
-                version = version.commit(*handler(version, rows), progress={name: mark})
+            if version.notes.get(name) != mark:
+                version = version.commit(*handler(version, rows), Note(name, mark))
         if check:
             check(version)
 
-    return (
+    writer = (
         stream.writeStream.foreachBatch(on_batch)
         .outputMode("update")
         .option("checkpointLocation", f"{store.folder}/consumers/{name}")
         .trigger(**({"processingTime": every} if every else {"availableNow": True}))
-        .start()
     )
+    return _start(stream.sparkSession, writer)
+
+
+def _start(spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
+    """A query copies its session's settings as it starts, so those that the owner left open are set only meanwhile."""
+    with _starting:
+        left_open = [key for key in _STATE_SETTINGS if spark.conf.get(key, None) is None]
+        try:
+            for key in left_open:
+                spark.conf.set(key, _STATE_SETTINGS[key])
+            return writer.start()
+        finally:
+            for key in left_open:
+                spark.conf.unset(key)

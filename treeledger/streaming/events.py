@@ -1,7 +1,7 @@
 """Consumers that pass the at-least-once event stream on in another form.
 
 None uses a watermark: a copy may come any time later, and a first copy must never be dropped for being late. The
-state is one small row per import.
+state is one small row per import, in RocksDB.
 """
 
 from pyspark.sql import DataFrame
@@ -11,10 +11,12 @@ from pyspark.sql.streaming import StreamingQuery
 from treeledger.functions.events import COUNTS
 from treeledger.operators.feeds import file_changes
 from treeledger.operators.messages import decode_messages, invalid, valid
-from treeledger.sources.store import Append, Change, Store, Version
+from treeledger.sources.store import Append, Change, Note, Store, Version
 from treeledger.sources.tables import IMPORT_KEY
 from treeledger.streaming.consumer import subscribe
 
+_BLOCKED_NOTE = "strict/blocked"
+
 
 class MalformedMessage(Exception):
     """A strict consumer has reached a message that it cannot handle."""
@@ -57,12 +59,14 @@ def consume_strictly(messages: DataFrame, store: Store, every: str | None = None
     """
 
     def handle(_: Version, decoded: DataFrame) -> list[Change]:
-        first_invalid = invalid(decoded).agg(F.min("message_id")).scalar()
-        reached = decoded.where(F.col("message_id") <= F.coalesce(first_invalid, "message_id"))
-        return [Append("handled_messages", reached.selectExpr("*", "if(status = 'ok', 'handled', 'blocked') AS state"))]
+        (blocked,) = invalid(decoded).agg(F.min("message_id")).first()
+        reached = decoded if blocked is None else decoded.where(F.col("message_id") <= blocked)
+        state = F.expr("if(status = 'ok', 'handled', 'blocked')")
+        handled = Append("handled_messages", reached.withColumn("state", state))
+        return [handled] if blocked is None else [handled, Note(_BLOCKED_NOTE, str(blocked))]
 
     def halt_if_blocked(version: Version) -> None:
-        if blocked := version.read("handled_messages").where("state = 'blocked'").first():
-            raise MalformedMessage(f"message {blocked.message_id} is malformed")
+        if _BLOCKED_NOTE in version.notes:
+            raise MalformedMessage(f"message {version.notes[_BLOCKED_NOTE]} is malformed")
 
     return subscribe(decode_messages(messages), store, "strict", handle, every, check=halt_if_blocked)

@@ -22,7 +22,7 @@ from treeledger.streaming.consumer import subscribe
 
 def _hourly_volume_changes(state: Version, decoded: DataFrame) -> list[Change]:
     """A copy with a lower message id than the known one takes over as the event, whose old hour gives it back."""
-    known = state.read("unique_events")
+    known = state.read("unique_events", near=decoded)
     earlier = known.selectExpr(*IMPORT_KEY, "message_id AS known_id")
     events = materialize(
         first_copies(decoded).join(earlier, IMPORT_KEY, "left").where("known_id IS NULL OR message_id < known_id")
@@ -52,8 +52,9 @@ def monitor_volume(messages: DataFrame, store: Store, every: str | None = None)
 
 
 def _tree_status_changes(state: Version, decoded: DataFrame) -> list[Change]:
-    status = state.read("tree_status")
-    known = state.read("unique_events").selectExpr(*IMPORT_KEY, "true AS known")
+    trees = materialize(decoded.select("tree_id").distinct())
+    status = state.read("tree_status", near=trees).join(trees, "tree_id", "left_semi")
+    known = state.read("unique_events", near=trees).selectExpr(*IMPORT_KEY, "true AS known")
     announced = materialize(first_copies(decoded).join(known, IMPORT_KEY, "left"))
     events = announced.where("known IS NULL")
 
@@ -76,7 +77,7 @@ def _tree_status_changes(state: Version, decoded: DataFrame) -> list[Change]:
             *(F.sum(name).alias(name) for name in ("event_count", "repeat_count", "late_count")),
         )
     )
-    return [Replace("tree_status", updated), Append("unique_events", events)]
+    return [Replace("tree_status", updated, trees), Append("unique_events", events)]
 
 
 def monitor_trees(messages: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
@@ -98,7 +99,8 @@ def monitor_delivery(
 
     def handle(state: Version, batch: DataFrame) -> list[Change]:
         deliveries = batch.where("sent_at IS NOT NULL").select(sent.columns).distinct()
-        revised = state.read("delivery_lags").join(deliveries.select(IMPORT_KEY).distinct(), IMPORT_KEY, "left_semi")
+        revised = state.read("delivery_lags", near=batch)
+        revised = revised.join(deliveries.select(IMPORT_KEY).distinct(), IMPORT_KEY, "left_semi")
         arrived = batch.where("finished_at IS NOT NULL")
         watched = arrived.select(finished.columns).union(revised.select(finished.columns))
         lag = "unix_micros(sent_at) - unix_micros(finished_at)"
