@@ -32,7 +32,7 @@ ODD_TEXTS = (
     prose(-1, words=40_000),
 )
 # Odd texts, a repeated row, an id with two texts and rows without an id.
-ODD_DOCS = (*enumerate(ODD_TEXTS), (100, prose(100)), (100, prose(100)), (100, prose(101)), (None, "no id"), (None, None))
+ODD_DOCS = (*enumerate(ODD_TEXTS), *[(100, prose(100))] * 2, (100, prose(101)), (None, "no id"), (None, None))
 
 
 def stored_rows(folder: str, table: str, *columns: str) -> list[tuple]:

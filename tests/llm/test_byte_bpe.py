@@ -77,7 +77,8 @@ def test_odd_rows_round_trip_without_a_shuffle(spark, ranks, expected):
 
 def test_null_and_unknown_ids_decode_to_null(spark, ranks):
     lists = [None, [], [ranks[b"a"]], [ranks[b"a"], None], [-1], [10**6]]
-    decoded = spark.createDataFrame(zip(lists), "ids array<int>").coalesce(1).select(ByteBpe(spark, ranks).decode("ids"))
+    rows = spark.createDataFrame(zip(lists), "ids array<int>").coalesce(1)
+    decoded = rows.select(ByteBpe(spark, ranks).decode("ids"))
     assert [row[0] for row in decoded.collect()] == [None, b"", b"a", None, None, None]
 
 

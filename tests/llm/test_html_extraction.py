@@ -23,7 +23,8 @@ LAYOUTS = {
         <tr><td><p>{terms}<p>Imprint</table>""",
     "marked": """<body class=has-sidebar><form><header><h1>Our site</h1></header><div id=cookieNotice>{teaser}</div>
         <main><article><header><h1>{title}</h1></header><div class="ad wide">{teaser}</div>{paragraphs}
-        <section id=comments><article><p>{comment}</article></section></article><aside>{teaser}</aside></main></form>""",
+        <section id=comments><article><p>{comment}</article></section></article>
+        <aside>{teaser}</aside></main></form>""",
 }
 
 
@@ -101,5 +102,6 @@ def test_query(spark, request, tables):
         return "\n".join(filter(None, (" ".join(unescape(block).split()) for block in re.split("<[^>]*>", inner))))
 
     folder = request.getfixturevalue(tables)
-    texts = [(page_id, url, article(html)) for page_id, url, html in stored_rows(folder, "pages", "page_id", "url", "html")]
+    pages = stored_rows(folder, "pages", "page_id", "url", "html")
+    texts = [(page_id, url, article(html)) for page_id, url, html in pages]
     assert_rows(queries.page_texts(spark, folder), [(*row, len(row[2])) for row in texts])

@@ -49,7 +49,8 @@ CASES = {
 
 def test_notices_clauses_and_their_order(spark):
     scanned = scan_licenses(frame(spark, DOCS, enumerate(CASES)))
-    assert_rows(scanned.select("doc_id", "licenses", "category"), [(n, *found) for n, found in enumerate(CASES.values())])
+    expected = [(n, *found) for n, found in enumerate(CASES.values())]
+    assert_rows(scanned.select("doc_id", "licenses", "category"), expected)
     ((sentence_ids,),) = rows_of(scanned.where("doc_id = 0"), "sentence_ids")
     assert sentence_ids == ["copyright", "rights-reserved", "bsd-grant", "bsd-source", "bsd-binary"]
     assert "Exchange" not in plan_of(scanned)

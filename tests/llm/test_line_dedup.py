@@ -23,7 +23,7 @@ def brute_force(docs, min_documents, min_chars=1):
 
 CORPUS = (
     *ODD_DOCS,
-    *((200 + n, f"{prose(n)}\n{footer}\n\nÉté {n % 2}") for n, footer in enumerate([" Footer\r", "FOOTER", "footer\t"])),
+    *((200 + n, f"{prose(n)}\n{last}\n\nÉté {n % 2}") for n, last in enumerate([" Footer\r", "FOOTER", "footer\t"])),
     *((300 + n, f"{case}\nonly twice\nonly twice\n\u00a0footer") for n, case in enumerate(["été 0", "ÉTÉ 0"])),
     (400, "footer\n" * 50_000 + "last"),
     (None, "footer\nok"),

@@ -22,7 +22,8 @@ def base_counts(text: str | None) -> tuple:
 
 
 def test_counts_of_odd_rows(spark):
-    repetitive = ["a a a a a", "a a a a a a", "a b c d e x a b c d e", "ab c d e f a bc d e f", "x\n \nx\n \nx ", "go " * 50_000]
+    repetitive = ["a a a a a", "a a a a a a", "a b c d e x a b c d e", "ab c d e f a bc d e f", "x\n \nx\n \nx "]
+    repetitive.append("go " * 50_000)
     docs = [*ODD_DOCS, *enumerate(repetitive, 200)]
     rows = frame(spark, f"{DOCS}, words string, kept string, row string", docs)
     judged = quality.judge_quality(rows)

@@ -60,7 +60,7 @@ def test_crowds_and_chains_are_linked_exactly(spark, settings, max_distance, buc
     centre, weak_bits = chance.getrandbits(64), [1 << bit for bit in chance.sample(range(64), 22)]
     crowd = [centre ^ sum(chance.sample(weak_bits, chance.randint(0, 8))) for _ in range(700)]
     prints = {*crowd, *((1 << 3 * step) - 1 for step in range(22)), *(chance.getrandbits(64) for _ in range(300))}
-    nodes = frame(spark, "node string, fingerprint long", [(str(value), value - (value >> 63 << 64)) for value in prints])
+    nodes = frame(spark, "node string, fingerprint long", [(str(bits), bits - (bits >> 63 << 64)) for bits in prints])
     with settings({"spark.sql.execution.arrow.maxRecordsPerBatch": 50}):
         links = rows_of(simhash.spanning_links(nodes, max_distance, bucket_rows=bucket_rows))
     assert groups_of(prints, (map(int, link) for link in links)) == close_groups(prints, max_distance)
@@ -70,7 +70,7 @@ def test_crowds_and_chains_are_linked_exactly(spark, settings, max_distance, buc
 
 def test_odd_rows_and_one_survivor_per_group(spark):
     long_text = prose(7, words=4000)
-    copies = [(None, long_text), (300, long_text.upper().replace("É", "é").replace("Ü", "ü")), (301, f"{long_text} more")]
+    copies = [(None, long_text), (300, long_text.encode().upper().decode()), (301, f"{long_text} more")]
     docs = [*ODD_DOCS, *copies, *((400 + n, prose(8)) for n in range(300))]
     rows, expected = frame(spark, f"{DOCS}, fingerprint string, key string, copy string", docs), brute_force(docs)
     groups = rows_of(simhash.near_duplicate_groups(rows))

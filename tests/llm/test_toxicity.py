@@ -56,7 +56,7 @@ def test_odd_rows_are_all_scored_and_whole(spark, model):
     docs = frame(spark, f"{DOCS}, score string, row string", [*ODD_DOCS, late])
     scored = toxicity.score_documents(docs, model)
     assert scored.where("score BETWEEN 0 AND 1 AND predicted = int(score >= 0.5)").count() == len(ODD_DOCS) + 1
-    assert_rows(scored.where("doc_id IN (0, 1, 15, 200)").select("doc_id", "predicted"), [(0, 0), (1, 0), (15, 0), (200, 1)])
+    assert {(0, 0), (1, 0), (15, 0), (200, 1)} <= set(rows_of(scored, "doc_id", "predicted"))
     kept = toxicity.keep_clean(docs, model)
     assert kept.dtypes == docs.dtypes and kept.count() == scored.where("predicted = 0").count()
     assert "Exchange" not in plan_of(kept) and plan_of(kept).count("ArrowEvalPython") == 1

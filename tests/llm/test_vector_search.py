@@ -1,3 +1,6 @@
+from math import inf, nan
+from operator import mul
+
 import numpy as np
 import pytest
 
@@ -12,7 +15,7 @@ VECTORS = "vec_id long, vector array<long>"
 
 def brute_force(vectors: dict, query_ids, k):
     for query_id in query_ids:
-        scores = {n: sum(a * b for a, b in zip(vectors[query_id], other)) for n, other in vectors.items() if n != query_id}
+        scores = {n: sum(map(mul, vectors[query_id], other)) for n, other in vectors.items() if n != query_id}
         for rank, vec_id in enumerate(sorted(scores, key=lambda n: (-scores[n], n))[:k], 1):
             yield query_id, rank, vec_id, scores[vec_id]
 
@@ -28,7 +31,7 @@ def test_many_shards_with_ties_and_a_hot_vector(spark, extent, dimensions):
 
 
 def test_odd_rows(spark):
-    unusable = [(10, None), (11, [1.0, None]), (12, [float("nan"), 1.0]), (13, [float("-inf"), 1.0]), (None, [9.0, 9.0])]
+    unusable = [(10, None), (11, [1.0, None]), (12, [nan, 1.0]), (13, [-inf, 1.0]), (None, [9.0, 9.0])]
     usable = [(0, [0.5, -0.001]), (1, []), (2, [1.0]), (2, [1.0]), (3, [0.0, 1.0]), (3, [0.25, 0.25, 1.0])]
     rows = spark.createDataFrame(unusable + usable, "vec_id long, embedding array<float>")
     vectors = quantize(rows.selectExpr("*", "1 AS vector", "2 AS shard", "3 AS score"))

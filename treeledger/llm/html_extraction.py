@@ -22,7 +22,8 @@ from treeledger.session import full_width
 from treeledger.sources.scratch import materialize
 from treeledger.tasks import map_rows
 
-_OCCURRENCES = "site long, page long, role long, parent long, depth int, is_text boolean, place int, uses int, chars long"
+_TOKEN = "role long, parent long, depth int, is_text boolean"
+_OCCURRENCES = f"site long, page long, {_TOKEN}, place int, uses int, chars long"
 
 
 def deduce_templates(pages: DataFrame, min_pages: int = 3, min_share: float = 0.1) -> DataFrame:
@@ -46,8 +47,8 @@ def deduce_templates(pages: DataFrame, min_pages: int = 3, min_share: float = 0.
         .where(F.col("pages") >= min_pages)
     )
     tokens = join_back(tokens, sited.groupBy("site").count(), "site").where(F.expr("pages / count") >= min_share)
-    member = F.struct("place", "role", "parent", "depth", "is_text", "steady", "chars")
-    classes = tokens.groupBy("site", "pages", "uses", "vector").agg(F.sort_array(F.collect_list(member)).alias("tokens"))
+    members = F.sort_array(F.collect_list(F.struct("place", "role", "parent", "depth", "is_text", "steady", "chars")))
+    classes = tokens.groupBy("site", "pages", "uses", "vector").agg(members.alias("tokens"))
     sites = classes.groupBy("site").agg(F.max("pages"), F.sort_array(F.collect_list(F.struct("pages", "tokens"))))
 
     def nested(rows: Iterator[tuple]) -> Iterator[tuple]:
@@ -100,7 +101,8 @@ def _occurrences(pages: Iterator[tuple]) -> Iterator[tuple]:
         for place, (token, chars) in enumerate(zip(tokens, prose_chars(tokens, [False] * len(tokens)))):
             depths.append(depths[token.parent] + 1 if place else 0)
             if token.role not in seen:
-                seen[token.role] = [tokens[token.parent].role if place else None, depths[-1], not token.tag, place, 0, 0]
+                parent = tokens[token.parent].role if place else None
+                seen[token.role] = [parent, depths[-1], not token.tag, place, 0, 0]
             seen[token.role][-2] += 1
             seen[token.role][-1] += chars
         yield from ((site, page, role, *facts) for role, facts in seen.items())

@@ -35,7 +35,9 @@ def held_out(doc_id: Column | str) -> Column:
     return F.crc32(doc_id.cast("string")) % 5 == 0
 
 
-def train(docs: DataFrame, labels: DataFrame, sample: Sample = Sample(), training: Training = Training()) -> SubwordModel:
+def train(
+    docs: DataFrame, labels: DataFrame, sample: Sample = Sample(), training: Training = Training()
+) -> SubwordModel:
     """Fit a model on documents `(doc_id, text)` that have labels `(doc_id, toxic)`. Only the text is an input.
 
     Rows with a null id or a label other than 0 and 1 are ignored. An id counts once: as toxic if any label says so, and
@@ -78,7 +80,7 @@ def toxicity(spark: SparkSession, model: SubwordModel, text: Column | str) -> Co
 
 
 def score_documents(docs: DataFrame, model: SubwordModel) -> DataFrame:
-    """Add or replace `score` and `predicted`, 1 from `THRESHOLD` on, in every row with a `text`. Nothing is shuffled."""
+    """Add or replace `score` and `predicted`, 1 from `THRESHOLD` on, in every row with a `text`, without a shuffle."""
     carried = Carried(docs)
     predicted = (F.col("score") >= THRESHOLD).cast("int")
     return carried.restore(_scored(carried, model), score=F.col("score"), predicted=predicted)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from treeledger.frames import with_evaluated
 from treeledger.llm.columns import Carried, ascii_lower, url_host, url_path, whole_text
-from treeledger.operators.skew import join_back
+from treeledger.operators.skew import join_back, salted_join
 from treeledger.sources.scratch import materialize
 
 ALLOW, BLOCK = "allow", "block"
@@ -43,14 +43,15 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW, prefix_
     rows = with_evaluated(pages.select("page_id", "url"), host=url_host("url"), path=url_path("url"))
     reachable = F.filter(shapes, lambda shape: (shape[0] <= _labels("host")) & (shape[1] <= F.length("path")))
     digests = F.transform(reachable, lambda shape: _digest(_suffix("host", shape[0]), F.left("path", shape[1])))
-    # Each row also gets one null digest, which matches no rule and so counts how often the row is repeated.
-    expanded = rows.select("page_id", "url", F.explode(F.array_append(digests, _no_digest())).alias("digest"))
+    expanded = rows.select("page_id", "url", F.explode(digests).alias("digest"))
     expanded = expanded.withColumn("prefix", _prefix(F.col("digest"), prefix_bytes))
+    hits = salted_join(expanded, listed.select("prefix", "rule_digest", "ranked"), ["prefix"], spread_by="page_id")
 
-    hits = join_back(expanded, listed.select("prefix", "rule_digest", "ranked"), "prefix", "left")
+    # The rows themselves join their hits without a digest, so that each is returned as often as it came.
     winner = F.max(F.when(F.col("digest") == F.col("rule_digest"), F.col("ranked"))).alias("winner")
     copies = F.count_if(F.isnull("digest")).alias("copies")
-    decided = hits.groupBy("page_id", "url").agg(winner, copies)
+    everything = hits.unionByName(pages.select("page_id", "url"), allowMissingColumns=True)
+    decided = everything.groupBy("page_id", "url").agg(winner, copies)
     return decided.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select(
         "page_id",
         "url",
@@ -99,9 +100,5 @@ def _digest(host: Column, path: Column) -> Column:
     return F.unhex(F.sha2(F.concat(host, F.lit("?"), path), 256))
 
 
-def _no_digest() -> Column:
-    return F.lit(None).cast("binary")
-
-
 def _prefix(digest: Column, size: int) -> Column:
     return F.conv(F.hex(F.substring(digest, 1, size)), 16, 10).cast("long")
