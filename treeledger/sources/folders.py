@@ -35,13 +35,6 @@ def children(spark: SparkSession, folder: str, pattern: str = "*") -> list[str]:
     return [child.getPath().getName() for child in system.globStatus(located) or []]
 
 
-def last_child(spark: SparkSession, folder: str) -> str | None:
-    """The name in a folder that sorts last, or None if the folder is empty or absent."""
-    system, located = _locate(spark, f"{folder}/*")
-    found = system.globStatus(located)
-    return found[len(found) - 1].getPath().getName() if found else None
-
-
 def read_bytes(spark: SparkSession, path: str) -> bytes:
     """The content of a small file."""
     system, located = _locate(spark, path)

@@ -71,9 +71,12 @@ class Store:
             raise ValueError(f"Spark would read {self.folder} as a pattern; choose a path without any of {_WILDCARDS}")
 
     def latest(self) -> "Version":
-        """The newest version. A store that was never written to has empty tables."""
-        newest = folders.last_child(self.spark, f"{self.folder}/versions")
-        return Version(self, 0) if newest is None else self.version(int(newest))
+        """The newest version, found by doubling and halving a step. A store never written to has empty tables."""
+        newest, step = 0, 1
+        while step:
+            found = folders.exists(self.spark, f"{self.folder}/{_version_folder(newest + step)}")
+            newest, step = (newest + step, step * 2) if found else (newest, step // 2)
+        return self.version(newest) if newest else Version(self, 0)
 
     def version(self, number: int) -> "Version":
         """The tables as an earlier commit left them. Versions count from 1."""
@@ -178,7 +181,7 @@ class Version:
         if change.scope is None:
             return [] if change.rows is None else self._write(table, change.rows, staging, "rewritten")
         touched = buckets.parts_near(table, parts, change.scope)
-        if touched and len(touched) == len(parts) and change.scope.isEmpty():
+        if touched and change.scope.isEmpty():
             touched = []
         rows = apply_change(self._read(table, touched), change) if touched else change.rows
         untouched = list(filterfalse(set(touched).__contains__, parts))
