@@ -64,7 +64,7 @@ def test_empty_table(spark):
 
 
 def test_signals_need_neither_python_nor_a_shuffle(spark, sample):
-    signals = quality.text_signals(queries.read_corpus_table(spark, sample, "documents"))
+    signals = quality.text_signals(spark.read.parquet(f"{sample}/documents.parquet"))
     assert not re.search("Python|Arrow|Pandas|Exchange", plan_of(signals))
 
 

@@ -52,6 +52,15 @@ class ByteBpe:
         """The bytes of an array of ids. They are null if the array is null or holds a null or an unknown id."""
         return map_slices(ids, self._decoder, "binary")
 
+    def round_trip(self, text: Column | str) -> Column:
+        """A struct of a text's `ids` and of the bytes `decoded` from them, made by one Python worker instead of two."""
+
+        def there_and_back(texts: pa.Array) -> pa.Array:
+            ids = self._encoder(texts)
+            return pa.StructArray.from_arrays([ids, self._decoder(ids)], ["ids", "decoded"])
+
+        return map_slices(whole_text(text), there_and_back, "struct<ids: array<int>, decoded: binary>")
+
 
 class BacktrackingEncoder:
     """Encodes Arrow arrays of texts. Bytes are held as Latin-1 characters, because the automaton works on strings."""

@@ -3,14 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from treeledger.frames import with_evaluated
 from treeledger.llm import line_dedup, packing, quality, simhash, toxicity, url_filter, vector_search
 from treeledger.llm.byte_bpe import ByteBpe, read_ranks
 from treeledger.llm.html_extraction import extract_main_text
 from treeledger.llm.licenses import scan_licenses
 from treeledger.llm.subwords import SubwordModel
 from treeledger.llm.wordwise import tokenizer_file
-from treeledger.session import prepared
+from treeledger.session import estimated_bytes, prepared
 from treeledger.sources.tables import table_path
 
 PACKING_TOKENIZER = "byte_bpe_50k.json"
@@ -23,10 +22,18 @@ URL_RULES = (
     ("block", "net/fr/"),
 )
 
+_SMALL_FILE_BYTES = 128 * 2**20
+
 
 def read_corpus_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
-    """`documents`, `labels`, `pages` or `embeddings`, with whatever columns it has."""
-    return prepared(spark).read.parquet(table_path(folder, table))
+    """`documents`, `labels`, `pages` or `embeddings`, with whatever columns it has.
+
+    Documents that come as one small file would be left to one task, so they are dealt out to all cores.
+    """
+    rows = prepared(spark).read.parquet(table_path(folder, table))
+    if table == "documents" and estimated_bytes(rows) <= _SMALL_FILE_BYTES and len(rows.inputFiles()) == 1:
+        return rows.repartition(spark.sparkContext.defaultParallelism)
+    return rows
 
 
 def packing_layout(docs: DataFrame) -> DataFrame:
@@ -98,9 +105,9 @@ def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's number of tokens, and digests of its ids and of the bytes that they decode to."""
     codec = ByteBpe(spark, read_ranks(tokenizer_file(MULTILINGUAL_RANKS)))
     docs = read_corpus_table(spark, folder, "documents").select("doc_id", "text")
-    return with_evaluated(docs, ids=codec.encode("text")).select(
+    return docs.select("doc_id", F.inline(F.array(codec.round_trip("text")))).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
-        F.sha2(codec.decode("ids"), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
