@@ -156,10 +156,12 @@ def test_fingerprints_of_a_folder_wider_than_a_task_may_sort(spark, settings, tm
 
 
 def test_folders_of_leaves_are_hashed_before_anything_reaches_python(spark):
-    paths = [*(f"/flat/{n}" for n in range(100)), "/mixed/leaf", "/mixed/file", "/mixed/file/with-a-child"]
-    nodes = frame(spark, "tree_id long, path string, digest string, height int", [(1, path, "00", 0) for path in paths])
-    left, _ = fingerprints._with_flat_folders_hashed(nodes)
-    assert_rows(left.select("path", "height"), [("/flat", 1), ("/mixed/leaf", 0), ("/mixed/file", 1)])
+    paths = [*(f"/{folder}/{n}" for folder in ("flat", "mixed") for n in range(100)), "/mixed/a", "/mixed/a/child"]
+    nodes = frame(spark, "path string, tree_id long, digest string, height int", [(path, 1, "00", 0) for path in paths])
+    runs = fingerprints._sorted_runs(nodes.withColumn("top", F.lit("")))
+    expected = [("/flat/0", True), ("/mixed/0", False), ("/mixed/a", False), ("/mixed/a/child", True)]
+    assert_rows(runs.select("rest", "fills_folder"), expected)
+    assert len(shuffled_columns(runs)) == 1
 
 
 @pytest.mark.parametrize(("keys", "most_others"), [(100_000, 200), (3_000_000, 60_000)])

@@ -9,7 +9,7 @@ from operator import itemgetter
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from treeledger.functions.paths import basename, depth, first_segments, parent, relative_to
+from treeledger.functions.paths import basename, depth, first_segments, folder_prefix, parent, relative_to
 from treeledger.operators.hierarchy import climb
 from treeledger.operators.ordering import group_limit, largest_group, position, with_running
 from treeledger.operators.skew import join_back
@@ -21,6 +21,7 @@ ship_with_tasks(__name__)
 
 _SCHEMA = "tree_id long, path string, digest string, height int, is_folder boolean, is_top boolean"
 _RUN_LENGTH = 1000
+_DIGEST_LENGTH = 64
 
 
 def directory_fingerprints(entries: DataFrame) -> DataFrame:
@@ -29,15 +30,13 @@ def directory_fingerprints(entries: DataFrame) -> DataFrame:
     A leaf's digest is the SHA-256 of 'type:bytes:epoch milliseconds'. A folder's is that of name, '/' and digest of
     each child in byte order of name, so its own name and time do not count.
 
-    Folders that hold only leaves are hashed first, by built-in functions, and go on as one row each.
-    A pass then cuts the trees into the largest subtrees that one task should take, and hashes each bottom-up as its
+    A pass cuts the trees into the largest subtrees that one task should take, and hashes each bottom-up as its
     sorted rows stream by. The folders above the cut then see those subtrees as leaves, and go into the next pass.
     This takes a few passes where going level by level would take one per level.
     """
     leaf_digest = "if(type = 'directory', NULL, sha2(concat_ws(':', type, bytes, unix_millis(mtime)), 256))"
     nodes = entries.selectExpr("tree_id", "path", f"{leaf_digest} AS digest", "0 AS height")
-    nodes, flat = _with_flat_folders_hashed(nodes)
-    passes = [flat.selectExpr("*", "true AS is_folder", "false AS is_top")]
+    passes = []
     while (large := _large_folders(nodes)) is not None:
         wide, crowded = large.where("is_flat"), large.where("NOT is_flat").select(FILE_KEY)
         passes.append(materialize(_hash_subtrees(_cut_below(_with_runs_joined(nodes, wide), crowded))))
@@ -54,34 +53,20 @@ def directory_fingerprints(entries: DataFrame) -> DataFrame:
     )
 
 
-def _folder_sizes(nodes: DataFrame) -> DataFrame:
-    """Each folder with the `size` of all below it. One `is_flat` if it holds nothing but leaves."""
-    per_parent = nodes.groupBy("tree_id", parent("path").alias("parent")).agg(
-        F.count("*").alias("children"), F.count("digest").alias("leaves")
-    )
-    is_flat = F.expr("bool_and(parent = path AND leaves = children) AS is_flat")
-    return climb(per_parent, "parent", "path").groupBy(FILE_KEY).agg(F.sum("children").alias("size"), is_flat)
-
-
-def _with_flat_folders_hashed(nodes: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The nodes with each flat folder that fits in a task replaced by one hashed node, and those new nodes."""
-    fitting = F.col("is_flat") & (F.col("size") <= group_limit(nodes.sparkSession))
-    flat, keys = materialize(_folder_sizes(nodes).where(fitting).select(FILE_KEY)), ["tree_id", "parent"]
-    placed = nodes.withColumn("parent", parent("path"))
-    texts = F.collect_list(F.struct(basename("path"), F.concat_ws("/", basename("path"), "digest").alias("text")))
-    digest = F.sha2(F.array_join(F.sort_array(texts)["text"], ""), 256)
-    hashed = placed.join(flat.toDF(*keys), keys, "left_semi").groupBy(keys).agg(digest, F.lit(1))
-    hashed = materialize(hashed.toDF(*nodes.columns))
-    others = join_back(placed, flat.toDF(*keys), keys, "left_anti").join(flat, FILE_KEY, "left_anti")
-    return others.select(nodes.columns).union(hashed), hashed
-
-
 def _large_folders(nodes: DataFrame) -> DataFrame | None:
-    """The folders too large for one task, or None if there is none."""
+    """The folders too large for one task, or None if there is none. One `is_flat` if it holds nothing but leaves."""
     limit = group_limit(nodes.sparkSession)
     if largest_group(nodes, "tree_id") <= limit:
         return None
-    large, count = counted(_folder_sizes(nodes).where(F.col("size") > limit))
+    per_parent = nodes.groupBy("tree_id", parent("path").alias("parent")).agg(
+        F.count("*").alias("children"), F.count("digest").alias("leaves")
+    )
+    large, count = counted(
+        climb(per_parent, "parent", "path")
+        .groupBy(FILE_KEY)
+        .agg(F.sum("children").alias("size"), F.expr("bool_and(parent = path AND leaves = children) AS is_flat"))
+        .where(F.col("size") > limit)
+    )
     return large if count else None
 
 
@@ -117,21 +102,48 @@ def _cut_below(nodes: DataFrame, crowded: DataFrame) -> DataFrame:
 
 
 def _hash_subtrees(nodes: DataFrame) -> DataFrame:
-    relative = nodes.select("tree_id", "top", relative_to("path", "top").alias("rest"), "digest", "height")
-    subtrees = relative.repartition("tree_id", "top")
+    return map_rows(_sorted_runs(nodes), _hash_partition, _SCHEMA)
+
+
+def _sorted_runs(nodes: DataFrame) -> DataFrame:
+    """Sort each subtree in one task, and reduce every run of neighbouring leaves to one row, without leaving the JVM.
+
+    A run that `fills_folder` gives that folder's digest. Any other stands as one leaf that adds the same text.
+    """
     # With '/' sorting before all else, a folder's children come in byte order of name, each with all that is below it.
     order = F.replace(F.replace("rest", F.lit("\0"), F.lit("\0\1")), F.lit("/"), F.lit("\0\0"))
-    ordered = subtrees.withColumn("order", order).sortWithinPartitions("tree_id", "top", "order").drop("order")
-    return map_rows(ordered, _hash_partition, _SCHEMA)
+    relative = nodes.select("tree_id", "top", relative_to("path", "top").alias("rest"), "digest", "height")
+    subtrees = relative.repartition("tree_id", "top").withColumns({"key": order, "folder": folder_prefix("rest")})
+    in_order = "OVER (PARTITION BY tree_id, top ORDER BY key)"
+    marked = subtrees.selectExpr(
+        "*",
+        f"digest IS NOT NULL AND rest != '' AND startswith(lead(rest) {in_order}, rest || '/') IS NOT TRUE AS is_leaf",
+        f"lag(folder) {in_order} = folder AND lag(digest) {in_order} IS NOT NULL AS follows_leaf",
+        f"startswith(lag(rest) {in_order}, folder) IS NOT TRUE AS is_first",
+        f"startswith(lead(rest) {in_order}, folder) IS NOT TRUE AS is_last",
+        f"row_number() {in_order} % {_RUN_LENGTH} != 0 AND octet_length(digest) <= {_DIGEST_LENGTH} AS has_room",
+    ).selectExpr("*", f"count_if((is_leaf AND follows_leaf AND has_room) IS NOT TRUE) {in_order} AS run")
+    texts = F.collect_list(F.struct("rest", F.concat(basename("rest"), F.lit("/"), "digest").alias("text")))
+    runs = marked.groupBy("tree_id", "top", "run").agg(
+        F.sort_array(texts).alias("leaves"),
+        F.max("height").alias("height"),
+        F.expr("bool_and(is_leaf) AND bool_or(is_first) AND bool_or(is_last) AS fills_folder"),
+    )
+    runs = runs.selectExpr("*", "leaves[0].rest AS rest", "nullif(array_join(leaves.text, ''), '') AS text")
+    as_one_leaf = relative_to("text", F.concat(basename("rest"), F.lit("/")))
+    runs = runs.withColumn("digest", F.when(F.col("fills_folder"), F.sha2("text", 256)).otherwise(as_one_leaf))
+    in_turn = runs.sortWithinPartitions("tree_id", "top", "run")
+    return in_turn.select("tree_id", "top", "rest", "digest", "height", "fills_folder")
 
 
 class _Node:
     """A node whose children may still be streaming by. The paths below it start with `prefix`."""
 
-    __slots__ = ("name", "prefix", "digest", "height", "children")
+    __slots__ = ("name", "prefix", "digest", "height", "children", "is_hashed_folder")
 
     def __init__(self, name: str, prefix: str):
         self.name, self.prefix, self.digest, self.height, self.children = name, prefix, None, 0, None
+        self.is_hashed_folder = False
 
     def adopt(self, child: "_Node") -> None:
         """Add the next child. This makes the node a folder, whatever its own row said."""
@@ -143,10 +155,11 @@ class _Node:
 def _hash_subtree(tree_id: int, top: str, rows: Iterable[tuple]) -> Iterator[tuple]:
     """Rows for the subtree's folders and its top. Only the nodes above the current row are held in memory."""
     above: list[_Node] = []
-    for _, _, rest, digest, height in chain(rows, [(None,) * 5]):
+    for _, _, rest, digest, height, fills_folder in chain(rows, [(None,) * 6]):
         while above and (rest is None or not rest.startswith(above[-1].prefix)):
             node = above.pop()
-            if is_folder := node.digest is None:
+            is_folder = node.is_hashed_folder or node.digest is None
+            if node.digest is None:
                 node.digest = (node.children or hashlib.sha256()).hexdigest()
             if is_folder or not above:
                 yield tree_id, top + node.prefix[:-1], node.digest, node.height, is_folder, not above
@@ -154,10 +167,10 @@ def _hash_subtree(tree_id: int, top: str, rows: Iterable[tuple]) -> Iterator[tup
                 above[-1].adopt(node)
         if rest is not None:
             prefix = above[-1].prefix if above else ""
-            for name in rest.removeprefix(prefix).split("/"):
+            for name in rest.removeprefix(prefix).split("/")[: -1 if fills_folder else None]:
                 prefix += name + "/"
                 above.append(_Node(name, prefix))
-            above[-1].digest, above[-1].height = digest, height
+            above[-1].digest, above[-1].height, above[-1].is_hashed_folder = digest, height + fills_folder, fills_folder
 
 
 def _hash_partition(rows: Iterable[tuple]) -> Iterator[tuple]:
