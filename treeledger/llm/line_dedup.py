@@ -49,7 +49,9 @@ class LineRuns:
             hashes = hashed.select(F.explode(F.array_distinct("hashes")).alias("digest")).dropna()
             counts = hashes.groupBy(F.unhex("digest").alias("line_hash")).agg(F.count("*").alias("documents"))
             settled = self._read(self.live()).where(F.col("documents") >= self.min_documents)
-            self._write(counts.join(settled.hint("merge"), "line_hash", "left_anti"), range(batch, batch + 1))
+            # Naming the count keeps Catalyst from joining first, which would shuffle every use of a hot line.
+            known = (counts.line_hash == settled.line_hash) & (counts.documents > 0)
+            self._write(counts.join(settled.hint("merge"), known, "left_anti"), range(batch, batch + 1))
         self._compact()
 
     def frequent(self) -> DataFrame:
