@@ -61,9 +61,11 @@ def keep_one_per_group(docs: DataFrame, shingle_words: int = 3, max_distance: in
     leaders = _grouped(docs, shingle_words, max_distance).where("key = leader.key").select("key").distinct()
     carried = Carried(docs)
     others = F.to_json(F.struct(*(name for name, given in zip(carried.names, docs.columns) if given != "text")))
-    rows = carried.rows.withColumn("key", document_key(carried["doc_id"], carried["text"]))
-    rows = rows.withColumn("copy", F.row_number().over(Window.partitionBy("key").orderBy(others)))
-    return carried.restore(rows.where("copy = 1").join(leaders, "key", "left_semi"))
+    # With keys of just the same type, the join reuses the window's shuffle of the texts.
+    key = document_key(carried["doc_id"], carried["text"]).cast(leaders.schema["key"].dataType)
+    copy = F.row_number().over(Window.partitionBy("key").orderBy(others))
+    distinct = carried.rows.withColumn("key", key).withColumn("copy", copy).where("copy = 1")
+    return carried.restore(distinct.join(leaders, "key"))
 
 
 def _grouped(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
