@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from treeledger.llm import line_dedup, quality, queries, simhash, toxicity
-from treeledger.sources.scratch import materialize
+from treeledger.sources.folders import TemporaryFolder
+from treeledger.sources.scratch import scratch_scope, session_folder
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -47,8 +48,17 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to a folder's `documents`. Each result is written to the shared folder and read again."""
-    docs = queries.read_corpus_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    """Apply the stages to a folder's `documents`. Each result is written to the shared folder and read again.
+
+    Once it is, the stage's own scratch tables and the result before it are removed, so copies do not pile up.
+    """
+    docs, previous = queries.read_corpus_table(spark, sf_dir, "documents"), None
+    for name, stage in STAGES:
+        folder = TemporaryFolder(spark, session_folder(spark))
+        with scratch_scope(spark):
+            result = stage(spark, docs, sf_dir)
+            result.write.parquet(f"{folder.path}/{name}")
+        if previous:
+            previous.remove()
+        docs, previous = spark.read.schema(result.schema).parquet(f"{folder.path}/{name}"), folder
     return docs

@@ -64,7 +64,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW, prefix_
 
 def keep_allowed(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> DataFrame:
     """The rows whose `url` is allowed, with all their columns unchanged. Each distinct URL is judged once."""
-    urls = pages.select(F.lit(0).alias("page_id"), whole_text("url").alias("url")).distinct()
+    urls = pages.select(whole_text("url").alias("url")).distinct().withColumn("page_id", F.xxhash64("url"))
     blocked = materialize(judge_urls(urls, rules, default).where(F.col("verdict") == BLOCK).select("url"))
     carried = Carried(pages)
     rows = carried.rows.withColumn("url", whole_text(carried["url"]))
