@@ -16,7 +16,7 @@ from treeledger.operators.components import connected_components
 from treeledger.operators.items import gallery_members
 from treeledger.operators.listings import judge_imports
 from treeledger.operators.similarity import similar_directories
-from treeledger.operators.skew import LANE, join_back, many_to_many_join
+from treeledger.operators.skew import LANE, join_back, many_to_many_join, spread_join
 from treeledger.operators.snapshots import import_effects, path_trail
 from treeledger.plans import galleries, storage, storage_sql
 from treeledger.sources.tables import read_table, read_tables
@@ -207,3 +207,15 @@ def test_similar_directories_misses_no_pair_in_a_crowd(spark, crowded, monkeypat
 def test_overlapping_trees_in_a_crowd(spark, crowded):
     expected = run_sql(crowded, storage_sql.OVERLAPPING_TREES)
     assert Counter(rows_of(storage.overlapping_trees(spark, crowded))) == Counter(table_rows(expected))
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_spread_join_equals_a_plain_one_and_needs_no_adaptive_execution(spark, settings, how):
+    rows = spark.range(30_000).selectExpr("id", "CASE id % 3 WHEN 0 THEN 0 WHEN 1 THEN id END AS key")
+    lookup = spark.range(0, 30_000, 2).selectExpr("int(id) AS key", "-id AS value")
+    expected = rows_of(rows.join(lookup, "key", how))
+    assert_rows(spread_join(rows, lookup, ["key"], "id", how), expected)
+    with settings({"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.adaptive.enabled": False}):
+        placed = rows_of(spread_join(rows, lookup, ["key"], "id", how).withColumn("task", F.spark_partition_id()))
+    assert_rows([row[:-1] for row in placed], expected)
+    assert max(Counter(row[-1] for row in placed).values()) < 7_000

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from treeledger.operators.skew import join_back
+from treeledger.operators.skew import spread_join
 from treeledger.sources.scratch import materialize
 
 
@@ -15,7 +15,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     edges = materialize(links.where("a != b").selectExpr("greatest(a, b) AS high", "least(a, b) AS low").distinct())
     while not _only_stars(edges):
-        edges = materialize(_small_star(_large_star(edges)))
+        edges = materialize(_small_star(materialize(_large_star(edges))))
     return edges.toDF("node", "component")
 
 
@@ -25,13 +25,13 @@ def _least_neighbours(edges: DataFrame) -> DataFrame:
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Hook the greater neighbours of every node to its least neighbour."""
-    hooked = join_back(edges, _least_neighbours(edges).toDF("low", "least"), "low", "left")
+    hooked = spread_join(edges, _least_neighbours(edges).toDF("low", "least"), ["low"], "high", "left")
     return hooked.selectExpr("high", "coalesce(least, low) AS low")
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Hook every node and its lesser neighbours to the least of them."""
-    hooked = join_back(edges, _least_neighbours(edges), "high")
+    hooked = spread_join(edges, _least_neighbours(edges), ["high"], "low")
     return hooked.selectExpr("if(low = least, high, low) AS high", "least AS low").distinct()
 
 

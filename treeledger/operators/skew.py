@@ -1,6 +1,7 @@
 """Joins and set comparisons that do not leave a hot key to a single task."""
 
 from collections.abc import Sequence
+from math import ceil
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +14,8 @@ SIGNATURE = ("set_size", "hash_a", "hash_b")
 BLOCK_ROWS = 128
 LANE = "_lane"
 
+_SLOTS_PER_TASK = 8
+
 
 def join_back(rows: DataFrame, per_key: DataFrame, keys: str | Sequence[str], how: str = "inner") -> DataFrame:
     """Join rows, many of which may share a key, with an aggregate over that key.
@@ -25,6 +28,31 @@ def join_back(rows: DataFrame, per_key: DataFrame, keys: str | Sequence[str], ho
     return rows.join(per_key, keys if isinstance(keys, str) else list(keys), how)
 
 
+def spread_join(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: Column | str, how: str = "inner"
+) -> DataFrame:
+    """An inner, left, semi or anti join with a table that has one row per key, in which hot keys are salted.
+
+    Unless the lookup fits a broadcast, `rows` is read once more, so it should be a written table. Its keys are hashed
+    into a few slots per task, whose counts stay small however many keys there are. A slot with more than one task's
+    share of the rows is spread by `spread_by`, and only its lookup rows are copied.
+    """
+    if fits_broadcast(lookup):
+        return rows.join(F.broadcast(lookup), list(keys), how)
+    tasks = full_width(rows.sparkSession)
+    alike = (F.col(key).cast(rows.schema[key].dataType.simpleString()) for key in keys)
+    slot = F.pmod(F.xxhash64(*alike), F.lit(tasks * _SLOTS_PER_TASK)).cast("int")
+    sizes = dict(rows.groupBy(slot).count().collect())
+    share = sum(sizes.values()) / tasks
+    hot = {number: ceil(size / share) for number, size in sizes.items() if size > share}
+    if not hot:
+        return join_back(rows, lookup, keys, how)
+    salts = F.try_element_at(F.map_from_arrays(F.lit(list(hot)), F.lit(list(hot.values()))), slot) * _SLOTS_PER_TASK
+    salted = rows.withColumn("_salt", F.when(salts.isNotNull(), F.pmod(F.xxhash64(spread_by), salts)).otherwise(0))
+    copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0).cast("long"), F.coalesce(salts - 1, F.lit(0)))))
+    return join_back(salted, copied, [*keys, "_salt"], how).drop("_salt")
+
+
 def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: str) -> DataFrame:
     """An inner join with a table that has one row per key, in which the first key, such as a tree, may be hot.
 
@@ -36,9 +64,10 @@ def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_
         return rows.join(F.broadcast(lookup), list(keys)).withColumn(LANE, F.lit(0))
     spark, owner = rows.sparkSession, keys[0]
     lanes = full_width(spark)
-    needed = F.least(F.ceil(F.count("*") / group_limit(spark)), F.lit(lanes)).alias("_salts")
+    needed = F.least(F.ceil(F.col("count") / group_limit(spark)), F.lit(lanes))
     # No more than `lanes` values can each have more than one lane's share of the rows.
-    hot = rows.groupBy(owner).agg(needed).where("_salts > 1").orderBy(F.desc("_salts"), owner).limit(lanes)
+    hot = rows.groupBy(owner).count().withColumn("_salts", needed).where("_salts > 1")
+    hot = hot.orderBy(F.desc("count"), owner).limit(lanes).drop("count")
     hot, salts = F.broadcast(materialize(hot)), F.coalesce("_salts", F.lit(1))
 
     def placed(side: DataFrame, salt: Column) -> DataFrame:
