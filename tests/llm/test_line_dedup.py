@@ -1,10 +1,11 @@
 from collections import Counter
+from functools import reduce
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
-from tests.llm.samples import DOCS, ODD_DOCS, assert_matches_sql, prose
+from tests.llm.samples import DOCS, ODD_DOCS, assert_matches_sql, plan_of, prose
 from tests.support import assert_rows, frame
 from treeledger.llm import queries, queries_sql
 from treeledger.llm.line_dedup import LineRuns, dedup_lines, hashed_lines
@@ -61,6 +62,35 @@ def test_runs_are_sorted_levelled_and_resumable(spark, tmp_path):
         add(4)
 
 
+def test_runs_merge_without_a_shuffle_and_leave_no_table(spark, tmp_path):
+    runs = LineRuns(spark, str(tmp_path / "it's 100% odd"), min_documents=3)
+    assert runs.frequent().count() == 0
+    for batch in range(3):
+        runs.add(hashed_lines(frame(spark, DOCS, [(batch, f"{prose(-2, 900)}\n{prose(batch)}")])), batch)
+    assert len(runs.live()) == 3 and runs.frequent().count() == 30
+    assert "Exchange" not in plan_of(runs.frequent())
+    counts = frame(spark, "line_hash binary", [(b"a",)]).groupBy("line_hash").count().toDF("line_hash", "documents")
+    plan = plan_of(reduce(runs._without_settled, runs.live(), counts))
+    assert plan.count("SortMergeJoin") == plan.count("Bucketed: true") == 3 and plan.count("Exchange") == 1
+    assert not [table for table in spark.catalog.listTables() if table.name.startswith("treeledger_")]
+
+
+def test_runs_of_sessions_with_other_widths_are_merged(spark, settings, tmp_path):
+    runs = LineRuns(spark, str(tmp_path), min_documents=3, fanout=2)
+    for batch, partitions in enumerate([3, 8, 5]):
+        with settings({"spark.sql.shuffle.partitions": partitions}):
+            runs.add(hashed_lines(frame(spark, DOCS, [(batch, f"{prose(-2, 900)}\n{prose(batch)}")])), batch)
+    assert runs.frequent().count() == 30
+
+
+def test_a_line_in_every_document_is_salted(spark, settings):
+    docs = [(n, f"own line {n}\nfooter") for n in range(300)]
+    with settings({"spark.sql.autoBroadcastJoinThreshold": -1}):
+        result = dedup_lines(frame(spark, DOCS, docs), batches=1)
+        assert "_salt" in plan_of(result)
+        assert_rows(result, brute_force(docs, 10))
+
+
 def test_empty_table(spark):
     assert dedup_lines(frame(spark, DOCS)).collect() == []
 

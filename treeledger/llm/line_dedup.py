@@ -1,11 +1,14 @@
 """Removing the lines that many documents share, counted batch by batch in levelled sorted runs of line hashes."""
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from treeledger.frames import with_evaluated
+from treeledger.llm.bucketed_files import read_bucketed, write_bucketed
 from treeledger.llm.columns import Carried, ascii_lower, document_key, whole_text
-from treeledger.operators.skew import join_back
+from treeledger.operators.skew import join_back, spread_join
 from treeledger.sources.folders import TemporaryFolder, children, publish
 from treeledger.sources.scratch import materialize, session_folder
 
@@ -19,6 +22,9 @@ class LineRuns:
     Each batch adds one run. `fanout` runs of a level are merged into one of the next, so a hash is rewritten once per
     level and few runs are ever live. Counting stops at `min_documents`, which must stay the same for a folder.
 
+    Runs are bucketed alike, so only a batch's own counts are shuffled: its anti-joins and all compactions merge bucket
+    with bucket. A run from a session with another number of shuffle partitions gives the same results, with a shuffle.
+
     A run is named by the batches it covers and appears in one rename, so a stopped job resumes where it was.
     Merged runs are no longer read, but are not deleted: see `superseded`.
     """
@@ -48,22 +54,28 @@ class LineRuns:
         if batch == expected:
             hashes = hashed.select(F.explode(F.array_distinct("hashes")).alias("digest")).dropna()
             counts = hashes.groupBy(F.unhex("digest").alias("line_hash")).agg(F.count("*").alias("documents"))
-            settled = self._read(self.live()).where(F.col("documents") >= self.min_documents)
-            # Naming the count keeps Catalyst from joining first, which would shuffle every use of a hot line.
-            known = (counts.line_hash == settled.line_hash) & (counts.documents > 0)
-            self._write(counts.join(settled.hint("merge"), known, "left_anti"), range(batch, batch + 1))
+            self._write(reduce(self._without_settled, self.live(), counts), range(batch, batch + 1))
         self._compact()
 
     def frequent(self) -> DataFrame:
         """The `line_hash` of every line that was seen in at least `min_documents` documents."""
         return self._merged(self.live()).where(F.col("documents") >= self.min_documents).select("line_hash")
 
+    def _without_settled(self, counts: DataFrame, run: range) -> DataFrame:
+        settled = self._read(run).where(F.col("documents") >= self.min_documents)
+        # Naming the count keeps Catalyst from joining first, which would shuffle every use of a hot line.
+        known = (counts.line_hash == settled.line_hash) & (counts.documents > 0)
+        return counts.join(settled.hint("merge"), known, "left_anti")
+
     def _compact(self) -> None:
         while len(newest := self.live()[-self.fanout :]) == self.fanout and len(newest[0]) == len(newest[-1]):
             self._write(self._merged(newest), range(newest[0].start, newest[-1].stop))
 
     def _merged(self, runs: list[range]) -> DataFrame:
-        rows = self._read(runs)
+        if not runs:
+            return self.spark.read.schema(_RUN_SCHEMA).parquet()
+        # Spark 4.1 lines up the buckets of a union only if it gets rows, which the filter makes of a columnar scan.
+        rows = reduce(DataFrame.union, (self._read(run).where("documents > 0") for run in runs))
         return rows if len(runs) == 1 else rows.groupBy("line_hash").agg(F.sum("documents").alias("documents"))
 
     def _stored(self) -> list[range]:
@@ -72,13 +84,13 @@ class LineRuns:
     def _path(self, run: range) -> str:
         return f"{self.folder}/run-{run.start}-{run.stop}"
 
-    def _read(self, runs: list[range]) -> DataFrame:
-        return self.spark.read.schema(_RUN_SCHEMA).parquet(*map(self._path, runs))
+    def _read(self, run: range) -> DataFrame:
+        return read_bucketed(self.spark, self._path(run), _RUN_SCHEMA, "line_hash")
 
     def _write(self, counts: DataFrame, run: range) -> None:
         staging = TemporaryFolder(self.spark, self.folder)
         try:
-            counts.sortWithinPartitions("line_hash").write.parquet(f"{staging.path}/run")
+            write_bucketed(counts, f"{staging.path}/run", "line_hash")
             publish(self.spark, f"{staging.path}/run", self._path(run))
         finally:
             staging.remove()
@@ -118,10 +130,13 @@ def without_shared_lines(docs: DataFrame, min_documents: int = 10, min_chars: in
 
 
 def locate_lines(hashed: DataFrame, frequent: DataFrame) -> DataFrame:
-    """For each `key` among some `hashed_lines` that has frequent lines, their positions as `lost`."""
+    """For each `key` among some `hashed_lines` that has frequent lines, their positions as `lost`.
+
+    A line that many documents share is salted by document, so it does not fall to one task.
+    """
     lines = hashed.select("key", F.posexplode("hashes").alias("position", "digest"))
     lines = lines.select("key", "position", F.unhex("digest").alias("line_hash"))
-    lost = join_back(lines, frequent, "line_hash", "left_semi")
+    lost = spread_join(lines, materialize(frequent), ["line_hash"], "key", "left_semi")
     return lost.groupBy("key").agg(F.collect_set("position").alias("lost"))
 
 
