@@ -5,7 +5,7 @@ import numpy as np
 import pytest
 from xxhash import xxh64_intdigest
 
-from tests.llm.samples import DOCS, ODD_DOCS, prose, stored_rows
+from tests.llm.samples import DOCS, ODD_DOCS, plan_of, prose, stored_rows
 from tests.support import assert_rows, frame, rows_of
 from treeledger.llm import queries, simhash
 
@@ -81,6 +81,14 @@ def test_odd_rows_and_one_survivor_per_group(spark):
     assert_rows(kept.select("doc_id"), zip([0, *range(5, 16), 100, 100, None, 300, 400]))
 
 
+def test_a_large_group_of_copies_is_salted(spark, settings):
+    docs = [(n, prose(n if n % 3 else 0)) for n in range(150)] + [(None, prose(0)), (None, prose(-5))]
+    with settings({"spark.sql.autoBroadcastJoinThreshold": -1}):
+        groups = simhash.near_duplicate_groups(frame(spark, DOCS, docs))
+        assert "_salt" in plan_of(groups)
+        assert_rows(groups.drop("fingerprint"), [(doc_id, component) for doc_id, _, component in brute_force(docs)])
+
+
 def test_empty_table(spark):
     assert simhash.near_duplicate_groups(frame(spark, DOCS)).collect() == []
 

@@ -22,7 +22,7 @@ from xxhash import xxh64_intdigest
 from treeledger.llm.batches import map_slices
 from treeledger.llm.columns import Carried, document_key, whole_text
 from treeledger.operators.components import connected_components
-from treeledger.operators.skew import join_back
+from treeledger.operators.skew import spread_join
 from treeledger.sources.scratch import materialize
 
 _ALL_BITS = 2**64 - 1
@@ -52,13 +52,18 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, max_distance:
     Fingerprints within `max_distance` bits are linked, those of null and empty texts too. Every row is returned, also
     with a repeated or null id; `component_id` is null only in a group without any id. Other columns are ignored.
     """
-    grouped = _grouped(docs, shingle_words, max_distance)
-    return grouped.select("key.doc_id", "fingerprint", F.col("leader.key.doc_id").alias("component_id"))
+    prints, nodes, components = _linked(docs, shingle_words, max_distance)
+    # A document that is a group by itself needs no row in the lookup.
+    shared = nodes.join(components, "node", "left").where("copies > 1 OR component IS NOT NULL")
+    leaders = materialize(shared.select("fingerprint", F.coalesce("component", "node")["key"].alias("leader")))
+    grouped = spread_join(prints.select("key.doc_id", "fingerprint"), leaders, ["fingerprint"], "doc_id", "left")
+    return grouped.select("doc_id", "fingerprint", F.coalesce("leader.doc_id", "doc_id").alias("component_id"))
 
 
 def keep_one_per_group(docs: DataFrame, shingle_words: int = 3, max_distance: int = 3) -> DataFrame:
     """Exactly one row of each of the `near_duplicate_groups`, one with the least id, with all its columns unchanged."""
-    leaders = _grouped(docs, shingle_words, max_distance).where("key = leader.key").select("key").distinct()
+    _, nodes, components = _linked(docs, shingle_words, max_distance)
+    leaders = nodes.join(components, "node", "left_anti").select("node.key")
     carried = Carried(docs)
     others = F.to_json(F.struct(*(name for name, given in zip(carried.names, docs.columns) if given != "text")))
     # With keys of just the same type, the join reuses the window's shuffle of the texts.
@@ -68,15 +73,16 @@ def keep_one_per_group(docs: DataFrame, shingle_words: int = 3, max_distance: in
     return carried.restore(distinct.join(leaders, "key"))
 
 
-def _grouped(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
-    """Each document's `key`, `fingerprint` and `leader`. Copies of a fingerprint are one node before any search."""
+def _linked(docs: DataFrame, shingle_words: int, max_distance: int) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The documents `(key, fingerprint)`, the nodes `(fingerprint, node, copies)` and their `(node, component)`.
+
+    The copies of a fingerprint are one node before any search. The node that leads a component has no row in the last.
+    """
     key = document_key("doc_id", "text").alias("key")
     prints = materialize(docs.select(key, fingerprint("text", shingle_words).alias("fingerprint")))
     first = F.min(F.struct(F.isnull("key.doc_id").alias("without_id"), "key")).alias("node")
-    nodes = materialize(prints.groupBy("fingerprint").agg(first))
-    components = connected_components(spanning_links(nodes, max_distance))
-    leader = F.coalesce("component", "node").alias("leader")
-    return join_back(prints, nodes.join(components, "node", "left").select("fingerprint", leader), "fingerprint")
+    nodes = materialize(prints.groupBy("fingerprint").agg(first, F.count("*").alias("copies")))
+    return prints, nodes, connected_components(spanning_links(nodes.drop("copies"), max_distance))
 
 
 def spanning_links(nodes: DataFrame, max_distance: int, pivots: int = 32, bucket_rows: int = 4096) -> DataFrame:
@@ -145,9 +151,10 @@ def _bounded_buckets(nodes: DataFrame, max_distance: int, bucket_rows: int) -> D
         masks = [row.mask & _ALL_BITS for row in crowded.select("mask").distinct().collect()]
         if not masks:
             return reduce(DataFrame.unionByName, settled, rows)
-        settled.append(join_back(rows, crowded, ["mask", "bits"], "left_anti"))
+        settled.append(spread_join(rows, crowded, ["mask", "bits"], "fingerprint", "left_anti"))
         finer = {mask: [mask | part for part in _parts(_ALL_BITS ^ mask, max_distance + 1)] for mask in masks}
-        rows = materialize(_dealt(join_back(rows, crowded, ["mask", "bits"], "left_semi"), finer).distinct())
+        rows = spread_join(rows, crowded, ["mask", "bits"], "fingerprint", "left_semi")
+        rows = materialize(_dealt(rows, finer).distinct())
 
 
 def _first_masks(fingerprints: int, max_distance: int) -> list[int]:

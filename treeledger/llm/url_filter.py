@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from treeledger.frames import with_evaluated
 from treeledger.llm.columns import Carried, ascii_lower, url_host, url_path, whole_text
-from treeledger.operators.skew import join_back, salted_join
+from treeledger.operators.skew import salted_join, spread_join
 from treeledger.sources.scratch import materialize
 
 ALLOW, BLOCK = "allow", "block"
@@ -68,7 +68,7 @@ def keep_allowed(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> Da
     blocked = materialize(judge_urls(urls, rules, default).where(F.col("verdict") == BLOCK).select("url"))
     carried = Carried(pages)
     rows = carried.rows.withColumn("url", whole_text(carried["url"]))
-    return carried.restore(join_back(rows, blocked, "url", "left_anti"))
+    return carried.restore(spread_join(rows, blocked, ["url"], F.to_json(F.struct(*carried.names)), "left_anti"))
 
 
 def _listed_rules(rules: DataFrame, prefix_bytes: int) -> DataFrame:
