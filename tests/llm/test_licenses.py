@@ -20,6 +20,17 @@ MIT_NOTICE = "# The above copyright notice and this permission notice shall be\n
 AS_IS = 'THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND.'
 GNU = """You can redistribute it under the terms of the GNU {}General Public License as published by
 the Free Software Foundation; either version {} of the License."""
+# A made-up abridgement of a full text, which names other licences between its opening and its closing.
+FULL_LGPL = f"""GNU LESSER GENERAL PUBLIC LICENSE
+Version 2.1, February 1999
+
+Copyright (C) 1991, 1999 Free Software Foundation, Inc.
+Everyone is permitted to copy and distribute verbatim copies of this license document.
+Most software is covered by the GNU General Public License. {"This License has a further clause. " * 150}
+{GNU.format("", 2)} Example Inc. hereby disclaims all copyright interest in the library.
+"""
+MPL_DEFINITION = """"Secondary License" means either the GNU General Public License, Version 2.0, the GNU Lesser General
+Public License, Version 2.1, the GNU Affero General Public License, Version 3.0, or any later versions of those."""
 
 CASES = {
     BSD_2: (["BSD-2-Clause"], "permissive"),
@@ -32,6 +43,21 @@ CASES = {
     GNU.format("", 2): (["GPL-2.0"], "copyleft"),
     GNU.format("Lesser ", 2.1): (["LGPL-2.1"], "copyleft"),
     GNU.format("Affero ", 3): (["AGPL-3.0"], "copyleft"),
+    GNU.format("", 2)[:-1] + ", or (at your option) any later version.": (["GPL-2.0-or-later"], "copyleft"),
+    "SPDX-License-Identifier: GPL-2.0-only OR LGPL-2.1+": (["GPL-2.0-only", "LGPL-2.1-or-later"], "copyleft"),
+    "Use it under version 3 of the GNU Affero General Public License.": (["AGPL-3.0"], "copyleft"),
+    FULL_LGPL: (["LGPL-2.1"], "copyleft"),
+    FULL_LGPL + "The tools are released under the GPLv3.\n\n" + FULL_LGPL: (["GPL-3.0", "LGPL-2.1"], "copyleft"),
+    MPL_DEFINITION: (["MPL-2.0"], "copyleft"),
+    "Subject to the Mozilla Public License Version 1.1.": (["MPL-1.1"], "copyleft"),
+    "Text: GNU Free Documentation License, Version 1.3 or any later version.": (["GFDL-1.3-or-later"], "copyleft"),
+    "The Python Software Foundation License is compatible with the GPL v3.": (["PSF-2.0"], "permissive"),
+    "Compatible with any license. Released under the GPL.": (["GPL"], "copyleft"),
+    "This file is hereby placed in the public domain.": (["LicenseRef-Public-Domain"], "public_domain"),
+    "This file is not in the public domain, and was never placed in the public domain.": ([], "unknown"),
+    "This is free and unencumbered software released into the public domain.": (["Unlicense"], "public_domain"),
+    "Formerly released under the GPL, and now under the MIT License.": (["MIT"], "permissive"),
+    "Picture: CC BY-SA 2.5": (["CC-BY-SA-2.5"], "copyleft"),
     "Released under the GPLv3": (["GPL-3.0"], "copyleft"),
     "Distributed under the GNU GPL.": (["GPL"], "copyleft"),
     "// SPDX-License-Identifier: MIT OR Apache-2.0": (["Apache-2.0", "MIT"], "permissive"),

@@ -13,12 +13,15 @@ PUBLIC_DOMAIN, PERMISSIVE, COPYLEFT, NO_DERIVATIVES, NON_COMMERCIAL, PROPRIETARY
 LEGAL_TERMS = (
     *("licens", "licenc", "copyright", "©", "rights", "permission", "redistribut", "warrant", "public domain"),
     *("endorse", "advertising materials", "misrepresented", "creative commons", "cc by", "cc-by", "cc0", "gpl"),
-    "proprietary",
+    *("proprietary", "gfdl", "wtfpl"),
 )
 
 
 class LicenseRule(NamedTuple):
-    """A licence is present where these sentences follow each other. A name that ends in `?` may be missing."""
+    """A licence is present where these sentences follow each other.
+
+    A name that ends in `?` may be missing, and `...` stands for the body of a licence, whatever sentences it has.
+    """
 
     license: str
     category: str
@@ -27,13 +30,26 @@ class LicenseRule(NamedTuple):
 
 _UNDER = "(under|subject to|governed by|covered by|license|identifier|or|and)( the terms of)?( the| an?)?"
 _VERSION = "(version |v ?)?"
-_BY_THE_FOUNDATION = "( [al]?gpl)?( as published by the free software foundation)?( either)?"
+_BY_THE_FOUNDATION = "( [al]?gpl| gfdl)?( as published by the free software foundation)?( either)?"
 
 # Each licence of the GNU family with its long and short names and its versions.
 _GNU = {
     "AGPL": ("(affero (general public license|gpl)|agpl)", ("3.0",)),
     "LGPL": ("((lesser|library) (general public license|gpl)|lgpl)", ("2.1", "2.0", "3.0")),
-    "GPL": ("(?<!affero |lesser |library )(general public license|gpl)", ("2.0", "3.0")),
+    "GPL": ("(?<!affero |lesser |library )(general public license|gpl)", ("1.0", "2.0", "3.0")),
+    "GFDL": ("(free documentation license|gfdl)", ("1.1", "1.2", "1.3")),
+}
+_GNU_VERSIONS = [f"{family}-{version}" for family, (_, versions) in _GNU.items() for version in versions]
+# Other licences that are cited by a name and a version.
+_VERSIONED = {
+    "Apache": (PERMISSIVE, f"apache( software)? license|{_UNDER} apache", ("1.1", "2.0")),
+    "Artistic": (PERMISSIVE, f"artistic license|{_UNDER} artistic", ("1.0", "2.0")),
+    "CDDL": (COPYLEFT, "common development and distribution license|cddl", ("1.0", "1.1")),
+    "EPL": (COPYLEFT, "eclipse public license|epl", ("1.0", "2.0")),
+    "EUPL": (COPYLEFT, "european union public license|eupl", ("1.1", "1.2")),
+    "MPL": (COPYLEFT, "mozilla public license|mpl", ("1.1", "2.0")),
+    "ODbL": (COPYLEFT, "open database license|odbl", ("1.0",)),
+    "OFL": (COPYLEFT, "open font license|ofl", ("1.1",)),
 }
 # The conditions that a Creative Commons licence can add to attribution, and their combinations.
 _CONDITIONS = {"NC": "(nc|non ?commercial)", "SA": "(sa|share ?alike)", "ND": "(nd|no ?deriv(s|atives))"}
@@ -45,7 +61,7 @@ _COMMONS = {
     "CC-BY-SA": COPYLEFT,
     "CC-BY": PERMISSIVE,
 }
-_COMMONS_VERSIONS = ("3.0", "4.0")
+_COMMONS_VERSIONS = ("2.0", "2.5", "3.0", "4.0")
 
 
 def _number(version: str) -> str:
@@ -53,6 +69,10 @@ def _number(version: str) -> str:
     return f"{_VERSION}{major}( 0)?(?! [1-9] )" if minor == "0" else f"{_VERSION}{major} {minor}"
 
 
+def _gnu_name(name: str, version: str) -> str:
+    return f"{name}{_BY_THE_FOUNDATION} ?{_number(version)}|version {_number(version)} of the( gnu)? {name}"
+
+
 def _commons_name(name: str) -> str:
     conditions = "".join(f" {_CONDITIONS[condition]}" for condition in name.split("-")[2:])
     lead = "(cc by|creative commons (attribution|by)|creativecommons org licenses by)"
@@ -62,19 +82,24 @@ def _commons_name(name: str) -> str:
 # Sentences that name a licence outright, by its SPDX identifier. Without a version they give that of the family.
 _NAMING = {
     "MIT": (PERMISSIVE, "(mit|expat)( style)? license|(licensed under|released under|license|identifier)( the)? mit"),
-    "Apache-2.0": (PERMISSIVE, f"apache( software)? license {_number('2.0')}|{_UNDER} apache {_number('2.0')}"),
     "BSD-2-Clause": (PERMISSIVE, "bsd 2 clause|(2 clause|simplified) bsd"),
     "BSD-3-Clause": (PERMISSIVE, "bsd 3 clause|(3 clause|new|revised|modified) bsd license"),
     "ISC": (PERMISSIVE, "isc license|(licensed under|license|identifier) isc"),
     "Zlib": (PERMISSIVE, "zlib license|(licensed under|license|identifier) zlib"),
     "BSL-1.0": (PERMISSIVE, "boost software license|bsl 1 0"),
-    "MPL-2.0": (COPYLEFT, f"(mozilla public license|mpl) {_number('2.0')}"),
-    "EPL-1.0": (COPYLEFT, f"(eclipse public license|epl) {_number('1.0')}"),
-    "EPL-2.0": (COPYLEFT, f"(eclipse public license|epl) {_number('2.0')}"),
+    "PSF-2.0": (PERMISSIVE, f"python software foundation license|psf( license)? {_number('2.0')}"),
+    "Artistic": (PERMISSIVE, f"artistic license(?! {_VERSION}[12] )"),
+    "WTFPL": (PERMISSIVE, "wtfpl"),
     "CC0-1.0": (PUBLIC_DOMAIN, "cc0|creative commons zero"),
     "Unlicense": (PUBLIC_DOMAIN, f"{_UNDER} unlicense|unencumbered software released into the public domain"),
+    "LicenseRef-Public-Domain": (PUBLIC_DOMAIN, "(is|are|placed|released|dedicated) (in|into|to) the public domain"),
+    **{
+        f"{family}-{version}": (category, f"({name}) {_number(version)}")
+        for family, (category, name, versions) in _VERSIONED.items()
+        for version in versions
+    },
     **{
-        f"{family}-{version}": (COPYLEFT, f"{name}{_BY_THE_FOUNDATION} ?{_number(version)}")
+        f"{family}-{version}": (COPYLEFT, _gnu_name(name, version))
         for family, (name, versions) in _GNU.items()
         for version in versions
     },
@@ -87,7 +112,7 @@ _NAMING = {
         for name, category in _COMMONS.items()
         for version in _COMMONS_VERSIONS
     },
-    **{name: (kind, f"{_commons_name(name)}(?!( license)? {_VERSION}[34] )") for name, kind in _COMMONS.items()},
+    **{name: (kind, f"{_commons_name(name)}(?!( license)? {_VERSION}[234] )") for name, kind in _COMMONS.items()},
 }
 
 # The clauses of licences that are quoted in full without being named, and sentences that claim or withhold rights.
@@ -107,6 +132,12 @@ _CLAUSES = {
     "bsd-endorsement": "be used to endorse or promote products derived from this software",
     "zlib-grant": "permission is granted to anyone to use this software for any purpose including commercial",
     "zlib-origin": "the origin of this software must not be misrepresented",
+    "gnu-opening": "everyone is permitted to copy and distribute verbatim copies of this license document",
+    "gnu-closing": "hereby disclaims all copyright interest|how to apply and follow the gnu a?gpl"
+    "|is permanent authorization for you to choose that version|releasing these examples in parallel",
+    "mpl-secondary": "secondary license means either",
+    "or-later": "(?<=[0-9] )(of the license )?or( at your option)?( any)? (later|newer)",
+    "only": "(?<=[0-9] )(of the license )?only",
     "as-is": "as is (basis )?(without|and any express|and the author disclaims)|without any warranty",
     "see-license": "see the .{0,40}license for|received a copy of the|(copy of|compliance with) the license",
 }
@@ -118,6 +149,12 @@ RIGHTS_RESERVED = "LicenseRef-All-Rights-Reserved"
 
 # An earlier rule uses up the sentences that it matches, so longer texts come before those they contain.
 RULES = (
+    # The full text of a licence names others, and shows sample notices, without granting any of them.
+    *(LicenseRule(name, COPYLEFT, f"{name} copyright? gnu-opening ... gnu-closing") for name in _GNU_VERSIONS),
+    LicenseRule("MPL-2.0", COPYLEFT, "mpl-secondary GPL-2.0 LGPL-2.1 AGPL-3.0"),
+    LicenseRule("Unlicense", PUBLIC_DOMAIN, "Unlicense LicenseRef-Public-Domain"),
+    *(LicenseRule(f"{name}-or-later", COPYLEFT, f"{name} or-later") for name in _GNU_VERSIONS),
+    *(LicenseRule(f"{name}-only", COPYLEFT, f"{name} only") for name in _GNU_VERSIONS),
     LicenseRule("BSD-4-Clause", PERMISSIVE, "rights-reserved? bsd-grant bsd-source bsd-binary bsd-advertising"),
     LicenseRule("BSD-3-Clause", PERMISSIVE, "rights-reserved? bsd-grant bsd-source bsd-binary bsd-endorsement"),
     LicenseRule("BSD-2-Clause", PERMISSIVE, "rights-reserved? bsd-grant bsd-source bsd-binary"),

@@ -20,7 +20,11 @@ UNKNOWN = "unknown"
 
 # A single line break ends no sentence, because licences are wrapped, and neither does the stop of an abbreviation.
 _SENTENCE_END = r"[.!?](?<!\bv\.|\bver\.|\binc\.|\bltd\.)\s|\n[^\p{L}\p{N}\n]*+\n"
-_DENIED = r" (not|never|no longer) (licensed|released|distributed|available|covered) .*?(?= but |$)"
+_GRANTED = "(licensed|released|distributed|available|covered|placed|dedicated)"
+_DENIED = rf" (not|never|no longer|previously|formerly) {_GRANTED} .*?(?= but | now |$)"
+_COMPARED = r" (in)?compatible with( the)?( gnu)? [al]?gpl\w* | gpl compatible (doesn t mean|licenses make) .*"
+# No licence's body has a longer sequence of names. Sentences further apart are matched by the other rules.
+_BODY = ".{0,5000}?"
 
 
 def scan_licenses(
@@ -30,6 +34,7 @@ def scan_licenses(
 
     - `sentence_ids`: the names of its legal sentences in order, `unknown` for one that no pattern knows.
     - `licenses`: the sorted SPDX identifiers of the rules that matched. Unknown sentences may lie within a match.
+      A GNU licence ends in `-only` or `-or-later` if the text says which.
     - `category`: the most restrictive among those, else `unknown` if there are legal sentences, else `none`.
 
     A null or empty text has no sentences. Rows are scanned one by one, so null ids and repeated rows do not matter.
@@ -53,9 +58,10 @@ def _is_legal(lowered: Column) -> Column:
 
 
 def _normalised(sentence: Column) -> Column:
-    """Words between single spaces, also at both ends, without any part that denies a licence."""
+    """Words between single spaces, also at both ends, without any part that denies a licence or compares with one."""
+    sentence = F.regexp_replace(sentence, r"(?<=[0-9])\+", " or later ")
     words = F.regexp_replace(F.concat(F.lit(" "), sentence, F.lit(" ")), r"[^\p{L}\p{N}]+", " ")
-    return F.regexp_replace(F.replace(words, F.lit("licenc"), F.lit("licens")), _DENIED, " ")
+    return F.regexp_replace(F.replace(words, F.lit("licenc"), F.lit("licens")), f"{_DENIED}|{_COMPARED}", " ")
 
 
 def _names(sentence: Column, sentences: Mapping[str, str]) -> Column:
@@ -68,12 +74,16 @@ def _names(sentence: Column, sentences: Mapping[str, str]) -> Column:
     return F.transform(found, lambda names: F.when(F.size(names) > 0, names).otherwise(F.lit([UNKNOWN])))[0]
 
 
+def _step_pattern(step: str) -> str:
+    name, optional, _ = step.partition("?")
+    return _BODY if step == "..." else f"(?:<{re.escape(name)}>(?:<{UNKNOWN}>){{0,3}}){optional}"
+
+
 def _matched(sentence_ids: Column, rules: Sequence[LicenseRule]) -> Column:
     """Try the rules in order on a text such as `<bsd-grant><unknown><bsd-source>`, striking out what each matches."""
 
     def stated(rule: LicenseRule) -> Column:
-        names = (name.partition("?") for name in rule.sentences.split())
-        pattern = "".join(f"(?:<{re.escape(name)}>(?:<{UNKNOWN}>){{0,3}}){optional}" for name, optional, _ in names)
+        pattern = "".join(map(_step_pattern, rule.sentences.split()))
         fields = {"license": rule.license, "strictness": CATEGORIES.index(rule.category), "pattern": pattern}
         return F.struct(*(F.lit(value).alias(name) for name, value in fields.items()))
 
