@@ -42,6 +42,10 @@ def site(layout: str, count: int = 12):
         yield n, f"https://{layout}.example/{n}", html, "\n".join(blocks)
 
 
+def on_one_host(pages, host: str = "large", around: str = "{}") -> list[tuple]:
+    return [(n, f"https://{host}.example/{n}", around.format(html), text) for n, (*_, html, text) in enumerate(pages)]
+
+
 def assert_extracts(spark, pages, **options):
     rows = frame(spark, f"{PAGES}, text string, site string, template string", pages)
     assert_rows(extract_main_text(rows, **options), [(page_id, url, text) for page_id, url, _, text in pages])
@@ -59,6 +63,25 @@ def test_it_takes_the_template_to_read_a_page_without_hints(spark):
     assert_extracts(spark, pages[:2], templates=deduce_templates(frame(spark, PAGES, pages[2:])))
 
 
+@pytest.mark.parametrize("others, broadcast_bytes", [(13, "10m"), (109, -1)])
+def test_each_layout_of_a_host_gets_its_own_template(spark, settings, others, broadcast_bytes):
+    pages = [*site("opaque"), *site("tabular"), *site("marked", others)]
+    shared_frame = "<div class=top>Our site</div><div class=page><div class=middle>{}</div><p>Goodbye</div>"
+    with settings({"spark.sql.autoBroadcastJoinThreshold": broadcast_bytes}):
+        assert_extracts(spark, on_one_host(pages) + on_one_host(pages, "framed", shared_frame))
+
+
+def test_rare_variants_of_a_layout_are_read_like_it(spark):
+    usual = list(site("opaque"))
+    single, copied = (
+        (n, url, f"<div class={name}></div>{html}", text) for name, (n, url, html, text) in zip("xy", usual)
+    )
+    unlike_any = (0, "", "<div class=z><p>On a page<p>with three copies</div>", "On a page\nwith three copies")
+    pages = on_one_host([single, *usual[2:], *[copied, unlike_any] * 3, *site("marked", 30)])
+    assert_extracts(spark, pages)
+    assert_extracts(spark, pages[:1], templates=deduce_templates(frame(spark, PAGES, pages[1:11])))
+
+
 def test_copies_are_not_taken_for_a_template(spark):
     def page(host: str, n: int, blocks: list[str]) -> tuple:
         html = f"<nav>Menu</nav><article><h2>{blocks[0]}</h2><p>{'<p>'.join(blocks[1:])}</article>"

@@ -1,6 +1,6 @@
-"""Extracting the main text of pages by deducing each host's template (Arasu and Garcia-Molina, 2003).
+"""Extracting the main text of pages by deducing each layout's template (Arasu and Garcia-Molina, 2003).
 
-A token's occurrence vector says how often it occurs on each page of a host. Tokens that one part of a template wrote
+A token's occurrence vector says how often it occurs on each page of a layout. Tokens from one part of a template
 have the same vector and form an equivalence class. Valid classes nest into the template, and the rest fills its slots.
 
 A vector is never built. Its signature is a sum over pages, which Spark combines map-side for a host of any size.
@@ -13,48 +13,51 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from treeledger.llm.batches import bounded_slices
+from treeledger.llm.batches import bounded_slices, map_slices
 from treeledger.llm.columns import url_host, whole_text
-from treeledger.llm.page_templates import load_template, main_text, nest_classes, prose_chars
+from treeledger.llm.page_templates import load_template, main_text, nest_classes, page_layout, prose_chars
 from treeledger.llm.page_tokens import page_tokens
-from treeledger.operators.skew import join_back
+from treeledger.operators.skew import join_back, spread_join
 from treeledger.session import full_width
 from treeledger.sources.scratch import materialize
 from treeledger.tasks import map_rows
 
-_TOKEN = "role long, parent long, depth int, is_text boolean"
-_OCCURRENCES = f"site long, page long, {_TOKEN}, place int, uses int, chars long"
+_TOKEN = ("role", "parent", "depth", "is_text")
+_OCCURRENCES = (
+    "site long, signature long, page long, role long, parent long, depth int, is_text boolean, "
+    "frames boolean, furniture boolean, place int, uses int, chars long"
+)
 
 
-def deduce_templates(pages: DataFrame, min_pages: int = 3, min_share: float = 0.1) -> DataFrame:
-    """`(site, pages, template)` for each host with at least `min_pages` of the pages `(url, html)`.
+def deduce_templates(pages: DataFrame, min_pages: int = 3) -> DataFrame:
+    """`(site, layout, pages, template)` for each layout of each host with at least `min_pages` pages `(url, html)`.
 
-    A class must be on that many pages and on `min_share` of the host's. That bounds what one task gathers of a host to
-    the tokens of `1 / min_share` average pages.
+    Every valid class on that many pages is kept, whatever share of the host they are. A layout with fewer pages, or
+    with mere copies of one, takes the classes that its tokens form on the whole host.
+
+    A task gathers one layout: its recurring elements and, for each, at most the text that it holds on one page.
     """
     sited = pages.select(_site().alias("site"), F.xxhash64("url", "html").alias("page"), whole_text("html"))
-    tokens = (
-        map_rows(sited, _occurrences, _OCCURRENCES)
-        .groupBy("site", "role", "parent", "depth", "is_text")
-        .agg(
-            F.count("*").alias("pages"),
-            F.sum("uses").alias("uses"),
-            F.sum(F.hash("page", "uses")).alias("vector"),
-            (F.min("uses") == F.max("uses")).alias("steady"),
-            F.sum("place").alias("place"),
-            F.sum("chars").alias("chars"),
-        )
-        .where(F.col("pages") >= min_pages)
+    occurrences = map_rows(sited, _occurrences, _OCCURRENCES).select(
+        "*",
+        F.xxhash64("site", "signature").alias("layout"),
+        F.lit(1).alias("pages"),
+        F.hash("page", "uses").alias("vector"),
+        *(F.col("uses").alias(name) for name in ("least_uses", "most_uses")),
+    )
+    tokens = _recurring(materialize(_totals(occurrences, "site", "layout")), min_pages)
+    steady = (F.col("least_uses") == F.col("most_uses")).alias("steady")
+    members = F.sort_array(F.collect_list(F.struct("place", *_TOKEN, steady, "frames", "chars"))).alias("tokens")
+    own_pages = F.max("own_pages").alias("own_pages")
+    classes = _without_loose_text(tokens).groupBy("site", "layout", "pages", "uses", "vector").agg(own_pages, members)
+    layouts = classes.groupBy("site", "layout").agg(
+        own_pages, F.sort_array(F.collect_list(F.struct("pages", "tokens")))
     )
-    tokens = join_back(tokens, sited.groupBy("site").count(), "site").where(F.expr("pages / count") >= min_share)
-    members = F.sort_array(F.collect_list(F.struct("place", "role", "parent", "depth", "is_text", "steady", "chars")))
-    classes = tokens.groupBy("site", "pages", "uses", "vector").agg(members.alias("tokens"))
-    sites = classes.groupBy("site").agg(F.max("pages"), F.sort_array(F.collect_list(F.struct("pages", "tokens"))))
 
     def nested(rows: Iterator[tuple]) -> Iterator[tuple]:
-        return ((site, count, nest_classes(found)) for site, count, found in rows)
+        return ((*layout, nest_classes(found)) for *layout, found in rows)
 
-    return materialize(map_rows(sites, nested, "site long, pages long, template binary"))
+    return materialize(map_rows(layouts, nested, "site long, layout long, pages long, template binary"))
 
 
 def extract_main_text(pages: DataFrame, templates: DataFrame | None = None) -> DataFrame:
@@ -63,6 +66,7 @@ def extract_main_text(pages: DataFrame, templates: DataFrame | None = None) -> D
     The text is the article's blocks in page order, one to a line, with character references decoded and white space
     collapsed. Pages are read whole. A null or empty page gives an empty text, and pages without a host count as one
     host. A page without a template, or among mere copies of itself, is all slots and is judged by its own text.
+    A layout that given templates do not know is read by the template of its host's most common one.
     Rows with null or repeated ids are all returned, and other columns are ignored.
     """
 
@@ -74,35 +78,77 @@ def extract_main_text(pages: DataFrame, templates: DataFrame | None = None) -> D
                 texts = [main_text(page_tokens(html), loaded(template)) for html, template in paired]
                 yield rows.select(["page_id", "url"]).append_column("text", pa.array(texts, pa.string()))
 
-    templates = deduce_templates(pages) if templates is None else templates
     rows = pages.select("page_id", "url", whole_text("html").alias("html"), _site().alias("site"))
+    rows = rows.withColumn("layout", F.xxhash64("site", map_slices(F.col("html"), _signatures, "long")))
     schema = rows.select("page_id", "url").schema.toNullable().add("text", "string")
-    return _with_templates(rows, templates).mapInArrow(extract, schema)
+    rows = _with_templates(rows, deduce_templates(pages) if templates is None else templates, "layout")
+    if templates is not None:
+        commonest = F.max_by("template", F.struct("pages", "layout")).alias("template")
+        sites = templates.groupBy("site").agg(F.sum("pages").alias("pages"), commonest)
+        rows = _with_templates(rows.withColumnRenamed("template", "own"), sites, "site")
+        rows = rows.withColumn("template", F.coalesce("own", "template"))
+    return rows.select("page_id", "url", "html", "template").mapInArrow(extract, schema)
 
 
 def _site() -> Column:
     return F.xxhash64(url_host("url"))
 
 
-def _with_templates(rows: DataFrame, templates: DataFrame) -> DataFrame:
-    """Salt the hosts that would fill a task on their own. There cannot be more of those than there are tasks."""
+def _totals(tokens: DataFrame, *within: str) -> DataFrame:
+    """Add up what is known of each token. Totals can be added up again."""
+    return tokens.groupBy(*within, *_TOKEN).agg(
+        *(F.sum(name).alias(name) for name in ("pages", "uses", "vector", "place", "chars")),
+        *(F.min(name).alias(name) for name in ("least_uses", "furniture")),
+        *(F.max(name).alias(name) for name in ("most_uses", "frames")),
+    )
+
+
+def _recurring(tokens: DataFrame, min_pages: int) -> DataFrame:
+    """The tokens on `min_pages` pages of their layout or, if that has too little to compare, of their host."""
+    rarest = F.min(F.when(~F.col("furniture"), F.col("pages")))
+    is_thin = (F.max("pages") < min_pages) | (F.max("pages") == rarest)
+    thin = materialize(tokens.groupBy("layout").agg(is_thin.alias("thin")).where("thin").select("layout"))
+    own = tokens.withColumn("own_pages", F.col("pages"))
+    wanted = materialize(join_back(own, thin, "layout").select("site", "layout", "role", "own_pages"))
+    on_host = _totals(tokens.join(wanted.select("site", "role").distinct(), ["site", "role"], "left_semi"), "site")
+    recurs = F.col("pages") >= min_pages
+    borrowed = join_back(wanted, on_host.where(recurs), ["site", "role"])
+    found = join_back(own.where(recurs), thin, "layout", "left_anti").unionByName(borrowed)
+    # A frame that only the copies of one page have says nothing about which of their text is fixed.
+    return materialize(found.withColumn("frames", F.col("frames") & (F.col("pages") > F.col("own_pages"))))
+
+
+def _without_loose_text(tokens: DataFrame) -> DataFrame:
+    """Text that its element holds on only some pages never nests, and there is more of it the larger a layout is."""
+    elements = tokens.where(~F.col("is_text"))
+    holders = materialize(elements.select("layout", F.col("role").alias("parent"), "pages"))
+    return elements.unionByName(spread_join(tokens.where("is_text"), holders, holders.columns, "role", "left_semi"))
+
+
+def _with_templates(rows: DataFrame, templates: DataFrame, key: str) -> DataFrame:
+    """Salt the keys that would fill a task on their own. There cannot be more of those than there are tasks."""
     tasks = full_width(rows.sparkSession)
     total = templates.agg(F.sum("pages")).first()[0] or 0
-    hot = F.col("site").isin([row.site for row in templates.where(F.col("pages") * tasks > total).collect()])
+    hot = F.col(key).isin([row[key] for row in templates.where(F.col("pages") * tasks > total).select(key).collect()])
     rows = rows.withColumn("salt", F.when(hot, F.pmod(F.hash("page_id", "url"), F.lit(tasks))).otherwise(0))
     salts = F.explode(F.sequence(F.lit(0), F.when(hot, tasks - 1).otherwise(0))).alias("salt")
-    return rows.join(templates.select("site", salts, "template"), ["site", "salt"], "left").drop("site", "salt")
+    return rows.join(templates.select(key, salts, "template"), [key, "salt"], "left").drop("salt")
+
+
+def _signatures(pages: pa.Array) -> pa.Array:
+    return pa.array([page_layout(page_tokens(html)).signature for html in pages.to_pylist()], pa.int64())
 
 
 def _occurrences(pages: Iterator[tuple]) -> Iterator[tuple]:
     """One row of `_OCCURRENCES` for each distinct token of each page."""
     for site, page, html in pages:
         tokens, depths, seen = page_tokens(html), [], {}
+        signature, frame, furniture = page_layout(tokens)
         for place, (token, chars) in enumerate(zip(tokens, prose_chars(tokens, [False] * len(tokens)))):
             depths.append(depths[token.parent] + 1 if place else 0)
             if token.role not in seen:
                 parent = tokens[token.parent].role if place else None
-                seen[token.role] = [parent, depths[-1], not token.tag, place, 0, 0]
+                seen[token.role] = [parent, depths[-1], not token.tag, place in frame, furniture[place], place, 0, 0]
             seen[token.role][-2] += 1
             seen[token.role][-1] += chars
-        yield from ((site, page, role, *facts) for role, facts in seen.items())
+        yield from ((site, signature, page, role, *facts) for role, facts in seen.items())

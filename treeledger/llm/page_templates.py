@@ -1,10 +1,11 @@
-"""Nesting a host's equivalence classes into a template, and reading a page's main text out of its slots."""
+"""Nesting a layout's equivalence classes into a template, and reading a page's main text out of its slots."""
 
 from collections import Counter, defaultdict
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
 import numpy as np
+from xxhash import xxh64_intdigest
 
 from treeledger.llm.page_tokens import CONTAINERS, HEADINGS, Token
 
@@ -30,12 +31,39 @@ class Member(NamedTuple):
 Template = Mapping[int, Member]
 
 
+class Layout(NamedTuple):
+    """What pages of one layout have in common, and which of a page's tokens are its frame and its furniture."""
+
+    signature: int
+    frame: set[int]
+    furniture: list[bool]
+
+
+def page_layout(tokens: Sequence[Token]) -> Layout:
+    """A page's frame is its containers, down to articles and to those that hold paragraphs and no deeper headline.
+
+    The signature leaves out furniture and how often a container repeats, as those vary among pages of one layout.
+    """
+    furniture = _furniture(tokens)
+    filled = {token.parent for token in tokens if token.tag == "p"}
+    filled -= {tokens[at].parent for at in _holding(tokens, ["h1"]) if tokens[at].tag in CONTAINERS}
+    paths, frame = {0: 0}, {}
+    for position, token in enumerate(tokens):
+        if token.parent in paths and not furniture[position] and (token.tag in CONTAINERS or token.is_control()):
+            path = xxh64_intdigest(f"{token.tag} {token.names}".encode(), paths[token.parent])
+            frame.setdefault(path, position)
+            if token.tag != "article" and position not in filled:
+                paths[position] = path
+    return Layout(sum(frame) % 2**63, set(frame.values()), furniture)
+
+
 def nest_classes(classes: Sequence[Mapping]) -> bytes:
     """Build a template from classes, each with its number of `pages` and its `tokens` in their mean order.
 
     A class is valid where it nests: each of its tokens must hang from one of the same class or of an enclosing class.
     Text also needs an element that always holds it, and must be on most pages of the enclosing class. So a line that
-    many articles share, or an article with many copies, stays data.
+    many articles share, or an article with many copies, stays data. An element that `frames` a layout counts as
+    enclosed by its own pages alone, however many pages of other layouts there are.
     """
     tokens = [
         {**token, "group": group, "place": place, "pages": members["pages"], "slot_chars": token["chars"]}
@@ -51,7 +79,7 @@ def nest_classes(classes: Sequence[Mapping]) -> bytes:
             enclosing = parent["enclosing_pages"] if parent["pages"] == token["pages"] else parent["pages"]
             always_held = parent["group"] == token["group"] or parent["steady"] and parent["pages"] == token["pages"]
             if not token["is_text"] or always_held and 2 * token["pages"] > enclosing:
-                nested[token["role"]] = {**token, "enclosing_pages": enclosing}
+                nested[token["role"]] = {**token, "enclosing_pages": token["pages"] if token["frames"] else enclosing}
     for token in reversed(nested.values()):
         if token["is_text"]:
             token["slot_chars"] = 0
@@ -147,7 +175,7 @@ def _furniture(tokens: Sequence[Token]) -> list[bool]:
 def _main_element(
     tokens: Sequence[Token], members: Sequence[Member | None], furniture: Sequence[bool], chars: Sequence[int]
 ) -> int:
-    """Descend from the root while one container has most of the slot text, on this page and on the host's others.
+    """Descend from the root while one container has most of the slot text, on this page and on others like it.
 
     The descent ends at an article, and above a repeated container, such as a section, whose siblings belong with it.
     """
