@@ -1,6 +1,10 @@
+from itertools import product
+from re import _parser
+
 from tests.llm.samples import DOCS, ODD_DOCS, plan_of, prose, stored_rows
 from tests.support import assert_rows, frame, rows_of
 from treeledger.llm import queries
+from treeledger.llm.license_rules import CUES, LEGAL_TERMS, QUALIFIERS, SENTENCES, LicenseRule
 from treeledger.llm.licenses import scan_licenses
 
 # The holders in these notices are made up.
@@ -82,6 +86,66 @@ def test_notices_clauses_and_their_order(spark):
     assert "Exchange" not in plan_of(scanned)
 
 
+def assert_finds(spark, cases, **options):
+    scanned = scan_licenses(frame(spark, DOCS, enumerate(cases)), **options)
+    assert_rows(scanned.select("text", "licenses", "category"), [(text, *found) for text, found in cases.items()])
+
+
+def examples(parsed) -> list[str]:
+    """A text for every choice among the branches and optional parts of a parsed pattern."""
+
+    def choices(kind: str, value) -> list[str]:
+        match kind:
+            case "LITERAL":
+                return [chr(value)]
+            case "RANGE":
+                return [chr(value[0])]
+            case "ANY":
+                return [""]
+            case "IN":
+                return [text for member in value for text in examples([member])]
+            case "BRANCH":
+                return [text for branch in value[1] for text in examples(branch)]
+            case "SUBPATTERN":
+                return examples(value[-1])
+            case "MAX_REPEAT":
+                return [text * count for count in {value[0], max(value[0], 1)} for text in examples(value[2])]
+        assert kind.startswith("ASSERT")
+        return [""]
+
+    return sorted({"".join(parts) for parts in product(*(set(choices(kind.name, value)) for kind, value in parsed))})
+
+
+def test_statements_without_a_legal_term_or_with_a_wrapped_one(spark):
+    cases = {
+        "Released under MIT.": (["MIT"], "permissive"),
+        "Distributed under Apache 2.0.": (["Apache-2.0"], "permissive"),
+        "BSD-3-Clause": (["BSD-3-Clause"], "permissive"),
+        "MPL-2.0": (["MPL-2.0"], "copyleft"),
+        "Available under ODbL 1.0.": (["ODbL-1.0"], "copyleft"),
+        "Creative\nCommons Attribution-NonCommercial 4.0": (["CC-BY-NC-4.0"], "non_commercial"),
+        "# placed in the public\r\n# domain": (["LicenseRef-Public-Domain"], "public_domain"),
+        "An artistic example, released under pressure. It runs on BSD 4 or later, in room 5 only.": ([], "none"),
+        "Released under the GPL v2. It needs Python 3 or later.": (["GPL-2.0"], "copyleft"),
+    }
+    assert_finds(spark, cases)
+
+
+def test_every_known_sentence_reaches_its_pattern(spark):
+    known = {name: examples(_parser.parse(pattern)) for name, pattern in SENTENCES.items() if name not in QUALIFIERS}
+    terms = [*LEGAL_TERMS, *(f" {cue} " for cue in CUES)]
+    assert [text for texts in known.values() for text in texts if not any(term in f" {text} " for term in terms)] == []
+    shortest = [(name, min(texts, key=len).replace(" ", gap)) for name, texts in known.items() for gap in " \n"]
+    scanned = scan_licenses(frame(spark, "name string, text string", shortest))
+    assert [text for name, text, found in rows_of(scanned, "name", "text", "sentence_ids") if name not in found] == []
+
+
+def test_a_callers_own_sentences_need_no_legal_term(spark):
+    cases = {"Buy me a\nbeer in return.": (["Beerware"], "permissive"), "Buy me a book.": ([], "none")}
+    rules = [LicenseRule("Beerware", "permissive", "beer")]
+    assert_finds(spark, cases, sentences={"beer": "buy me a beer"}, rules=rules)
+
+
 def test_odd_rows_and_empty_table(spark):
     scanned = scan_licenses(frame(spark, f"{DOCS}, licenses int, matched int, row int", ODD_DOCS))
     assert_rows(scanned.drop("matched", "row"), [(*doc, [], [], "none") for doc in ODD_DOCS])

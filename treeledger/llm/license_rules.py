@@ -9,12 +9,21 @@ from typing import NamedTuple
 CATEGORIES = ("public_domain", "permissive", "copyleft", "no_derivatives", "non_commercial", "proprietary")
 PUBLIC_DOMAIN, PERMISSIVE, COPYLEFT, NO_DERIVATIVES, NON_COMMERCIAL, PROPRIETARY = CATEGORIES
 
-# A sentence is looked at only if it holds one of these, in lower case.
+# A sentence with one of these is legal even if no pattern knows it. A space stands for whatever parts two words.
 LEGAL_TERMS = (
     *("licens", "licenc", "copyright", "©", "rights", "permission", "redistribut", "warrant", "public domain"),
-    *("endorse", "advertising materials", "misrepresented", "creative commons", "cc by", "cc-by", "cc0", "gpl"),
+    *("endorse", "advertising materials", "misrepresented", "creative commons", "cc by", "cc0", "gpl"),
     *("proprietary", "gfdl", "wtfpl"),
 )
+# Every known sentence without a legal term holds one of these once normalised. So does ordinary prose, which is why
+# they count only where a pattern then matches.
+CUES = (
+    *("apache", "artistic", "bsd", "bsl", "cddl", "epl", "eupl", "mpl", "odbl", "ofl", "psf"),
+    *("released under", "identifier", "permanent authorization", "releasing these examples"),
+    *("as is without", "as is basis", "any express", "author disclaims", "received a copy"),
+)
+# These qualify the version of a licence, and make no sentence legal on their own, as in "needs Python 3 or later".
+QUALIFIERS = ("or-later", "only")
 
 
 class LicenseRule(NamedTuple):

@@ -1,25 +1,35 @@
 """Recognising licences in texts by their sentences (German, Manabe and Inoue, 2010).
 
-Sentences with legal terms are normalised and mapped to the names of known sentences. Ordered rules then match that
+Sentences that may be legal are normalised and mapped to the names of known sentences. Ordered rules then match that
 short sequence of names, so wrapping, comment markers and the names of holders do not matter, while a clause does.
 """
 
 import re
 from collections.abc import Mapping, Sequence
 from functools import reduce
-from operator import or_
+from operator import and_, or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from treeledger.frames import with_evaluated
 from treeledger.llm.columns import Carried, whole_text
-from treeledger.llm.license_rules import CATEGORIES, LEGAL_TERMS, RIGHTS_RESERVED, RULES, SENTENCES, LicenseRule
+from treeledger.llm.license_rules import (
+    CATEGORIES,
+    CUES,
+    LEGAL_TERMS,
+    QUALIFIERS,
+    RIGHTS_RESERVED,
+    RULES,
+    SENTENCES,
+    LicenseRule,
+)
 
 UNKNOWN = "unknown"
 
 # A single line break ends no sentence, because licences are wrapped, and neither does the stop of an abbreviation.
 _SENTENCE_END = r"[.!?](?<!\bv\.|\bver\.|\binc\.|\bltd\.)\s|\n[^\p{L}\p{N}\n]*+\n"
+_BETWEEN_WORDS = r"[^\p{L}\p{N}]+"
 _GRANTED = "(licensed|released|distributed|available|covered|placed|dedicated)"
 _DENIED = rf" (not|never|no longer|previously|formerly) {_GRANTED} .*?(?= but | now |$)"
 _COMPARED = r" (in)?compatible with( the)?( gnu)? [al]?gpl\w* | gpl compatible (doesn t mean|licenses make) .*"
@@ -33,6 +43,7 @@ def scan_licenses(
     """Add or replace three columns in every row with a `text`, which is read whole. Nothing is shuffled.
 
     - `sentence_ids`: the names of its legal sentences in order, `unknown` for one that no pattern knows.
+      A sentence is legal if it has a legal term, or if a pattern other than a version's qualifier knows it.
     - `licenses`: the sorted SPDX identifiers of the rules that matched. Unknown sentences may lie within a match.
       A GNU licence ends in `-only` or `-or-later` if the text says which.
     - `category`: the most restrictive among those, else `unknown` if there are legal sentences, else `none`.
@@ -41,8 +52,7 @@ def scan_licenses(
     """
     carried = Carried(docs)
     rows = with_evaluated(carried.rows, lowered=F.lower(whole_text(carried["text"])))
-    legal = F.when(_is_legal(F.col("lowered")), F.filter(F.split("lowered", _SENTENCE_END), _is_legal))
-    named = F.transform(F.transform(legal, _normalised), lambda sentence: _names(sentence, sentences))
+    named = F.transform(_candidates(F.col("lowered"), sentences), lambda sentence: _names(sentence, sentences))
     rows = with_evaluated(rows, sentence_ids=F.coalesce(F.flatten(named), F.array()))
     rows = with_evaluated(rows, matched=F.when(F.size("sentence_ids") > 0, _matched(F.col("sentence_ids"), rules)))
 
@@ -53,25 +63,51 @@ def scan_licenses(
     return carried.restore(rows, sentence_ids=F.col("sentence_ids"), licenses=licenses, category=category)
 
 
-def _is_legal(lowered: Column) -> Column:
-    return reduce(or_, map(lowered.contains, LEGAL_TERMS))
+def _candidates(lowered: Column, sentences: Mapping[str, str]) -> Column:
+    """The sentences that have a legal term or that a pattern may know, as `(has_term, words)`.
+
+    The cues cover the built-in patterns only, so with any other pattern every sentence is a candidate.
+    """
+
+    def read(sentence: Column) -> Column:
+        has_term = sentence.rlike("|".join(LEGAL_TERMS).replace(" ", _BETWEEN_WORDS))
+        return F.struct(has_term.alias("has_term"), _normalised(sentence).alias("words"))
+
+    def is_cued(sentence: Column) -> Column:
+        return sentence["has_term"] | sentence["words"].rlike(f" (?:{'|'.join(CUES)}) ")
+
+    split = F.split(lowered, _SENTENCE_END)
+    if not sentences.items() <= SENTENCES.items():
+        return F.transform(split, read)
+    return F.when(_may_be_legal(lowered), F.filter(F.transform(F.filter(split, _may_be_legal), read), is_cued))
+
+
+def _may_be_legal(lowered: Column) -> Column:
+    """A cheap test that every text with a legal term or a cue passes, however its words are parted."""
+    return reduce(or_, (reduce(and_, map(lowered.contains, term.split())) for term in (*LEGAL_TERMS, *CUES)))
 
 
 def _normalised(sentence: Column) -> Column:
     """Words between single spaces, also at both ends, without any part that denies a licence or compares with one."""
     sentence = F.regexp_replace(sentence, r"(?<=[0-9])\+", " or later ")
-    words = F.regexp_replace(F.concat(F.lit(" "), sentence, F.lit(" ")), r"[^\p{L}\p{N}]+", " ")
+    words = F.regexp_replace(F.concat(F.lit(" "), sentence, F.lit(" ")), _BETWEEN_WORDS, " ")
     return F.regexp_replace(F.replace(words, F.lit("licenc"), F.lit("licens")), f"{_DENIED}|{_COMPARED}", " ")
 
 
 def _names(sentence: Column, sentences: Mapping[str, str]) -> Column:
     """Usually one name. A sentence that holds several known ones, such as a dual licence, gives all in their order."""
+
+    def chosen(names: Column) -> Column:
+        if_legal = F.when(F.size(names) > 0, names).otherwise(F.lit([UNKNOWN]))
+        stands_alone = F.exists(names, lambda name: ~name.isin(*QUALIFIERS))
+        return F.when(sentence["has_term"] | stands_alone, if_legal).otherwise(F.array())
+
     found = (
-        F.struct(F.regexp_instr(sentence, F.lit(f" (?:{pattern}) ")).alias("at"), F.lit(name).alias("name"))
+        F.struct(F.regexp_instr(sentence["words"], F.lit(f" (?:{pattern}) ")).alias("at"), F.lit(name).alias("name"))
         for name, pattern in sentences.items()
     )
     found = F.array(F.sort_array(F.filter(F.array(*found), lambda hit: hit["at"] > 0))["name"])
-    return F.transform(found, lambda names: F.when(F.size(names) > 0, names).otherwise(F.lit([UNKNOWN])))[0]
+    return F.transform(found, chosen)[0]
 
 
 def _step_pattern(step: str) -> str:
