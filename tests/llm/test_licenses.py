@@ -146,6 +146,16 @@ def test_a_callers_own_sentences_need_no_legal_term(spark):
     assert_finds(spark, cases, sentences={"beer": "buy me a beer"}, rules=rules)
 
 
+def test_any_run_of_unknown_sentences_may_lie_within_a_match(spark):
+    cases = {}
+    for count in (4, 5000):
+        unknown = " * Ask us for other licensing.\n" * count
+        cases[BSD_2 + unknown + ENDORSEMENT] = (["BSD-3-Clause"], "permissive")
+        cases[BSD_2.replace(" * 2.", f"{unknown} * 2.")] = (["BSD-2-Clause"], "permissive")
+        cases[FULL_LGPL.replace("Most software", f"{unknown}Most software")] = (["LGPL-2.1"], "copyleft")
+    assert_finds(spark, cases)
+
+
 def test_odd_rows_and_empty_table(spark):
     scanned = scan_licenses(frame(spark, f"{DOCS}, licenses int, matched int, row int", ODD_DOCS))
     assert_rows(scanned.drop("matched", "row"), [(*doc, [], [], "none") for doc in ODD_DOCS])

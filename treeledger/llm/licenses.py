@@ -44,8 +44,8 @@ def scan_licenses(
 
     - `sentence_ids`: the names of its legal sentences in order, `unknown` for one that no pattern knows.
       A sentence is legal if it has a legal term, or if a pattern other than a version's qualifier knows it.
-    - `licenses`: the sorted SPDX identifiers of the rules that matched. Unknown sentences may lie within a match.
-      A GNU licence ends in `-only` or `-or-later` if the text says which.
+    - `licenses`: the sorted SPDX identifiers of the rules that matched. Any number of unknown sentences may lie within
+      a match. A GNU licence ends in `-only` or `-or-later` if the text says which.
     - `category`: the most restrictive among those, else `unknown` if there are legal sentences, else `none`.
 
     A null or empty text has no sentences. Rows are scanned one by one, so null ids and repeated rows do not matter.
@@ -112,11 +112,14 @@ def _names(sentence: Column, sentences: Mapping[str, str]) -> Column:
 
 def _step_pattern(step: str) -> str:
     name, optional, _ = step.partition("?")
-    return _BODY if step == "..." else f"(?:<{re.escape(name)}>(?:<{UNKNOWN}>){{0,3}}){optional}"
+    return _BODY if step == "..." else f"(?:<{re.escape(name)}>(?:<{UNKNOWN}>)?){optional}"
 
 
 def _matched(sentence_ids: Column, rules: Sequence[LicenseRule]) -> Column:
-    """Try the rules in order on a text such as `<bsd-grant><unknown><bsd-source>`, striking out what each matches."""
+    """Try the rules in order on a text such as `<bsd-grant><unknown><bsd-source>`, striking out what each matches.
+
+    A run of unknown sentences counts as one.
+    """
 
     def stated(rule: LicenseRule) -> Column:
         pattern = "".join(map(_step_pattern, rule.sentences.split()))
@@ -130,5 +133,6 @@ def _matched(sentence_ids: Column, rules: Sequence[LicenseRule]) -> Column:
 
     listed = F.array(*map(stated, rules))
     sequence = F.concat(F.lit("<"), F.array_join(sentence_ids, "><"), F.lit(">"))
+    sequence = F.regexp_replace(sequence, f"(?:<{UNKNOWN}>)++", f"<{UNKNOWN}>")
     start = F.struct(sequence.alias("rest"), F.slice(listed, 1, 0).alias("matched"))
     return F.aggregate(listed, start, apply, lambda state: state["matched"])
