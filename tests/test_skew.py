@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tests import brute_force
 from tests.support import assert_rows, at, frame, rows_of, run_sql, table_rows, write_tables
-from treeledger.frames import prefiltered
+from treeledger.frames import prefiltered, shuffled_if_large
 from treeledger.operators import fingerprints, ordering, similarity
 from treeledger.operators.components import connected_components
 from treeledger.operators.items import gallery_members
@@ -19,6 +19,8 @@ from treeledger.operators.similarity import similar_directories
 from treeledger.operators.skew import LANE, join_back, many_to_many_join, spread_join
 from treeledger.operators.snapshots import import_effects, path_trail
 from treeledger.plans import galleries, storage, storage_sql
+from treeledger.session import estimated_bytes
+from treeledger.sources.scratch import materialize
 from treeledger.sources.tables import read_table, read_tables
 
 
@@ -172,6 +174,16 @@ def test_a_prefilter_keeps_every_wanted_row_and_few_others(spark, settings, keys
     assert wanted == keys and others < most_others
 
 
+def test_paths_that_fit_a_broadcast_only_while_compressed_are_not_broadcast(spark, settings):
+    files = spark.range(200_000).selectExpr("concat(repeat('/folder', 12), id) AS path", "id")
+    rows, wanted = materialize(files), materialize(files.where("id < 20000")).select("path")
+    with settings({"spark.sql.autoBroadcastJoinThreshold": 2 * estimated_bytes(wanted)}):
+        kept, others = prefiltered(rows, wanted, ["path"]), rows.join(shuffled_if_large(wanted), "path", "left_anti")
+        for result in (kept, others):
+            assert not re.search(r"BroadcastExchange\nInput \[\d+\]: .*path#", formatted_plan(result))
+        assert (kept.where("id < 20000").count(), others.count()) == (20_000, 180_000)
+
+
 def test_contents_are_not_shuffled_even_if_the_file_list_is_too_large_to_broadcast(spark, settings, sample, capsys):
     with settings({"spark.sql.autoBroadcastJoinThreshold": -1}):
         galleries.image_metadata(spark, sample).explain("formatted")

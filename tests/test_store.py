@@ -4,6 +4,7 @@ import pytest
 
 from tests.support import assert_rows, frame, rows_of, write_tables
 from treeledger.jobs.maintenance import compact
+from treeledger.sources import buckets
 from treeledger.sources.buckets import BUCKET_ROWS_SETTING
 from treeledger.sources.store import Append, Note, Replace, Store
 from treeledger.streaming.consumer import subscribe
@@ -74,6 +75,24 @@ def test_buckets_split_as_the_table_grows_and_older_ones_are_still_found(spark,
     assert_rows(after.read("tombstones"), rows_of(grown.read("tombstones").where("tree_id NOT IN (0, 7)")))
 
 
+def test_a_large_new_table_is_written_once_into_the_buckets_that_a_split_would_give(spark, bucketed, monkeypatch):
+    rows, layouts, write = bucketed.read("tombstones"), [], buckets._write_buckets
+
+    def recording(table, rows, layout, folder):
+        layouts.append(layout)
+        return write(table, rows, layout, folder)
+
+    monkeypatch.setattr(buckets, "_write_buckets", recording)
+    copied = Store(spark, f"{bucketed.folder}-copy").latest().commit(Append("tombstones", rows))
+    (layout,) = layouts
+    assert (layout.modulus, len(layout.giants)) == (16, 1)
+    assert_rows(copied.read("tombstones"), rows_of(rows))
+
+    monkeypatch.setattr(buckets, "scanned_bytes", lambda _: 0)
+    split = Store(spark, f"{bucketed.folder}-split").latest().commit(Append("tombstones", rows))
+    assert len(layouts) == 3 and split.parts == copied.parts
+
+
 def test_empty_changes_write_nothing_and_notes_last(spark, store):
     nothing, before = frame(spark, "tombstones"), store.latest().commit(Note("kept", "yes"))
     changes = Replace("tombstones", nothing, nothing.select("tree_id")), Append("outbox", frame(spark, "outbox"))
