@@ -52,6 +52,20 @@ def test_scan_lists_every_descendant_once_however_the_work_is_split(spark, tree,
     assert_rows(scan_trees(frame(spark, ROOTS, [(7, f"{tree}//")]), budget), expected)
 
 
+def test_small_trees_take_one_pass_however_many_there_are_and_a_large_one_is_shared(spark, tmp_path):
+    roots = [(n, tmp_path / str(n)) for n in range(10 * spark.sparkContext.defaultParallelism)]
+    for _, root in roots:
+        (root / "a/b/c").mkdir(parents=True)
+
+    def entries_and_passes() -> tuple[int, int]:
+        listing = scan_trees(frame(spark, ROOTS, [(n, str(root)) for n, root in roots]), budget=3)
+        return listing.count(), len({os.path.dirname(file) for file in listing.inputFiles()})
+
+    assert entries_and_passes() == (3 * len(roots), 1)
+    (tmp_path / "0/a/b/c/d").touch()
+    assert entries_and_passes() == (3 * len(roots) + 1, 2)
+
+
 def test_scan_is_one_snapshot(spark, tree):
     listing = scan_trees(frame(spark, ROOTS, [(1, str(tree))]))
     before = rows_of(listing)
