@@ -19,7 +19,7 @@ from treeledger.operators.similarity import similar_directories
 from treeledger.operators.skew import LANE, join_back, many_to_many_join, spread_join
 from treeledger.operators.snapshots import import_effects, path_trail
 from treeledger.plans import galleries, storage, storage_sql
-from treeledger.session import estimated_bytes
+from treeledger.session import estimated_bytes, task_count
 from treeledger.sources.scratch import materialize
 from treeledger.sources.tables import read_table, read_tables
 
@@ -231,3 +231,10 @@ def test_a_spread_join_equals_a_plain_one_and_needs_no_adaptive_execution(spark,
         placed = rows_of(spread_join(rows, lookup, ["key"], "id", how).withColumn("task", F.spark_partition_id()))
     assert_rows([row[:-1] for row in placed], expected)
     assert max(Counter(row[-1] for row in placed).values()) < 7_000
+
+
+def test_files_are_dealt_out_in_whole_waves_of_tasks(spark, settings):
+    cores = spark.sparkContext.defaultParallelism
+    with settings({"spark.sql.shuffle.partitions": 3 * cores + 1}):
+        counts = [task_count(spark.range(10 * tasks), 10) for tasks in (0, cores, cores + 1, 100 * cores)]
+    assert counts == [cores, cores, 2 * cores, 4 * cores]
