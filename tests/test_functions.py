@@ -1,5 +1,6 @@
 """Column expressions, on the values at their edges."""
 
+from collections import Counter
 from datetime import UTC, datetime
 from io import BytesIO
 
@@ -195,6 +196,39 @@ def test_a_thumbnail_shows_the_whole_picture_in_its_colours(spark, size):
         assert tuple(corner) == pytest.approx(colour, abs=8)
 
 
+def thumbnails_from_one_task(spark, contents, variant):
+    pictures = spark.range(len(contents), numPartitions=1)
+    content = F.array(*map(F.lit, contents))[F.col("id")]
+    resized = pictures.select(F.inline(resize_jpeg(spark, content, variant_array([variant]))))
+    return [row.content for row in resized.collect()]
+
+
+def test_thumbnails_do_not_each_allocate_their_pixels(spark):
+    threads = spark._jvm.java.lang.management.ManagementFactory.getThreadMXBean()
+
+    def allocated():
+        ids = threads.getAllThreadIds()
+        return Counter(dict(zip(ids, threads.getThreadAllocatedBytes(ids))))
+
+    contents, wide = [jpeg(160, 10)] * 100, Variant(1, 8000, 500, 92)
+    thumbnails_from_one_task(spark, contents[:1], wide)
+    before = allocated()
+    assert len(thumbnails_from_one_task(spark, contents, wide)) == len(contents)
+    assert (allocated() - before).total() < len(contents) * wide.box_w * wide.box_h / 2
+
+
+def test_a_thumbnail_does_not_depend_on_the_pictures_before_it(spark):
+    java = spark._jvm
+    picture = java.java.awt.image.BufferedImage(2, 1, java.java.awt.image.BufferedImage.TYPE_INT_RGB)
+    picture.setRGB(0, 0, 0xFA0A0A)
+    encoded = java.java.io.ByteArrayOutputStream()
+    java.javax.imageio.ImageIO.write(picture, "jpeg", encoded)
+
+    contents = [jpeg(3, 200), jpeg(1, 1), encoded.toByteArray(), jpeg(10000, 10), jpeg(4000, 3000), jpeg(1280, 800)]
+    there_and_back = thumbnails_from_one_task(spark, contents + contents[::-1], VARIANTS[1])
+    assert there_and_back == there_and_back[::-1] and len(set(there_and_back)) == len(contents)
+
+
 def test_what_does_not_decode_gives_no_thumbnail(spark):
     resized = resize_jpeg(spark, F.col("value"), variant_array(VARIANTS))
     # Files that are broken on purpose, made up for this test.
